@@ -1,0 +1,52 @@
+"""The few file operations that tables and checkpoints need, on any Hadoop file system."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the file system that its path names. Methods take paths relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._files.mkdirs(self._hadoop_path(self.path))
+
+    def subfolders_with(self, file_name: str) -> list[str]:
+        """Sorted names of the subfolders that hold a file of this name."""
+        found = self._files.globStatus(self._at(f"*/{file_name}")) or []
+        return sorted(status.getPath().getParent().getName() for status in found)
+
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or subfolder."""
+        return self._files.exists(self._at(name))
+
+    def size(self, name: str) -> int:
+        """The bytes stored in a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file. An existing one is an error."""
+        stream = self._files.create(self._at(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def remove(self, name: str) -> None:
+        """Remove a subfolder with everything in it."""
+        self._files.delete(self._at(name), True)

@@ -1,0 +1,37 @@
+"""Count windows over a stream, with the unfinished window of every key as lasting state."""
+
+from pyspark.sql import DataFrame
+
+from ebbline.operators.count_windows import CountWindows
+from ebbline.session import cached, empty_table
+from ebbline.sinks.tables import CommitTable, KeyedTable, last_write_wins
+from ebbline.streaming.runs import Run
+
+
+def average_count_windows(
+    stream: DataFrame, windows: CountWindows, output: str, run: Run
+) -> DataFrame:
+    """Append each window's average as soon as the window is full, and return the table.
+
+    A stateful function would hand all rows of a hot key to one task. Numbering them with a
+    parallel scan avoids that, so the state is a keyed table with one small row per key.
+    """
+    spark = stream.sparkSession
+    results = CommitTable(spark, output)
+    state = KeyedTable(spark, f"{run.checkpoint}/remainders", last_write_wins([windows.key]))
+
+    def step(batch: DataFrame, name: str) -> None:
+        # The state is stored last, so its commit proves that the step is done.
+        if state.commits.number_of(name) is not None:
+            return
+        remainders = None
+        if state.commits.next_number:
+            remainders = state.read().join(batch.select(windows.key).distinct(), windows.key, "semi")
+        with cached(windows.totals(batch, remainders)) as totals:
+            results.append(windows.averages(totals), name)
+            state.upsert(windows.remainders(totals), name)
+
+    run.for_each_batch(stream.select(windows.key, *windows.order, windows.value), step)
+    if results.next_number:
+        return results.read()
+    return windows.averages(windows.totals(empty_table(spark, stream.schema)))
