@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ebbline.functions.time import window_start
 from ebbline.jobs.event_windows import DELAY_MS, WINDOW_MS, complete, is_complete
 from ebbline.jobs.window_joins import LEFT, RIGHT
+from ebbline.operators.blocks import GridBlocks
 from ebbline.operators.joins import lookup_join
-from ebbline.operators.running import Running, grid_blocks, with_running
+from ebbline.operators.running import Running, with_running
 from ebbline.operators.watermarks import with_newest_event, with_slowest_input
 from ebbline.session import materialize
 
@@ -133,9 +134,9 @@ def learn_source_delays(
     losses = with_running(
         histogram,
         ["delay_ms"],
+        GridBlocks("delay_ms", 1),
         {f"lost_{part}": Running(F.sum, F.col(part), inclusive=False) for part in ("train", "test")},
         ["source_no"],
-        block=grid_blocks(F.col("delay_ms"), 1),
         descending=True,
     ).fillna(0, ["lost_train", "lost_test"])
     return (

@@ -4,15 +4,18 @@ The events have the layout of the ``keyed_events`` table. Unless a job says othe
 records that hold a null, and a resend counts again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.time import format_ms, window_start
 from ebbline.operators.arrivals import ARRIVAL_ORDER, NEVER, interleave
+from ebbline.operators.blocks import GridBlocks
 from ebbline.operators.folds import bracket_fold
 from ebbline.operators.lateness import Lateness
 from ebbline.operators.merging import merge_set_fields
-from ebbline.operators.running import Running, grid_blocks, with_row_number, with_running
+from ebbline.operators.running import Running, with_row_number, with_running
 from ebbline.operators.watermarks import with_newest_event, with_slowest_source
 from ebbline.operators.windows import Windows
 from ebbline.session import materialize
@@ -117,8 +120,10 @@ def split_late(
     return write_routes(judged.unionByName(invalid, allowMissingColumns=True), "fate", output)
 
 
-def _fold(kept: DataFrame, *sums: str) -> DataFrame:
-    folded = bracket_fold(kept, KEYED_WINDOW, ARRIVAL_ORDER, "payload", sums, ["event_ms"])
+def _fold(kept: DataFrame, most_rows: int, sums: Sequence[str] = ()) -> DataFrame:
+    folded = bracket_fold(
+        kept, KEYED_WINDOW, ARRIVAL_ORDER, "payload", sums, ["event_ms"], most_rows
+    )
     mark = F.when(F.col("n_values") == 1, F.col("event_ms")).otherwise(1)
     return folded.select(*KEYED_WINDOW, "folded", mark.alias("mark"), *sums)
 
@@ -150,9 +155,9 @@ def refold_windows(
         .withColumn("n_rescued", F.col("is_late").cast("int"))
         .drop("closed_at")
     )
-    closings = materialize(longer.closings(interleave([complete(events)])))
-    kept = longer.judge(at_present, closings).where(~F.col("is_late"))
-    return _fold(kept, "n_rescued")
+    timeline = longer.timeline(interleave([complete(events)]))
+    kept = longer.judge(at_present, timeline, timeline.last).where(~F.col("is_late"))
+    return _fold(kept, timeline.most_records, ["n_rescued"])
 
 
 def log_firings(events: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> DataFrame:
@@ -171,8 +176,8 @@ def log_firings(events: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = DEL
         )
         .agg(F.count("*").alias("n_records"))
     )
-    block = grid_blocks(F.col("window_start"), size_ms)
-    return with_row_number(fired, ["window_start"], "fire_no", block=block).select(
+    blocks = GridBlocks("window_start", size_ms)
+    return with_row_number(materialize(fired), ["window_start"], blocks, "fire_no").select(
         "window_start", "fire_no", "n_records", "fired_by_seq", "fired_at_ms"
     )
 
@@ -231,8 +236,7 @@ def gauge_open_windows(
         .agg(*[F.sum(F.col(name) * F.col("sign")).alias(name) for name in gauges])
     )
     levels = {name: Running(F.sum, F.col(name)) for name in gauges}
-    block = grid_blocks(F.col("bucket_start"), period_ms)
-    return with_running(changes, ["bucket_start"], levels, block=block)
+    return with_running(changes, ["bucket_start"], GridBlocks("bucket_start", period_ms), levels)
 
 
 def window_count_table(spark: SparkSession, path: str) -> KeyedTable:

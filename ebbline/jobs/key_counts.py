@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbline.jobs.event_windows import complete
 from ebbline.operators.arrivals import ARRIVAL_ORDER
+from ebbline.operators.blocks import sample_blocks
 from ebbline.operators.routing import replicate
 from ebbline.operators.running import with_row_number
 from ebbline.streaming.aggregates import first_sight
@@ -16,7 +17,8 @@ EVENT_IDENTITY = ("event_key", "payload", "event_ms")
 def log_running_counts(events: DataFrame) -> DataFrame:
     """Give the change log of a count per key: the new total after every record with a key."""
     keyed = events.where(F.col("event_key").isNotNull()).select("event_key", *ARRIVAL_ORDER)
-    counted = with_row_number(keyed, ARRIVAL_ORDER, "n_so_far", ["event_key"])
+    blocks = sample_blocks(keyed, ARRIVAL_ORDER, ["event_key"])
+    counted = with_row_number(keyed, ARRIVAL_ORDER, blocks, "n_so_far", ["event_key"])
     return counted.select("seq", "event_key", "n_so_far")
 
 

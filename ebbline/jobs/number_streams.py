@@ -105,8 +105,8 @@ def fold_by_parity(
     The k-th number of a window turns ``folded`` into ``(folded + number) div k``.
     """
 
-    def fold(records: DataFrame) -> DataFrame:
-        folded = damped_fold(records, ["word", "window_start"], ARRIVAL_ORDER, "num")
+    def fold(records: DataFrame, most_rows: int) -> DataFrame:
+        folded = damped_fold(records, ["word", "window_start"], ARRIVAL_ORDER, "num", most_rows)
         return folded.withColumnRenamed("n_values", "n_numbers")
 
     word = by_parity(F.col("num"), "a", "b").alias("word")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.time import clock_ms, next_tick
-from ebbline.operators.running import STEPS_PER_BLOCK, Running, grid_blocks, with_running
+from ebbline.functions.time import clock_ms, next_tick, window_start
+from ebbline.operators.blocks import BLOCK, GridBlocks
+from ebbline.operators.running import Running, with_running
 from ebbline.session import shuffle_partitions
 from ebbline.streaming.runs import Mode, Run, append_updates, with_heartbeat
 
@@ -33,19 +34,19 @@ def gauge_pending(log: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
     Only ticks with changes are accumulated. The quiet ones between them are filled in last, one
     bounded block of ticks at a time.
     """
-    tick, block = F.col("tick_ms"), F.col("block")
+    tick, block = F.col("tick_ms"), F.col(BLOCK)
+    blocks = GridBlocks("tick_ms", period_ms)
     changes = (
         _changes(log)
         .groupBy("queue_name", next_tick(F.col("at_ms"), period_ms).alias("tick_ms"))
         .agg(F.sum("change").alias("change"))
     )
-    block_ms = period_ms * STEPS_PER_BLOCK
-    blocks = F.sequence(grid_blocks(F.col("first"), period_ms), "last", F.lit(block_ms))
-    edges = F.array(F.greatest(block, "first"), F.least(block + (block_ms - period_ms), "last"))
+    starts = F.sequence(window_start(F.col("first"), blocks.width), "last", F.lit(blocks.width))
+    edges = F.array(F.greatest(block, "first"), F.least(block + (blocks.width - period_ms), "last"))
     block_edges = (
         changes.groupBy("queue_name")
         .agg(F.min(tick).alias("first"), F.max(tick).alias("last"))
-        .withColumn("block", F.explode(blocks))
+        .withColumn(BLOCK, F.explode(starts))
         .select("queue_name", F.explode(edges).alias("tick_ms"), F.lit(0).alias("change"))
     )
     levels = with_running(
@@ -53,14 +54,14 @@ def gauge_pending(log: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
         .groupBy("queue_name", "tick_ms")
         .agg(F.sum("change").alias("change")),
         ["tick_ms"],
+        blocks,
         {"pending": Running(F.sum, F.col("change"))},
         ["queue_name"],
-        block=grid_blocks(tick, period_ms),
     )
 
     following = F.lead(tick).over(Window.partitionBy("queue_name", block).orderBy(tick))
     return (
-        levels.withColumn("block", grid_blocks(tick, period_ms))
+        blocks.assign(levels)
         .repartition(shuffle_partitions(log.sparkSession), "queue_name", block)
         .withColumn("until", F.coalesce(following - period_ms, tick))
         .withColumn("tick_ms", F.explode(F.sequence(tick, "until", F.lit(period_ms))))

@@ -38,9 +38,9 @@ def _right(records: DataFrame, **more: str) -> DataFrame:
     return _side(records, RIGHT, right_seq="seq", right_payload="payload", **more)
 
 
-def _timed_pairs(records: DataFrame) -> DataFrame:
+def _timed_pairs(records: DataFrame, most_rows: int) -> DataFrame:
     left, right = _left(records, left_ms="event_ms"), _right(records, right_ms="event_ms")
-    return balanced_join(left, right, KEYED_WINDOW).select(
+    return balanced_join(left, right, KEYED_WINDOW, most_rows=most_rows).select(
         "left_seq",
         "right_seq",
         "window_start",
@@ -78,8 +78,8 @@ def outer_join_event_windows(
     The missing partner has no sequence number, and its payload reads ``null``.
     """
 
-    def pair_all(records: DataFrame) -> DataFrame:
-        return filled_join(_left(records), _right(records), KEYED_WINDOW, "full").select(
+    def pair_all(records: DataFrame, most_rows: int) -> DataFrame:
+        return filled_join(_left(records), _right(records), KEYED_WINDOW, "full", most_rows).select(
             *KEYED_WINDOW, "left_seq", "right_seq", "left_payload", "right_payload"
         )
 
@@ -108,10 +108,10 @@ def join_three_streams(
         "event_ms",
     )
 
-    def triples(records: DataFrame) -> DataFrame:
+    def triples(records: DataFrame, most_rows: int) -> DataFrame:
         # Copies of an action share their window, so they meet here without further state.
         third = _side(records, THIRD, action_id="seq", action_type="payload").distinct()
-        smaller_two = balanced_join(_right(records), third, KEYED_WINDOW)
+        smaller_two = balanced_join(_right(records), third, KEYED_WINDOW, most_rows=most_rows)
         return balanced_join(_left(records), smaller_two, KEYED_WINDOW).select(
             "left_seq",
             "right_seq",
@@ -141,7 +141,7 @@ def total_pairs_per_city(
     built. A minute is written once, when the last of its windows has closed.
     """
 
-    def totals(records: DataFrame) -> DataFrame:
+    def totals(records: DataFrame, most_rows: int) -> DataFrame:
         lefts = _side(records, LEFT).groupBy(*KEYED_WINDOW).agg(F.count("*").alias("n_left"))
         rights = _side(records, RIGHT, city="payload").groupBy(*KEYED_WINDOW, "city").count()
         minute = window_start(F.col("window_start"), MINUTE_MS).alias("minute_start")

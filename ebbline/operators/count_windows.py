@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import LONG_MIN, quotient, widen
+from ebbline.operators.blocks import sample_blocks
 from ebbline.operators.running import Running, with_running
 
 
@@ -38,10 +39,11 @@ class CountWindows:
             weighted = weighted.unionByName(
                 remainders.withColumns({**in_front, "is_new": F.lit(False)})
             )
+        blocks = sample_blocks(weighted, self.order, [self.key])
         count = {"n_seen": Running(F.sum, F.col("n_seen"))}
         window_no = quotient(F.col("n_seen") - 1, self.size) + 1
         return (
-            with_running(weighted, self.order, count, [self.key])
+            with_running(weighted, self.order, blocks, count, [self.key])
             .groupBy(self.key, window_no.alias("window_no"))
             .agg(
                 F.max("n_seen").alias("n_seen"),

@@ -1,7 +1,8 @@
 """Folds whose result depends on the order of a group's rows.
 
 Folding a group from left to right is serial work. Each fold here is restated so that stretches of
-a large group are folded in parallel and only their summaries meet.
+a large group are folded in parallel and only their summaries meet. A caller who knows that no group
+has more than ``most_rows`` rows can save the sampling job that looks for large ones.
 """
 
 from collections.abc import Sequence
@@ -10,16 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import LONG_MAX, LONG_MIN, quotient, widen
-from ebbline.operators.running import sampled_blocks, with_row_number
+from ebbline.operators.blocks import BLOCK, Blocks, sample_blocks
+from ebbline.operators.running import with_row_number
 
 STRETCH_ROWS = 65_536
 # 21 factorial exceeds 2**64, so that many divisions bring any two bigints within 1 of each other.
 SETTLING_STEPS = 21
 
 
-def _join_in_order(order: Sequence[str], text: str) -> Column:
-    """Aggregate: the texts of a group, concatenated along ``order``."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "")
+def _blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], most_rows: int | None
+) -> Blocks | None:
+    all_small = most_rows is not None and most_rows <= STRETCH_ROWS
+    return None if all_small else sample_blocks(rows, order, keys)
 
 
 def bracket_fold(
@@ -29,6 +33,7 @@ def bracket_fold(
     value: str,
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Nest each group's non-null texts from the left: ``x``, ``[x,y]``, ``[[x,y],z]``.
 
@@ -38,23 +43,32 @@ def bracket_fold(
     """
     totals = [F.sum(name).alias(name) for name in ("n_values", *sums)]
     totals += [F.max(name).alias(name) for name in maxima]
-    totals.append(F.min("_first").alias("_first"))
+
+    def concatenate(pieces: DataFrame, groups: Sequence[str], along: Sequence[str]) -> DataFrame:
+        # Collecting saves nothing before the shuffle, so the rows are moved as they are.
+        in_order = F.sort_array(F.collect_list(F.struct(*along, "_text", "_first_length")))
+        return (
+            pieces.repartition(*groups)
+            .groupBy(*groups)
+            .agg(in_order.alias("_pieces"), *totals)
+            .withColumn("_text", F.array_join("_pieces._text", ""))
+            .withColumn("_first_length", F.col("_pieces")[0]["_first_length"])
+        )
+
     pieces = rows.withColumns(
         {
-            "_piece": F.concat(F.lit(","), value, F.lit("]")),
-            "_first": F.struct(*order, F.length(value).alias("length")),
+            "_text": F.concat(F.lit(","), value, F.lit("]")),
+            "_first_length": F.length(value),
             "n_values": F.lit(1),
         }
     )
-    block = sampled_blocks(rows, order, keys)
-    if block is not None:
-        pieces = pieces.groupBy(*keys, block.alias("_block")).agg(
-            _join_in_order(order, "_piece").alias("_piece"), *totals
-        )
-        order = ["_block"]
-    groups = pieces.groupBy(*keys).agg(_join_in_order(order, "_piece").alias("_text"), *totals)
+    blocks = _blocks(rows, keys, order, most_rows)
+    if blocks is None:
+        groups = concatenate(pieces, keys, order)
+    else:
+        groups = concatenate(concatenate(blocks.assign(pieces), [*keys, BLOCK], order), keys, [BLOCK])
 
-    first_length = F.col("_first.length")
+    first_length = F.col("_first_length")
     folded = F.concat(
         F.repeat(F.lit("["), (F.col("n_values") - 1).cast("int")),
         F.substr("_text", F.lit(2), first_length),
@@ -81,7 +95,7 @@ def damped_fold(
     keys: Sequence[str],
     order: Sequence[str],
     value: str,
-    stretch_rows: int = STRETCH_ROWS,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Start with a group's first number and let the k-th give ``(folded + number) div k``.
 
@@ -91,8 +105,9 @@ def damped_fold(
     its first ``SETTLING_STEPS`` steps. Each stretch is folded for both, on its own. The final
     pass replays just those first steps to pick the right outcome, so the result is exact.
     """
-    numbered = with_row_number(rows.select(*keys, *order, value), order, "place", keys)
-    stretch_no = quotient(F.col("place") - 1, stretch_rows).alias("stretch_no")
+    blocks = _blocks(rows, keys, order, most_rows)
+    numbered = with_row_number(rows.select(*keys, *order, value), order, blocks, "place", keys)
+    stretch_no = quotient(F.col("place") - 1, STRETCH_ROWS).alias("stretch_no")
     step = F.struct("place", F.col(value).cast("bigint").alias("number"))
     stretches = (
         numbered.groupBy(*keys, stretch_no)

@@ -39,18 +39,14 @@ def measure_bytes(rows: DataFrame) -> int:
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Left or inner join that hands ``lookup`` to every task if it is small enough.
 
     A larger lookup goes through ``balanced_join``. Measuring reads ``lookup`` once more, so
     materialize one that is costly to compute.
     """
-    if measure_bytes(lookup) <= broadcast_bytes:
+    if measure_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return balanced_join(rows, lookup, keys, how)
 
@@ -60,19 +56,20 @@ def balanced_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    pairs_per_task: int = PAIRS_PER_TASK,
-    sample_fraction: float = SAMPLE_FRACTION,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for inner and outer joins, with hot keys split into lanes.
 
     Adaptive execution cannot split a full join, the optional side of an outer join, or a key
     whose few input bytes multiply into many pairs. Here the larger side of a hot key is dealt
     over several lanes and its smaller side is copied to each of them. A sample decides which keys
-    are split; the result is the same whatever it finds.
+    are split; the result is the same whatever it finds. A caller who knows that no key has more
+    than ``most_rows`` rows on both sides together may save that sampling job.
     """
     keys = list(keys)
-    hot_keys = _find_hot_keys(left, right, keys, pairs_per_task, sample_fraction)
-    if hot_keys.num_rows == 0:
+    all_small = most_rows is not None and (most_rows / 2) ** 2 <= PAIRS_PER_TASK
+    hot_keys = None if all_small else _find_hot_keys(left, right, keys)
+    if not hot_keys:
         return left.join(right, keys, how)
 
     left_lanes = _deal_to_lanes(left, hot_keys, keys, "left")
@@ -86,12 +83,10 @@ def balanced_join(
     return whole.drop("_lane", "_left_copy", "_right_copy")
 
 
-def _find_hot_keys(
-    left: DataFrame, right: DataFrame, keys: list[str], pairs_per_task: int, fraction: float
-) -> pa.Table:
+def _find_hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> pa.Table:
     """The up to ``MAX_HOT_KEYS`` heaviest keys with their lane count and their larger side."""
     tagged = [
-        side.select(*keys, F.lit(is_left).alias("_is_left")).sample(fraction, seed=1)
+        side.select(*keys, F.lit(is_left).alias("_is_left")).sample(SAMPLE_FRACTION, seed=1)
         for side, is_left in ((left, True), (right, False))
     ]
     # Half a hit stands for the rows that the sample may have missed.
@@ -100,11 +95,11 @@ def _find_hot_keys(
         .unionByName(tagged[1])
         .groupBy(*keys)
         .agg(
-            ((F.count_if("_is_left") + 0.5) / fraction).alias("_left"),
-            ((F.count_if(~F.col("_is_left")) + 0.5) / fraction).alias("_right"),
+            ((F.count_if("_is_left") + 0.5) / SAMPLE_FRACTION).alias("_left"),
+            ((F.count_if(~F.col("_is_left")) + 0.5) / SAMPLE_FRACTION).alias("_right"),
         )
     )
-    tasks = F.col("_left") * F.col("_right") / pairs_per_task
+    tasks = F.col("_left") * F.col("_right") / PAIRS_PER_TASK
     most_lanes = F.lit(4 * shuffle_partitions(left.sparkSession))
     return (
         sizes.where(tasks > 1)
@@ -138,7 +133,9 @@ def _deal_to_lanes(rows: DataFrame, hot_keys: pa.Table, keys: list[str], side: s
     )
 
 
-def filled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def filled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, most_rows: int | None = None
+) -> DataFrame:
     """A ``balanced_join`` in which the text columns of a missing partner read ``null``.
 
     A null inside a row that exists stays a real null, so the two can be told apart.
@@ -151,18 +148,16 @@ def filled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
         for name, data_type in rows.dtypes
         if data_type == "string" and name not in keys
     }
-    return balanced_join(*flagged, keys, how).withColumns(filled).drop(*sides)
+    return balanced_join(*flagged, keys, how, most_rows).withColumns(filled).drop(*sides)
 
 
-def every_combination(
-    rows: DataFrame, choices: DataFrame, bundle_bytes: int = BUNDLE_BYTES
-) -> DataFrame:
+def every_combination(rows: DataFrame, choices: DataFrame) -> DataFrame:
     """Repeat each row once for every row of ``choices``.
 
     The choices are packed into bundles of a measured size, which each row unfolds. A single
     bundle needs no shuffle of ``rows``; several are attached by an equi-join on their number.
     """
-    n_bundles = math.ceil(measure_bytes(choices) / bundle_bytes)
+    n_bundles = math.ceil(measure_bytes(choices) / BUNDLE_BYTES)
     bundle = F.collect_list(F.struct(*choices.columns))
     if n_bundles <= 1:
         packed = rows.withColumn("_choices", choices.agg(bundle).scalar())

@@ -4,22 +4,122 @@ An input's watermark is the largest event time it has shown, at least 0, minus t
 A window closes when the watermarks of all inputs that have not ended reach its last millisecond.
 
 Judging a record does not need the watermark at that record, only the position at which its window
-closed. Those positions form a table with one row per window, whose size follows the time covered
-and not the traffic. The records are aggregated in place and joined to it, never sorted.
+closed. Those positions follow from a summary with a few rows per window, whose size depends on the
+time covered and not on the traffic. The records are aggregated in place and then joined to the
+closing positions; they are never sorted or, if the positions can be broadcast, even shuffled.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ebbline.operators.arrivals import NEVER, Position, interleave, last_positions, position
-from ebbline.operators.joins import lookup_join
-from ebbline.operators.running import Running, grid_blocks, with_running
+from ebbline.operators.arrivals import MERGED_ORDER, NEVER, Position, interleave, position
+from ebbline.operators.blocks import GridBlocks
+from ebbline.operators.joins import balanced_join
+from ebbline.operators.running import Running, with_running
 from ebbline.operators.windows import Windows
 from ebbline.session import materialize
 
+# A closing position takes 32 bytes, so this keeps a broadcast near 16 MB.
+MAX_BROADCAST_WINDOWS = 500_000
+
+Ends = Mapping[int, Position]
+"""Per input, the position after which it holds no window open; ``NEVER`` if it may go on."""
+
+
+class Timeline(Protocol):
+    """When each input's watermark passed each window, for some interleaved records."""
+
+    last: Mapping[int, Position]
+    """The position of each input's last record."""
+    most_records: int
+    """An upper bound of the records between two successive window starts."""
+
+    def passed(self, moment: Position) -> dict[int, int]:
+        """Per input, the start of the last window that it had passed at ``moment``."""
+
+    def with_closed_at(self, windowed: DataFrame, ends: Ends) -> DataFrame:
+        """Add the position of the record that closes the row's window, or ``NEVER``."""
+
+
+class _BroadcastTimeline:
+    """A timeline of so few windows that their closing positions can go to every task."""
+
+    def __init__(self, summary: Sequence[Row], windows: Windows) -> None:
+        self._summary = sorted(summary, key=lambda row: row.closes)
+        self._windows = windows
+        by_position = sorted(Position(*row.last) for row in summary)
+        self.last = {last.input_no: last for last in by_position}
+        sizes = Counter()
+        for row in summary:
+            sizes[row.own] += row.n_records
+        self._own_starts = sizes.keys()
+        self.most_records = max(sizes.values(), default=0)
+
+    def passed(self, moment: Position) -> dict[int, int]:
+        return {row.input_no: row.closes for row in self._summary if row.first <= moment}
+
+    def with_closed_at(self, windowed: DataFrame, ends: Ends) -> DataFrame:
+        shifts = range(0, self._windows.size_ms, self._windows.step_ms)
+        starts = sorted({own - shift for own in self._own_starts for shift in shifts}, reverse=True)
+        # A record that closes one window also closes all earlier ones.
+        closers, let_go, closed_at = list(self._summary), dict(ends), []
+        for start in starts:
+            while closers and closers[-1].closes >= start:
+                closer = closers.pop()
+                let_go[closer.input_no] = min(let_go[closer.input_no], Position(*closer.first))
+            closed_at.append(max(let_go.values()))
+        position_type = pa.struct([(name, pa.int64()) for name in MERGED_ORDER])
+        closings = pa.table(
+            {
+                "window_start": pa.array(starts, pa.int64()),
+                "closed_at": pa.array(closed_at, position_type),
+            }
+        )
+        table = F.broadcast(windowed.sparkSession.createDataFrame(closings))
+        return windowed.join(table, "window_start")
+
+
+class _DistributedTimeline:
+    """A timeline of any length, which stays in Spark and is joined by a shuffle."""
+
+    def __init__(self, summary: DataFrame, windows: Windows) -> None:
+        self._summary = materialize(summary)
+        self._windows = windows
+        inputs = self._summary.groupBy("input_no").agg(F.max("last"), F.sum("n_records")).collect()
+        self.last = {input_no: Position(*last) for input_no, last, _ in inputs}
+        self.most_records = sum(n_records for _, _, n_records in inputs)
+
+    def passed(self, moment: Position) -> dict[int, int]:
+        so_far = self._summary.where(F.col("first") <= moment.column())
+        return dict(so_far.groupBy("input_no").agg(F.max("closes")).collect())
+
+    def with_closed_at(self, windowed: DataFrame, ends: Ends) -> DataFrame:
+        start, closes = F.col("window_start"), F.col("closes")
+        mentioned = F.array_append(self._windows.overlapping_starts(F.col("own")), closes)
+        names = {no: f"passed_{no}" for no in ends}
+        closers = [
+            F.min(F.when((start == closes) & (F.col("input_no") == no), F.col("first"))).alias(name)
+            for no, name in names.items()
+        ]
+        per_window = self._summary.withColumn("window_start", F.explode(mentioned)).groupBy(start)
+        # A record that closes one window also closes all earlier ones.
+        earliest = with_running(
+            per_window.agg(*closers),
+            ["window_start"],
+            GridBlocks("window_start", self._windows.step_ms),
+            {name: Running(F.min, F.col(name)) for name in names.values()},
+            descending=True,
+        )
+        let_go = F.array(*[F.coalesce(name, ends[no].column()) for no, name in names.items()])
+        closings = materialize(earliest.select(start, F.array_max(let_go).alias("closed_at")))
+        return balanced_join(windowed, closings, ["window_start"])
+
 
 @dataclass(frozen=True)
 class Lateness:
@@ -32,54 +132,37 @@ class Lateness:
         if self.delay_ms < 0:
             raise ValueError("the delay must not be negative")
 
-    def closings(self, records: DataFrame, ends: Mapping[int, Position] | None = None) -> DataFrame:
-        """``window_start`` and ``closed_at`` for at least every window of interleaved records.
-
-        ``ends`` gives the position after which each input stops holding windows open, ``NEVER``
-        for one that may go on; the default is a single such input. ``closed_at`` is the position
-        of the record that closes the window, or ``NEVER``.
-        """
-        ends = ends or {0: NEVER}
+    def timeline(self, records: DataFrame) -> Timeline:
+        """Summarize interleaved records in one pass."""
         event_ms = F.col("event_ms")
-        firsts = records.groupBy(
-            "input_no",
+        summary = records.groupBy(
             self.windows.latest_start(event_ms).alias("own"),
             self.windows.latest_closed(event_ms - self.delay_ms).alias("closes"),
-        ).agg(F.min(position()).alias("first"))
-
-        mentioned = F.array_append(self.windows.overlapping_starts(F.col("own")), F.col("closes"))
-        closes_it = F.col("window_start") == F.col("closes")
-        reached = {no: f"reached_{no}" for no in ends}
-        per_window = (
-            firsts.withColumn("window_start", F.explode(mentioned))
-            .groupBy("window_start")
-            .agg(
-                *[
-                    F.min(F.when(closes_it & (F.col("input_no") == no), F.col("first"))).alias(name)
-                    for no, name in reached.items()
-                ]
-            )
-        )
-        # A record that closes one window also closes all earlier ones.
-        earliest = with_running(
-            per_window,
-            ["window_start"],
-            {name: Running(F.min, F.col(name)) for name in reached.values()},
-            block=grid_blocks(F.col("window_start"), self.windows.step_ms),
-            descending=True,
+            "input_no",
+        ).agg(
+            F.min(position()).alias("first"),
+            F.max(position()).alias("last"),
+            F.count("*").alias("n_records"),
         )
-        let_go = [F.coalesce(name, ends[no].column()) for no, name in reached.items()]
-        return earliest.select("window_start", F.array_max(F.array(*let_go)).alias("closed_at"))
+        limit = MAX_BROADCAST_WINDOWS // self.windows.overlap
+        few = summary.take(limit + 1)
+        if len(few) <= limit:
+            return _BroadcastTimeline(few, self.windows)
+        return _DistributedTimeline(summary, self.windows)
 
-    def judge(self, windowed: DataFrame, closings: DataFrame) -> DataFrame:
+    def judge(self, windowed: DataFrame, timeline: Timeline, ends: Ends) -> DataFrame:
         """Add ``closed_at`` and ``is_late`` to records that have their ``window_start``."""
         never_open = self.windows.is_closed(F.col("window_start"), F.lit(-self.delay_ms))
-        joined = lookup_join(windowed, closings, ["window_start"], "inner")
-        return joined.withColumn("is_late", never_open | (F.col("closed_at") < position()))
+        is_late = never_open | (F.col("closed_at") < position())
+        return timeline.with_closed_at(windowed, ends).withColumn("is_late", is_late)
 
     def mark(self, inputs: Sequence[DataFrame]) -> DataFrame:
-        """Interleave complete inputs and ``judge`` every record in each of its windows."""
+        """Interleave complete inputs and ``judge`` every record in each of its windows.
+
+        The windows that no record closes, only the very end of the input, close at ``NEVER``.
+        """
         records = interleave(inputs)
-        ends = last_positions(records, len(inputs)) if len(inputs) > 1 else None
-        closings = materialize(self.closings(records, ends))
-        return self.judge(self.windows.assign(records, "event_ms"), closings)
+        timeline = self.timeline(records)
+        very_last = max(timeline.last.values(), default=None)
+        ends = {no: NEVER if last == very_last else last for no, last in timeline.last.items()}
+        return self.judge(self.windows.assign(records, "event_ms"), timeline, ends)

@@ -5,22 +5,13 @@ is cut into blocks instead. Each block is summarized, the few summaries are accu
 block then continues in parallel from the total of the blocks before it.
 """
 
-import json
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.time import window_start
-from ebbline.session import shuffle_partitions
-
-ROWS_PER_BLOCK = 1_000_000
-BLOCKS_PER_PARTITION = 4
-MAX_BLOCKS = 50_000
-SAMPLES_PER_BLOCK = 16
-STEPS_PER_BLOCK = 65_536
+from ebbline.operators.blocks import BLOCK, Blocks
 
 
 @dataclass(frozen=True)
@@ -32,84 +23,32 @@ class Running:
     inclusive: bool = True
 
 
-def grid_blocks(position: Column, step: int) -> Column:
-    """Blocks for rows that lie at distinct multiples of ``step``, such as windows or ticks."""
-    return window_start(position, step * STEPS_PER_BLOCK)
-
-
-def sampled_blocks(
-    rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()
-) -> Column | None:
-    """Blocks of about equal size along ``order``, a unique list of non-null integer columns.
-
-    The cuts come from a sample of at most ``MAX_BLOCKS * SAMPLES_PER_BLOCK`` positions and are
-    fixed in the expression, so every retry sees the same blocks. They only affect the balance,
-    never a result. The block is null for keys too small to be worth cutting, and ``None`` is
-    returned if that is true of all keys.
-    """
-    n_rows = rows.count()
-    if n_rows == 0:
-        return None
-    fewest = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    n_blocks = min(MAX_BLOCKS, max(fewest, n_rows // ROWS_PER_BLOCK))
-
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    fields = [key_hash, *map(F.col, order)]
-    fraction = min(1.0, n_blocks * SAMPLES_PER_BLOCK / n_rows)
-    sample = sorted(rows.select(*fields).sample(fraction, seed=1).collect())
-    hits = Counter(point[0] for point in sample)
-    crowded = [point for point in sample if hits[point[0]] >= SAMPLES_PER_BLOCK]
-    cuts = crowded[SAMPLES_PER_BLOCK // 2 :: SAMPLES_PER_BLOCK]
-    if not cuts:
-        return None
-
-    hot_hashes = ",".join(f"{value}L" for value in {cut[0] for cut in cuts})
-    hashed = f"xxhash64({','.join(f'`{key}`' for key in keys)})" if keys else "0"
-    position = F.array(*[field.cast("bigint") for field in fields])
-    return F.when(F.expr(f"{hashed} IN ({hot_hashes})"), _count_at_or_below(cuts, position))
-
-
-def _count_at_or_below(cuts: Sequence[Sequence[int]], position: Column) -> Column:
-    """Binary search of the sorted ``cuts``, which the optimizer folds into one literal."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-
-    def advance(found: Column, stride: Column) -> Column:
-        passed = F.get(table, found + stride - 1) <= position
-        return F.when(passed, found + stride).otherwise(found)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
 def with_running(
     rows: DataFrame,
     order: Sequence[str],
+    blocks: Blocks | None,
     measures: Mapping[str, Running],
     keys: Sequence[str] = (),
-    block: Column | None = None,
     descending: bool = False,
 ) -> DataFrame:
-    """Add one column per measure, accumulated per key along ``order``, with one full shuffle.
+    """Add one column per measure, accumulated per key along the non-null ``order``.
 
-    ``block`` must never fall along the order. Without it, ``rows`` is read twice more to find
-    ``sampled_blocks``, so materialize an input that is costly to compute.
+    The rows are shuffled once. ``blocks`` may be ``None`` if every key is known to be small.
     """
-    if block is None:
-        block = sampled_blocks(rows, order, keys)
     direction = F.desc_nulls_first if descending else F.asc_nulls_first
     staged = rows.withColumns({name: measure.value for name, measure in measures.items()})
     groups = list(keys)
 
-    if block is not None:
-        staged = staged.withColumn("_block", block)
-        groups.append("_block")
+    if blocks is not None:
+        staged = blocks.assign(staged)
+        groups.append(BLOCK)
         totals = (
-            staged.where(F.col("_block").isNotNull())
+            staged.where(blocks.is_split())
             .groupBy(*groups)
             .agg(*[measure.combine(name).alias(name) for name, measure in measures.items()])
         )
-        blocks = Window.partitionBy(*keys).orderBy(direction("_block"))
-        earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+        along_blocks = Window.partitionBy(*keys).orderBy(direction(BLOCK))
+        earlier = along_blocks.rowsBetween(Window.unboundedPreceding, -1)
         carried = totals.withColumns(
             {name: measure.combine(name).over(earlier) for name, measure in measures.items()}
         )
@@ -123,15 +62,15 @@ def with_running(
         )
         for name, measure in measures.items()
     }
-    return staged.withColumns(accumulated).where(F.col(order[0]).isNotNull()).drop("_block")
+    return staged.withColumns(accumulated).where(F.col(order[0]).isNotNull()).drop(BLOCK)
 
 
 def with_row_number(
     rows: DataFrame,
     order: Sequence[str],
+    blocks: Blocks | None,
     name: str,
     keys: Sequence[str] = (),
-    block: Column | None = None,
 ) -> DataFrame:
     """Number each key's rows from 1 along ``order``, as a bigint."""
-    return with_running(rows, order, {name: Running(F.sum, F.lit(1).cast("bigint"))}, keys, block)
+    return with_running(rows, order, blocks, {name: Running(F.sum, F.lit(1).cast("bigint"))}, keys)

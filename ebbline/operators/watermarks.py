@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.operators.arrivals import (
@@ -12,15 +12,17 @@ from ebbline.operators.arrivals import (
     last_positions,
     position,
 )
-from ebbline.operators.running import Running, sampled_blocks, with_running
+from ebbline.operators.blocks import Blocks, sample_blocks
+from ebbline.operators.running import Running, with_running
 
 
 def with_newest_event(
-    events: DataFrame, keys: Sequence[str] = (), block: Column | None = None
+    events: DataFrame, keys: Sequence[str] = (), blocks: Blocks | None = None
 ) -> DataFrame:
     """Add ``newest_ms``: the largest event time that arrived before the record, at least 0."""
     newest = Running(F.max, F.col("event_ms"), inclusive=False)
-    scanned = with_running(events, ARRIVAL_ORDER, {"newest_ms": newest}, keys, block)
+    blocks = blocks or sample_blocks(events, ARRIVAL_ORDER, keys)
+    scanned = with_running(events, ARRIVAL_ORDER, blocks, {"newest_ms": newest}, keys)
     return scanned.withColumn("newest_ms", F.greatest("newest_ms", F.lit(0)))
 
 
@@ -44,7 +46,7 @@ def with_slowest_input(inputs: Sequence[DataFrame]) -> DataFrame:
         for no, name in enumerate(names)
     ]
     return (
-        with_running(records, MERGED_ORDER, measures)
+        with_running(records, MERGED_ORDER, sample_blocks(records, MERGED_ORDER), measures)
         .withColumn("newest_by_input", F.array(*newest))
         .withColumn("newest_ms", F.array_min("newest_by_input"))
         .drop(*names)
@@ -58,7 +60,7 @@ def with_slowest_source(events: DataFrame) -> DataFrame:
     records only show more. The minimum over the sources is therefore the minimum over all records
     still to come, which takes one backward pass however many sources there are.
     """
-    block = sampled_blocks(events, ARRIVAL_ORDER)
-    per_source = with_newest_event(events, ["source_no"], block)
+    blocks = sample_blocks(events, ARRIVAL_ORDER)
+    per_source = with_newest_event(events, ["source_no"], blocks)
     slowest = {"slowest_ms": Running(F.min, F.col("newest_ms"))}
-    return with_running(per_source, ARRIVAL_ORDER, slowest, block=block, descending=True)
+    return with_running(per_source, ARRIVAL_ORDER, blocks, slowest, descending=True)

@@ -29,6 +29,11 @@ class Windows:
         """The distance between two window starts."""
         return self.size_ms if self.slide_ms is None else self.slide_ms
 
+    @property
+    def overlap(self) -> int:
+        """The most windows that hold one instant."""
+        return (self.size_ms - 1) // self.step_ms + 1
+
     def latest_start(self, time_ms: Column) -> Column:
         """The last window start at or before ``time_ms``."""
         return window_start(time_ms, self.step_ms, self.offset_ms)
@@ -43,7 +48,7 @@ class Windows:
 
     def overlapping_starts(self, start: Column) -> Column:
         """``start`` and the earlier starts of all windows that reach beyond it."""
-        reach_ms = (self.size_ms - 1) // self.step_ms * self.step_ms
+        reach_ms = (self.overlap - 1) * self.step_ms
         return F.sequence(start - reach_ms, start, F.lit(self.step_ms).cast("bigint"))
 
     def assign(self, rows: DataFrame, time_column: str) -> DataFrame:

@@ -9,35 +9,34 @@ Each input has to be delivered in its own arrival order, but one may run ahead o
 order within a micro-batch does not matter.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import LONG_MAX, LONG_MIN
-from ebbline.operators.arrivals import NEVER, Position, interleave, last_positions
+from ebbline.operators.arrivals import NEVER, Position, interleave
 from ebbline.operators.lateness import Lateness
 from ebbline.operators.windows import Windows
-from ebbline.session import cached, empty_table
+from ebbline.session import empty_table
 from ebbline.sinks.tables import CommitTable
 from ebbline.streaming.runs import Mode, Run
 
 
 @dataclass
 class Progress:
-    """How far each input has been read, and which windows have been emitted."""
+    """How far each input has been read, and before which start all windows have been emitted."""
 
     n_inputs: int
     last: dict[int, Position] = field(default_factory=dict)
     open_from: int = LONG_MIN
 
-    def advance(self, batch: DataFrame) -> None:
-        """Take note of a micro-batch's last records."""
-        for input_no, last in last_positions(batch, self.n_inputs).items():
-            self.last[input_no] = max(last, self.last.get(input_no, last))
+    def advance(self, last: Mapping[int, Position]) -> None:
+        """Take note of the last records that a micro-batch has shown."""
+        for input_no, position in last.items():
+            self.last[input_no] = max(position, self.last.get(input_no, position))
 
     @property
     def frontier(self) -> Position | None:
@@ -54,7 +53,12 @@ class Progress:
         return cls(n_inputs, last, notes.get("open_from", LONG_MIN))
 
 
-Settled = tuple[DataFrame, int]
+class Settled(NamedTuple):
+    """The records that count, the first window that is still open, and the fullest one's size."""
+
+    kept: DataFrame
+    open_from: int
+    most_records: int
 
 
 class ClosingRule(Protocol):
@@ -63,13 +67,8 @@ class ClosingRule(Protocol):
     def assign(self, records: DataFrame) -> DataFrame:
         """Add ``window_start``."""
 
-    def admit(self, batch: DataFrame, open_from: int) -> DataFrame:
-        """Deal with new records of windows before ``open_from``, which have been emitted."""
-
-    def settle(
-        self, records: DataFrame, progress: Progress, ended: bool
-    ) -> AbstractContextManager[Settled]:
-        """The records that count, and the window start before which all windows are complete."""
+    def settle(self, records: DataFrame, progress: Progress, ended: bool) -> Settled:
+        """Judge the new and the waiting records, and advance ``progress`` over them."""
 
 
 @dataclass(frozen=True)
@@ -85,25 +84,18 @@ class OnWatermark:
     def assign(self, records: DataFrame) -> DataFrame:
         return self.lateness.windows.assign(records, "event_ms")
 
-    def admit(self, batch: DataFrame, open_from: int) -> DataFrame:
-        return batch.where(F.col("window_start") >= open_from)
-
-    @contextmanager
-    def settle(self, records: DataFrame, progress: Progress, ended: bool) -> Iterator[Settled]:
+    def settle(self, records: DataFrame, progress: Progress, ended: bool) -> Settled:
+        timeline = self.lateness.timeline(records)
+        progress.advance(timeline.last)
         ends = progress.last if ended else dict.fromkeys(range(progress.n_inputs), NEVER)
-        with cached(self.lateness.closings(records, ends)) as closings:
-            kept = self.lateness.judge(records, closings).where(~F.col("is_late"))
-            open_from = LONG_MAX if ended else self._first_open(closings, progress.frontier)
-            yield kept.select(*records.columns), open_from
+        kept = self.lateness.judge(records, timeline, ends).where(~F.col("is_late"))
 
-    def _first_open(self, closings: DataFrame, frontier: Position | None) -> int:
-        if frontier is None:
-            return LONG_MIN
-        closed = closings.where(F.col("closed_at") <= frontier.column())
-        last_closed = closed.agg(F.max("window_start")).first()[0]
-        if last_closed is None:
-            return LONG_MIN
-        return (last_closed + self.lateness.windows.step_ms) // self.span_ms * self.span_ms
+        passed = timeline.passed(progress.frontier) if progress.frontier else {}
+        open_from = LONG_MIN
+        if len(passed) == progress.n_inputs:
+            first_open = min(passed.values()) + self.lateness.windows.step_ms
+            open_from = first_open // self.span_ms * self.span_ms
+        return Settled(kept.select(*records.columns), open_from, timeline.most_records)
 
 
 @dataclass(frozen=True)
@@ -119,30 +111,36 @@ class OnArrival:
     def assign(self, records: DataFrame) -> DataFrame:
         return self.windows.assign(records, "arrival_ms")
 
-    def admit(self, batch: DataFrame, open_from: int) -> DataFrame:
-        in_order = F.col("window_start") >= open_from
-        return batch.where(F.assert_true(in_order, "the input is not in arrival order").isNull())
-
-    @contextmanager
-    def settle(self, records: DataFrame, progress: Progress, ended: bool) -> Iterator[Settled]:
+    def settle(self, records: DataFrame, progress: Progress, ended: bool) -> Settled:
+        inputs = (
+            records.groupBy("input_no")
+            .agg(
+                F.min("window_start").alias("oldest"),
+                F.max("arrival_ms").alias("newest"),
+                F.count("*").alias("n_records"),
+            )
+            .collect()
+        )
+        if any(row.oldest < progress.open_from for row in inputs):
+            raise ValueError("a record belongs to an emitted window: the input is out of order")
+        progress.advance({row.input_no: Position(row.newest, row.input_no, 0) for row in inputs})
         now = max(progress.last.values(), default=None) if self.shared_clock else progress.frontier
-        if ended:
-            yield records, LONG_MAX
-        else:
-            yield records, LONG_MIN if now is None else now.arrival_ms - self.windows.size_ms + 1
+        open_from = now.arrival_ms - self.windows.size_ms + 1 if now else LONG_MIN
+        return Settled(records, open_from, sum(row.n_records for row in inputs))
 
 
 def process_closed_windows(
     inputs: Sequence[DataFrame],
     rule: ClosingRule,
-    process: Callable[[DataFrame], DataFrame],
+    process: Callable[[DataFrame, int], DataFrame],
     output: str,
     run: Run,
 ) -> DataFrame:
     """Append what ``process`` makes of each closed window to a table, and return that table.
 
     ``process`` gets all records of the windows that a micro-batch closed, with ``input_no`` and
-    ``window_start``. It sees every window exactly once, also across restarts.
+    ``window_start``, and an upper bound of the records in any one of them. It sees every window
+    exactly once, also across restarts.
     """
     stream = rule.assign(interleave(inputs))
     spark = stream.sparkSession
@@ -156,18 +154,21 @@ def process_closed_windows(
         progress = Progress.from_notes(len(inputs), waiting.notes())
         if progress.open_from == LONG_MAX:
             raise ValueError(f"the input of {run.checkpoint} has been declared finished")
+        ended = batch is None
         records = waiting.read(stream.schema)
-        if batch is not None:
-            progress.advance(batch)
-            records = rule.admit(batch, progress.open_from).unionByName(records)
-        with rule.settle(records, progress, ended=batch is None) as (kept, open_from):
-            if open_from > progress.open_from:
-                results.append(process(kept.where(F.col("window_start") < open_from)), name)
-                progress.open_from = open_from
-        still_open = records.where(F.col("window_start") >= progress.open_from)
-        waiting.replace(still_open, name, progress.to_notes())
+        if not ended:
+            records = records.unionByName(batch)
+
+        settled = rule.settle(records, progress, ended)
+        open_from = LONG_MAX if ended else settled.open_from
+        start = F.col("window_start")
+        if open_from > progress.open_from:
+            closed = settled.kept.where((start >= progress.open_from) & (start < open_from))
+            results.append(process(closed, settled.most_records), name)
+            progress.open_from = open_from
+        waiting.replace(records.where(start >= progress.open_from), name, progress.to_notes())
 
     run.for_each_batch(stream, step)
     if run.mode is Mode.FINISH:
         step(None, run.batch_name("end"))
-    return results.read() if results.next_number else process(empty_table(spark, stream.schema))
+    return results.read() if results.next_number else process(empty_table(spark, stream.schema), 0)
