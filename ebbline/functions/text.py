@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEPARATORS = r"[^0-9A-Za-z_]+"
+SEPARATORS = r"\W+"
 MISSING_TEXT = "null"
 
 

@@ -29,8 +29,7 @@ def format_ms(time_ms: Column, zone: str) -> Column:
     ``date_format`` goes through the session's time zone and shifts times that fall into its
     daylight-saving gaps, so the text is taken from a zone-free timestamp instead.
     """
-    whole_seconds = window_start(time_ms, SECOND_MS)
-    utc = F.timestamp_add("MILLISECOND", whole_seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    local_seconds = F.unix_seconds(F.from_utc_timestamp(F.timestamp_millis(time_ms), zone))
+    local = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL 1 SECOND") * local_seconds
     millis = F.lpad(F.pmod(time_ms, SECOND_MS).cast("string"), 3, "0")
     return F.concat(local.cast("string"), F.lit("."), millis)

@@ -24,7 +24,8 @@ def _pair_history(actions: DataFrame) -> DataFrame:
     cut_ms = 0 if first_ms is None else last_ms - (last_ms - first_ms) // 4
     is_click, is_known = F.col("is_click"), F.col("arrival_ms") < cut_ms
     known_reveals = F.count_if(is_known & ~is_click)
-    return usable.groupBy(*SUBJECTS).agg(
+    per_pair = usable.distinct().groupBy(*SUBJECTS)
+    return per_pair.agg(
         F.count_if(is_known & is_click).alias("clicks"),
         known_reveals.alias("reveals"),
         ((known_reveals == 0) & F.bool_or(~is_click)).alias("is_new"),

@@ -13,6 +13,7 @@ from ebbline.functions.time import HOUR_MS, window_start
 from ebbline.operators.arrivals import ARRIVAL_ORDER
 from ebbline.operators.merging import merge_set_fields
 from ebbline.sinks.tables import COMMIT_NO, CommitTable, KeyedTable
+from ebbline.streaming.copies import Copies, for_each_new
 from ebbline.streaming.runs import Run, upsert_updates
 
 USER_FEATURES = ("rt_u_click", "rt_u_reveal", "rt_u_rpt")
@@ -21,12 +22,12 @@ FEED_HORIZONS = {"rt_f": None, "rt_f_2h": 2, "rt_f_4h": 4}
 
 
 def clicks_and_reveals(actions: DataFrame, *required: str) -> DataFrame:
-    """Each click and showing once, with ``is_click``, if it has the ``required`` columns."""
+    """The deliveries of clicks and showings that have the ``required`` columns, with ``is_click``."""
     kind = F.col("action_type")
     wanted = actions.where(kind.isin("click", "reveal"))
     for name in required:
         wanted = wanted.where(F.isnotnull(name))
-    return wanted.select("action_id", *required, (kind == "click").alias("is_click")).distinct()
+    return wanted.select("action_id", *required, (kind == "click").alias("is_click"))
 
 
 def _click_features(prefix: str, clicks: Column, reveals: Column) -> list[Column]:
@@ -53,16 +54,24 @@ def track_feed_records(updates: DataFrame, output: str, run: Run) -> DataFrame:
     return upsert_updates(_merge_records(updates, "feed_id", "feed_info"), ["feed_id"], output, run)
 
 
-def count_user_clicks(actions: DataFrame) -> DataFrame:
-    """Count each user's clicks and showings, with their ratio, from a table or a stream."""
-    clicks, reveals = F.count_if("is_click"), F.count_if(~F.col("is_click"))
-    counted = clicks_and_reveals(actions, "user_id").groupBy("user_id")
-    return counted.agg(*_click_features("rt_u", clicks, reveals))
+def _count_per_user(clicks: DataFrame) -> DataFrame:
+    counts = F.count_if("is_click"), F.count_if(~F.col("is_click"))
+    return clicks.groupBy("user_id").agg(*_click_features("rt_u", *counts))
+
+
+def user_click_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that ``track_user_clicks`` maintains; each micro-batch adds its own counts."""
+    totals = _click_features("rt_u", F.sum("rt_u_click"), F.sum("rt_u_reveal"))
+    return KeyedTable(spark, path, lambda counts: counts.groupBy("user_id").agg(*totals))
 
 
 def track_user_clicks(actions: DataFrame, output: str, run: Run) -> DataFrame:
-    """Keep a table of every user's click features current from the action stream."""
-    return upsert_updates(count_user_clicks(actions), ["user_id"], output, run)
+    """Keep a table of every user's clicks, showings and click rate current from the stream."""
+    table = user_click_table(actions.sparkSession, output)
+    clicks = clicks_and_reveals(actions, "user_id", "arrival_ms")
+    copies = Copies(["action_id"], F.col("arrival_ms"))
+    for_each_new(clicks, copies, lambda new, name: table.upsert(_count_per_user(new), name), run)
+    return table.read(_count_per_user(clicks).schema)
 
 
 def build_hourly_feed_features(actions: DataFrame) -> DataFrame:
@@ -74,6 +83,7 @@ def build_hourly_feed_features(actions: DataFrame) -> DataFrame:
     hour_end = (window_start(F.col("event_ms"), HOUR_MS) + HOUR_MS).alias("as_of_ms")
     hourly = (
         clicks_and_reveals(actions, "feed_id", "event_ms")
+        .distinct()
         .groupBy("feed_id", hour_end)
         .agg(F.count_if("is_click").alias("clicks"), F.count_if(~F.col("is_click")).alias("reveals"))
     )
@@ -100,7 +110,8 @@ def refresh_user_features(updates: DataFrame, actions: DataFrame, output: str) -
     table = user_feature_table(updates.sparkSession, output)
     yes, no = F.lit(1), F.lit(0)
     table.upsert(merge_user_records(updates).withColumns({"is_stored": yes, "is_fresh": no}))
-    table.upsert(count_user_clicks(actions).withColumns({"is_stored": no, "is_fresh": yes}))
+    fresh = _count_per_user(clicks_and_reveals(actions, "user_id").distinct())
+    table.upsert(fresh.withColumns({"is_stored": no, "is_fresh": yes}))
     origin = F.when(F.col("is_fresh") == no, "stored").when(F.col("is_stored") == no, "fresh")
     return table.read().select("user_id", *USER_FEATURES, origin.otherwise("both").alias("origin"))
 

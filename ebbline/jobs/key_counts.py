@@ -8,8 +8,8 @@ from ebbline.operators.arrivals import ARRIVAL_ORDER
 from ebbline.operators.blocks import sample_blocks
 from ebbline.operators.routing import replicate
 from ebbline.operators.running import with_row_number
-from ebbline.streaming.aggregates import first_sight
-from ebbline.streaming.runs import Run, append_updates, upsert_updates
+from ebbline.streaming.copies import Copies, append_new
+from ebbline.streaming.runs import Run, upsert_updates
 
 EVENT_IDENTITY = ("event_key", "payload", "event_ms")
 
@@ -31,9 +31,10 @@ def count_keys(events: DataFrame, output: str, run: Run, source_copies: int = 1)
 
 def drop_resends(events: DataFrame, output: str, run: Run) -> DataFrame:
     """Pass on each streamed event once, when first seen, however much later a resend comes."""
-    firsts = first_sight(complete(events), EVENT_IDENTITY, ARRIVAL_ORDER).select(
+    sightings = complete(events).select(
         *EVENT_IDENTITY,
         F.col("seq").alias("first_seq"),
         F.col("arrival_ms").alias("first_arrival_ms"),
     )
-    return append_updates(firsts, output, run)
+    resends = Copies(EVENT_IDENTITY, F.col("event_ms"), ["first_arrival_ms", "first_seq"])
+    return append_new(sightings, resends, output, run)

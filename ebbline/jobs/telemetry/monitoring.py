@@ -1,13 +1,23 @@
 """Tables that stay current with a stream of turbine frames. No frame is ever too late for them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.jobs.telemetry.frames import FRAME_ID, TURBINE, VIBRATION_TOPIC, parse_frames
+from ebbline.jobs.telemetry.frames import (
+    FRAME_ID,
+    TURBINE,
+    VIBRATION_TOPIC,
+    channel_entries,
+    for_each_new_frame,
+    parse_frames,
+)
 from ebbline.operators.merging import latest_per_key
 from ebbline.operators.windows import Windows
+from ebbline.sinks.tables import KeyedTable
 from ebbline.streaming.runs import Run, upsert_updates
 
+CHANNEL_WINDOW = (*TURBINE, "channel_id", "window_start")
+
 
 def track_last_speeds(
     records: DataFrame, output: str, run: Run, topic: str = VIBRATION_TOPIC
@@ -22,23 +32,31 @@ def track_last_speeds(
     return upsert_updates(latest, TURBINE, output, run)
 
 
+def _pool_peaks(stats: DataFrame) -> DataFrame:
+    readings = F.col("n_readings")
+    return stats.groupBy(*CHANNEL_WINDOW).agg(
+        F.sum(readings).alias("n_readings"),
+        (F.sum(readings * F.col("mean_peak")) / F.sum(readings)).alias("mean_peak"),
+        F.max("max_peak").alias("max_peak"),
+    )
+
+
+def channel_peak_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that ``track_channel_peaks`` maintains; new readings are pooled with the old."""
+    return KeyedTable(spark, path, _pool_peaks)
+
+
 def track_channel_peaks(
     records: DataFrame, output: str, run: Run, size_ms: int = 10_000, topic: str = VIBRATION_TOPIC
 ) -> DataFrame:
     """Keep the mean and highest peak per turbine channel and window of measuring time."""
-    peaks = F.transform_values("channel", lambda _, entry: entry["peak"]).alias("peaks")
-    frames = Windows(size_ms).assign(parse_frames(records, topic), "time_ms")
-    keys = (*TURBINE, "channel_id", "window_start")
-    stats = (
-        frames.select(*FRAME_ID, *TURBINE, "window_start", peaks)
-        .dropDuplicates(FRAME_ID)
-        .select(*TURBINE, "window_start", F.explode("peaks").alias("channel_id", "peak"))
-        .where(F.isnotnull("peak"))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.avg("peak").alias("mean_peak"),
-            F.max("peak").alias("max_peak"),
-        )
-    )
-    return upsert_updates(stats, keys, output, run)
+    table = channel_peak_table(records.sparkSession, output)
+    peak = F.col("peak")
+
+    def summarize(frames: DataFrame) -> DataFrame:
+        readings = channel_entries(frames, *TURBINE, "time_ms").where(peak.isNotNull())
+        alone = {"n_readings": F.lit(1), "mean_peak": peak, "max_peak": peak}
+        return _pool_peaks(Windows(size_ms).assign(readings, "time_ms").withColumns(alone))
+
+    for_each_new_frame(records, topic, lambda new, name: table.upsert(summarize(new), name), run)
+    return table.read(summarize(parse_frames(records, topic)).schema)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.text import decode_utf8
 from ebbline.operators.routing import rebalance
-from ebbline.sources.text import read_lines
+from ebbline.sinks.tables import CommitTable
 from ebbline.sources.topics import MESSAGE_ID, Consumer, stream_topics
-from ebbline.streaming.runs import Run, append_to_files
+from ebbline.streaming.copies import Copies, append_new, for_each_new
+from ebbline.streaming.runs import Run
 
 SPEED_TOPIC = "speed"
 
@@ -26,6 +27,10 @@ def decode_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def _redeliveries() -> Copies:
+    return Copies(MESSAGE_ID, F.col("append_ms"))
+
+
 def consume_topics(
     spark: SparkSession,
     source: str,
@@ -36,7 +41,7 @@ def consume_topics(
 ) -> DataFrame:
     """Decode every message of the topics once, continuing where the consumer group stopped."""
     decoded = decode_messages(stream_topics(spark, source, topics, consumer))
-    return append_to_files(decoded.dropDuplicates(MESSAGE_ID), output, consumer.own_run(run))
+    return append_new(decoded, _redeliveries(), output, consumer.own_run(run))
 
 
 def archive_topic(
@@ -44,9 +49,10 @@ def archive_topic(
 ) -> DataFrame:
     """Write a streamed topic's readable messages to text files, and count the lines there."""
     readable = decode_messages(records.where(F.col("topic") == topic)).where("status = 'ok'")
-    texts = readable.dropDuplicates(MESSAGE_ID).select("msg_text")
-    run.execute(records.sparkSession, texts.writeStream.format("text").option("path", output))
-    lines = read_lines(records.sparkSession, output)
+    files = CommitTable(records.sparkSession, output, "text")
+    line = F.col("msg_text").alias("line_text")
+    for_each_new(readable, _redeliveries(), lambda new, name: files.append(new.select(line), name), run)
+    lines = files.read(readable.select(line).schema)
     return lines.groupBy("line_text").agg(F.count("*").alias("n_lines"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.time import MINUTE_MS, clock_ms, window_start
 from ebbline.jobs.event_windows import KEYED_WINDOW, WINDOW_MS, complete
-from ebbline.operators.joins import balanced_join, filled_join
+from ebbline.operators.joins import balanced_join, balanced_multi_join, filled_join
 from ebbline.operators.lateness import Lateness
 from ebbline.operators.ranking import top_rows
 from ebbline.operators.watermarks import with_slowest_input
@@ -111,8 +111,8 @@ def join_three_streams(
     def triples(records: DataFrame, most_rows: int) -> DataFrame:
         # Copies of an action share their window, so they meet here without further state.
         third = _side(records, THIRD, action_id="seq", action_type="payload").distinct()
-        smaller_two = balanced_join(_right(records), third, KEYED_WINDOW, most_rows=most_rows)
-        return balanced_join(_left(records), smaller_two, KEYED_WINDOW).select(
+        sides = [_right(records), third, _left(records)]
+        return balanced_multi_join(sides, KEYED_WINDOW, most_rows).select(
             "left_seq",
             "right_seq",
             "action_id",

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ebbline.functions.text import SEPARATORS, normalize_line, space_tokens, words
 from ebbline.operators.ranking import top_rows_per_group
 from ebbline.operators.resources import map_with_resource
+from ebbline.sinks.tables import KeyedTable
 from ebbline.sources.text import read_lines
-from ebbline.streaming.runs import Run, upsert_updates
+from ebbline.streaming.runs import Run
 
 Tokenizer = Callable[[pa.Array], pa.Array]
 
@@ -74,9 +75,20 @@ def tokenize_lines(
     )
 
 
+def word_count_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that ``track_top_words`` maintains; each micro-batch adds its own counts."""
+    total = F.sum("n_occurrences").alias("n_occurrences")
+    return KeyedTable(spark, path, lambda counts: counts.groupBy("file_name", "word").agg(total))
+
+
 def track_top_words(lines: DataFrame, output: str, run: Run, top: int = 3) -> DataFrame:
     """Keep a table of word counts per file current, and report each file's most frequent words."""
-    counts = _count(lines, words(F.col("line_text")), "file_name")
-    table = upsert_updates(counts, ["file_name", "word"], output, run)
-    ranked = top_rows_per_group(table, ["file_name"], [F.desc("n_occurrences"), "word"], top)
+    table = word_count_table(lines.sparkSession, output)
+
+    def count(new_lines: DataFrame) -> DataFrame:
+        return _count(new_lines, words(F.col("line_text")), "file_name")
+
+    run.for_each_batch(lines, lambda batch, name: table.upsert(count(batch), name))
+    counts = table.read(count(lines).schema)
+    ranked = top_rows_per_group(counts, ["file_name"], [F.desc("n_occurrences"), "word"], top)
     return ranked.select("file_name", "place", "word", "n_occurrences")

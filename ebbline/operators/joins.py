@@ -16,7 +16,8 @@ from ebbline.session import shuffle_partitions
 BROADCAST_BYTES = 64 * 2**20
 BUNDLE_BYTES = 2**20
 FIELD_BYTES = 16
-PAIRS_PER_TASK = 1_000_000
+MATCHES_PER_TASK = 1_000_000
+LANES_PER_PARTITION = 4
 MAX_HOT_KEYS = 10_000
 SAMPLE_FRACTION = 0.01
 
@@ -66,70 +67,80 @@ def balanced_join(
     are split; the result is the same whatever it finds. A caller who knows that no key has more
     than ``most_rows`` rows on both sides together may save that sampling job.
     """
-    keys = list(keys)
-    all_small = most_rows is not None and (most_rows / 2) ** 2 <= PAIRS_PER_TASK
-    hot_keys = None if all_small else _find_hot_keys(left, right, keys)
-    if not hot_keys:
-        return left.join(right, keys, how)
-
-    left_lanes = _deal_to_lanes(left, hot_keys, keys, "left")
-    right_lanes = _deal_to_lanes(right, hot_keys, keys, "right")
-    joined = left_lanes.join(right_lanes, [*keys, "_lane"], how)
+    lanes = _split_hot_keys([left, right], keys, most_rows)
+    if lanes is None:
+        return left.join(right, list(keys), how)
+    joined = lanes[0].join(lanes[1], [*keys, "_lane"], how)
     # A row is only copied if the other side has its key, so a copy that finds no partner in its
     # own lane has one in another and must not come out as unmatched.
-    left_copy, right_copy = F.col("_left_copy"), F.col("_right_copy")
+    left_copy, right_copy = F.col("_copy_0"), F.col("_copy_1")
     matched = left_copy.isNotNull() & right_copy.isNotNull()
     whole = joined.where(matched | ~F.coalesce(left_copy, right_copy))
-    return whole.drop("_lane", "_left_copy", "_right_copy")
+    return whole.drop("_lane", "_copy_0", "_copy_1")
 
 
-def _find_hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> pa.Table:
-    """The up to ``MAX_HOT_KEYS`` heaviest keys with their lane count and their larger side."""
-    tagged = [
-        side.select(*keys, F.lit(is_left).alias("_is_left")).sample(SAMPLE_FRACTION, seed=1)
-        for side, is_left in ((left, True), (right, False))
+def balanced_multi_join(
+    sides: Sequence[DataFrame], keys: Sequence[str], most_rows: int | None = None
+) -> DataFrame:
+    """An inner ``balanced_join`` of any number of sides, each of which is shuffled once."""
+    lanes = _split_hot_keys(sides, keys, most_rows)
+    on = list(keys) if lanes is None else [*keys, "_lane"]
+    joined = reduce(lambda so_far, side: so_far.join(side, on), lanes or sides)
+    return joined.drop("_lane", *[f"_copy_{no}" for no in range(len(sides))])
+
+
+def _split_hot_keys(
+    sides: Sequence[DataFrame], keys: Sequence[str], most_rows: int | None
+) -> list[DataFrame] | None:
+    """The sides with their rows dealt to lanes, or ``None`` if no key needs that."""
+    if most_rows is not None and (most_rows / len(sides)) ** len(sides) <= MATCHES_PER_TASK:
+        return None
+    hot_keys = _find_hot_keys(sides, keys)
+    if hot_keys.num_rows == 0:
+        return None
+    table = F.broadcast(sides[0].sparkSession.createDataFrame(hot_keys))
+    return [_deal_to_lanes(rows, table, keys, no) for no, rows in enumerate(sides)]
+
+
+def _find_hot_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> pa.Table:
+    """The up to ``MAX_HOT_KEYS`` heaviest keys with their lane count and their largest side."""
+    samples = [
+        rows.select(*keys, F.lit(no).alias("_side")).sample(SAMPLE_FRACTION, seed=no)
+        for no, rows in enumerate(sides)
     ]
     # Half a hit stands for the rows that the sample may have missed.
-    sizes = (
-        tagged[0]
-        .unionByName(tagged[1])
-        .groupBy(*keys)
-        .agg(
-            ((F.count_if("_is_left") + 0.5) / SAMPLE_FRACTION).alias("_left"),
-            ((F.count_if(~F.col("_is_left")) + 0.5) / SAMPLE_FRACTION).alias("_right"),
-        )
-    )
-    tasks = F.col("_left") * F.col("_right") / PAIRS_PER_TASK
-    most_lanes = F.lit(4 * shuffle_partitions(left.sparkSession))
+    sizes = [(F.count_if(F.col("_side") == no) + 0.5) / SAMPLE_FRACTION for no in range(len(sides))]
+    tasks = math.prod(sizes) / MATCHES_PER_TASK
+    largest = F.array_position(F.array(*sizes), F.greatest(*sizes)) - 1
+    most_lanes = F.lit(LANES_PER_PARTITION * shuffle_partitions(sides[0].sparkSession))
     return (
-        sizes.where(tasks > 1)
-        .orderBy(tasks.desc())
+        reduce(DataFrame.unionByName, samples)
+        .groupBy(*[F.col(key).alias(f"_hot_{key}") for key in keys])
+        .agg(tasks.alias("_tasks"), largest.alias("_largest"))
+        .where(F.col("_tasks") > 1)
+        .orderBy(F.desc("_tasks"))
         .limit(MAX_HOT_KEYS)
-        .select(
-            *[F.col(key).alias(f"_hot_{key}") for key in keys],
-            F.ceil(F.least(tasks, most_lanes)).alias("_lanes"),
-            F.when(F.col("_left") >= F.col("_right"), "left").otherwise("right").alias("_larger"),
-        )
+        .withColumn("_lanes", F.ceil(F.least("_tasks", most_lanes)))
         .toArrow()
     )
 
 
-def _deal_to_lanes(rows: DataFrame, hot_keys: pa.Table, keys: list[str], side: str) -> DataFrame:
-    """Give each row one lane, or a copy in every lane if the other side of its key is larger."""
-    spark = rows.sparkSession
+def _deal_to_lanes(
+    rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], side_no: int
+) -> DataFrame:
+    """Give each row one lane, or a copy in every lane if another side of its key is larger."""
     same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    marked = rows.join(F.broadcast(spark.createDataFrame(hot_keys)), same_key, "left")
-
     lanes = F.coalesce("_lanes", F.lit(1))
     can_match = reduce(and_, [F.col(key).isNotNull() for key in keys])
-    is_copy = (lanes > 1) & (F.col("_larger") != side) & can_match
+    is_copy = (lanes > 1) & (F.col("_largest") != side_no) & can_match
     # The input partition separates identical rows, yet is the same when a task is retried.
     own_lane = F.pmod(F.xxhash64(*rows.columns, "_partition"), lanes)
     targets = F.when(is_copy, F.sequence(F.lit(0), lanes - 1)).otherwise(F.array(own_lane))
     return (
-        marked.withColumn("_partition", F.spark_partition_id())
-        .select(*rows.columns, is_copy.alias(f"_{side}_copy"), F.explode(targets).alias("_lane"))
-        .repartition(shuffle_partitions(spark), *keys, "_lane")
+        rows.join(hot_keys, same_key, "left")
+        .withColumn("_partition", F.spark_partition_id())
+        .select(*rows.columns, is_copy.alias(f"_copy_{side_no}"), F.explode(targets).alias("_lane"))
+        .repartition(shuffle_partitions(rows.sparkSession), *keys, "_lane")
     )
 
 

@@ -4,7 +4,7 @@ These are plain aggregates, so a hot key is mostly merged before the shuffle. Th
 and, in update mode, on streams.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,22 @@ def _rank(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in keys]
+    chosen = pick(F.struct(*others), _rank(order))
+    return rows.groupBy(*keys).agg(chosen.alias("_chosen")).select(*keys, "_chosen.*")
+
+
+def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's first row by ``order``."""
+    return _one_per_key(rows, keys, order, F.min_by)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``, nulls in it included."""
-    others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), _rank(order))
-    return rows.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*")
+    return _one_per_key(rows, keys, order, F.max_by)
 
 
 def last_set_value(field: str, order: Sequence[str]) -> Column:

@@ -13,6 +13,21 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Streaming jobs plan and compile the same few small jobs again for every micro-batch. These
+# settings let them reuse the compiled code, and make building a plan from Python cheaper.
+SESSION_SETTINGS = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with ``SESSION_SETTINGS`` and then ``settings``. Any other session works too."""
+    builder = SparkSession.builder.appName("ebbline")
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from ebbline.session import cached
+from ebbline.streaming.runs import Run
+
 
 def write_routes(rows: DataFrame, route: str, output: str) -> DataFrame:
     """Write each value of the column ``route`` to its own Parquet folder, in a single pass.
@@ -16,3 +19,15 @@ def write_routes(rows: DataFrame, route: str, output: str) -> DataFrame:
 def write_lines(rows: DataFrame, column: str, output: str) -> None:
     """Write the non-null texts of a column as UTF-8 lines to the new folder ``output``."""
     rows.select(column).dropna().write.text(output)
+
+
+def print_stream(stream: DataFrame, run: Run, rows_per_batch: int = 20) -> None:
+    """Print the first new or changed rows of every micro-batch, to watch a stream by eye."""
+    run.for_each_batch(stream, lambda batch, _: _show(batch, rows_per_batch), "update")
+
+
+def _show(batch: DataFrame, rows: int) -> None:
+    # A stateful stream needs all of its batch computed, not just the rows that are shown.
+    with cached(batch):
+        print(f"{batch.count()} rows")
+        batch.show(rows, truncate=False)

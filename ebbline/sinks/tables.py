@@ -50,8 +50,9 @@ class CommitTable:
     A write can carry a name, such as that of a micro-batch, and happens at most once per name.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+        self._spark = spark
+        self._format = file_format
         self._folder = Folder(spark, path)
         self._commits = list(map(Commit.of_folder, self._folder.subfolders_with("_SUCCESS")))
         self._written_here: set[Commit] = set()
@@ -107,11 +108,12 @@ class CommitTable:
             return self._read(self.live_commits())
         if if_unwritten is None:
             raise FileNotFoundError(f"no table at {self._folder.path}")
-        return empty_table(self.spark, if_unwritten)
+        return empty_table(self._spark, if_unwritten)
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(self._details()["schema"]))
-        return reader.parquet(*[f"{self._folder.path}/{commit.folder}" for commit in commits])
+        folders = [f"{self._folder.path}/{commit.folder}" for commit in commits]
+        schema = StructType.fromJson(self._details()["schema"])
+        return self._spark.read.load(folders, self._format, schema)
 
     def _details(self) -> dict:
         return json.loads(self._folder.read_text(f"{self._commits[-1].folder}/{_DETAILS}"))
@@ -129,7 +131,7 @@ class CommitTable:
         details = {"schema": rows.schema.jsonValue(), "notes": notes or {}}
         self._folder.write_text(f"{commit.folder}/{_DETAILS}", json.dumps(details))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self._folder.path}/{commit.folder}", mode="append")
+        writer.save(f"{self._folder.path}/{commit.folder}", self._format, "append")
         self._commits.append(commit)
         self._written_here.add(commit)
         return True

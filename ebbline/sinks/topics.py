@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ebbline.sinks.tables import CommitTable
 from ebbline.sources.topics import KAFKA_PREFIX
-from ebbline.streaming.runs import Run, append_to_files
 
 # Producer settings for large telemetry frames: batched, compressed, and up to 3 MB per request.
 PRODUCER_DEFAULTS = {
@@ -35,16 +36,26 @@ def as_messages(rows: DataFrame, topic: str, value: Column, keep: Sequence[str]
     )
 
 
-def publish(
-    messages: DataFrame, destination: str, run: Run, properties: Mapping[str, str] | None = None
-) -> DataFrame | None:
-    """Send a stream of messages to ``kafka://host:port`` or to a folder.
+class Topic:
+    """Where messages go: ``kafka://host:port`` or a folder.
 
-    Kafka gets each message at least once. A folder gets it exactly once, with any further
-    columns, and its content is returned.
+    Kafka gets each message at least once. A folder gets it exactly once, with any further columns.
     """
-    if not destination.startswith(KAFKA_PREFIX):
-        return append_to_files(messages, destination, run)
-    options = producer_options(destination.removeprefix(KAFKA_PREFIX), properties)
-    run.execute(messages.sparkSession, messages.writeStream.format("kafka").options(**options))
-    return None
+
+    def __init__(
+        self, spark: SparkSession, destination: str, properties: Mapping[str, str] | None = None
+    ) -> None:
+        self._options = producer_options(destination.removeprefix(KAFKA_PREFIX), properties)
+        is_kafka = destination.startswith(KAFKA_PREFIX)
+        self._table = None if is_kafka else CommitTable(spark, destination)
+
+    def send(self, messages: DataFrame, name: str) -> None:
+        """Send a named batch of messages."""
+        if self._table is None:
+            messages.write.format("kafka").options(**self._options).save()
+        else:
+            self._table.append(messages, name)
+
+    def sent(self, schema: StructType) -> DataFrame | None:
+        """The messages in the folder; nothing for Kafka."""
+        return None if self._table is None else self._table.read(schema)

@@ -1,0 +1,47 @@
+"""Replay stored history as a stream of several micro-batches, in the order of its arrival."""
+
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ebbline.functions.numbers import LONG_MAX, LONG_MIN
+from ebbline.sinks.files import Folder
+
+
+def arrival_slices(rows: DataFrame, slices: int, time_column: str = "arrival_ms") -> list[DataFrame]:
+    """Cut a table into successive stretches of time that hold about equally many rows."""
+    shares = [index / slices for index in range(1, slices)]
+    cuts = rows.approxQuantile(time_column, shares, 0.001) if shares else []
+    # An empty table has no quantiles, yet it gives the same number of slices.
+    ends = [int(cut) for cut in cuts] or [LONG_MIN] * len(shares)
+    time_ms = F.col(time_column)
+    return [
+        rows.where((time_ms > start) & (time_ms <= end))
+        for start, end in pairwise([LONG_MIN, *ends, LONG_MAX])
+    ]
+
+
+class Replay:
+    """Feeds tables, slice by slice, into the folders behind ``streams``.
+
+    Iterating delivers the next slice of every table and tells whether it was the last, so that a
+    job can be run on the history as if it were live: with stops, restarts and open windows.
+    """
+
+    def __init__(
+        self, tables: Sequence[DataFrame], folder: str, slices: int, time_column: str = "arrival_ms"
+    ) -> None:
+        self._paths = [f"{folder}/input-{no}" for no in range(len(tables))]
+        self._deliveries = list(zip(*[arrival_slices(rows, slices, time_column) for rows in tables]))
+        self.streams = []
+        for rows, path in zip(tables, self._paths):
+            Folder(rows.sparkSession, path).create()
+            self.streams.append(rows.sparkSession.readStream.schema(rows.schema).parquet(path))
+
+    def __iter__(self) -> Iterator[bool]:
+        for number, delivery in enumerate(self._deliveries, start=1):
+            for rows, path in zip(delivery, self._paths):
+                rows.write.parquet(path, mode="append")
+            yield number == len(self._deliveries)

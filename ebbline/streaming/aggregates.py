@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.time import clock_ms
 from ebbline.operators.routing import unite
 from ebbline.operators.windows import Windows
+from ebbline.session import default_settings
 from ebbline.sinks.files import Folder
 from ebbline.streaming.runs import Mode, Run, append_to_files
 
@@ -59,27 +59,9 @@ def aggregate_windows(
     if having is not None:
         totals = totals.where(having)
 
-    written = append_to_files(totals, output, run)
     if run.mode is Mode.FINISH and not markers.exists("marker"):
+        # The marker's batch will emit the closed windows, so no extra batch has to.
+        with default_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            append_to_files(totals, output, run)
         markers.write_text("marker", "end\n")
-        written = append_to_files(totals, output, Run(run.checkpoint))
-    return written
-
-
-def first_sight(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row by ``order``, in the micro-batch that first shows the key.
-
-    ``dropDuplicates`` would keep any row of that batch and send all copies to one task. This is
-    an aggregate for update mode instead, so copies are combined before the shuffle. Keys are
-    remembered for good, because a copy may come at any time.
-    """
-    others = [name for name in stream.columns if name not in (*keys, *order)]
-    seen = (
-        stream.withColumn("_batch_ms", clock_ms())
-        .groupBy(*keys)
-        .agg(
-            F.min(F.struct(*order, *others)).alias("_first"),
-            (F.min("_batch_ms") == F.max("_batch_ms")).alias("_is_new"),
-        )
-    )
-    return seen.where("_is_new").select(*keys, "_first.*")
+    return append_to_files(totals, output, run)

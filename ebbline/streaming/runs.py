@@ -11,12 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ebbline.session import default_settings
 from ebbline.sinks.tables import CommitTable, KeyedTable, last_write_wins
 
-# Keyed state lives on disk instead of the heap, and a commit uploads only what changed.
+# Keyed state lives on disk instead of the heap, a commit uploads only what changed, and a write
+# needs no extra lookup just to keep a row count.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
