@@ -43,6 +43,7 @@ JOBS = (
     event_windows.publish_window_counts,
     event_windows.repair_window_counts,
     key_counts.log_running_counts,
+    key_counts.stream_running_counts,
     key_counts.count_keys,
     key_counts.drop_resends,
     window_joins.join_event_windows,
@@ -51,6 +52,8 @@ JOBS = (
     window_joins.total_pairs_per_city,
     window_joins.join_arrival_windows,
     window_joins.join_clock_windows,
+    window_joins.tally_clock_windows,
+    window_joins.replay_window_join,
     window_joins.backfill_window_join,
     window_joins.trace_join_watermarks,
     window_joins.find_buffer_hot_spots,
@@ -168,6 +171,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         add("--mode", choices=[mode.value for mode in Mode], default=Mode.FINISH.value)
         add("--interval-ms", type=int, help="time between micro-batches")
         add("--batch-limit", type=int, help="most files, or Kafka messages, per micro-batch")
+        add("--ended-inputs", type=int, nargs="+", default=(), help="join inputs that have ended")
     elif kind is Consumer:
         add("--group", default=Consumer.group, help="the consumer group")
         add("--start", default=Consumer.start, help="where a new group starts")
@@ -202,7 +206,8 @@ def _open_input(spark: SparkSession, name: str, options: argparse.Namespace) ->
     if "checkpoint" not in options:
         return spark.read.schema(schema).parquet(path)
     if name == "records" and path.startswith(KAFKA_PREFIX):
-        return stream_topics(spark, path, [options.topic], Consumer(batch_limit=options.batch_limit))
+        consumer = Consumer(batch_limit=options.batch_limit)
+        return stream_topics(spark, path, [options.topic], consumer)
     if name == "ticks" and path.startswith(COUNTER_PREFIX):
         return stream_counter(spark, per_second=int(path.removeprefix(COUNTER_PREFIX)))
     return stream_parquet(spark, path, schema, options.batch_limit)
@@ -216,10 +221,14 @@ def _arguments(spark: SparkSession, job: Callable, options: argparse.Namespace)
         elif parameter.annotation is DataFrame:
             arguments[name] = _open_input(spark, name, options)
         elif parameter.annotation is Run:
-            arguments[name] = Run(options.checkpoint, Mode(options.mode), options.interval_ms)
+            arguments[name] = Run(
+                options.checkpoint, Mode(options.mode), options.interval_ms, options.ended_inputs
+            )
         elif parameter.annotation is Consumer:
             properties = dict(options.property)
-            arguments[name] = Consumer(options.group, options.start, options.batch_limit, properties)
+            arguments[name] = Consumer(
+                options.group, options.start, options.batch_limit, properties
+            )
         elif name in options:
             arguments[name] = getattr(options, name)
     return arguments

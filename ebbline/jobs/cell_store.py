@@ -119,7 +119,8 @@ def scan_range(
     if store.exists:
         puts = store.puts()
     else:
-        puts = spark.read.schema(SCHEMAS["store_cells"]).parquet(table).withColumn(COMMIT_NO, F.lit(0))
+        log = spark.read.schema(SCHEMAS["store_cells"]).parquet(table)
+        puts = log.withColumn(COMMIT_NO, F.lit(0))
     recency = F.when(_is_cell(family, qualifier), F.struct(*RECENCY))
     return (
         puts.where((F.col("row_key") >= start_key) & (F.col("row_key") < stop_key))

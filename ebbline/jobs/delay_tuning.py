@@ -135,7 +135,10 @@ def learn_source_delays(
         histogram,
         ["delay_ms"],
         GridBlocks("delay_ms", 1),
-        {f"lost_{part}": Running(F.sum, F.col(part), inclusive=False) for part in ("train", "test")},
+        {
+            f"lost_{part}": Running(F.sum, F.col(part), inclusive=False)
+            for part in ("train", "test")
+        },
         ["source_no"],
         descending=True,
     ).fillna(0, ["lost_train", "lost_test"])

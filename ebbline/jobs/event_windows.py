@@ -201,7 +201,9 @@ def count_windows_leniently(
     """
     timed = complete(events).select("event_key", "event_ms")
     count = {"n_records": F.count("*")}
-    return aggregate_windows([timed], "event_ms", size_ms, count, output, run, ["event_key"], delay_ms)
+    return aggregate_windows(
+        [timed], "event_ms", size_ms, count, output, run, ["event_key"], delay_ms
+    )
 
 
 def gauge_open_windows(

@@ -22,7 +22,7 @@ FEED_HORIZONS = {"rt_f": None, "rt_f_2h": 2, "rt_f_4h": 4}
 
 
 def clicks_and_reveals(actions: DataFrame, *required: str) -> DataFrame:
-    """The deliveries of clicks and showings that have the ``required`` columns, with ``is_click``."""
+    """Every delivery of a click or showing that has the ``required`` columns, with ``is_click``."""
     kind = F.col("action_type")
     wanted = actions.where(kind.isin("click", "reveal"))
     for name in required:
@@ -85,20 +85,25 @@ def build_hourly_feed_features(actions: DataFrame) -> DataFrame:
         clicks_and_reveals(actions, "feed_id", "event_ms")
         .distinct()
         .groupBy("feed_id", hour_end)
-        .agg(F.count_if("is_click").alias("clicks"), F.count_if(~F.col("is_click")).alias("reveals"))
+        .agg(
+            F.count_if("is_click").alias("clicks"), F.count_if(~F.col("is_click")).alias("reveals")
+        )
     )
     features = []
     for prefix, hours in FEED_HORIZONS.items():
         since = Window.unboundedPreceding if hours is None else -(hours - 1) * HOUR_MS
         horizon = Window.partitionBy("feed_id").orderBy("as_of_ms").rangeBetween(since, 0)
-        features += _click_features(prefix, F.sum("clicks").over(horizon), F.sum("reveals").over(horizon))
+        clicks, reveals = F.sum("clicks").over(horizon), F.sum("reveals").over(horizon)
+        features += _click_features(prefix, clicks, reveals)
     return hourly.select("feed_id", "as_of_ms", *features)
 
 
 def user_feature_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of user features, in which a write overrides only the fields that it sets."""
     fields = (*USER_FEATURES, "is_stored", "is_fresh")
-    return KeyedTable(spark, path, lambda rows: merge_set_fields(rows, ["user_id"], [COMMIT_NO], fields))
+    return KeyedTable(
+        spark, path, lambda rows: merge_set_fields(rows, ["user_id"], [COMMIT_NO], fields)
+    )
 
 
 def refresh_user_features(updates: DataFrame, actions: DataFrame, output: str) -> DataFrame:

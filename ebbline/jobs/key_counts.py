@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from ebbline.jobs.event_windows import complete
 from ebbline.operators.arrivals import ARRIVAL_ORDER
 from ebbline.operators.blocks import sample_blocks
+from ebbline.operators.joins import lookup_join
 from ebbline.operators.routing import replicate
 from ebbline.operators.running import with_row_number
 from ebbline.streaming.copies import Copies, append_new
+from ebbline.streaming.keyed_state import process_with_state
 from ebbline.streaming.runs import Run, upsert_updates
 
 EVENT_IDENTITY = ("event_key", "payload", "event_ms")
@@ -22,10 +24,32 @@ def log_running_counts(events: DataFrame) -> DataFrame:
     return counted.select("seq", "event_key", "n_so_far")
 
 
+def stream_running_counts(events: DataFrame, output: str, run: Run) -> DataFrame:
+    """Emit a key's new total after every streamed record, not just after every micro-batch."""
+
+    def advance(batch: DataFrame, totals: DataFrame | None) -> DataFrame:
+        counted = log_running_counts(batch)
+        if totals is None:
+            return counted
+        so_far = (F.col("n_so_far") + F.zeroifnull("total")).alias("n_so_far")
+        return lookup_join(counted, totals, ["event_key"]).select("seq", "event_key", so_far)
+
+    return process_with_state(
+        events.select("event_key", *ARRIVAL_ORDER),
+        "event_key",
+        advance,
+        emit=lambda log: log,
+        remember=lambda log: log.groupBy("event_key").agg(F.max("n_so_far").alias("total")),
+        output=output,
+        run=run,
+    )
+
+
 def count_keys(events: DataFrame, output: str, run: Run, source_copies: int = 1) -> DataFrame:
     """Keep a running count per key, where each copy of the source emits the whole stream."""
     keys = events.select("event_key").where(F.col("event_key").isNotNull())
-    counts = replicate(keys, source_copies).groupBy("event_key").agg(F.count("*").alias("n_records"))
+    emitted = replicate(keys, source_copies)
+    counts = emitted.groupBy("event_key").agg(F.count("*").alias("n_records"))
     return upsert_updates(counts, ["event_key"], output, run)
 
 

@@ -23,7 +23,7 @@ from ebbline.operators.windows import Windows
 from ebbline.sinks.outputs import write_routes
 from ebbline.streaming.aggregates import aggregate_windows
 from ebbline.streaming.closed_windows import OnArrival, process_closed_windows
-from ebbline.streaming.count_windows import average_count_windows
+from ebbline.streaming.keyed_state import process_with_state
 from ebbline.streaming.runs import Run, append_to_files, upsert_updates
 
 WINDOW_MS = 2_000
@@ -45,7 +45,9 @@ def _sum_windows(inputs: Sequence[DataFrame], output: str, run: Run, size_ms: in
     """Rows without a number add nothing, but they still show that time has moved on."""
     timed = [rows.select("arrival_ms", "num") for rows in inputs]
     has_numbers = F.col("n_numbers") > 0
-    return aggregate_windows(timed, "arrival_ms", size_ms, _totals(), output, run, having=has_numbers)
+    return aggregate_windows(
+        timed, "arrival_ms", size_ms, _totals(), output, run, having=has_numbers
+    )
 
 
 def sum_windows(ticks: DataFrame, output: str, run: Run, size_ms: int = WINDOW_MS) -> DataFrame:
@@ -111,7 +113,9 @@ def fold_by_parity(
 
     word = by_parity(F.col("num"), "a", "b").alias("word")
     tagged = _numbers(ticks).select(*ARRIVAL_ORDER, "num", word)
-    return process_closed_windows([tagged], OnArrival(Windows(size_ms, slide_ms)), fold, output, run)
+    return process_closed_windows(
+        [tagged], OnArrival(Windows(size_ms, slide_ms)), fold, output, run
+    )
 
 
 def mean_hopping_windows(
@@ -132,7 +136,15 @@ def average_groups(ticks: DataFrame, output: str, run: Run, group_size: int = 2)
     """Emit the truncated average of every ``group_size`` successive numbers of a counter."""
     counted = _numbers(ticks).where(F.col("counter_id").isNotNull())
     windows = CountWindows("counter_id", ARRIVAL_ORDER, "num", group_size)
-    return average_count_windows(counted, windows, output, run)
+    return process_with_state(
+        counted.drop("tick_type"),
+        "counter_id",
+        advance=windows.totals,
+        emit=windows.averages,
+        remember=windows.remainders,
+        output=output,
+        run=run,
+    )
 
 
 def increment(ticks: DataFrame, output: str, run: Run) -> DataFrame:
@@ -192,4 +204,6 @@ def dispatch_ticks(
     ticks: DataFrame, output: str, handlers: Mapping[str, Handler] = TICK_HANDLERS
 ) -> DataFrame:
     """Write each tick to the folder of the handler for its type, or to the error folder."""
-    return write_routes(dispatch(ticks, F.col("tick_type"), F.col("num"), handlers), "route", output)
+    return write_routes(
+        dispatch(ticks, F.col("tick_type"), F.col("num"), handlers), "route", output
+    )

@@ -7,7 +7,7 @@ from ebbline.functions.time import clock_ms, next_tick, window_start
 from ebbline.operators.blocks import BLOCK, GridBlocks
 from ebbline.operators.running import Running, with_running
 from ebbline.session import shuffle_partitions
-from ebbline.streaming.runs import Mode, Run, append_updates, with_heartbeat
+from ebbline.streaming.runs import Run, append_snapshots, with_heartbeat
 
 PERIOD_MS = 3_000
 PENDING_METRIC = "pending-job.size"
@@ -72,17 +72,18 @@ def gauge_pending(log: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
 def report_pending(
     log: DataFrame, output: str, run: Run, metric: str = PENDING_METRIC, period_ms: int = PERIOD_MS
 ) -> DataFrame:
-    """Report the pending jobs of all streamed queues as a named metric while the stream runs.
+    """Report the number of pending jobs as a named metric while the queue stream runs.
 
-    A following job reports every ``period_ms``, also when nothing happens; a job that only
-    catches up reports after each micro-batch. Reports are appended to the ``output`` table, and a
-    ``StreamingQueryListener`` finds them under ``metric`` in the progress's observed metrics.
+    Every ``period_ms``, when following also in quiet times, each queue's number is appended to the
+    ``output`` table. Their total is the query's observed metric ``metric``, which a
+    ``StreamingQueryListener`` can forward to any monitoring system.
     """
-    pending = F.coalesce(F.sum("change"), F.lit(0)).alias("pending")
     reports = (
-        with_heartbeat(_changes(log).select("change"), run)
-        .agg(pending)
-        .observe(metric, F.max("pending").alias("value"))
-        .select(F.lit(metric).alias("metric"), clock_ms().alias("reported_ms"), "pending")
+        with_heartbeat(_changes(log), run)
+        .groupBy("queue_name")
+        .agg(F.sum("change").alias("pending"))
+        .where(F.isnotnull("pending"))
+        .observe(metric, F.zeroifnull(F.sum("pending")).alias("value"))
+        .select(F.lit(metric).alias("metric"), clock_ms().alias("reported_ms"), "*")
     )
-    return append_updates(reports, output, run.every(period_ms) if run.mode is Mode.FOLLOW else run)
+    return append_snapshots(reports, output, run.every(period_ms))

@@ -96,7 +96,9 @@ def enrich_events(events: DataFrame, open_client: OpenClient = FibonacciClient)
     """
     asked = events.select("seq", parse_int(F.col("payload")).alias("argument"))
     numbers = asked.select("argument").distinct()
-    answers = materialize(numbers.withColumn("answer", service_answer(F.col("argument"), open_client)))
+    answers = materialize(
+        numbers.withColumn("answer", service_answer(F.col("argument"), open_client))
+    )
     status = F.when(F.isnull("argument"), "not_a_number").when(F.isnull("answer"), "refused")
     return lookup_join(asked, answers, ["argument"]).select(
         "seq", "argument", status.otherwise("ok").alias("status"), "answer"

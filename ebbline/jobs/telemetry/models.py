@@ -50,7 +50,7 @@ def find_speed_modes(
     speed = parse_decimal(F.col("msg_value").cast("string")).alias("speed")
     messages = records.where(F.col("topic") == topic).select(*FRAME_ID, speed).distinct()
     histogram = materialize(messages.groupBy("speed").count()).where(F.isnotnull("speed"))
-    lowest, highest = (edge or 0.0 for edge in histogram.agg(F.min("speed"), F.max("speed")).first())
+    lowest, highest = histogram.agg(F.min("speed"), F.max("speed")).fillna(0.0).first()
     shares = [index / max(1, modes - 1) for index in range(modes)]
     centres = [lowest * (1 - share) + highest * share for share in shares]
 
@@ -58,7 +58,8 @@ def find_speed_modes(
     for _ in range(max_iterations - 1):
         found = grouped.collect()
         # Unchanged ranges mean unchanged centres, and unlike sums they compare exactly.
-        previous, ranges = ranges, {mode.mode_no: (mode.min_speed, mode.max_speed) for mode in found}
+        previous = ranges
+        ranges = {mode.mode_no: (mode.min_speed, mode.max_speed) for mode in found}
         if ranges == previous:
             break
         for mode in found:

@@ -44,14 +44,14 @@ def consume_topics(
     return append_new(decoded, _redeliveries(), output, consumer.own_run(run))
 
 
-def archive_topic(
-    records: DataFrame, output: str, run: Run, topic: str = SPEED_TOPIC
-) -> DataFrame:
+def archive_topic(records: DataFrame, output: str, run: Run, topic: str = SPEED_TOPIC) -> DataFrame:
     """Write a streamed topic's readable messages to text files, and count the lines there."""
     readable = decode_messages(records.where(F.col("topic") == topic)).where("status = 'ok'")
     files = CommitTable(records.sparkSession, output, "text")
     line = F.col("msg_text").alias("line_text")
-    for_each_new(readable, _redeliveries(), lambda new, name: files.append(new.select(line), name), run)
+    for_each_new(
+        readable, _redeliveries(), lambda new, name: files.append(new.select(line), name), run
+    )
     lines = files.read(readable.select(line).schema)
     return lines.groupBy("line_text").agg(F.count("*").alias("n_lines"))
 

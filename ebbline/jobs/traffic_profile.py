@@ -25,11 +25,12 @@ def estimate_lag_quantiles(
     """Estimate each reader's typical and tail lag between event time and arrival."""
     lag = F.col("arrival_ms") - F.col("event_ms")
     lags = F.percentile_approx(lag, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    by_percent = F.map_from_arrays(F.lit(list(percents)), "lags")
     return (
         events.where(F.col("event_ms").isNotNull())
         .groupBy("source_no")
         .agg(F.count("*").alias("n_records"), lags.alias("lags"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "lags")).alias("pct", "lag_ms"))
+        .select("*", F.explode(by_percent).alias("pct", "lag_ms"))
         .select("source_no", "pct", "n_records", "lag_ms")
     )
 

@@ -15,9 +15,11 @@ from ebbline.operators.lateness import Lateness
 from ebbline.operators.ranking import top_rows
 from ebbline.operators.watermarks import with_slowest_input
 from ebbline.operators.windows import Windows
+from ebbline.session import scratch_path
 from ebbline.sinks.tables import CommitTable
-from ebbline.streaming.closed_windows import OnArrival, OnWatermark, process_closed_windows
-from ebbline.streaming.runs import Run, with_heartbeat
+from ebbline.sources.replay import Replay
+from ebbline.streaming.closed_windows import OnArrival, OnWatermark, Process, process_closed_windows
+from ebbline.streaming.runs import Mode, Run, with_heartbeat
 
 JOIN_DELAY_MS = 5_100
 ARRIVAL_WINDOW_MS = 5_000
@@ -62,7 +64,9 @@ def join_event_windows(
 ) -> DataFrame:
     """Pair the timely records of two streams that share a key and an event-time window."""
     rule = OnWatermark(Lateness(Windows(size_ms), delay_ms))
-    return process_closed_windows([complete(left), complete(right)], rule, _timed_pairs, output, run)
+    return process_closed_windows(
+        [complete(left), complete(right)], rule, _timed_pairs, output, run
+    )
 
 
 def outer_join_event_windows(
@@ -163,21 +167,67 @@ def join_arrival_windows(
 ) -> DataFrame:
     """Pair the records of two streams that share a key and a window of recorded arrival time."""
     rule = OnArrival(Windows(size_ms))
-    return process_closed_windows([complete(left), complete(right)], rule, _timed_pairs, output, run)
+    return process_closed_windows(
+        [complete(left), complete(right)], rule, _timed_pairs, output, run
+    )
 
 
-def join_clock_windows(
-    left: DataFrame, right: DataFrame, output: str, run: Run, size_ms: int = ARRIVAL_WINDOW_MS
+def _on_the_clock(
+    left: DataFrame, right: DataFrame, process: Process, output: str, run: Run, size_ms: int
 ) -> DataFrame:
-    """Pair the records of two live streams that share a key and a window of the cluster's clock.
+    """A record arrives when its micro-batch starts, and needs no ``arrival_ms`` of its own.
 
-    A record arrives when its micro-batch starts. Heartbeats have no key and so no partner; they
-    only close the last window of an idle stream.
+    Heartbeats have no key and so no partner; they only close the last window of an idle stream.
     """
     inputs = [with_heartbeat(complete(left), run), complete(right)]
-    stamped = [rows.withColumn("arrival_ms", clock_ms()).fillna(0, ["seq"]) for rows in inputs]
+    stamped = [rows.withColumn("arrival_ms", clock_ms()) for rows in inputs]
     rule = OnArrival(Windows(size_ms), shared_clock=True)
-    return process_closed_windows(stamped, rule, _timed_pairs, output, run)
+    return process_closed_windows(stamped, rule, process, output, run)
+
+
+def join_clock_windows(
+    left: DataFrame, right: DataFrame, output: str, run: Run, size_ms: int = ARRIVAL_WINDOW_MS
+) -> DataFrame:
+    """Pair the records of two live streams that share a key and a window of the cluster's clock."""
+    return _on_the_clock(left, right, _timed_pairs, output, run, size_ms)
+
+
+def tally_clock_windows(
+    left: DataFrame, right: DataFrame, output: str, run: Run, size_ms: int = ARRIVAL_WINDOW_MS
+) -> DataFrame:
+    """Join two live streams by key and clock window, giving equal pairs of payloads one row.
+
+    A backlog that is read at once falls into a single window, where the pairs of a busy key grow
+    with the square of its records. Here each side is counted first, and ``n_pairs`` says for how
+    many pairs a row stands.
+    """
+
+    def tally(records: DataFrame, most_rows: int) -> DataFrame:
+        counts = records.groupBy("input_no", *KEYED_WINDOW, "payload").count()
+        lefts = _side(counts, LEFT, left_payload="payload", n_left="count")
+        rights = _side(counts, RIGHT, right_payload="payload", n_right="count")
+        n_pairs = (F.col("n_left") * F.col("n_right")).alias("n_pairs")
+        pairs = balanced_join(lefts, rights, KEYED_WINDOW, most_rows=most_rows)
+        return pairs.select(*KEYED_WINDOW, "left_payload", "right_payload", n_pairs)
+
+    return _on_the_clock(left, right, tally, output, run, size_ms)
+
+
+def replay_window_join(
+    left: DataFrame,
+    right: DataFrame,
+    output: str,
+    slices: int = 3,
+    size_ms: int = WINDOW_MS,
+    delay_ms: int = JOIN_DELAY_MS,
+) -> DataFrame:
+    """Rehearse the live window join on stored history, with a restart after each slice."""
+    folder = scratch_path(left.sparkSession, "replay")
+    replay = Replay([left, right], folder, slices)
+    for is_last in replay:
+        run = Run(f"{folder}/checkpoint", Mode.FINISH if is_last else Mode.PAUSE)
+        pairs = join_event_windows(*replay.streams, output, run, size_ms, delay_ms)
+    return pairs
 
 
 def backfill_window_join(
@@ -197,9 +247,8 @@ def backfill_window_join(
     )
     missed = (F.col("left_late") | F.col("right_late")).alias("missed")
     table = CommitTable(left.sparkSession, output)
-    table.replace(
-        pairs.select("left_seq", "right_seq", *KEYED_WINDOW, "left_payload", "right_payload", missed)
-    )
+    columns = ["left_seq", "right_seq", *KEYED_WINDOW, "left_payload", "right_payload"]
+    table.replace(pairs.select(*columns, missed))
     return table.read()
 
 
@@ -243,6 +292,6 @@ def find_buffer_hot_spots(
         )
     )
     n_left, n_right = F.col("n_left"), F.col("n_right")
-    return top_rows(buffers, [(n_left + n_right).desc(), "window_start", "event_key"], top).select(
-        *KEYED_WINDOW, "place", n_left, n_right, (n_left * n_right).alias("n_pairs"), "payload_bytes"
-    )
+    fullest = top_rows(buffers, [(n_left + n_right).desc(), "window_start", "event_key"], top)
+    n_pairs = (n_left * n_right).alias("n_pairs")
+    return fullest.select(*KEYED_WINDOW, "place", n_left, n_right, n_pairs, "payload_bytes")

@@ -1,11 +1,11 @@
 """Folds whose result depends on the order of a group's rows.
 
-Folding a group from left to right is serial work. Each fold here is restated so that stretches of
-a large group are folded in parallel and only their summaries meet. A caller who knows that no group
-has more than ``most_rows`` rows can save the sampling job that looks for large ones.
+Folding a group from left to right is serial work. The two named folds are restated so that
+stretches of a large group are folded in parallel and only their summaries meet. A caller who knows
+that no group has more than ``most_rows`` rows can save the sampling job that looks for large ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,24 @@ def _blocks(
     return None if all_small else sample_blocks(rows, order, keys)
 
 
+def ordered_fold(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    merge: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Fold each group's values from the left with any function, into the column ``folded``.
+
+    An unknown function cannot be restated, so this refuses groups beyond ``STRETCH_ROWS`` rows.
+    """
+    if not rows.groupBy(*keys).count().where(F.col("count") > STRETCH_ROWS).isEmpty():
+        raise ValueError(f"a group has more than {STRETCH_ROWS} rows; use a smaller window")
+    values = F.sort_array(F.collect_list(F.struct(*order, value)))[value]
+    folded = F.aggregate(F.slice(values, 2, STRETCH_ROWS), values[0], merge)
+    return rows.groupBy(*keys).agg(folded.alias("folded"))
+
+
 def bracket_fold(
     rows: DataFrame,
     keys: Sequence[str],
@@ -66,7 +84,8 @@ def bracket_fold(
     if blocks is None:
         groups = concatenate(pieces, keys, order)
     else:
-        groups = concatenate(concatenate(blocks.assign(pieces), [*keys, BLOCK], order), keys, [BLOCK])
+        stretches = concatenate(blocks.assign(pieces), [*keys, BLOCK], order)
+        groups = concatenate(stretches, keys, [BLOCK])
 
     first_length = F.col("_first_length")
     folded = F.concat(

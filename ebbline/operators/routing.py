@@ -23,7 +23,10 @@ def unite(inputs: Sequence[DataFrame]) -> DataFrame:
 def connect(sides: Mapping[str, tuple[DataFrame, Sequence[Column | str]]]) -> DataFrame:
     """Map inputs of different types to common columns and unite them, tagged by ``side``."""
     return unite(
-        [rows.select(F.lit(side).alias("side"), *mapping) for side, (rows, mapping) in sides.items()]
+        [
+            rows.select(F.lit(side).alias("side"), *mapping)
+            for side, (rows, mapping) in sides.items()
+        ]
     )
 
 

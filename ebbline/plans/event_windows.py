@@ -177,6 +177,15 @@ RUNNING_COUNT_SQL = """
     FROM keyed_events WHERE event_key IS NOT NULL"""
 
 
+def stream_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count of each key after every one of its records, emitted while they are streamed."""
+    events = stream_table(spark, data_dir, "keyed_events")
+    return key_counts.stream_running_counts(events, *fresh_run(spark, "running-count"))
+
+
+STREAM_RUNNING_COUNT_SQL = RUNNING_COUNT_SQL
+
+
 def stream_parallel_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count per key over two source copies that both emit the whole stream."""
     events = stream_table(spark, data_dir, "keyed_events")

@@ -73,7 +73,8 @@ def source_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SOURCE_DELAY_MODEL_SQL = f"""
     WITH records AS (
-        SELECT source_no, 2 * arrival_ms <= min(arrival_ms) OVER () + max(arrival_ms) OVER () AS train,
+        SELECT source_no,
+            2 * arrival_ms <= min(arrival_ms) OVER () + max(arrival_ms) OVER () AS train,
             greatest(0, max(event_ms) OVER (
                 PARTITION BY source_no ORDER BY arrival_ms, seq {EARLIER_SQL})) AS newest,
             greatest(0, newest - window_start - 9998) AS needed

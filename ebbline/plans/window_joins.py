@@ -44,6 +44,15 @@ STREAM_WINDOW_JOIN_SQL = f"""
     FROM l JOIN r USING (event_key, window_start)"""
 
 
+def stream_window_join_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window join's pairs when the history arrives in three slices with restarts between."""
+    output = scratch_path(spark, "replayed-join")
+    return window_joins.replay_window_join(*_tables(spark, data_dir), output).drop("window_start")
+
+
+STREAM_WINDOW_JOIN_REPLAY_SQL = STREAM_WINDOW_JOIN_SQL
+
+
 def stream_window_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window join's pairs, and the timely records that found no partner."""
     output, run = fresh_run(spark, "outer-join")
@@ -107,9 +116,9 @@ STREAM_ARRIVAL_WINDOW_JOIN_SQL = f"""
 
 
 def live_clock_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of records with the same key that the cluster read within the same 5 seconds."""
+    """Counted pairs of payloads with the same key that were read within the same 5 seconds."""
     output, run = fresh_run(spark, "clock-join")
-    return window_joins.join_clock_windows(*_streams(spark, data_dir), output, run)
+    return window_joins.tally_clock_windows(*_streams(spark, data_dir), output, run)
 
 
 def window_join_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ _WORDS_SQL = rf"""(
 def _split_sql(line: str, separator: str) -> str:
     return f"""
         CASE WHEN regexp_full_match({line}, '({separator})+') THEN [] ELSE
-            regexp_split_to_array(regexp_replace({line}, '({separator})+$', ''), '{separator}') END"""
+            regexp_split_to_array(regexp_replace({line}, '({separator})+$', ''), '{separator}')
+        END"""
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

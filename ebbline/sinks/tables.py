@@ -84,14 +84,14 @@ class CommitTable:
         """Make ``rows``, which may be computed from the table, its whole content."""
         return self._commit(rows, 0, name, notes)
 
-    def consolidate(self, merge: Merge, max_commits: int = MAX_COMMITS) -> None:
-        """Once there are ``max_commits`` folders, replace the recent ones by their ``merge``.
+    def consolidate(self, merge: Merge) -> None:
+        """Once there are ``MAX_COMMITS`` folders, replace the recent ones by their ``merge``.
 
         A folder is left alone while it is larger than all later ones together, so the bulk of a
         table is not rewritten for a trickle of changes.
         """
         live = self.live_commits()
-        if len(live) < max_commits:
+        if len(live) < MAX_COMMITS:
             return
         sizes = [self._folder.size(commit.folder) for commit in live]
         while len(live) > 2 and sizes[0] > sum(sizes[1:]):
@@ -159,18 +159,15 @@ class KeyedTable:
     per key with ``merge``, which must give the same result when it is applied in stages.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, merge: Merge, max_commits: int = MAX_COMMITS
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, merge: Merge) -> None:
         self.commits = CommitTable(spark, path)
         self._merge = merge
-        self._max_commits = max_commits
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> bool:
         """Merge in at most one row per key. Returns false if this name was written before."""
         if self.commits.number_of(name) is not None:
             return False
-        self.commits.consolidate(lambda old: self._numbered(self._merged(old)), self._max_commits)
+        self.commits.consolidate(lambda old: self._numbered(self._merged(old)))
         return self.commits.append(self._numbered(rows), name)
 
     def read(self, if_unwritten: StructType | None = None) -> DataFrame:

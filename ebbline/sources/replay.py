@@ -10,7 +10,9 @@ from ebbline.functions.numbers import LONG_MAX, LONG_MIN
 from ebbline.sinks.files import Folder
 
 
-def arrival_slices(rows: DataFrame, slices: int, time_column: str = "arrival_ms") -> list[DataFrame]:
+def arrival_slices(
+    rows: DataFrame, slices: int, time_column: str = "arrival_ms"
+) -> list[DataFrame]:
     """Cut a table into successive stretches of time that hold about equally many rows."""
     shares = [index / slices for index in range(1, slices)]
     cuts = rows.approxQuantile(time_column, shares, 0.001) if shares else []
@@ -34,7 +36,9 @@ class Replay:
         self, tables: Sequence[DataFrame], folder: str, slices: int, time_column: str = "arrival_ms"
     ) -> None:
         self._paths = [f"{folder}/input-{no}" for no in range(len(tables))]
-        self._deliveries = list(zip(*[arrival_slices(rows, slices, time_column) for rows in tables]))
+        self._deliveries = list(
+            zip(*[arrival_slices(rows, slices, time_column) for rows in tables])
+        )
         self.streams = []
         for rows, path in zip(tables, self._paths):
             Folder(rows.sparkSession, path).create()

@@ -6,11 +6,12 @@ batch job over the new records and those still waiting, which are kept in a Parq
 the checkpoint. Lateness is exact, and folds and joins can split hot keys.
 
 Each input has to be delivered in its own arrival order, but one may run ahead of another, and the
-order within a micro-batch does not matter.
+order within a micro-batch does not matter. A silent input holds all windows open until the run
+declares that it has ended.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -18,18 +19,20 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import LONG_MAX, LONG_MIN
 from ebbline.operators.arrivals import NEVER, Position, interleave
-from ebbline.operators.lateness import Lateness
+from ebbline.operators.lateness import Lateness, Timeline
 from ebbline.operators.windows import Windows
 from ebbline.session import empty_table
 from ebbline.sinks.tables import CommitTable
 from ebbline.streaming.runs import Mode, Run
 
+Process = Callable[[DataFrame, int], DataFrame]
+
 
 @dataclass
 class Progress:
     """How far each input has been read, and before which start all windows have been emitted."""
 
-    n_inputs: int
+    running: set[int]
     last: dict[int, Position] = field(default_factory=dict)
     open_from: int = LONG_MIN
 
@@ -40,17 +43,25 @@ class Progress:
 
     @property
     def frontier(self) -> Position | None:
-        """The position up to which all inputs are known, once each has sent something."""
-        return min(self.last.values()) if len(self.last) == self.n_inputs else None
+        """The position up to which all inputs are known; none while one has sent nothing."""
+        if not self.running <= self.last.keys():
+            return None
+        return min((self.last[input_no] for input_no in self.running), default=NEVER)
+
+    @property
+    def ends(self) -> dict[int, Position]:
+        """The position of each input's final record; ``NEVER`` for one that is still running."""
+        return self.last | dict.fromkeys(self.running, NEVER)
 
     def to_notes(self) -> dict:
-        return {"last": list(self.last.values()), "open_from": self.open_from}
+        last = list(self.last.values())
+        return {"running": sorted(self.running), "last": last, "open_from": self.open_from}
 
     @classmethod
-    def from_notes(cls, n_inputs: int, notes: dict) -> "Progress":
-        positions = [Position(*values) for values in notes.get("last", [])]
+    def from_notes(cls, notes: dict) -> "Progress":
+        positions = [Position(*values) for values in notes["last"]]
         last = {position.input_no: position for position in positions}
-        return cls(n_inputs, last, notes.get("open_from", LONG_MIN))
+        return cls(set(notes["running"]), last, notes["open_from"])
 
 
 class Settled(NamedTuple):
@@ -67,7 +78,7 @@ class ClosingRule(Protocol):
     def assign(self, records: DataFrame) -> DataFrame:
         """Add ``window_start``."""
 
-    def settle(self, records: DataFrame, progress: Progress, ended: bool) -> Settled:
+    def settle(self, records: DataFrame, progress: Progress) -> Settled:
         """Judge the new and the waiting records, and advance ``progress`` over them."""
 
 
@@ -84,18 +95,23 @@ class OnWatermark:
     def assign(self, records: DataFrame) -> DataFrame:
         return self.lateness.windows.assign(records, "event_ms")
 
-    def settle(self, records: DataFrame, progress: Progress, ended: bool) -> Settled:
+    def settle(self, records: DataFrame, progress: Progress) -> Settled:
         timeline = self.lateness.timeline(records)
         progress.advance(timeline.last)
-        ends = progress.last if ended else dict.fromkeys(range(progress.n_inputs), NEVER)
-        kept = self.lateness.judge(records, timeline, ends).where(~F.col("is_late"))
-
-        passed = timeline.passed(progress.frontier) if progress.frontier else {}
-        open_from = LONG_MIN
-        if len(passed) == progress.n_inputs:
-            first_open = min(passed.values()) + self.lateness.windows.step_ms
-            open_from = first_open // self.span_ms * self.span_ms
-        return Settled(kept.select(*records.columns), open_from, timeline.most_records)
+        judged = self.lateness.judge(records, timeline, progress.ends)
+        kept = judged.where(~F.col("is_late")).select(*records.columns)
+        return Settled(kept, self._first_open(timeline, progress), timeline.most_records)
+
+    def _first_open(self, timeline: Timeline, progress: Progress) -> int:
+        now = progress.frontier
+        if now is None:
+            return LONG_MIN
+        passed = timeline.passed(now)
+        holding = {input_no for input_no, end in progress.ends.items() if end > now}
+        if not holding <= passed.keys():
+            return LONG_MIN
+        last_closed = min((passed[input_no] for input_no in holding), default=LONG_MAX)
+        return (last_closed + self.lateness.windows.step_ms) // self.span_ms * self.span_ms
 
 
 @dataclass(frozen=True)
@@ -111,7 +127,7 @@ class OnArrival:
     def assign(self, records: DataFrame) -> DataFrame:
         return self.windows.assign(records, "arrival_ms")
 
-    def settle(self, records: DataFrame, progress: Progress, ended: bool) -> Settled:
+    def settle(self, records: DataFrame, progress: Progress) -> Settled:
         inputs = (
             records.groupBy("input_no")
             .agg(
@@ -132,7 +148,7 @@ class OnArrival:
 def process_closed_windows(
     inputs: Sequence[DataFrame],
     rule: ClosingRule,
-    process: Callable[[DataFrame, int], DataFrame],
+    process: Process,
     output: str,
     run: Run,
 ) -> DataFrame:
@@ -146,21 +162,22 @@ def process_closed_windows(
     spark = stream.sparkSession
     results = CommitTable(spark, output)
     waiting = CommitTable(spark, f"{run.checkpoint}/waiting")
+    nothing = empty_table(spark, stream.schema)
+    all_inputs = range(len(inputs))
 
-    def step(batch: DataFrame | None, name: str) -> None:
+    def step(batch: DataFrame, name: str, ended: Collection[int] = ()) -> None:
         # The waiting records are stored last, so their commit proves that the step is done.
         if waiting.number_of(name) is not None:
             return
-        progress = Progress.from_notes(len(inputs), waiting.notes())
-        if progress.open_from == LONG_MAX:
+        notes = waiting.notes()
+        progress = Progress.from_notes(notes) if notes else Progress(set(all_inputs))
+        if not progress.running:
             raise ValueError(f"the input of {run.checkpoint} has been declared finished")
-        ended = batch is None
-        records = waiting.read(stream.schema)
-        if not ended:
-            records = records.unionByName(batch)
+        progress.running -= set(ended)
+        records = waiting.read(stream.schema).unionByName(batch)
 
-        settled = rule.settle(records, progress, ended)
-        open_from = LONG_MAX if ended else settled.open_from
+        settled = rule.settle(records, progress)
+        open_from = settled.open_from if progress.running else LONG_MAX
         start = F.col("window_start")
         if open_from > progress.open_from:
             closed = settled.kept.where((start >= progress.open_from) & (start < open_from))
@@ -168,7 +185,11 @@ def process_closed_windows(
             progress.open_from = open_from
         waiting.replace(records.where(start >= progress.open_from), name, progress.to_notes())
 
-    run.for_each_batch(stream, step)
-    if run.mode is Mode.FINISH:
-        step(None, run.batch_name("end"))
-    return results.read() if results.next_number else process(empty_table(spark, stream.schema), 0)
+    ending = all_inputs if run.mode is Mode.FINISH else sorted(run.ended_inputs)
+    if ending or run.mode is Mode.PAUSE:
+        replace(run, mode=Mode.PAUSE).for_each_batch(stream, step)
+    if ending:
+        step(nothing, run.batch_name("-".join(["end", *map(str, ending)])), ending)
+    if run.mode is Mode.FOLLOW:
+        run.for_each_batch(stream, step)
+    return results.read() if results.next_number else process(nothing, 0)

@@ -68,9 +68,7 @@ def for_each_new(
     run.for_each_batch(stream, step)
 
 
-def append_new(
-    stream: DataFrame, copies: Copies, output: str, run: Run
-) -> DataFrame:
+def append_new(stream: DataFrame, copies: Copies, output: str, run: Run) -> DataFrame:
     """Append each row to a table when it is first seen, and return the table's rows."""
     table = CommitTable(stream.sparkSession, output)
     for_each_new(stream, copies, table.append, run)

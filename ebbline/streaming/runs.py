@@ -37,12 +37,14 @@ class Mode(Enum):
 class Run:
     """Where a streaming job keeps its progress, how long it runs and how often it triggers.
 
-    Running a job again with the same checkpoint and output continues where it stopped.
+    Running a job again with the same checkpoint and output continues where it stopped. For a window
+    join, ``ended_inputs`` numbers, from 0, the inputs that will get nothing beyond what is there.
     """
 
     checkpoint: str
     mode: Mode = Mode.FINISH
     interval_ms: int | None = None
+    ended_inputs: Sequence[int] = ()
 
     def every(self, interval_ms: int) -> "Run":
         """This run with a trigger interval, unless the caller has chosen one."""
@@ -103,26 +105,26 @@ def append_to_files(
     return spark.read.schema(stream.schema).parquet(output).select(*stream.columns)
 
 
-def _deliver_updates(
-    stream: DataFrame, write: Callable[[DataFrame, str], bool], run: Run
-) -> StreamingQuery:
+def _deliver(
+    stream: DataFrame, write: Callable[[DataFrame, str], bool], run: Run, output_mode: str
+) -> None:
     def deliver(batch: DataFrame, name: str) -> None:
         if not write(batch, name):
             # A replayed batch is already in the table, but Spark's state needs it computed.
             batch.write.format("noop").mode("append").save()
 
-    return run.for_each_batch(stream, deliver, "update")
+    run.for_each_batch(stream, deliver, output_mode)
 
 
-def append_updates(stream: DataFrame, output: str, run: Run) -> DataFrame:
-    """Append every update of an aggregated stream to a table and return the table's rows."""
+def append_snapshots(stream: DataFrame, output: str, run: Run) -> DataFrame:
+    """Append a small aggregate in full after every micro-batch and return the table's rows."""
     table = CommitTable(stream.sparkSession, output)
-    _deliver_updates(stream, table.append, run)
+    _deliver(stream, table.append, run, "complete")
     return table.read(stream.schema)
 
 
 def upsert_updates(stream: DataFrame, keys: Sequence[str], output: str, run: Run) -> DataFrame:
     """Keep a keyed table current with an aggregated stream and return the table's rows."""
     table = KeyedTable(stream.sparkSession, output, last_write_wins(keys))
-    _deliver_updates(stream, table.upsert, run)
+    _deliver(stream, table.upsert, run, "update")
     return table.read(stream.schema)

@@ -67,7 +67,9 @@ def judge_one_by_one(inputs, size_ms=10_000, delay_ms=5_000, slide_ms=None):
     for index, (_, no, event) in enumerate(arrivals):
         running = {later_no for _, later_no, _ in arrivals[index:]}
         watermark = min(newest[other] for other in running) - delay_ms
-        for start in range(event.event_ms // slide_ms * slide_ms, event.event_ms - size_ms, -slide_ms):
+        for start in range(
+            event.event_ms // slide_ms * slide_ms, event.event_ms - size_ms, -slide_ms
+        ):
             verdicts.append(Verdict(no, event, start, watermark, start + size_ms - 1 <= watermark))
         newest[no] = max(newest[no], event.event_ms)
     return verdicts

@@ -102,7 +102,16 @@ def odd_tables() -> dict[str, list]:
         )
         for no, event in enumerate(messy_events(3, 120))
     ]
-    names = [(1, "b"), (1, "B"), (1, "B"), (1, None), (None, "x"), (None, None), (2, ""), (3, "null")]
+    names = [
+        (1, "b"),
+        (1, "B"),
+        (1, "B"),
+        (1, None),
+        (None, "x"),
+        (None, None),
+        (2, ""),
+        (3, "null"),
+    ]
     names += [(0, "🌀"), (0, "￿"), (0, "é")]
     feed_record = (1, 0, 0.5, None, 2, 0.0, -1, 0, float("nan"))
     return {
@@ -124,7 +133,15 @@ def odd_tables() -> dict[str, list]:
         ],
         "text_lines": [(no, f"file-{no % 3}", line) for no, line in enumerate(ODD_LINES)],
         "user_names": [(20 - no, *name) for no, name in enumerate(names)],
-        "user_cities": [(1, "x"), (1, "x"), (1, None), (None, "x"), (3, "null"), (9, "y"), (2, "x")],
+        "user_cities": [
+            (1, "x"),
+            (1, "x"),
+            (1, None),
+            (None, "x"),
+            (3, "null"),
+            (9, "y"),
+            (2, "x"),
+        ],
         "name_ages": [(1, "b", 20), (2, "b", 30), (3, "", 5), (4, "", None), (5, None, 9)],
         "region": [(0, "north"), (1, None)],
         "feature_updates": [

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ebbline.sinks.tables import CommitTable
 from ebbline.sources.tables import SCHEMAS, stream_parquet
 from ebbline.streaming.runs import Mode, Run
 
@@ -82,6 +83,10 @@ class Workbench:
     def feed(self, layout: str, *batches) -> Feed:
         return Feed(self.spark, self.folder / f"feed-{next(self._numbers)}", layout).send(*batches)
 
+    def rows_written(self) -> int:
+        table = CommitTable(self.spark, self.output)
+        return table.read().count() if table.next_number else 0
+
     def forget_last_batch(self):
         """Make it look as if the job had died just before recording its last micro-batch."""
         commits = next((self.folder / "checkpoint").rglob("commits"))
@@ -99,7 +104,6 @@ class Workbench:
             yield self.spark.streams.active[0]
         finally:
             for query in self.spark.streams.active:
-                wait_until(lambda: not query.status["isTriggerActive"])
                 query.stop()
             thread.join()
 
