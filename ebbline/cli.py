@@ -172,6 +172,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         add("--interval-ms", type=int, help="time between micro-batches")
         add("--batch-limit", type=int, help="most files, or Kafka messages, per micro-batch")
         add("--ended-inputs", type=int, nargs="+", default=(), help="join inputs that have ended")
+        add("--cache-batches", action="store_true", help="read the source once per micro-batch")
     elif kind is Consumer:
         add("--group", default=Consumer.group, help="the consumer group")
         add("--start", default=Consumer.start, help="where a new group starts")
@@ -222,7 +223,11 @@ def _arguments(spark: SparkSession, job: Callable, options: argparse.Namespace)
             arguments[name] = _open_input(spark, name, options)
         elif parameter.annotation is Run:
             arguments[name] = Run(
-                options.checkpoint, Mode(options.mode), options.interval_ms, options.ended_inputs
+                options.checkpoint,
+                Mode(options.mode),
+                options.interval_ms,
+                options.ended_inputs,
+                options.cache_batches,
             )
         elif parameter.annotation is Consumer:
             properties = dict(options.property)

@@ -11,12 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.time import window_start
-from ebbline.jobs.event_windows import DELAY_MS, WINDOW_MS, complete, is_complete
-from ebbline.jobs.window_joins import LEFT, RIGHT
+from ebbline.jobs.events import (
+    DELAY_MS,
+    LEFT,
+    RIGHT,
+    WINDOW_MS,
+    is_complete,
+    traced,
+    traced_together,
+)
 from ebbline.operators.blocks import GridBlocks
 from ebbline.operators.joins import lookup_join
 from ebbline.operators.running import Running, with_running
-from ebbline.operators.watermarks import with_newest_event, with_slowest_input
 from ebbline.session import materialize
 
 CANDIDATE_SIZES_MS = (2_000, 5_000, 10_000, 60_000)
@@ -50,7 +56,7 @@ def sweep_window_delays(
         for size_ms, delay_ms in product(sizes_ms, delays_ms)
     ]
     return (
-        with_newest_event(complete(events))
+        traced(events)
         .agg(F.array(*outcomes).alias("outcomes"))
         .select(F.inline("outcomes"))
         .withColumn("late_share", F.try_divide("n_late", "n_records"))
@@ -75,7 +81,7 @@ def sweep_join_delays(
         return F.struct(F.count_if(own).alias("all"), F.array(*kept).alias("kept"))
 
     groups = (
-        with_slowest_input([complete(left), complete(right)])
+        traced_together(left, right)
         .groupBy("event_key", window_start(F.col("event_ms"), size_ms))
         .agg(tally(LEFT).alias("left"), tally(RIGHT).alias("right"))
     )
@@ -102,7 +108,7 @@ def find_lossless_delays(
     """Give each key's loss at the present delay, and the smallest delay without any loss."""
     needed = _needed_delay(size_ms)
     return (
-        with_newest_event(complete(events))
+        traced(events)
         .groupBy("event_key")
         .agg(
             F.count("*").alias("n_records"),
@@ -124,7 +130,7 @@ def learn_source_delays(
     first_ms, last_ms = records.agg(F.min("arrival_ms"), F.max("arrival_ms")).first()
     is_training = F.col("arrival_ms") <= ((first_ms or 0) + (last_ms or 0)) // 2
     histogram = materialize(
-        with_newest_event(records, ["source_no"])
+        traced(events, ["source_no"])
         .groupBy("source_no", _needed_delay(size_ms).alias("delay_ms"))
         .agg(F.count_if(is_training).alias("train"), F.count_if(~is_training).alias("test"))
     )

@@ -6,17 +6,18 @@ records that hold a null, and a resend counts again.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.time import format_ms, window_start
+from ebbline.jobs.events import DELAY_MS, KEYED_WINDOW, WINDOW_MS, complete, is_complete, traced
 from ebbline.operators.arrivals import ARRIVAL_ORDER, NEVER, interleave
-from ebbline.operators.blocks import GridBlocks
+from ebbline.operators.blocks import GridBlocks, sample_blocks
 from ebbline.operators.folds import bracket_fold
 from ebbline.operators.lateness import Lateness
 from ebbline.operators.merging import merge_set_fields
 from ebbline.operators.running import Running, with_row_number, with_running
-from ebbline.operators.watermarks import with_newest_event, with_slowest_source
+from ebbline.operators.watermarks import with_slowest_source
 from ebbline.operators.windows import Windows
 from ebbline.session import materialize
 from ebbline.sinks.outputs import write_routes
@@ -25,22 +26,8 @@ from ebbline.streaming.aggregates import aggregate_windows
 from ebbline.streaming.closed_windows import OnWatermark, process_closed_windows
 from ebbline.streaming.runs import Run
 
-WINDOW_MS = 10_000
-DELAY_MS = 5_000
 LONGER_DELAY_MS = 5_100
 ZONE = "+08:00"
-KEYED_WINDOW = ("event_key", "window_start")
-
-
-def is_complete() -> Column:
-    """Whether an event has its key, its payload and its event time."""
-    key, payload, time_ms = map(F.isnotnull, ("event_key", "payload", "event_ms"))
-    return key & payload & time_ms
-
-
-def complete(events: DataFrame) -> DataFrame:
-    """The complete events, without the reader that took them in."""
-    return events.where(is_complete()).drop("source_no")
 
 
 def assign_windows(
@@ -67,9 +54,9 @@ def trace_watermark(
     events: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS, zone: str = ZONE
 ) -> DataFrame:
     """Show the newest event time and the watermark just after every record, and its window."""
-    traced = Windows(size_ms).assign(with_newest_event(complete(events)), "event_ms")
+    windowed = Windows(size_ms).assign(traced(events), "event_ms")
     newest = F.greatest("newest_ms", "event_ms")
-    return traced.select(
+    return windowed.select(
         "seq",
         "event_ms",
         newest.alias("max_event_ms"),
@@ -86,7 +73,8 @@ def trace_parallel_sources(
     """Judge every record when each reader keeps a watermark and the slowest one decides."""
     windows = Windows(size_ms)
     watermark = F.col("slowest_ms") - delay_ms
-    return windows.assign(with_slowest_source(events.where(is_complete())), "event_ms").select(
+    scanned = with_slowest_source(events.where(is_complete()), sample_blocks(events, ARRIVAL_ORDER))
+    return windows.assign(scanned, "event_ms").select(
         "seq",
         "source_no",
         watermark.alias("watermark_ms"),
@@ -107,7 +95,7 @@ def split_late(
     watermark = F.col("newest_ms") - delay_ms
     is_late = windows.is_closed(F.col("window_start"), watermark)
     status = F.when(is_late, "late").when(F.col("event_ms") < watermark, "behind")
-    judged = windows.assign(with_newest_event(events.where(is_complete())), "event_ms").select(
+    judged = windows.assign(traced(events), "event_ms").select(
         *events.columns,
         "window_start",
         watermark.alias("watermark_ms"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.jobs.event_windows import complete
+from ebbline.jobs.events import complete
 from ebbline.operators.arrivals import ARRIVAL_ORDER
 from ebbline.operators.blocks import sample_blocks
 from ebbline.operators.joins import lookup_join

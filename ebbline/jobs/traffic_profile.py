@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.time import HOUR_MS, MINUTE_MS, window_start
-from ebbline.jobs.event_windows import WINDOW_MS
+from ebbline.jobs.events import WINDOW_MS
 from ebbline.operators.routing import connect
 
 # A rank error of 0.01%.

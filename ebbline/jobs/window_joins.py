@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.time import MINUTE_MS, clock_ms, window_start
-from ebbline.jobs.event_windows import KEYED_WINDOW, WINDOW_MS, complete
+from ebbline.jobs.events import (
+    KEYED_WINDOW,
+    LEFT,
+    RIGHT,
+    THIRD,
+    WINDOW_MS,
+    complete,
+    traced_together,
+)
 from ebbline.operators.joins import balanced_join, balanced_multi_join, filled_join
 from ebbline.operators.lateness import Lateness
 from ebbline.operators.ranking import top_rows
-from ebbline.operators.watermarks import with_slowest_input
 from ebbline.operators.windows import Windows
 from ebbline.session import scratch_path
 from ebbline.sinks.tables import CommitTable
@@ -23,7 +30,6 @@ from ebbline.streaming.runs import Mode, Run, with_heartbeat
 
 JOIN_DELAY_MS = 5_100
 ARRIVAL_WINDOW_MS = 5_000
-LEFT, RIGHT, THIRD = range(3)
 
 
 def _side(records: DataFrame, input_no: int, **renamed: str) -> DataFrame:
@@ -260,7 +266,7 @@ def trace_join_watermarks(
     The mark of an input that has ended is null.
     """
     windows = Windows(size_ms)
-    traced = windows.assign(with_slowest_input([complete(left), complete(right)]), "event_ms")
+    traced = windows.assign(traced_together(left, right), "event_ms")
     watermark = F.col("newest_ms") - delay_ms
     return traced.select(
         F.when(F.col("input_no") == LEFT, "left").otherwise("right").alias("side"),

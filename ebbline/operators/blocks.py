@@ -23,6 +23,9 @@ SAMPLES_PER_BLOCK = 16
 class Blocks(Protocol):
     """A division of an order in which a later row never lies in an earlier block."""
 
+    has_cuts: bool
+    """False if every key is so small that it stays whole."""
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's block as the column ``BLOCK``."""
 
@@ -36,6 +39,7 @@ class GridBlocks:
 
     column: str
     step: int
+    has_cuts = True
 
     @property
     def width(self) -> int:
@@ -60,17 +64,18 @@ class SampledBlocks:
     fields: Sequence[str]
     cuts: Sequence[Sequence[int]]
 
+    @property
+    def has_cuts(self) -> bool:
+        return bool(self.cuts)
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """A binary search with one projection per level, which keeps it in generated code."""
-        names = [f"f{index}" for index in range(len(self.fields))]
-        values = ", ".join(f"bigint({field}) AS {name}" for field, name in zip(self.fields, names))
-        schema = f"array<struct<{', '.join(f'{name}: bigint' for name in names)}>>"
         kept = [f"`{name}`" for name in rows.columns]
-
-        searched = rows.selectExpr(*kept, f"struct({values}) AS _point", f"0 AS {BLOCK}")
+        point = ", ".join(f"bigint({field})" for field in self.fields)
+        searched = rows.selectExpr(*kept, f"array({point}) AS _point", f"0 AS {BLOCK}")
         for level in reversed(range(len(self.cuts).bit_length())):
-            pivots = [dict(zip(names, cut)) for cut in self.cuts[2**level - 1 :: 2 ** (level + 1)]]
-            pivot = f"get(from_json('{json.dumps(pivots)}', '{schema}'), {BLOCK})"
+            pivots = json.dumps(self.cuts[2**level - 1 :: 2 ** (level + 1)])
+            pivot = f"get(from_json('{pivots}', 'array<array<bigint>>'), {BLOCK})"
             descent = f"2 * {BLOCK} + if({pivot} <= _point, 1, 0) AS {BLOCK}"
             searched = searched.selectExpr(*kept, "_point", descent)
         return searched.drop("_point")
@@ -80,25 +85,24 @@ class SampledBlocks:
         return F.expr(f"{self.fields[0]} IN ({hashes})")
 
 
-def sample_blocks(
-    rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()
-) -> SampledBlocks | None:
+UNCUT = SampledBlocks(fields=["0"], cuts=[])
+
+
+def sample_blocks(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> SampledBlocks:
     """Find blocks of about equal size along ``order``, which lists non-null integer columns.
 
-    Only keys that fill a block are cut, and ``None`` means that there is no such key. The sample
-    holds about ``SAMPLES_PER_BLOCK`` positions for each of at most ``MAX_BLOCKS`` blocks.
+    Only keys that fill a block are cut. The sample holds about ``SAMPLES_PER_BLOCK`` positions
+    for each of at most ``MAX_BLOCKS`` blocks.
     """
     n_rows = rows.count()
-    if n_rows < SAMPLES_PER_BLOCK:
-        return None
     fewest = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     n_blocks = min(MAX_BLOCKS, max(fewest, n_rows // ROWS_PER_BLOCK))
 
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0"
     fields = [key_hash, *[f"`{name}`" for name in order]]
-    fraction = min(1.0, n_blocks * SAMPLES_PER_BLOCK / n_rows)
+    fraction = min(1.0, n_blocks * SAMPLES_PER_BLOCK / max(1, n_rows))
     sample = sorted(rows.selectExpr(*fields).sample(fraction, seed=1).collect())
     hits = Counter(point[0] for point in sample)
     crowded = [tuple(point) for point in sample if hits[point[0]] >= SAMPLES_PER_BLOCK]
     cuts = crowded[SAMPLES_PER_BLOCK // 2 :: SAMPLES_PER_BLOCK]
-    return SampledBlocks(fields, cuts) if cuts else None
+    return SampledBlocks(fields, cuts)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import LONG_MAX, LONG_MIN, quotient, widen
-from ebbline.operators.blocks import BLOCK, Blocks, sample_blocks
+from ebbline.operators.blocks import BLOCK, UNCUT, Blocks, sample_blocks
 from ebbline.operators.running import with_row_number
 
 STRETCH_ROWS = 65_536
@@ -21,9 +21,9 @@ SETTLING_STEPS = 21
 
 def _blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], most_rows: int | None
-) -> Blocks | None:
+) -> Blocks:
     all_small = most_rows is not None and most_rows <= STRETCH_ROWS
-    return None if all_small else sample_blocks(rows, order, keys)
+    return UNCUT if all_small else sample_blocks(rows, order, keys)
 
 
 def ordered_fold(
@@ -81,11 +81,11 @@ def bracket_fold(
         }
     )
     blocks = _blocks(rows, keys, order, most_rows)
-    if blocks is None:
-        groups = concatenate(pieces, keys, order)
-    else:
+    if blocks.has_cuts:
         stretches = concatenate(blocks.assign(pieces), [*keys, BLOCK], order)
         groups = concatenate(stretches, keys, [BLOCK])
+    else:
+        groups = concatenate(pieces, keys, order)
 
     first_length = F.col("_first_length")
     folded = F.concat(

@@ -8,7 +8,7 @@ block then continues in parallel from the total of the blocks before it.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbline.operators.blocks import BLOCK, Blocks
@@ -18,57 +18,77 @@ from ebbline.operators.blocks import BLOCK, Blocks
 class Running:
     """A value accumulated by ``F.sum``, ``F.max`` or ``F.min``, with or without its own row."""
 
-    combine: Callable[[str], Column]
+    combine: Callable[[Column], Column]
     value: Column
     inclusive: bool = True
 
 
-def with_running(
+Measures = Mapping[str, Running]
+
+
+def _ordered(groups: Sequence[str], order: Sequence[str], descending: bool) -> WindowSpec:
+    direction = F.desc_nulls_first if descending else F.asc_nulls_first
+    return Window.partitionBy(*groups).orderBy(*map(direction, order))
+
+
+def carry_over(
+    rows: DataFrame, measures: Measures, keys: Sequence[str] = (), descending: bool = False
+) -> DataFrame:
+    """Per key and block of ``rows``, each measure's total over the key's earlier blocks."""
+    totals = rows.groupBy(*keys, BLOCK).agg(
+        *[measure.combine(measure.value).alias(name) for name, measure in measures.items()]
+    )
+    earlier = _ordered(keys, [BLOCK], descending).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.withColumns(
+        {name: measure.combine(F.col(name)).over(earlier) for name, measure in measures.items()}
+    )
+
+
+def accumulate(
     rows: DataFrame,
+    groups: Sequence[str],
     order: Sequence[str],
-    blocks: Blocks | None,
-    measures: Mapping[str, Running],
-    keys: Sequence[str] = (),
+    measures: Measures,
     descending: bool = False,
 ) -> DataFrame:
-    """Add one column per measure, accumulated per key along the non-null ``order``.
+    """Accumulate, within each group, the columns that are named like the measures.
 
-    The rows are shuffled once. ``blocks`` may be ``None`` if every key is known to be small.
+    A row without a position, such as one from ``carry_over``, goes in front of its group.
     """
-    direction = F.desc_nulls_first if descending else F.asc_nulls_first
-    staged = rows.withColumns({name: measure.value for name, measure in measures.items()})
-    groups = list(keys)
-
-    if blocks is not None:
-        staged = blocks.assign(staged)
-        groups.append(BLOCK)
-        totals = (
-            staged.where(blocks.is_split())
-            .groupBy(*groups)
-            .agg(*[measure.combine(name).alias(name) for name, measure in measures.items()])
-        )
-        along_blocks = Window.partitionBy(*keys).orderBy(direction(BLOCK))
-        earlier = along_blocks.rowsBetween(Window.unboundedPreceding, -1)
-        carried = totals.withColumns(
-            {name: measure.combine(name).over(earlier) for name, measure in measures.items()}
-        )
-        # A carried total has no position, so it sorts to the front of its block.
-        staged = staged.unionByName(carried, allowMissingColumns=True)
-
-    ordered = Window.partitionBy(*groups).orderBy(*map(direction, order))
-    accumulated = {
-        name: measure.combine(name).over(
-            ordered.rowsBetween(Window.unboundedPreceding, 0 if measure.inclusive else -1)
-        )
-        for name, measure in measures.items()
-    }
-    return staged.withColumns(accumulated).where(F.col(order[0]).isNotNull()).drop(BLOCK)
+    ordered = _ordered(groups, order, descending)
+    return rows.withColumns(
+        {
+            name: measure.combine(F.col(name)).over(
+                ordered.rowsBetween(Window.unboundedPreceding, 0 if measure.inclusive else -1)
+            )
+            for name, measure in measures.items()
+        }
+    )
+
+
+def with_running(
+    rows: DataFrame,
+    order: Sequence[str],
+    blocks: Blocks,
+    measures: Measures,
+    keys: Sequence[str] = (),
+    descending: bool = False,
+) -> DataFrame:
+    """Add each measure, accumulated per key along a non-null ``order``, with one full shuffle."""
+    values = {name: measure.value for name, measure in measures.items()}
+    if not blocks.has_cuts:
+        return accumulate(rows.withColumns(values), keys, order, measures, descending)
+    blocked = blocks.assign(rows)
+    carried = carry_over(blocked.where(blocks.is_split()), measures, keys, descending)
+    together = blocked.withColumns(values).unionByName(carried, allowMissingColumns=True)
+    accumulated = accumulate(together, [*keys, BLOCK], order, measures, descending)
+    return accumulated.where(F.isnotnull(order[0])).drop(BLOCK)
 
 
 def with_row_number(
     rows: DataFrame,
     order: Sequence[str],
-    blocks: Blocks | None,
+    blocks: Blocks,
     name: str,
     keys: Sequence[str] = (),
 ) -> DataFrame:

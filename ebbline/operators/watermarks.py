@@ -1,4 +1,7 @@
-"""The value of the watermark at every single record, for traces and for tuning the delay."""
+"""The value of the watermark at every single record, for traces and for tuning the delay.
+
+Each function takes the blocks of the arrival order within which it works in parallel.
+"""
 
 from collections.abc import Sequence
 
@@ -12,21 +15,18 @@ from ebbline.operators.arrivals import (
     last_positions,
     position,
 )
-from ebbline.operators.blocks import Blocks, sample_blocks
-from ebbline.operators.running import Running, with_running
+from ebbline.operators.blocks import BLOCK, Blocks
+from ebbline.operators.running import Running, accumulate, carry_over, with_running
 
 
-def with_newest_event(
-    events: DataFrame, keys: Sequence[str] = (), blocks: Blocks | None = None
-) -> DataFrame:
+def with_newest_event(events: DataFrame, blocks: Blocks, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``newest_ms``: the largest event time that arrived before the record, at least 0."""
     newest = Running(F.max, F.col("event_ms"), inclusive=False)
-    blocks = blocks or sample_blocks(events, ARRIVAL_ORDER, keys)
     scanned = with_running(events, ARRIVAL_ORDER, blocks, {"newest_ms": newest}, keys)
     return scanned.withColumn("newest_ms", F.greatest("newest_ms", F.lit(0)))
 
 
-def with_slowest_input(inputs: Sequence[DataFrame]) -> DataFrame:
+def with_slowest_input(inputs: Sequence[DataFrame], blocks: Blocks) -> DataFrame:
     """Interleave a few inputs and add their progress just before each record.
 
     ``newest_by_input`` lists each input's largest event time, at least 0, or null once the input
@@ -46,21 +46,35 @@ def with_slowest_input(inputs: Sequence[DataFrame]) -> DataFrame:
         for no, name in enumerate(names)
     ]
     return (
-        with_running(records, MERGED_ORDER, sample_blocks(records, MERGED_ORDER), measures)
+        with_running(records, MERGED_ORDER, blocks, measures)
         .withColumn("newest_by_input", F.array(*newest))
         .withColumn("newest_ms", F.array_min("newest_by_input"))
         .drop(*names)
     )
 
 
-def with_slowest_source(events: DataFrame) -> DataFrame:
+def with_slowest_source(events: DataFrame, blocks: Blocks) -> DataFrame:
     """Add ``slowest_ms``: the least progress among the sources that have not ended.
 
     A source's progress at any moment is the ``newest_ms`` of its next record, and its later
     records only show more. The minimum over the sources is therefore the minimum over all records
     still to come, which takes one backward pass however many sources there are.
     """
-    blocks = sample_blocks(events, ARRIVAL_ORDER)
-    per_source = with_newest_event(events, ["source_no"], blocks)
-    slowest = {"slowest_ms": Running(F.min, F.col("newest_ms"))}
-    return with_running(per_source, ARRIVAL_ORDER, blocks, slowest, descending=True)
+    newest = {"newest_ms": Running(F.max, F.col("event_ms"), inclusive=False)}
+    progress = F.greatest("newest_ms", F.lit(0))
+    slowest = {"slowest_ms": Running(F.min, progress)}
+    blocked = blocks.assign(events)
+    # A source shows its least progress at the start of a block, so both passes can be prepared
+    # from the block totals and then share one shuffle.
+    before = carry_over(blocked, newest, ["source_no"])
+    after = carry_over(before, slowest, descending=True)
+    together = (
+        blocked.withColumn("newest_ms", F.col("event_ms"))
+        .unionByName(before, allowMissingColumns=True)
+        .unionByName(after, allowMissingColumns=True)
+        .repartition(BLOCK)
+    )
+    forward = accumulate(together, [BLOCK, "source_no"], ARRIVAL_ORDER, newest)
+    candidates = forward.withColumn("slowest_ms", F.nvl2("seq", progress, "slowest_ms"))
+    backward = accumulate(candidates, [BLOCK], ARRIVAL_ORDER, slowest, descending=True)
+    return backward.where(F.isnotnull("seq")).drop(BLOCK)

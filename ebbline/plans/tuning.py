@@ -21,12 +21,12 @@ def delay_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DELAY_WINDOW_SWEEP_SQL = f"""
-    SELECT size_ms, delay_ms, count(*) AS n_records,
+    WITH sizes AS (SELECT unnest([2000, 5000, 10000, 60000]::BIGINT[]) AS size_ms)
+    SELECT size_ms, delay_ms, count(seq) AS n_records,
         count(*) FILTER ({floor_sql("event_ms", "size_ms")} + size_ms - 1 <= newest - delay_ms)
             AS n_late,
-        n_late / n_records AS late_share
-    FROM (SELECT *, {_DELAYS_SQL} FROM (
-        SELECT *, unnest([2000, 5000, 10000, 60000]::BIGINT[]) AS size_ms FROM {TRACED_EVENTS_SQL}))
+        n_late / nullif(n_records, 0) AS late_share
+    FROM (SELECT size_ms, {_DELAYS_SQL} FROM sizes) LEFT JOIN {TRACED_EVENTS_SQL} ON true
     GROUP BY size_ms, delay_ms"""
 
 
@@ -51,7 +51,9 @@ JOIN_DELAY_SWEEP_SQL = f"""
         FROM (FROM judged WHERE input_no = 0) l
             JOIN (FROM judged WHERE input_no = 1) r USING (delay_ms, event_key, window_start)
         GROUP BY ALL)
-    FROM records JOIN pairs USING (delay_ms)"""
+    SELECT delay_ms, coalesce(COLUMNS('^n_'), 0)
+    FROM (SELECT {_DELAYS_SQL})
+        LEFT JOIN records USING (delay_ms) LEFT JOIN pairs USING (delay_ms)"""
 
 
 def lossless_delay_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

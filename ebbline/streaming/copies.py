@@ -6,7 +6,7 @@ copies of a row to one task. Here copies are combined before the shuffle, and th
 Parquet table beside the checkpoint, of which a micro-batch reads only the minutes that it touches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.time import MINUTE_MS, window_start
 from ebbline.operators.merging import earliest_per_key
 from ebbline.sinks.tables import CommitTable
-from ebbline.streaming.runs import Run
+from ebbline.streaming.runs import BatchHandler, Run
 
 MAX_LISTED_MINUTES = 1_000
 _MINUTE = "_minute"
@@ -39,9 +39,7 @@ class Copies:
         return rows.dropDuplicates(self.identity)
 
 
-def for_each_new(
-    stream: DataFrame, copies: Copies, handle: Callable[[DataFrame, str], object], run: Run
-) -> None:
+def for_each_new(stream: DataFrame, copies: Copies, handle: BatchHandler, run: Run) -> None:
     """Run the stream, and pass the rows that each micro-batch shows first to ``handle``.
 
     After a failure ``handle`` may get the same rows again, under the same name.

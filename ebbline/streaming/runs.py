@@ -2,13 +2,14 @@
 
 import hashlib
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ebbline.session import default_settings
+from ebbline.session import cached, default_settings
 from ebbline.sinks.tables import CommitTable, KeyedTable, last_write_wins
 
 # Keyed state lives on disk instead of the heap, a commit uploads only what changed, and a write
@@ -21,6 +22,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+BatchHandler = Callable[[DataFrame, str], object]
+
 
 class Mode(Enum):
     """What a job does once it has read everything that is there."""
@@ -39,12 +42,15 @@ class Run:
 
     Running a job again with the same checkpoint and output continues where it stopped. For a window
     join, ``ended_inputs`` numbers, from 0, the inputs that will get nothing beyond what is there.
+    Some jobs read a micro-batch several times. That is cheapest for Parquet, whereas a broker is
+    better spared with ``cache_batches``.
     """
 
     checkpoint: str
     mode: Mode = Mode.FINISH
     interval_ms: int | None = None
     ended_inputs: Sequence[int] = ()
+    cache_batches: bool = False
 
     def every(self, interval_ms: int) -> "Run":
         """This run with a trigger interval, unless the caller has chosen one."""
@@ -73,15 +79,13 @@ class Run:
         return query
 
     def for_each_batch(
-        self,
-        stream: DataFrame,
-        handle: Callable[[DataFrame, str], object],
-        output_mode: str = "append",
+        self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
     ) -> StreamingQuery:
         """Run the stream and pass every micro-batch, with its name, to ``handle``."""
 
         def named(batch: DataFrame, batch_id: int) -> None:
-            handle(batch, self.batch_name(batch_id))
+            with cached(batch) if self.cache_batches else nullcontext():
+                handle(batch, self.batch_name(batch_id))
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(named)
         return self.execute(stream.sparkSession, writer)

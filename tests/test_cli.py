@@ -40,7 +40,7 @@ def test_a_consumer_takes_its_topics_and_group(bench):
     consumed = run(
         bench,
         f"consume-topics --source {source} --output {bench.output} --checkpoint {bench.path('c')} "
-        "--topics other --group mine",
+        "--topics other --group mine --cache-batches",
     )
     assert_rows(consumed, [("b",)], "msg_text")
     assert (bench.folder / "c" / "group-mine").is_dir()

@@ -1,7 +1,7 @@
 import pytest
 
 from ebbline.jobs import event_windows, window_joins
-from ebbline.jobs.event_windows import complete
+from ebbline.jobs.events import complete
 from ebbline.operators import lateness
 from ebbline.operators.lateness import Lateness
 from ebbline.operators.windows import Windows

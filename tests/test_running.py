@@ -45,7 +45,7 @@ def test_a_hot_key_at_one_instant_is_cut_into_small_blocks(skewed, keys):
 
 
 def test_evenly_small_keys_need_no_blocks(skewed):
-    assert sample_blocks(skewed, ORDER, ["seq"]) is None
+    assert not sample_blocks(skewed, ORDER, ["seq"]).has_cuts
 
 
 @pytest.mark.parametrize("n_cuts", [1, 2, 7, 8, 13])
