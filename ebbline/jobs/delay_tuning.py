@@ -1,7 +1,7 @@
 """Choose window sizes and delays from stored traffic.
 
 Every record has a smallest delay at which it is not late. It is computed once, and any number of
-candidate delays is then judged by comparing with it, without reading or copying records again.
+candidate delays is then tested by comparing with it, without reading or copying records again.
 """
 
 from collections.abc import Sequence

@@ -70,7 +70,7 @@ def trace_watermark(
 def trace_parallel_sources(
     events: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS
 ) -> DataFrame:
-    """Judge every record when each reader keeps a watermark and the slowest one decides."""
+    """Classify every record when each reader keeps a watermark and the slowest one decides."""
     windows = Windows(size_ms)
     watermark = F.col("slowest_ms") - delay_ms
     scanned = with_slowest_source(events.where(is_complete()), sample_blocks(events, ARRIVAL_ORDER))
@@ -95,7 +95,7 @@ def split_late(
     watermark = F.col("newest_ms") - delay_ms
     is_late = windows.is_closed(F.col("window_start"), watermark)
     status = F.when(is_late, "late").when(F.col("event_ms") < watermark, "behind")
-    judged = windows.assign(traced(events), "event_ms").select(
+    classified = windows.assign(traced(events), "event_ms").select(
         *events.columns,
         "window_start",
         watermark.alias("watermark_ms"),
@@ -105,7 +105,7 @@ def split_late(
     invalid = events.where(~is_complete()).withColumns(
         dict.fromkeys(("status", "fate"), F.lit("invalid"))
     )
-    return write_routes(judged.unionByName(invalid, allowMissingColumns=True), "fate", output)
+    return write_routes(classified.unionByName(invalid, allowMissingColumns=True), "fate", output)
 
 
 def _fold(kept: DataFrame, most_rows: int, sums: Sequence[str] = ()) -> DataFrame:
@@ -144,7 +144,7 @@ def refold_windows(
         .drop("closed_at")
     )
     timeline = longer.timeline(interleave([complete(events)]))
-    kept = longer.judge(at_present, timeline, timeline.last).where(~F.col("is_late"))
+    kept = longer.classify(at_present, timeline, timeline.last).where(~F.col("is_late"))
     return _fold(kept, timeline.most_records, ["n_rescued"])
 
 

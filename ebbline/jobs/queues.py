@@ -74,12 +74,12 @@ def report_pending(
 ) -> DataFrame:
     """Report the number of pending jobs as a named metric while the queue stream runs.
 
-    Every ``period_ms``, when following also in quiet times, each queue's number is appended to the
-    ``output`` table. Their total is the query's observed metric ``metric``, which a
+    Every ``period_ms``, also in quiet times, each queue's number is appended to the ``output``
+    table. Their total is the query's observed metric ``metric``, which a
     ``StreamingQueryListener`` can forward to any monitoring system.
     """
     reports = (
-        with_heartbeat(_changes(log), run)
+        with_heartbeat(_changes(log))
         .groupBy("queue_name")
         .agg(F.sum("change").alias("pending"))
         .where(F.isnotnull("pending"))

@@ -22,15 +22,11 @@ ATTEMPTS = 3
 RETRY_PAUSE_SECONDS = 0.5
 
 
-class Refused(Exception):
-    """The service declines to answer this number. Asking again would not help."""
-
-
 class ServiceClient(Protocol):
     """A connection to the service. It is made inside a task and never serialized."""
 
     def ask(self, number: int) -> int:
-        """The answer. Raises ``Refused``, or an ``OSError`` if the call is worth repeating."""
+        """The answer. Raises ``ValueError`` if refused, ``OSError`` if worth trying again."""
 
     def close(self) -> None:
         """Release the connection."""
@@ -48,7 +44,7 @@ class FibonacciClient:
 
     def ask(self, number: int) -> int:
         if number not in self._answers:
-            raise Refused(f"no 64-bit Fibonacci number has the index {number}")
+            raise ValueError(f"no 64-bit Fibonacci number has the index {number}")
         return self._answers[number]
 
     def close(self) -> None:
@@ -61,7 +57,7 @@ OpenClient = Callable[[], ServiceClient]
 def _ask_patiently(client: ServiceClient, number: int, attempts: int = ATTEMPTS) -> int | None:
     try:
         return client.ask(number)
-    except Refused:
+    except ValueError:
         return None
     except OSError:
         if attempts == 1:

@@ -185,7 +185,7 @@ def _on_the_clock(
 
     Heartbeats have no key and so no partner; they only close the last window of an idle stream.
     """
-    inputs = [with_heartbeat(complete(left), run), complete(right)]
+    inputs = [with_heartbeat(complete(left)), complete(right)]
     stamped = [rows.withColumn("arrival_ms", clock_ms()) for rows in inputs]
     rule = OnArrival(Windows(size_ms), shared_clock=True)
     return process_closed_windows(stamped, rule, process, output, run)

@@ -3,10 +3,10 @@
 An input's watermark is the largest event time it has shown, at least 0, minus the allowed delay.
 A window closes when the watermarks of all inputs that have not ended reach its last millisecond.
 
-Judging a record does not need the watermark at that record, only the position at which its window
+A record's fate does not need the watermark at that record, only the position at which its window
 closed. Those positions follow from a summary with a few rows per window, whose size depends on the
 time covered and not on the traffic. The records are aggregated in place and then joined to the
-closing positions; they are never sorted or, if the positions can be broadcast, even shuffled.
+closing positions; they are never put in order or, if the positions can be broadcast, even shuffled.
 """
 
 from collections import Counter
@@ -150,14 +150,14 @@ class Lateness:
             return _BroadcastTimeline(few, self.windows)
         return _DistributedTimeline(summary, self.windows)
 
-    def judge(self, windowed: DataFrame, timeline: Timeline, ends: Ends) -> DataFrame:
+    def classify(self, windowed: DataFrame, timeline: Timeline, ends: Ends) -> DataFrame:
         """Add ``closed_at`` and ``is_late`` to records that have their ``window_start``."""
         never_open = self.windows.is_closed(F.col("window_start"), F.lit(-self.delay_ms))
         is_late = never_open | (F.col("closed_at") < position())
         return timeline.with_closed_at(windowed, ends).withColumn("is_late", is_late)
 
     def mark(self, inputs: Sequence[DataFrame]) -> DataFrame:
-        """Interleave complete inputs and ``judge`` every record in each of its windows.
+        """Interleave complete inputs and ``classify`` every record in each of its windows.
 
         The windows that no record closes, only the very end of the input, close at ``NEVER``.
         """
@@ -165,4 +165,4 @@ class Lateness:
         timeline = self.timeline(records)
         very_last = max(timeline.last.values(), default=None)
         ends = {no: NEVER if last == very_last else last for no, last in timeline.last.items()}
-        return self.judge(self.windows.assign(records, "event_ms"), timeline, ends)
+        return self.classify(self.windows.assign(records, "event_ms"), timeline, ends)

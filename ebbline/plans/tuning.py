@@ -38,18 +38,18 @@ def join_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOIN_DELAY_SWEEP_SQL = f"""
-    WITH judged AS (
+    WITH classified AS (
         SELECT *, window_start + 9999 <= newest - delay_ms AS is_late
         FROM (SELECT *, {_DELAYS_SQL} FROM {MERGED_EVENTS_SQL})),
     records AS (
         SELECT delay_ms, count(*) FILTER (is_late AND input_no = 0) AS n_late_left,
             count(*) FILTER (is_late AND input_no = 1) AS n_late_right
-        FROM judged GROUP BY ALL),
+        FROM classified GROUP BY ALL),
     pairs AS (
         SELECT delay_ms, count(*) FILTER (NOT l.is_late AND NOT r.is_late) AS n_pairs,
             count(*) FILTER (l.is_late OR r.is_late) AS n_lost_pairs
-        FROM (FROM judged WHERE input_no = 0) l
-            JOIN (FROM judged WHERE input_no = 1) r USING (delay_ms, event_key, window_start)
+        FROM (FROM classified WHERE input_no = 0) l
+            JOIN (FROM classified WHERE input_no = 1) r USING (delay_ms, event_key, window_start)
         GROUP BY ALL)
     SELECT delay_ms, coalesce(COLUMNS('^n_'), 0)
     FROM (SELECT {_DELAYS_SQL})

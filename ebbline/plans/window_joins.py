@@ -128,11 +128,11 @@ def window_join_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_JOIN_BACKFILL_SQL = f"""
-    WITH judged AS (SELECT *, {_LATE_SQL} AS is_late FROM {MERGED_EVENTS_SQL})
+    WITH classified AS (SELECT *, {_LATE_SQL} AS is_late FROM {MERGED_EVENTS_SQL})
     SELECT l.seq AS left_seq, r.seq AS right_seq, event_key, window_start,
         l.payload AS left_payload, r.payload AS right_payload, l.is_late OR r.is_late AS missed
-    FROM (FROM judged WHERE input_no = 0) l
-        JOIN (FROM judged WHERE input_no = 1) r USING (event_key, window_start)"""
+    FROM (FROM classified WHERE input_no = 0) l
+        JOIN (FROM classified WHERE input_no = 1) r USING (event_key, window_start)"""
 
 
 def two_input_watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:

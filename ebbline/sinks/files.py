@@ -10,6 +10,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_subfolders: set[str] = set()
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -47,6 +48,16 @@ class Folder:
         finally:
             stream.close()
 
-    def remove(self, name: str) -> None:
-        """Remove a subfolder with everything in it."""
-        self._files.delete(self._at(name), True)
+    def add_subfolder(self, name: str) -> None:
+        """Make a new subfolder. An existing one is an error."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        self._files.mkdirs(self._at(name))
+        self._own_subfolders.add(name)
+
+    def remove_if_own(self, name: str) -> bool:
+        """Remove a subfolder if this very object made it, and tell whether it did."""
+        if name not in self._own_subfolders:
+            return False
+        self._own_subfolders.remove(name)
+        return self._files.delete(self._at(name), True)

@@ -55,7 +55,6 @@ class CommitTable:
         self._format = file_format
         self._folder = Folder(spark, path)
         self._commits = list(map(Commit.of_folder, self._folder.subfolders_with("_SUCCESS")))
-        self._written_here: set[Commit] = set()
 
     @property
     def next_number(self) -> int:
@@ -74,9 +73,11 @@ class CommitTable:
                 live.append(commit)
         return live[::-1]
 
-    def append(self, rows: DataFrame, name: str | None = None) -> bool:
+    def append(
+        self, rows: DataFrame, name: str | None = None, notes: Mapping | None = None
+    ) -> bool:
         """Add rows. Returns false, and does nothing, if a write of this name has happened."""
-        return self._commit(rows, self.next_number, name)
+        return self._commit(rows, self.next_number, name, notes)
 
     def replace(
         self, rows: DataFrame, name: str | None = None, notes: Mapping | None = None
@@ -96,7 +97,7 @@ class CommitTable:
         sizes = [self._folder.size(commit.folder) for commit in live]
         while len(live) > 2 and sizes[0] > sum(sizes[1:]):
             del live[0], sizes[0]
-        self._commit(merge(self._read(live)), live[0].since)
+        self._commit(merge(self._read(live)), live[0].since, notes=self.notes())
 
     def notes(self) -> dict:
         """The small JSON values that were stored with the last commit."""
@@ -129,11 +130,11 @@ class CommitTable:
         if since < commit.number:
             self._remove_replaced()
         details = {"schema": rows.schema.jsonValue(), "notes": notes or {}}
+        self._folder.add_subfolder(commit.folder)
         self._folder.write_text(f"{commit.folder}/{_DETAILS}", json.dumps(details))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(f"{self._folder.path}/{commit.folder}", self._format, "append")
         self._commits.append(commit)
-        self._written_here.add(commit)
         return True
 
     def _remove_replaced(self) -> None:
@@ -141,10 +142,9 @@ class CommitTable:
 
         This happens just before the next replacement, which gives readers time to finish.
         """
-        for commit in self._written_here - set(self.live_commits()):
-            self._folder.remove(commit.folder)
-            self._written_here.remove(commit)
-            self._commits.remove(commit)
+        for commit in set(self._commits) - set(self.live_commits()):
+            if self._folder.remove_if_own(commit.folder):
+                self._commits.remove(commit)
 
 
 def last_write_wins(keys: Sequence[str]) -> Merge:

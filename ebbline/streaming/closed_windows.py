@@ -32,6 +32,7 @@ Process = Callable[[DataFrame, int], DataFrame]
 class Progress:
     """How far each input has been read, and before which start all windows have been emitted."""
 
+    rule: str
     running: set[int]
     last: dict[int, Position] = field(default_factory=dict)
     open_from: int = LONG_MIN
@@ -54,14 +55,21 @@ class Progress:
         return self.last | dict.fromkeys(self.running, NEVER)
 
     def to_notes(self) -> dict:
-        last = list(self.last.values())
-        return {"running": sorted(self.running), "last": last, "open_from": self.open_from}
+        """This progress as JSON values."""
+        return vars(self) | {"running": sorted(self.running), "last": list(self.last.values())}
 
     @classmethod
-    def from_notes(cls, notes: dict) -> "Progress":
+    def resume(cls, notes: dict, rule: "ClosingRule", n_inputs: int) -> "Progress":
+        """The stored progress, or a new one without notes, provided that the job can go on."""
+        if not notes:
+            return cls(repr(rule), set(range(n_inputs)))
+        if notes["rule"] != repr(rule):
+            raise ValueError(f"this checkpoint belongs to other settings: {notes['rule']}")
+        if not notes["running"]:
+            raise ValueError("the input of this checkpoint has been declared finished")
         positions = [Position(*values) for values in notes["last"]]
         last = {position.input_no: position for position in positions}
-        return cls(set(notes["running"]), last, notes["open_from"])
+        return cls(notes["rule"], set(notes["running"]), last, notes["open_from"])
 
 
 class Settled(NamedTuple):
@@ -79,7 +87,7 @@ class ClosingRule(Protocol):
         """Add ``window_start``."""
 
     def settle(self, records: DataFrame, progress: Progress) -> Settled:
-        """Judge the new and the waiting records, and advance ``progress`` over them."""
+        """Classify the new and the waiting records, and advance ``progress`` over them."""
 
 
 @dataclass(frozen=True)
@@ -98,8 +106,8 @@ class OnWatermark:
     def settle(self, records: DataFrame, progress: Progress) -> Settled:
         timeline = self.lateness.timeline(records)
         progress.advance(timeline.last)
-        judged = self.lateness.judge(records, timeline, progress.ends)
-        kept = judged.where(~F.col("is_late")).select(*records.columns)
+        classified = self.lateness.classify(records, timeline, progress.ends)
+        kept = classified.where(~F.col("is_late")).select(*records.columns)
         return Settled(kept, self._first_open(timeline, progress), timeline.most_records)
 
     def _first_open(self, timeline: Timeline, progress: Progress) -> int:
@@ -146,11 +154,7 @@ class OnArrival:
 
 
 def process_closed_windows(
-    inputs: Sequence[DataFrame],
-    rule: ClosingRule,
-    process: Process,
-    output: str,
-    run: Run,
+    inputs: Sequence[DataFrame], rule: ClosingRule, process: Process, output: str, run: Run
 ) -> DataFrame:
     """Append what ``process`` makes of each closed window to a table, and return that table.
 
@@ -163,16 +167,12 @@ def process_closed_windows(
     results = CommitTable(spark, output)
     waiting = CommitTable(spark, f"{run.checkpoint}/waiting")
     nothing = empty_table(spark, stream.schema)
-    all_inputs = range(len(inputs))
 
     def step(batch: DataFrame, name: str, ended: Collection[int] = ()) -> None:
         # The waiting records are stored last, so their commit proves that the step is done.
         if waiting.number_of(name) is not None:
             return
-        notes = waiting.notes()
-        progress = Progress.from_notes(notes) if notes else Progress(set(all_inputs))
-        if not progress.running:
-            raise ValueError(f"the input of {run.checkpoint} has been declared finished")
+        progress = Progress.resume(waiting.notes(), rule, len(inputs))
         progress.running -= set(ended)
         records = waiting.read(stream.schema).unionByName(batch)
 
@@ -183,13 +183,16 @@ def process_closed_windows(
             closed = settled.kept.where((start >= progress.open_from) & (start < open_from))
             results.append(process(closed, settled.most_records), name)
             progress.open_from = open_from
-        waiting.replace(records.where(start >= progress.open_from), name, progress.to_notes())
+            waiting.replace(records.where(start >= open_from), name, progress.to_notes())
+        else:
+            waiting.consolidate(lambda rows: rows)
+            waiting.append(batch.where(start >= progress.open_from), name, progress.to_notes())
 
-    ending = all_inputs if run.mode is Mode.FINISH else sorted(run.ended_inputs)
+    ending = range(len(inputs)) if run.mode is Mode.FINISH else sorted(run.ended_inputs)
     if ending or run.mode is Mode.PAUSE:
         replace(run, mode=Mode.PAUSE).for_each_batch(stream, step)
     if ending:
-        step(nothing, run.batch_name("-".join(["end", *map(str, ending)])), ending)
+        step(nothing, "-".join([run.job_id(spark), "end", *map(str, ending)]), ending)
     if run.mode is Mode.FOLLOW:
         run.for_each_batch(stream, step)
     return results.read() if results.next_number else process(nothing, 0)

@@ -1,6 +1,6 @@
 """Start a streaming query, wait for it, and deliver its rows exactly once."""
 
-import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ebbline.session import cached, default_settings
+from ebbline.sinks.files import Folder
 from ebbline.sinks.tables import CommitTable, KeyedTable, last_write_wins
 
-# Keyed state lives on disk instead of the heap, a commit uploads only what changed, and a write
-# needs no extra lookup just to keep a row count.
-STATE_SETTINGS = {
+QUERY_SETTINGS = {
+    # Keyed state lives on disk instead of the heap, a commit uploads only what changed, and a
+    # write needs no extra lookup just to keep a row count.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A trigger without input reports at once, which tells a paced run that it has caught up.
+    "spark.sql.streaming.noDataProgressEventInterval": "100ms",
 }
+POLL_SECONDS = 0.05
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -56,45 +60,60 @@ class Run:
         """This run with a trigger interval, unless the caller has chosen one."""
         return replace(self, interval_ms=self.interval_ms or interval_ms)
 
-    def batch_name(self, batch_id: int | str) -> str:
-        """A name that a replay of the micro-batch shares, but no batch of another job."""
-        return f"{hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
+    def job_id(self, spark: SparkSession) -> str:
+        """A random id that lasts as long as the checkpoint, however its path is spelled."""
+        folder = Folder(spark, self.checkpoint)
+        if not folder.exists("job-id"):
+            folder.write_text("job-id", uuid.uuid4().hex[:12])
+        return folder.read_text("job-id")
 
-    def execute(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Run the query for as long as the mode says, and return it once it has stopped."""
+    def execute(self, spark: SparkSession, writer: DataStreamWriter) -> None:
+        """Run the query for as long as the mode says."""
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/query")
         if self.interval_ms is not None:
             writer = writer.trigger(processingTime=f"{self.interval_ms} milliseconds")
         elif self.mode is not Mode.FOLLOW:
             writer = writer.trigger(availableNow=True)
-        with default_settings(spark, STATE_SETTINGS):
+        with default_settings(spark, QUERY_SETTINGS):
             query = writer.start()
         try:
             if self.interval_ms is not None and self.mode is not Mode.FOLLOW:
-                query.processAllAvailable()
+                _await_empty_trigger(query)
             else:
                 query.awaitTermination()
         finally:
             query.stop()
-        return query
 
     def for_each_batch(
         self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
-    ) -> StreamingQuery:
-        """Run the stream and pass every micro-batch, with its name, to ``handle``."""
+    ) -> None:
+        """Run the stream and pass every micro-batch to ``handle``.
+
+        It comes with a name that a replay of the batch shares, but no batch of any other job.
+        """
+        job_id = self.job_id(stream.sparkSession)
 
         def named(batch: DataFrame, batch_id: int) -> None:
             with cached(batch) if self.cache_batches else nullcontext():
-                handle(batch, self.batch_name(batch_id))
+                handle(batch, f"{job_id}-{batch_id}")
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(named)
-        return self.execute(stream.sparkSession, writer)
+        self.execute(stream.sparkSession, writer)
+
+
+def _await_empty_trigger(query: StreamingQuery) -> None:
+    """Wait for a trigger that finds no new input. A rate source never runs dry and is ignored."""
+    while not query.awaitTermination(POLL_SECONDS):
+        progress = query.lastProgress
+        if progress and all(
+            source.startOffset == source.endOffset or source.description.startswith("RateStream")
+            for source in progress.sources
+        ):
+            return
 
 
-def with_heartbeat(stream: DataFrame, run: Run) -> DataFrame:
-    """While following, add an all-null row every second so that an idle stream still ticks."""
-    if run.mode is not Mode.FOLLOW:
-        return stream
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """Add an all-null row every second, so that an idle stream still has micro-batches."""
     beats = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
     return stream.unionByName(beats.select(), allowMissingColumns=True)
 

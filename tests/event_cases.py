@@ -46,7 +46,7 @@ def messy_events(seed, n_events, span_ms=150_000):
     return sorted(events, key=lambda event: (event.arrival_ms, event.seq))
 
 
-class Verdict(NamedTuple):
+class Ruling(NamedTuple):
     input_no: int
     event: Event
     window_start: int
@@ -54,8 +54,8 @@ class Verdict(NamedTuple):
     is_late: bool
 
 
-def judge_one_by_one(inputs, size_ms=10_000, delay_ms=5_000, slide_ms=None):
-    """Walk through the inputs in arrival order and judge each record in each of its windows."""
+def classify_one_by_one(inputs, size_ms=10_000, delay_ms=5_000, slide_ms=None):
+    """Walk through the inputs in arrival order and classify each record in each of its windows."""
     slide_ms = slide_ms or size_ms
     arrivals = sorted(
         (event.arrival_ms, no, event)
@@ -63,25 +63,25 @@ def judge_one_by_one(inputs, size_ms=10_000, delay_ms=5_000, slide_ms=None):
         for event in events
         if None not in event
     )
-    newest, verdicts = defaultdict(int), []
+    newest, rulings = defaultdict(int), []
     for index, (_, no, event) in enumerate(arrivals):
         running = {later_no for _, later_no, _ in arrivals[index:]}
         watermark = min(newest[other] for other in running) - delay_ms
         for start in range(
             event.event_ms // slide_ms * slide_ms, event.event_ms - size_ms, -slide_ms
         ):
-            verdicts.append(Verdict(no, event, start, watermark, start + size_ms - 1 <= watermark))
+            rulings.append(Ruling(no, event, start, watermark, start + size_ms - 1 <= watermark))
         newest[no] = max(newest[no], event.event_ms)
-    return verdicts
+    return rulings
 
 
 def kept_groups(inputs, **rule):
     """Per key and window, each input's records that are not late, in arrival order."""
     groups = defaultdict(lambda: [[] for _ in inputs])
-    for verdict in judge_one_by_one(inputs, **rule):
-        if not verdict.is_late:
-            event = verdict.event
-            groups[event.event_key, verdict.window_start][verdict.input_no].append(event)
+    for ruling in classify_one_by_one(inputs, **rule):
+        if not ruling.is_late:
+            event = ruling.event
+            groups[event.event_key, ruling.window_start][ruling.input_no].append(event)
     return groups
 
 

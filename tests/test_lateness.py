@@ -5,7 +5,7 @@ from ebbline.jobs.events import complete
 from ebbline.operators import lateness
 from ebbline.operators.lateness import Lateness
 from ebbline.operators.windows import Windows
-from tests.event_cases import ON_THE_EDGE, ONE_LATE, T0, TWO_LATE, judge_one_by_one, messy_events
+from tests.event_cases import ON_THE_EDGE, ONE_LATE, T0, TWO_LATE, classify_one_by_one, messy_events
 from tests.support import Event, assert_rows, physical_plan, rows_of
 
 
@@ -60,9 +60,9 @@ def test_marking_agrees_with_a_walk_through_the_records(
     inputs = [messy_events(no, size, 150_000 // (no + 1)) for no, size in enumerate(sizes)]
     tables = [complete(bench.table("keyed_events", events[::-1])) for events in inputs]
     marked = Lateness(Windows(10_000, slide_ms), delay_ms).mark(tables)
-    verdicts = judge_one_by_one(inputs, delay_ms=delay_ms, slide_ms=slide_ms)
-    expected = [(v.input_no, v.event.seq, v.window_start, v.is_late) for v in verdicts]
-    assert {v.is_late for v in verdicts} == {True, False}
+    rulings = classify_one_by_one(inputs, delay_ms=delay_ms, slide_ms=slide_ms)
+    expected = [(v.input_no, v.event.seq, v.window_start, v.is_late) for v in rulings]
+    assert {v.is_late for v in rulings} == {True, False}
     assert_rows(marked, expected, "input_no", "seq", "window_start", "is_late")
 
 
@@ -85,7 +85,7 @@ def test_the_slower_input_holds_the_watermark_until_it_ends(bench):
     trace = window_joins.trace_join_watermarks(*[bench.table("keyed_events", e) for e in inputs])
     expected = [
         (["left", "right"][v.input_no], v.event.seq, v.watermark_ms, v.is_late)
-        for v in judge_one_by_one(inputs, delay_ms=5_100)
+        for v in classify_one_by_one(inputs, delay_ms=5_100)
     ]
     assert_rows(trace, expected, "side", "seq", "watermark_ms", "is_late")
 

@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 from ebbline.jobs import queues
 from ebbline.operators import blocks
 from ebbline.sinks.tables import CommitTable
@@ -25,9 +27,12 @@ def test_quiet_ticks_are_filled_in_across_blocks(bench, monkeypatch):
 def test_reports_come_once_per_period_and_ignore_redeliveries(bench):
     feed = bench.feed("queue_log", LOG[:3], LOG)
     reports = queues.report_pending(feed.stream, bench.output, bench.finish)
-    first, second, third = sorted(rows_of(reports, "reported_ms", "queue_name", "pending"))
-    assert [first[1:], second[1:], third[1:]] == [("q", 2), ("other", 0), ("q", 1)]
-    assert first[0] // 3_000 < second[0] // 3_000 and second[0] == third[0]
+    by_period = defaultdict(dict)
+    for reported_ms, queue, pending in rows_of(reports, "reported_ms", "queue_name", "pending"):
+        assert queue not in by_period[reported_ms // 3_000]
+        by_period[reported_ms // 3_000][queue] = pending
+    first, *later = (by_period[period] for period in sorted(by_period))
+    assert first == {"q": 2} and later and all(report == {"q": 1, "other": 0} for report in later)
 
 
 def test_a_following_job_keeps_reporting_its_named_metric_while_idle(bench):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbline.jobs import service_calls
-from ebbline.jobs.service_calls import FibonacciClient, Refused, service_answer
+from ebbline.jobs.service_calls import FibonacciClient, service_answer
 from ebbline.sinks.tables import CommitTable
 from tests.support import Event, assert_rows
 
@@ -18,7 +18,7 @@ def test_the_stand_in_answers_as_far_as_64_bits_reach():
     assert [client.ask(number) for number in range(7)] == [1, 1, 2, 3, 5, 8, 13]
     assert client.ask(91) == 7_540_113_804_746_346_429
     for number in (-1, 92):
-        with pytest.raises(Refused):
+        with pytest.raises(ValueError):
             client.ask(number)
 
 
@@ -30,7 +30,7 @@ def test_each_task_opens_one_client_asks_once_per_number_and_closes_it(spark, tm
         def ask(self, number):
             self.log.write("ask ")
             if number == 0:
-                raise Refused
+                raise ValueError
             return 2 * number
 
         def close(self):

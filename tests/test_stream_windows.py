@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from ebbline.jobs import event_windows, window_joins
 from ebbline.operators import lateness
+from ebbline.sinks import tables
 from ebbline.sinks.tables import CommitTable
 from ebbline.sources.replay import Replay
 from tests.event_cases import (
@@ -18,7 +19,7 @@ from tests.event_cases import (
     TWO_LATE,
     cut,
     expected_folds,
-    judge_one_by_one,
+    classify_one_by_one,
     kept_groups,
     messy_events,
 )
@@ -59,6 +60,21 @@ def test_the_fold_does_not_depend_on_batch_cuts(bench, monkeypatch, delay_ms, ma
     assert_rows(folded, expected_folds(LEFT, delay_ms=delay_ms))
 
 
+def test_a_window_may_stay_open_over_many_batches(bench, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_COMMITS", 2)
+    events = [Event(no, 0, no, "k", str(no), 9_000 - no) for no in range(5)]
+    feed = bench.feed("keyed_events", *zip(events))
+    folded = event_windows.fold_windows(feed.stream, bench.output, bench.finish)
+    assert_rows(folded, [("k", 0, "[[[[0,1],2],3],4]", 1)])
+
+
+def test_open_windows_are_not_resumed_with_another_size(bench):
+    feed = bench.feed("keyed_events", TWO_LATE)
+    event_windows.fold_windows(feed.stream, bench.output, bench.pause)
+    with pytest.raises(ValueError, match="other settings"):
+        event_windows.fold_windows(feed.stream, bench.output, bench.finish, size_ms=7_000)
+
+
 def test_history_can_be_replayed_in_slices(bench):
     replay = Replay([bench.table("keyed_events", LEFT[::-1])], bench.path("replay"), slices=3)
     sizes = []
@@ -195,14 +211,12 @@ def test_arrival_windows_fail_rather_than_drop_a_record_out_of_order(bench):
 def test_the_clock_closes_the_window_of_an_idle_live_join(bench):
     left, right = bench.feed("keyed_events", ON_THE_EDGE), bench.feed("city_events", TWO_CITIES)
 
-    def join():
-        window_joins.join_clock_windows(
-            left.stream, right.stream, bench.output, bench.follow, 1_000
-        )
+    def join(run):
+        return window_joins.join_clock_windows(left.stream, right.stream, bench.output, run, 1_000)
 
-    with bench.following(join):
+    with bench.following(lambda: join(bench.follow)):
         wait_until(lambda: bench.rows_written() > 0)
-    pairs = CommitTable(bench.spark, bench.output).read()
+    pairs = join(bench.finish)
     assert_rows(pairs, zip(range(1, 7), [1, 1, 1, 1, 2, 2]), "left_seq", "right_seq")
 
 
@@ -230,8 +244,8 @@ def test_the_lenient_count_lies_between_the_exact_and_the_full_count(bench):
 
     rows = rows_of(counted)
     counts = Counter({(key, start): n_records for key, start, n_records in rows})
-    verdicts = judge_one_by_one([events])
-    timely = Counter((v.event.event_key, v.window_start) for v in verdicts if not v.is_late)
-    everything = Counter((v.event.event_key, v.window_start) for v in verdicts)
+    rulings = classify_one_by_one([events])
+    timely = Counter((v.event.event_key, v.window_start) for v in rulings if not v.is_late)
+    everything = Counter((v.event.event_key, v.window_start) for v in rulings)
     assert len(counts) == len(rows)
     assert timely <= counts < everything

@@ -18,13 +18,13 @@ def vibration(*values):
 def test_bad_frames_are_quarantined_with_their_bytes_and_first_fault(bench):
     values, statuses = zip(*FRAME_CASES)
     messages = vibration(*values)
-    judged = frames.validate_frames(bench.table("topic_records", messages * 2), bench.output)
-    assert_rows(judged, enumerate(statuses), "msg_offset", "status")
+    classified = frames.validate_frames(bench.table("topic_records", messages * 2), bench.output)
+    assert_rows(classified, enumerate(statuses), "msg_offset", "status")
 
-    quarantined = bench.spark.read.parquet(f"{bench.output}/verdict=quarantined")
+    quarantined = bench.spark.read.parquet(f"{bench.output}/fate=quarantined")
     raw = [(row[5],) for row, status in zip(messages, statuses) if status != "ok"]
     assert_rows(quarantined, raw, "msg_value")
-    accepted = bench.spark.read.parquet(f"{bench.output}/verdict=accepted").orderBy("msg_offset")
+    accepted = bench.spark.read.parquet(f"{bench.output}/fate=accepted").orderBy("msg_offset")
     assert accepted.first().channel["007"].waveform_data == [1, 0, -1, 0]
 
 
@@ -123,10 +123,7 @@ def test_speed_modes_agree_with_plain_k_means(bench, speeds, iterations):
     messages = [message(no, text) for no, text in enumerate(texts)]
     records = bench.table("topic_records", messages + messages[:2])
     found = models.find_speed_modes(records, max_iterations=iterations)
-    if len(set(speeds)) == 1:
-        assert_rows(found, [(1, speeds[0], len(speeds), speeds[0], speeds[0])])
-    else:
-        assert_rows(found, modes_one_by_one(speeds, iterations))
+    assert_rows(found, modes_one_by_one(speeds, iterations))
 
 
 def test_a_baseline_flags_the_outlier_and_a_perfect_line_flags_nothing(bench):
@@ -149,7 +146,7 @@ def test_synthetic_frames_are_valid_and_within_their_ranges(bench):
         generator.publish_synthetic_frames(feed.stream, bench.output, bench.finish), "value"
     )
     records = bench.table("topic_records", vibration(*[value for (value,) in sent]))
-    assert_rows(frames.validate_frames(records, bench.path("judged")), [("ok",)] * 12, "status")
+    assert_rows(frames.validate_frames(records, bench.path("classified")), [("ok",)] * 12, "status")
 
     parsed = [json.loads(value) for (value,) in sent]
     speeds = {one["base_info"]["rotate_speed"] for one in parsed}
