@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -242,6 +243,8 @@ def _arguments(spark: SparkSession, job: Callable, options: argparse.Namespace)
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then save its result or show the first rows."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("ebbline").setLevel(logging.INFO)
     spark = build_session(dict(options.conf))
     result = options.job(**_arguments(spark, options.job, options))
     if result is None:

@@ -1,4 +1,10 @@
-"""Gauges of the jobs pending in work queues, from a log in the layout of ``queue_log``."""
+"""Gauges of the jobs pending in work queues, from a log in the layout of ``queue_log``.
+
+A redelivered entry counts once.
+"""
+
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,25 +13,22 @@ from ebbline.functions.time import clock_ms, next_tick, window_start
 from ebbline.operators.blocks import BLOCK, GridBlocks
 from ebbline.operators.running import Running, with_running
 from ebbline.session import shuffle_partitions
-from ebbline.streaming.runs import Run, append_snapshots, with_heartbeat
+from ebbline.sinks.tables import CommitTable, KeyedTable
+from ebbline.streaming.copies import Copies, for_each_new
+from ebbline.streaming.runs import Run, with_heartbeat
+
+logger = logging.getLogger(__name__)
 
 PERIOD_MS = 3_000
 PENDING_METRIC = "pending-job.size"
 
 
 def _changes(log: DataFrame) -> DataFrame:
-    """+1 for each addition and -1 for each removal; a redelivered entry counts once."""
+    """+1 for every delivery of an addition, and -1 for every delivery of a removal."""
     operation = F.col("queue_op")
-    return (
-        log.where(F.isnotnull("queue_name") & operation.isin("add", "remove"))
-        .select(
-            "entry_id",
-            "queue_name",
-            "at_ms",
-            F.when(operation == "add", 1).otherwise(-1).alias("change"),
-        )
-        .distinct()
-    )
+    change = F.when(operation == "add", 1).otherwise(-1).alias("change")
+    used = log.where(F.isnotnull("queue_name") & operation.isin("add", "remove"))
+    return used.select("entry_id", "queue_name", "at_ms", change)
 
 
 def gauge_pending(log: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
@@ -38,6 +41,7 @@ def gauge_pending(log: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
     blocks = GridBlocks("tick_ms", period_ms)
     changes = (
         _changes(log)
+        .distinct()
         .groupBy("queue_name", next_tick(F.col("at_ms"), period_ms).alias("tick_ms"))
         .agg(F.sum("change").alias("change"))
     )
@@ -69,21 +73,41 @@ def gauge_pending(log: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
     )
 
 
+def log_metric(name: str, value: int) -> None:
+    """A reporter that writes a metric to this module's logger."""
+    logger.info("%s = %d", name, value)
+
+
+def _add_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("queue_name").agg(F.sum("change").alias("change"))
+
+
 def report_pending(
-    log: DataFrame, output: str, run: Run, metric: str = PENDING_METRIC, period_ms: int = PERIOD_MS
+    log: DataFrame,
+    output: str,
+    run: Run,
+    metric: str = PENDING_METRIC,
+    period_ms: int = PERIOD_MS,
+    reporter: Callable[[str, int], object] = log_metric,
 ) -> DataFrame:
     """Report the number of pending jobs as a named metric while the queue stream runs.
 
     Every ``period_ms``, also in quiet times, each queue's number is appended to the ``output``
-    table. Their total is the query's observed metric ``metric``, which a
-    ``StreamingQueryListener`` can forward to any monitoring system.
+    table. ``reporter`` gets the metric's name and the total, to pass to a monitoring system.
     """
-    reports = (
-        with_heartbeat(_changes(log))
-        .groupBy("queue_name")
-        .agg(F.sum("change").alias("pending"))
-        .where(F.isnotnull("pending"))
-        .observe(metric, F.zeroifnull(F.sum("pending")).alias("value"))
-        .select(F.lit(metric).alias("metric"), clock_ms().alias("reported_ms"), "*")
-    )
-    return append_snapshots(reports, output, run.every(period_ms))
+    reports = CommitTable(log.sparkSession, output)
+    balances = KeyedTable(log.sparkSession, f"{run.checkpoint}/balances", _add_up)
+
+    def as_report(totals: DataFrame) -> DataFrame:
+        heading = [F.lit(metric).alias("metric"), clock_ms().alias("reported_ms")]
+        return totals.select(*heading, "queue_name", F.col("change").alias("pending"))
+
+    def step(changes: DataFrame, name: str) -> None:
+        balances.upsert(_add_up(changes.where(F.isnotnull("entry_id"))), name)
+        totals = balances.read()
+        reports.append(as_report(totals), name)
+        reporter(metric, totals.agg(F.sum("change")).first()[0] or 0)
+
+    redeliveries = Copies(["entry_id"], F.col("at_ms"))
+    for_each_new(with_heartbeat(_changes(log)), redeliveries, step, run.every(period_ms))
+    return reports.read(as_report(_add_up(_changes(log))).schema)

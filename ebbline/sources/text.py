@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 SAMPLE_LINES = (
     "The tide comes in, the tide goes out.",
@@ -20,7 +20,7 @@ def read_lines(spark: SparkSession, path: str | None = None) -> DataFrame:
     A line ends at CR LF, a lone LF or a lone CR.
     """
     if path is None:
-        log.warning("No input path was given, so the built-in sample lines are used.")
+        logger.warning("No input path was given, so the built-in sample lines are used.")
         return spark.range(1).select(F.explode(F.lit(list(SAMPLE_LINES))).alias("line_text"))
     return spark.read.text(path).toDF("line_text")
 

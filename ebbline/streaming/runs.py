@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ebbline.session import cached, default_settings
 from ebbline.sinks.files import Folder
-from ebbline.sinks.tables import CommitTable, KeyedTable, last_write_wins
+from ebbline.sinks.tables import KeyedTable, last_write_wins
 
 QUERY_SETTINGS = {
     # Keyed state lives on disk instead of the heap, a commit uploads only what changed, and a
@@ -128,26 +128,14 @@ def append_to_files(
     return spark.read.schema(stream.schema).parquet(output).select(*stream.columns)
 
 
-def _deliver(
-    stream: DataFrame, write: Callable[[DataFrame, str], bool], run: Run, output_mode: str
-) -> None:
+def upsert_updates(stream: DataFrame, keys: Sequence[str], output: str, run: Run) -> DataFrame:
+    """Keep a keyed table current with an aggregated stream and return the table's rows."""
+    table = KeyedTable(stream.sparkSession, output, last_write_wins(keys))
+
     def deliver(batch: DataFrame, name: str) -> None:
-        if not write(batch, name):
+        if not table.upsert(batch, name):
             # A replayed batch is already in the table, but Spark's state needs it computed.
             batch.write.format("noop").mode("append").save()
 
-    run.for_each_batch(stream, deliver, output_mode)
-
-
-def append_snapshots(stream: DataFrame, output: str, run: Run) -> DataFrame:
-    """Append a small aggregate in full after every micro-batch and return the table's rows."""
-    table = CommitTable(stream.sparkSession, output)
-    _deliver(stream, table.append, run, "complete")
-    return table.read(stream.schema)
-
-
-def upsert_updates(stream: DataFrame, keys: Sequence[str], output: str, run: Run) -> DataFrame:
-    """Keep a keyed table current with an aggregated stream and return the table's rows."""
-    table = KeyedTable(stream.sparkSession, output, last_write_wins(keys))
-    _deliver(stream, table.upsert, run, "update")
+    run.for_each_batch(stream, deliver, "update")
     return table.read(stream.schema)

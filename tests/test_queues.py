@@ -1,8 +1,8 @@
 from collections import defaultdict
+from datetime import datetime
 
 from ebbline.jobs import queues
 from ebbline.operators import blocks
-from ebbline.sinks.tables import CommitTable
 from tests.support import assert_rows, rows_of, wait_until
 
 LOG = [
@@ -24,25 +24,26 @@ def test_quiet_ticks_are_filled_in_across_blocks(bench, monkeypatch):
     )
 
 
-def test_reports_come_once_per_period_and_ignore_redeliveries(bench):
+def test_each_report_lists_all_queues_and_ignores_redeliveries(bench):
     feed = bench.feed("queue_log", LOG[:3], LOG)
-    reports = queues.report_pending(feed.stream, bench.output, bench.finish)
-    by_period = defaultdict(dict)
+    reports = queues.report_pending(feed.stream, bench.output, bench.finish, period_ms=500)
+    by_time = defaultdict(dict)
     for reported_ms, queue, pending in rows_of(reports, "reported_ms", "queue_name", "pending"):
-        assert queue not in by_period[reported_ms // 3_000]
-        by_period[reported_ms // 3_000][queue] = pending
-    first, *later = (by_period[period] for period in sorted(by_period))
+        by_time[reported_ms][queue] = pending
+    first, *later = (by_time[time_ms] for time_ms in sorted(by_time))
     assert first == {"q": 2} and later and all(report == {"q": 1, "other": 0} for report in later)
 
 
-def test_a_following_job_keeps_reporting_its_named_metric_while_idle(bench):
-    feed = bench.feed("queue_log", LOG)
+def test_a_following_job_reports_every_three_seconds_also_while_idle(bench):
+    feed, heard = bench.feed("queue_log", LOG), []
 
     def report():
-        queues.report_pending(feed.stream, bench.output, bench.follow, "backlog", period_ms=1_000)
+        queues.report_pending(
+            feed.stream, bench.output, bench.follow, reporter=lambda *metric: heard.append(metric)
+        )
 
     with bench.following(report) as query:
         wait_until(lambda: len(query.recentProgress) >= 3)
-    assert query.recentProgress[2].observedMetrics["backlog"].value == 1
-    reports = rows_of(CommitTable(bench.spark, bench.output).read(), "queue_name", "pending")
-    assert set(reports) == {("q", 1), ("other", 0)} and len(reports) >= 6
+    assert heard[:3] == [("pending-job.size", 1)] * 3
+    starts = [datetime.fromisoformat(progress.timestamp) for progress in query.recentProgress[:3]]
+    assert len({start.timestamp() // 3 for start in starts}) == 3
