@@ -9,7 +9,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_subfolders: set[str] = set()
 
     def _at(self, name: str):
@@ -28,6 +28,10 @@ class Folder:
         """Whether there is such a file or subfolder."""
         return self._files.exists(self._at(name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether there is a plain file of this name."""
+        return self.exists(name) and self._files.getFileStatus(self._at(name)).isFile()
+
     def size(self, name: str) -> int:
         """The bytes stored in a subfolder."""
         return self._files.getContentSummary(self._at(name)).getLength()

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbline.files import Folder
 from ebbline.operators.merging import latest_per_key
 from ebbline.session import empty_table
-from ebbline.sinks.files import Folder
 
 COMMIT_NO = "commit_no"
 MAX_COMMITS = 24

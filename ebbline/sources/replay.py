@@ -6,8 +6,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.files import Folder
 from ebbline.functions.numbers import LONG_MAX, LONG_MIN
-from ebbline.sinks.files import Folder
 
 
 def arrival_slices(

@@ -4,6 +4,8 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbline.files import Folder
+
 _EVENT = (
     "seq bigint, source_no int, arrival_ms bigint, event_key string, payload string, "
     "event_ms bigint"
@@ -58,7 +60,7 @@ def stream_parquet(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     parent, name = posixpath.split(path.rstrip("/"))
-    if name.endswith(".parquet"):
+    if Folder(spark, parent or ".").has_file(name):
         # The file source takes a single file only as the match of a pattern.
         path = posixpath.join(parent, f"{{{name}}}")
     return reader.parquet(path)

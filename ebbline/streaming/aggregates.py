@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.files import Folder
 from ebbline.operators.routing import unite
 from ebbline.operators.windows import Windows
 from ebbline.session import default_settings
-from ebbline.sinks.files import Folder
 from ebbline.streaming.runs import Mode, Run, append_to_files
 
 # Times are followed up to about 3,000 years on either side of 1970.

@@ -9,8 +9,8 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ebbline.files import Folder
 from ebbline.session import cached, default_settings
-from ebbline.sinks.files import Folder
 from ebbline.sinks.tables import KeyedTable, last_write_wins
 
 QUERY_SETTINGS = {

@@ -1,3 +1,6 @@
+import pytest
+from pyspark.errors import AnalysisException
+
 from ebbline.sinks.outputs import print_stream
 from ebbline.sources.generators import number_range, stream_counter, stream_text_counter
 from ebbline.sources.tables import stream_table
@@ -37,6 +40,11 @@ def test_a_table_that_is_a_folder_of_files_is_streamed_whole(bench):
     assert_rows(append_to_files(stream, bench.output, bench.finish), rows)
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(bench):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_table(bench.spark, str(bench.folder), "number_ticks")
+
+
 def test_printing_shows_the_changed_rows_of_each_batch(bench, capsys):
     feed = bench.feed("word string", [("ebb",), ("flow",)], [("ebb",)])
     print_stream(feed.stream.groupBy("word").count(), bench.finish)
