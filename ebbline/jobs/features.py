@@ -7,7 +7,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.json import is_json_object, json_to_map, last_entries, to_json_bytes
+from ebbline.functions.json import (
+    TEXT_MAP,
+    json_to_map,
+    last_entries,
+    parse_json_object,
+    to_json_bytes,
+)
 from ebbline.functions.numbers import parse_decimal, rate
 from ebbline.functions.time import HOUR_MS, window_start
 from ebbline.operators.arrivals import ARRIVAL_ORDER
@@ -131,15 +137,15 @@ def measure_play_progress(actions: DataFrame) -> DataFrame:
 def export_attributes(actions: DataFrame, output: str) -> DataFrame:
     """Store each action's attributes as JSON bytes, and list the entries that are read back.
 
-    Attributes that are not one complete JSON object are skipped, and a repeated name keeps its
-    last value.
+    Attributes that are not one complete JSON object are stored as null and have no entries. A
+    repeated name keeps its last value.
     """
     attributes = F.col("attrs")
     maps = (
-        actions.where(is_json_object(attributes))
+        actions.where(attributes.isNotNull())
         .select("action_id", "attrs")
         .distinct()
-        .withColumn("attrs", json_to_map(attributes))
+        .withColumn("attrs", parse_json_object(attributes, TEXT_MAP))
     )
     table = CommitTable(actions.sparkSession, output)
     table.replace(maps.withColumn("attrs", to_json_bytes(last_entries(attributes))))

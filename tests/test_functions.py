@@ -3,8 +3,16 @@ import json
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-
-from ebbline.functions.json import is_json_object, json_to_map, last_entries, to_json_bytes
+from pyspark.sql.types import StructType
+
+from ebbline.functions.json import (
+    TEXT_MAP,
+    is_json_object,
+    json_to_map,
+    last_entries,
+    parse_json_object,
+    to_json_bytes,
+)
 from ebbline.functions.numbers import LONG_MAX, LONG_MIN, exact_sum, parse_decimal, parse_int
 from ebbline.functions.text import decode_utf8, space_tokens, words
 from ebbline.functions.time import format_ms, next_tick, window_start
@@ -78,7 +86,12 @@ def test_only_one_whole_object_is_json(check):
     broken = ["", "{", '{"a": 1', "{} x", "{}{}", "{},{}", "{}]", '{},{"seal":"1"}]', '{"a": NaN}']
     broken += ["{'a': 1}", '{"a": 01}', '{"a": tru, "b": 1}', '{"a": 1,}', '{"a": "\n"}']
     broken += ['{"seal": [tru], "b": 1}', '{"seal": "\\x", "b": 1}', "[{}]", "null", "1", None]
-    check(is_json_object, "string", dict.fromkeys(whole, True) | dict.fromkeys(broken, False))
+    broken += ['{}],"fault":[{}', '{"a": [1,,2]}']
+    cases = dict.fromkeys([*whole, '{"fault": "x"}'], True) | dict.fromkeys(broken, False)
+    check(is_json_object, "string", cases)
+    check(lambda text: parse_json_object(text, TEXT_MAP).isNotNull(), "string", cases)
+    typed = StructType.fromDDL("a int, seal array<int>")
+    check(lambda text: parse_json_object(text, typed).isNotNull(), "string", cases)
 
 
 def test_a_map_survives_json_bytes(check):
