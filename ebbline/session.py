@@ -14,11 +14,13 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Streaming jobs plan and compile the same few small jobs again for every micro-batch. These
-# settings let them reuse the compiled code, and make building a plan from Python cheaper.
+# settings let them reuse the compiled code, make building a plan from Python cheaper, and spread
+# even a small batch over several tasks.
 SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.ui.enabled": "false",
 }
 

@@ -73,7 +73,7 @@ class Progress:
 
 
 class Settled(NamedTuple):
-    """The records that count, the first window that is still open, and the fullest one's size."""
+    """The records that count in each window, the first open window, and the fullest one's size."""
 
     kept: DataFrame
     open_from: int
@@ -83,8 +83,8 @@ class Settled(NamedTuple):
 class ClosingRule(Protocol):
     """Decides which window a record belongs to and when that window is complete."""
 
-    def assign(self, records: DataFrame) -> DataFrame:
-        """Add ``window_start``."""
+    windows: Windows
+    time_column: str
 
     def settle(self, records: DataFrame, progress: Progress) -> Settled:
         """Classify the new and the waiting records, and advance ``progress`` over them."""
@@ -99,15 +99,18 @@ class OnWatermark:
 
     lateness: Lateness
     span_ms: int = 1
+    time_column = "event_ms"
 
-    def assign(self, records: DataFrame) -> DataFrame:
-        return self.lateness.windows.assign(records, "event_ms")
+    @property
+    def windows(self) -> Windows:
+        return self.lateness.windows
 
     def settle(self, records: DataFrame, progress: Progress) -> Settled:
         timeline = self.lateness.timeline(records)
         progress.advance(timeline.last)
-        classified = self.lateness.classify(records, timeline, progress.ends)
-        kept = classified.where(~F.col("is_late")).select(*records.columns)
+        windowed = self.windows.assign(records, self.time_column)
+        classified = self.lateness.classify(windowed, timeline, progress.ends)
+        kept = classified.where(~F.col("is_late")).select(*windowed.columns)
         return Settled(kept, self._first_open(timeline, progress), timeline.most_records)
 
     def _first_open(self, timeline: Timeline, progress: Progress) -> int:
@@ -119,7 +122,7 @@ class OnWatermark:
         if not holding <= passed.keys():
             return LONG_MIN
         last_closed = min((passed[input_no] for input_no in holding), default=LONG_MAX)
-        return (last_closed + self.lateness.windows.step_ms) // self.span_ms * self.span_ms
+        return (last_closed + self.windows.step_ms) // self.span_ms * self.span_ms
 
 
 @dataclass(frozen=True)
@@ -131,26 +134,26 @@ class OnArrival:
 
     windows: Windows
     shared_clock: bool = False
-
-    def assign(self, records: DataFrame) -> DataFrame:
-        return self.windows.assign(records, "arrival_ms")
+    time_column = "arrival_ms"
 
     def settle(self, records: DataFrame, progress: Progress) -> Settled:
+        open_on_arrival = self.windows.latest_closed(F.col("arrival_ms") - 1) + self.windows.step_ms
         inputs = (
             records.groupBy("input_no")
             .agg(
-                F.min("window_start").alias("oldest"),
+                F.min(open_on_arrival).alias("oldest"),
                 F.max("arrival_ms").alias("newest"),
                 F.count("*").alias("n_records"),
             )
             .collect()
         )
         if any(row.oldest < progress.open_from for row in inputs):
-            raise ValueError("a record belongs to an emitted window: the input is out of order")
+            raise ValueError("a record is older than an emitted window: the input is out of order")
         progress.advance({row.input_no: Position(row.newest, row.input_no, 0) for row in inputs})
         now = max(progress.last.values(), default=None) if self.shared_clock else progress.frontier
         open_from = now.arrival_ms - self.windows.size_ms + 1 if now else LONG_MIN
-        return Settled(records, open_from, sum(row.n_records for row in inputs))
+        windowed = self.windows.assign(records, self.time_column)
+        return Settled(windowed, open_from, sum(row.n_records for row in inputs))
 
 
 def process_closed_windows(
@@ -162,11 +165,12 @@ def process_closed_windows(
     ``window_start``, and an upper bound of the records in any one of them. It sees every window
     exactly once, also across restarts.
     """
-    stream = rule.assign(interleave(inputs))
+    stream = interleave(inputs)
     spark = stream.sparkSession
     results = CommitTable(spark, output)
     waiting = CommitTable(spark, f"{run.checkpoint}/waiting")
     nothing = empty_table(spark, stream.schema)
+    start, last_start = F.col("window_start"), rule.windows.latest_start(F.col(rule.time_column))
 
     def step(batch: DataFrame, name: str, ended: Collection[int] = ()) -> None:
         # The waiting records are stored last, so their commit proves that the step is done.
@@ -178,15 +182,14 @@ def process_closed_windows(
 
         settled = rule.settle(records, progress)
         open_from = settled.open_from if progress.running else LONG_MAX
-        start = F.col("window_start")
         if open_from > progress.open_from:
             closed = settled.kept.where((start >= progress.open_from) & (start < open_from))
             results.append(process(closed, settled.most_records), name)
             progress.open_from = open_from
-            waiting.replace(records.where(start >= open_from), name, progress.to_notes())
+            waiting.replace(records.where(last_start >= open_from), name, progress.to_notes())
         else:
             waiting.consolidate(lambda rows: rows)
-            waiting.append(batch.where(start >= progress.open_from), name, progress.to_notes())
+            waiting.append(batch.where(last_start >= progress.open_from), name, progress.to_notes())
 
     ending = range(len(inputs)) if run.mode is Mode.FINISH else sorted(run.ended_inputs)
     if ending or run.mode is Mode.PAUSE:
@@ -195,4 +198,6 @@ def process_closed_windows(
         step(nothing, "-".join([run.job_id(spark), "end", *map(str, ending)]), ending)
     if run.mode is Mode.FOLLOW:
         run.for_each_batch(stream, step)
-    return results.read() if results.next_number else process(nothing, 0)
+    if results.next_number:
+        return results.read()
+    return process(rule.windows.assign(nothing, rule.time_column), 0)

@@ -68,8 +68,10 @@ def test_clock_windows_count_every_number_once_in_the_present(bench):
 
 def test_the_hopping_fold_spans_batches_and_skips_the_gaps(bench):
     rows = [tick(3, 0, 2), tick(1, 1, 4), tick(2, 1_999, 6), tick(4, 2_000, 8), tick(5, 10_000, -7)]
-    feed = bench.feed("number_ticks", *cut(rows, 2))
-    folded = number_streams.fold_by_parity(feed.stream, bench.output, bench.finish)
+    feed = bench.feed("number_ticks", rows[:2], rows[2:4])
+    folded = number_streams.fold_by_parity(feed.stream, bench.output, bench.pause)
+    assert_rows(folded, [("a", 0, 3, 3)])
+    folded = number_streams.fold_by_parity(feed.send(rows[4:]).stream, bench.output, bench.finish)
     assert_rows(folded, [("a", 0, 3, 3), ("b", 10_000, -7, 1)])
 
 

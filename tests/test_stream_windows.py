@@ -8,10 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ebbline.jobs import event_windows, window_joins
+from ebbline.jobs.events import complete
 from ebbline.operators import lateness
+from ebbline.operators.lateness import Lateness
+from ebbline.operators.windows import Windows
 from ebbline.sinks import tables
 from ebbline.sinks.tables import CommitTable
 from ebbline.sources.replay import Replay
+from ebbline.streaming.closed_windows import OnWatermark, process_closed_windows
 from tests.event_cases import (
     ON_THE_EDGE,
     T0,
@@ -68,6 +72,18 @@ def test_a_window_may_stay_open_over_many_batches(bench, monkeypatch):
     assert_rows(folded, [("k", 0, "[[[[0,1],2],3],4]", 1)])
 
 
+@pytest.mark.parametrize("slide_ms", [4_000, 25_000], ids=["overlapping", "gapped"])
+def test_every_record_moves_the_watermark_even_between_windows(bench, slide_ms):
+    feed = bench.feed("keyed_events", *cut(LEFT, 55, 140))
+    rule = OnWatermark(Lateness(Windows(10_000, slide_ms), 5_000))
+    kept = process_closed_windows(
+        [complete(feed.stream)], rule, lambda records, _: records, bench.output, bench.finish
+    )
+    rulings = classify_one_by_one([LEFT], slide_ms=slide_ms)
+    expected = [(r.event.seq, r.window_start) for r in rulings if not r.is_late]
+    assert_rows(kept, expected, "seq", "window_start")
+
+
 def test_open_windows_are_not_resumed_with_another_size(bench):
     feed = bench.feed("keyed_events", TWO_LATE)
     event_windows.fold_windows(feed.stream, bench.output, bench.pause)
