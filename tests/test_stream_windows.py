@@ -157,7 +157,7 @@ def test_declaring_one_input_ended_lets_the_other_close_windows(bench):
     pairs = window_joins.join_event_windows(*streams, bench.output, bench.pause)
     expected = [(a.seq, b.seq) for sides in JOIN_GROUPS.values() for a, b in product(*sides)]
     assert_rows(pairs, expected, "left_seq", "right_seq")
-    assert waiting_records(bench).where("window_start < 140000").isEmpty()
+    assert waiting_records(bench).where("event_ms < 140000").isEmpty()
 
 
 def test_an_unmatched_record_waits_for_its_window_to_close(bench):
