@@ -70,9 +70,8 @@ def join_event_windows(
 ) -> DataFrame:
     """Pair the timely records of two streams that share a key and an event-time window."""
     rule = OnWatermark(Lateness(Windows(size_ms), delay_ms))
-    return process_closed_windows(
-        [complete(left), complete(right)], rule, _timed_pairs, output, run
-    )
+    inputs = [complete(left), complete(right)]
+    return process_closed_windows(inputs, rule, _timed_pairs, output, run)
 
 
 def outer_join_event_windows(
@@ -89,7 +88,8 @@ def outer_join_event_windows(
     """
 
     def pair_all(records: DataFrame, most_rows: int) -> DataFrame:
-        return filled_join(_left(records), _right(records), KEYED_WINDOW, "full", most_rows).select(
+        joined = filled_join(_left(records), _right(records), KEYED_WINDOW, "full", most_rows)
+        return joined.select(
             *KEYED_WINDOW, "left_seq", "right_seq", "left_payload", "right_payload"
         )
 
@@ -151,7 +151,7 @@ def total_pairs_per_city(
     built. A minute is written once, when the last of its windows has closed.
     """
 
-    def totals(records: DataFrame, most_rows: int) -> DataFrame:
+    def totals(records: DataFrame, _most_rows: int) -> DataFrame:
         lefts = _side(records, LEFT).groupBy(*KEYED_WINDOW).agg(F.count("*").alias("n_left"))
         rights = _side(records, RIGHT, city="payload").groupBy(*KEYED_WINDOW, "city").count()
         minute = window_start(F.col("window_start"), MINUTE_MS).alias("minute_start")
@@ -173,9 +173,8 @@ def join_arrival_windows(
 ) -> DataFrame:
     """Pair the records of two streams that share a key and a window of recorded arrival time."""
     rule = OnArrival(Windows(size_ms))
-    return process_closed_windows(
-        [complete(left), complete(right)], rule, _timed_pairs, output, run
-    )
+    inputs = [complete(left), complete(right)]
+    return process_closed_windows(inputs, rule, _timed_pairs, output, run)
 
 
 def _on_the_clock(

@@ -14,6 +14,8 @@ from ebbline.session import shuffle_partitions
 
 BLOCK = "_block"
 STEPS_PER_BLOCK = 65_536
+
+# Sampled blocks get smaller than this to keep all shuffle partitions busy, and larger to stay few.
 ROWS_PER_BLOCK = 1_000_000
 BLOCKS_PER_PARTITION = 4
 MAX_BLOCKS = 50_000
@@ -32,6 +34,9 @@ class Blocks(Protocol):
     def is_split(self) -> Column:
         """Whether the row's key may lie in more than one block."""
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal rows that have their block evenly over tasks, if that beats hashing them."""
+
 
 @dataclass(frozen=True)
 class GridBlocks:
@@ -52,6 +57,9 @@ class GridBlocks:
     def is_split(self) -> Column:
         return F.lit(True)
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        return rows
+
 
 @dataclass(frozen=True)
 class SampledBlocks:
@@ -84,6 +92,9 @@ class SampledBlocks:
         hashes = ", ".join(f"{value}L" for value in sorted({cut[0] for cut in self.cuts}))
         return F.expr(f"{self.fields[0]} IN ({hashes})")
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(max(1, len(self.cuts) // BLOCKS_PER_PARTITION), BLOCK)
+
 
 UNCUT = SampledBlocks(fields=["0"], cuts=[])
 
@@ -91,8 +102,8 @@ UNCUT = SampledBlocks(fields=["0"], cuts=[])
 def sample_blocks(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> SampledBlocks:
     """Find blocks of about equal size along ``order``, which lists non-null integer columns.
 
-    Only keys that fill a block are cut. The sample holds about ``SAMPLES_PER_BLOCK`` positions
-    for each of at most ``MAX_BLOCKS`` blocks.
+    Nothing is cut unless some key fills a block. The sample holds about ``SAMPLES_PER_BLOCK``
+    positions for each of at most ``MAX_BLOCKS`` blocks.
     """
     n_rows = rows.count()
     fewest = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
@@ -102,7 +113,7 @@ def sample_blocks(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (
     fields = [key_hash, *[f"`{name}`" for name in order]]
     fraction = min(1.0, n_blocks * SAMPLES_PER_BLOCK / max(1, n_rows))
     sample = sorted(rows.selectExpr(*fields).sample(fraction, seed=1).collect())
-    hits = Counter(point[0] for point in sample)
-    crowded = [tuple(point) for point in sample if hits[point[0]] >= SAMPLES_PER_BLOCK]
-    cuts = crowded[SAMPLES_PER_BLOCK // 2 :: SAMPLES_PER_BLOCK]
-    return SampledBlocks(fields, cuts)
+    hits_per_key = Counter(point[0] for point in sample)
+    if max(hits_per_key.values(), default=0) < SAMPLES_PER_BLOCK:
+        return UNCUT
+    return SampledBlocks(fields, sample[SAMPLES_PER_BLOCK // 2 :: SAMPLES_PER_BLOCK])

@@ -63,11 +63,9 @@ def bracket_fold(
     totals += [F.max(name).alias(name) for name in maxima]
 
     def concatenate(pieces: DataFrame, groups: Sequence[str], along: Sequence[str]) -> DataFrame:
-        # Collecting saves nothing before the shuffle, so the rows are moved as they are.
         in_order = F.sort_array(F.collect_list(F.struct(*along, "_text", "_first_length")))
         return (
-            pieces.repartition(*groups)
-            .groupBy(*groups)
+            pieces.groupBy(*groups)
             .agg(in_order.alias("_pieces"), *totals)
             .withColumn("_text", F.array_join("_pieces._text", ""))
             .withColumn("_first_length", F.col("_pieces")[0]["_first_length"])
@@ -82,10 +80,11 @@ def bracket_fold(
     )
     blocks = _blocks(rows, keys, order, most_rows)
     if blocks.has_cuts:
-        stretches = concatenate(blocks.assign(pieces), [*keys, BLOCK], order)
+        stretches = concatenate(blocks.spread(blocks.assign(pieces)), [*keys, BLOCK], order)
         groups = concatenate(stretches, keys, [BLOCK])
     else:
-        groups = concatenate(pieces, keys, order)
+        # Collecting saves nothing before the shuffle, so the rows are moved as they are.
+        groups = concatenate(pieces.repartition(*keys), keys, order)
 
     first_length = F.col("_first_length")
     folded = F.concat(

@@ -13,9 +13,12 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from ebbline.functions.text import MISSING_TEXT
 from ebbline.session import shuffle_partitions
 
+# Uncompressed sizes: of a broadcast, of a list that every row unfolds, and of a field's overhead.
 BROADCAST_BYTES = 64 * 2**20
 BUNDLE_BYTES = 2**20
 FIELD_BYTES = 16
+
+# A key is hot if it would give one task more result rows than this.
 MATCHES_PER_TASK = 1_000_000
 LANES_PER_PARTITION = 4
 MAX_HOT_KEYS = 10_000

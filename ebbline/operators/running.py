@@ -81,7 +81,7 @@ def with_running(
     blocked = blocks.assign(rows)
     carried = carry_over(blocked.where(blocks.is_split()), measures, keys, descending)
     together = blocked.withColumns(values).unionByName(carried, allowMissingColumns=True)
-    accumulated = accumulate(together, [*keys, BLOCK], order, measures, descending)
+    accumulated = accumulate(blocks.spread(together), [*keys, BLOCK], order, measures, descending)
     return accumulated.where(F.isnotnull(order[0])).drop(BLOCK)
 
 

@@ -72,9 +72,8 @@ def with_slowest_source(events: DataFrame, blocks: Blocks) -> DataFrame:
         blocked.withColumn("newest_ms", F.col("event_ms"))
         .unionByName(before, allowMissingColumns=True)
         .unionByName(after, allowMissingColumns=True)
-        .repartition(BLOCK)
     )
-    forward = accumulate(together, [BLOCK, "source_no"], ARRIVAL_ORDER, newest)
+    forward = accumulate(blocks.spread(together), [BLOCK, "source_no"], ARRIVAL_ORDER, newest)
     candidates = forward.withColumn("slowest_ms", F.nvl2("seq", progress, "slowest_ms"))
     backward = accumulate(candidates, [BLOCK], ARRIVAL_ORDER, slowest, descending=True)
     return backward.where(F.isnotnull("seq")).drop(BLOCK)

@@ -73,6 +73,11 @@ class CommitTable:
                 live.append(commit)
         return live[::-1]
 
+    def replaced_paths(self) -> list[str]:
+        """The folders that no longer count, which may be expired once their readers are done."""
+        replaced = sorted(set(self._commits) - set(self.live_commits()))
+        return [f"{self._folder.path}/{commit.folder}" for commit in replaced]
+
     def append(
         self, rows: DataFrame, name: str | None = None, notes: Mapping | None = None
     ) -> bool:

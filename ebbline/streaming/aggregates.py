@@ -23,15 +23,19 @@ def aggregate_windows(
     output: str,
     run: Run,
     keys: Sequence[str] = (),
-    delay_ms: int = 0,
+    delay_ms: int | None = None,
     having: Column | None = None,
 ) -> DataFrame:
     """Write each tumbling window's aggregates once, after the slowest input has passed it.
 
+    With ``delay_ms``, rows that come too far out of order are dropped. Without it each input must
+    be in time order from batch to batch, and the job fails rather than lose a row unnoticed.
+
     Spark never emits a window that its watermark has not passed. To finish, an end marker
     beyond all times therefore follows each input once that has been read completely.
     """
     spark = inputs[0].sparkSession
+    lossless, delay_ms = delay_ms is None, delay_ms or 0
     markers = Folder(spark, f"{run.checkpoint}/end")
     markers.create()
     # Spark's watermark starts at 1970 and would drop anything older, so it is shown a clock that
@@ -62,6 +66,6 @@ def aggregate_windows(
     if run.mode is Mode.FINISH and not markers.exists("marker"):
         # The marker's batch will emit the closed windows, so no extra batch has to.
         with default_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-            append_to_files(totals, output, run)
+            append_to_files(totals, output, run, lossless=lossless)
         markers.write_text("marker", "end\n")
-    return append_to_files(totals, output, run)
+    return append_to_files(totals, output, run, lossless=lossless)

@@ -24,7 +24,6 @@ QUERY_SETTINGS = {
     # A trigger without input reports at once, which tells a paced run that it has caught up.
     "spark.sql.streaming.noDataProgressEventInterval": "100ms",
 }
-POLL_SECONDS = 0.05
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -67,8 +66,13 @@ class Run:
             folder.write_text("job-id", uuid.uuid4().hex[:12])
         return folder.read_text("job-id")
 
-    def execute(self, spark: SparkSession, writer: DataStreamWriter) -> None:
-        """Run the query for as long as the mode says."""
+    def execute(
+        self, spark: SparkSession, writer: DataStreamWriter, lossless: bool = False
+    ) -> None:
+        """Run the query for as long as the mode says.
+
+        A ``lossless`` query is failed if Spark's watermark drops a row.
+        """
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/query")
         if self.interval_ms is not None:
             writer = writer.trigger(processingTime=f"{self.interval_ms} milliseconds")
@@ -76,11 +80,14 @@ class Run:
             writer = writer.trigger(availableNow=True)
         with default_settings(spark, QUERY_SETTINGS):
             query = writer.start()
+        is_paced_catch_up = self.interval_ms is not None and self.mode is not Mode.FOLLOW
         try:
-            if self.interval_ms is not None and self.mode is not Mode.FOLLOW:
-                _await_empty_trigger(query)
-            else:
-                query.awaitTermination()
+            done = False
+            while not done:
+                done = query.awaitTermination(0.05 if is_paced_catch_up else 5)
+                done = done or (is_paced_catch_up and _has_caught_up(query))
+                if lossless:
+                    _refuse_dropped_rows(query)
         finally:
             query.stop()
 
@@ -101,15 +108,19 @@ class Run:
         self.execute(stream.sparkSession, writer)
 
 
-def _await_empty_trigger(query: StreamingQuery) -> None:
-    """Wait for a trigger that finds no new input. A rate source never runs dry and is ignored."""
-    while not query.awaitTermination(POLL_SECONDS):
-        progress = query.lastProgress
-        if progress and all(
-            source.startOffset == source.endOffset or source.description.startswith("RateStream")
-            for source in progress.sources
-        ):
-            return
+def _has_caught_up(query: StreamingQuery) -> bool:
+    """Whether the last trigger found no new input. A rate source never runs dry and is ignored."""
+    progress = query.lastProgress
+    return progress is not None and all(
+        source.startOffset == source.endOffset or source.description.startswith("RateStream")
+        for source in progress.sources
+    )
+
+
+def _refuse_dropped_rows(query: StreamingQuery) -> None:
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    if any(state.numRowsDroppedByWatermark for state in states):
+        raise ValueError("a record is older than an emitted window: the input is out of order")
 
 
 def with_heartbeat(stream: DataFrame) -> DataFrame:
@@ -119,12 +130,16 @@ def with_heartbeat(stream: DataFrame) -> DataFrame:
 
 
 def append_to_files(
-    stream: DataFrame, output: str, run: Run, partition_by: Sequence[str] = ()
+    stream: DataFrame,
+    output: str,
+    run: Run,
+    partition_by: Sequence[str] = (),
+    lossless: bool = False,
 ) -> DataFrame:
     """Write a stream's final rows to a Parquet folder and return that folder's rows."""
     spark = stream.sparkSession
     writer = stream.writeStream.format("parquet").option("path", output)
-    run.execute(spark, writer.partitionBy(*partition_by))
+    run.execute(spark, writer.partitionBy(*partition_by), lossless)
     return spark.read.schema(stream.schema).parquet(output).select(*stream.columns)
 
 

@@ -34,6 +34,12 @@ def test_a_sum_beyond_64_bits_fails_the_job(bench):
         number_streams.sum_windows(feed.stream, bench.output, bench.finish)
 
 
+def test_a_sum_fails_rather_than_lose_a_number_out_of_order(bench):
+    feed = bench.feed("number_ticks", [tick(1, 9_000, 1)], [tick(2, 9_001, 1)], [tick(3, 0, 1)])
+    with pytest.raises(ValueError, match="out of order"):
+        number_streams.sum_windows(feed.stream, bench.output, bench.finish)
+
+
 def test_a_union_waits_for_its_slower_stream(bench):
     fast = bench.feed("number_ticks", [tick(1, 0, 1), tick(2, 60_000, 2)])
     slow = bench.feed("keyed_events", [], [], [Event(1, 0, 5, None, "+10", None)])

@@ -42,8 +42,11 @@ def test_a_following_job_reports_every_three_seconds_also_while_idle(bench):
             feed.stream, bench.output, bench.follow, reporter=lambda *metric: heard.append(metric)
         )
 
+    def batches():
+        return [progress for progress in query.recentProgress if "addBatch" in progress.durationMs]
+
     with bench.following(report) as query:
-        wait_until(lambda: len(query.recentProgress) >= 3)
+        wait_until(lambda: len(batches()) >= 3)
     assert heard[:3] == [("pending-job.size", 1)] * 3
-    starts = [datetime.fromisoformat(progress.timestamp) for progress in query.recentProgress[:3]]
+    starts = [datetime.fromisoformat(progress.timestamp) for progress in batches()[:3]]
     assert len({start.timestamp() // 3 for start in starts}) == 3

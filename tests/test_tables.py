@@ -40,6 +40,7 @@ def test_only_replaced_folders_of_the_same_writer_are_removed(spark, bench):
     for name in ("a", "b", "c"):
         table.replace(spark.range(1), name)
     assert [folder.split(".")[2] for folder in folders(bench)] == ["foreign", "b", "c"]
+    assert [Path(path).name for path in table.replaced_paths()] == folders(bench)[:2]
 
 
 def test_an_unwritten_table_is_empty_or_an_error(spark, bench):
