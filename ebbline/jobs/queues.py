@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.time import clock_ms, next_tick, window_start
 from ebbline.operators.blocks import BLOCK, GridBlocks
 from ebbline.operators.running import Running, with_running
-from ebbline.session import shuffle_partitions
+from ebbline.session import materialize, shuffle_partitions
 from ebbline.sinks.tables import CommitTable, KeyedTable
 from ebbline.streaming.copies import Copies, for_each_new
 from ebbline.streaming.runs import Run, with_heartbeat
@@ -39,7 +39,7 @@ def gauge_pending(log: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
     """
     tick, block = F.col("tick_ms"), F.col(BLOCK)
     blocks = GridBlocks("tick_ms", period_ms)
-    changes = (
+    changes = materialize(
         _changes(log)
         .distinct()
         .groupBy("queue_name", next_tick(F.col("at_ms"), period_ms).alias("tick_ms"))

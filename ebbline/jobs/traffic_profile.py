@@ -1,4 +1,8 @@
-"""Quick estimates about event traffic, from sketches of a fixed size and one pass each."""
+"""Quick estimates about event traffic, from sketches of a fixed size and one pass each.
+
+Where there are only a few groups, the tasks' sketches are merged in lanes first, so that no single
+task has to merge one sketch from every task of the cluster.
+"""
 
 import math
 from collections.abc import Sequence
@@ -10,8 +14,8 @@ from ebbline.functions.time import HOUR_MS, MINUTE_MS, window_start
 from ebbline.jobs.events import WINDOW_MS
 from ebbline.operators.routing import connect
 
-# A rank error of 0.01%.
-QUANTILE_ACCURACY = 10_000
+# A quantile sketch of this size has a rank error below 0.04%, with 99% confidence.
+QUANTILE_SKETCH_SIZE = 8_192
 # 2**14 registers give distinct counts a standard error of about 0.8%.
 DISTINCT_REGISTER_BITS = 14
 # Tracking this many keys keeps the error of every count below 0.1% of all records.
@@ -19,20 +23,29 @@ TRACKED_KEYS = 3_000
 SKETCH_LANES = 256
 
 
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % SKETCH_LANES)
+
+
 def estimate_lag_quantiles(
     events: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
     """Estimate each reader's typical and tail lag between event time and arrival."""
     lag = F.col("arrival_ms") - F.col("event_ms")
-    lags = F.percentile_approx(lag, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "lags")
-    return (
-        events.where(F.col("event_ms").isNotNull())
-        .groupBy("source_no")
-        .agg(F.count("*").alias("n_records"), lags.alias("lags"))
-        .select("*", F.explode(by_percent).alias("pct", "lag_ms"))
-        .select("source_no", "pct", "n_records", "lag_ms")
+    lanes = (
+        _in_lanes(events.where(F.col("event_ms").isNotNull()))
+        .groupBy("source_no", "lane")
+        .agg(F.kll_sketch_agg_bigint(lag, QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    sources = lanes.groupBy("source_no").agg(
+        F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
     )
+    lags = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in percents]))
+    return sources.select(
+        "source_no",
+        F.kll_sketch_get_n_bigint("sketch").alias("n_records"),
+        F.explode(F.map_from_arrays(F.lit(list(percents)), lags)).alias("pct", "lag_ms"),
+    ).select("source_no", "pct", "n_records", "lag_ms")
 
 
 def estimate_active_keys(
@@ -63,15 +76,13 @@ def estimate_hot_keys(left: DataFrame, right: DataFrame, share: float = 0.01) ->
     """Spot the keys that hold at least ``share`` of either input of a join, with rough counts.
 
     Keys are reported from three quarters of that share, so that the sketch's error hides none.
-    The tasks' sketches are merged in lanes first, so no task has to merge them all.
     """
     floor = 0.75 * share
     most_keys = math.ceil(2 / floor)
     tracked = max(TRACKED_KEYS, 10 * most_keys)
     keys = connect({"left": (left, ["event_key"]), "right": (right, ["event_key"])})
     lanes = (
-        keys.where(F.col("event_key").isNotNull())
-        .withColumn("lane", F.spark_partition_id() % SKETCH_LANES)
+        _in_lanes(keys.where(F.col("event_key").isNotNull()))
         .groupBy("side", "lane")
         .agg(
             F.count("*").alias("n_total"),
