@@ -18,7 +18,7 @@ from ebbline.jobs.events import (
     complete,
     traced_together,
 )
-from ebbline.operators.joins import balanced_join, balanced_multi_join, filled_join
+from ebbline.operators.joins import balanced_join, balanced_multi_join, filled_join, find_hot_keys
 from ebbline.operators.lateness import Lateness
 from ebbline.operators.ranking import top_rows
 from ebbline.operators.windows import Windows
@@ -48,7 +48,8 @@ def _right(records: DataFrame, **more: str) -> DataFrame:
 
 def _timed_pairs(records: DataFrame, most_rows: int) -> DataFrame:
     left, right = _left(records, left_ms="event_ms"), _right(records, right_ms="event_ms")
-    return balanced_join(left, right, KEYED_WINDOW, most_rows=most_rows).select(
+    hot_keys = find_hot_keys(records, KEYED_WINDOW, most_rows=most_rows)
+    return balanced_join(left, right, KEYED_WINDOW, hot_keys=hot_keys).select(
         "left_seq",
         "right_seq",
         "window_start",
@@ -88,7 +89,8 @@ def outer_join_event_windows(
     """
 
     def pair_all(records: DataFrame, most_rows: int) -> DataFrame:
-        joined = filled_join(_left(records), _right(records), KEYED_WINDOW, "full", most_rows)
+        hot_keys = find_hot_keys(records, KEYED_WINDOW, most_rows=most_rows)
+        joined = filled_join(_left(records), _right(records), KEYED_WINDOW, "full", hot_keys)
         return joined.select(
             *KEYED_WINDOW, "left_seq", "right_seq", "left_payload", "right_payload"
         )
@@ -121,8 +123,9 @@ def join_three_streams(
     def triples(records: DataFrame, most_rows: int) -> DataFrame:
         # Copies of an action share their window, so they meet here without further state.
         third = _side(records, THIRD, action_id="seq", action_type="payload").distinct()
-        sides = [_right(records), third, _left(records)]
-        return balanced_multi_join(sides, KEYED_WINDOW, most_rows).select(
+        sides = [_left(records), _right(records), third]
+        hot_keys = find_hot_keys(records, KEYED_WINDOW, len(sides), most_rows)
+        return balanced_multi_join(sides, KEYED_WINDOW, hot_keys).select(
             "left_seq",
             "right_seq",
             "action_id",
@@ -212,7 +215,8 @@ def tally_clock_windows(
         lefts = _side(counts, LEFT, left_payload="payload", n_left="count")
         rights = _side(counts, RIGHT, right_payload="payload", n_right="count")
         n_pairs = (F.col("n_left") * F.col("n_right")).alias("n_pairs")
-        pairs = balanced_join(lefts, rights, KEYED_WINDOW, most_rows=most_rows)
+        hot_keys = find_hot_keys(records, KEYED_WINDOW, most_rows=most_rows)
+        pairs = balanced_join(lefts, rights, KEYED_WINDOW, hot_keys=hot_keys)
         return pairs.select(*KEYED_WINDOW, "left_payload", "right_payload", n_pairs)
 
     return _on_the_clock(left, right, tally, output, run, size_ms)

@@ -71,6 +71,7 @@ class SampledBlocks:
 
     fields: Sequence[str]
     cuts: Sequence[Sequence[int]]
+    n_tasks: int = 1
 
     @property
     def has_cuts(self) -> bool:
@@ -93,7 +94,7 @@ class SampledBlocks:
         return F.expr(f"{self.fields[0]} IN ({hashes})")
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(max(1, len(self.cuts) // BLOCKS_PER_PARTITION), BLOCK)
+        return rows.repartitionById(self.n_tasks, BLOCK)
 
 
 UNCUT = SampledBlocks(fields=["0"], cuts=[])
@@ -102,8 +103,8 @@ UNCUT = SampledBlocks(fields=["0"], cuts=[])
 def sample_blocks(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> SampledBlocks:
     """Find blocks of about equal size along ``order``, which lists non-null integer columns.
 
-    Nothing is cut unless some key fills a block. The sample holds about ``SAMPLES_PER_BLOCK``
-    positions for each of at most ``MAX_BLOCKS`` blocks.
+    Nothing is cut if the sample shows that no key fills a block of regular size. It holds about
+    ``SAMPLES_PER_BLOCK`` positions for each of at most ``MAX_BLOCKS`` blocks.
     """
     n_rows = rows.count()
     fewest = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
@@ -114,6 +115,7 @@ def sample_blocks(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (
     fraction = min(1.0, n_blocks * SAMPLES_PER_BLOCK / max(1, n_rows))
     sample = sorted(rows.selectExpr(*fields).sample(fraction, seed=1).collect())
     hits_per_key = Counter(point[0] for point in sample)
-    if max(hits_per_key.values(), default=0) < SAMPLES_PER_BLOCK:
+    if n_blocks < MAX_BLOCKS and max(hits_per_key.values(), default=0) < SAMPLES_PER_BLOCK:
         return UNCUT
-    return SampledBlocks(fields, sample[SAMPLES_PER_BLOCK // 2 :: SAMPLES_PER_BLOCK])
+    cuts = sample[SAMPLES_PER_BLOCK // 2 :: SAMPLES_PER_BLOCK]
+    return SampledBlocks(fields, cuts, n_blocks // BLOCKS_PER_PARTITION)

@@ -7,7 +7,7 @@ that no group has more than ``most_rows`` rows can save the sampling job that lo
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import LONG_MAX, LONG_MIN, quotient, widen
@@ -57,7 +57,7 @@ def bracket_fold(
 
     Returns the keys, ``folded``, ``n_values`` and the totals of the ``sums`` and ``maxima``
     columns. Every value but the first just appends ``,value]``, so a hot group is concatenated
-    block by block, and no task holds more of it than the finished text.
+    in stretches of ``STRETCH_ROWS``, and no task holds more of it than the finished text.
     """
     totals = [F.sum(name).alias(name) for name in ("n_values", *sums)]
     totals += [F.max(name).alias(name) for name in maxima]
@@ -80,8 +80,11 @@ def bracket_fold(
     )
     blocks = _blocks(rows, keys, order, most_rows)
     if blocks.has_cuts:
-        stretches = concatenate(blocks.spread(blocks.assign(pieces)), [*keys, BLOCK], order)
-        groups = concatenate(stretches, keys, [BLOCK])
+        place = F.row_number().over(Window.partitionBy(*keys, BLOCK).orderBy(*order))
+        blocked = blocks.spread(blocks.assign(pieces))
+        numbered = blocked.withColumn("_stretch", quotient(place - 1, STRETCH_ROWS))
+        stretches = concatenate(numbered, [*keys, BLOCK, "_stretch"], order)
+        groups = concatenate(stretches, keys, [BLOCK, "_stretch"])
     else:
         # Collecting saves nothing before the shuffle, so the rows are moved as they are.
         groups = concatenate(pieces.repartition(*keys), keys, order)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from ebbline.functions.text import MISSING_TEXT
+from ebbline.operators.arrivals import interleave
 from ebbline.session import shuffle_partitions
 
 # Uncompressed sizes: of a broadcast, of a list that every row unfolds, and of a field's overhead.
@@ -55,22 +56,49 @@ def lookup_join(
     return balanced_join(rows, lookup, keys, how)
 
 
+def find_hot_keys(
+    records: DataFrame, keys: Sequence[str], n_sides: int = 2, most_rows: int | None = None
+) -> pa.Table:
+    """Sample the interleaved sides of a join for its up to ``MAX_HOT_KEYS`` heaviest keys.
+
+    Each comes with its number of lanes and its largest side. The job is saved if no key can be hot
+    because none has more than ``most_rows`` rows on all sides together.
+    """
+    if most_rows is not None and (most_rows / n_sides) ** n_sides <= MATCHES_PER_TASK:
+        return pa.table({})
+    # Half a hit stands for the rows that the sample may have missed.
+    sizes = [(F.count_if(F.col("input_no") == no) + 0.5) / SAMPLE_FRACTION for no in range(n_sides)]
+    tasks = math.prod(sizes) / MATCHES_PER_TASK
+    largest = F.array_position(F.array(*sizes), F.greatest(*sizes)) - 1
+    most_lanes = F.lit(LANES_PER_PARTITION * shuffle_partitions(records.sparkSession))
+    return (
+        records.sample(SAMPLE_FRACTION, seed=1)
+        .groupBy(*[F.col(key).alias(f"_hot_{key}") for key in keys])
+        .agg(tasks.alias("_tasks"), largest.alias("_largest"))
+        .where(F.col("_tasks") > 1)
+        .orderBy(F.desc("_tasks"))
+        .limit(MAX_HOT_KEYS)
+        .withColumn("_lanes", F.ceil(F.least("_tasks", most_lanes)))
+        .toArrow()
+    )
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    most_rows: int | None = None,
+    hot_keys: pa.Table | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for inner and outer joins, with hot keys split into lanes.
 
     Adaptive execution cannot split a full join, the optional side of an outer join, or a key
     whose few input bytes multiply into many pairs. Here the larger side of a hot key is dealt
     over several lanes and its smaller side is copied to each of them. A sample decides which keys
-    are split; the result is the same whatever it finds. A caller who knows that no key has more
-    than ``most_rows`` rows on both sides together may save that sampling job.
+    are split; the result is the same whatever it finds. If the sides are the inputs 0 and 1 of one
+    interleaved table, pass its ``find_hot_keys``, which reads that table only once.
     """
-    lanes = _split_hot_keys([left, right], keys, most_rows)
+    lanes = _split_hot_keys([left, right], keys, hot_keys)
     if lanes is None:
         return left.join(right, list(keys), how)
     joined = lanes[0].join(lanes[1], [*keys, "_lane"], how)
@@ -83,51 +111,31 @@ def balanced_join(
 
 
 def balanced_multi_join(
-    sides: Sequence[DataFrame], keys: Sequence[str], most_rows: int | None = None
+    sides: Sequence[DataFrame], keys: Sequence[str], hot_keys: pa.Table | None = None
 ) -> DataFrame:
-    """An inner ``balanced_join`` of any number of sides, each of which is shuffled once."""
-    lanes = _split_hot_keys(sides, keys, most_rows)
+    """An inner ``balanced_join`` of any number of sides, each of which is shuffled once.
+
+    The first side is joined last, so it should be the largest.
+    """
+    lanes = _split_hot_keys(sides, keys, hot_keys)
     on = list(keys) if lanes is None else [*keys, "_lane"]
-    joined = reduce(lambda so_far, side: so_far.join(side, on), lanes or sides)
+    joined = reduce(lambda so_far, side: side.join(so_far, on), reversed(lanes or sides))
     return joined.drop("_lane", *[f"_copy_{no}" for no in range(len(sides))])
 
 
 def _split_hot_keys(
-    sides: Sequence[DataFrame], keys: Sequence[str], most_rows: int | None
+    sides: Sequence[DataFrame], keys: Sequence[str], hot_keys: pa.Table | None
 ) -> list[DataFrame] | None:
     """The sides with their rows dealt to lanes, or ``None`` if no key needs that."""
-    if most_rows is not None and (most_rows / len(sides)) ** len(sides) <= MATCHES_PER_TASK:
-        return None
-    hot_keys = _find_hot_keys(sides, keys)
+    if hot_keys is None:
+        key_columns = interleave([rows.select(*keys) for rows in sides])
+        hot_keys = find_hot_keys(key_columns, keys, len(sides))
     if hot_keys.num_rows == 0:
         return None
     table = F.broadcast(sides[0].sparkSession.createDataFrame(hot_keys))
     return [_deal_to_lanes(rows, table, keys, no) for no, rows in enumerate(sides)]
 
 
-def _find_hot_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> pa.Table:
-    """The up to ``MAX_HOT_KEYS`` heaviest keys with their lane count and their largest side."""
-    samples = [
-        rows.select(*keys, F.lit(no).alias("_side")).sample(SAMPLE_FRACTION, seed=no)
-        for no, rows in enumerate(sides)
-    ]
-    # Half a hit stands for the rows that the sample may have missed.
-    sizes = [(F.count_if(F.col("_side") == no) + 0.5) / SAMPLE_FRACTION for no in range(len(sides))]
-    tasks = math.prod(sizes) / MATCHES_PER_TASK
-    largest = F.array_position(F.array(*sizes), F.greatest(*sizes)) - 1
-    most_lanes = F.lit(LANES_PER_PARTITION * shuffle_partitions(sides[0].sparkSession))
-    return (
-        reduce(DataFrame.unionByName, samples)
-        .groupBy(*[F.col(key).alias(f"_hot_{key}") for key in keys])
-        .agg(tasks.alias("_tasks"), largest.alias("_largest"))
-        .where(F.col("_tasks") > 1)
-        .orderBy(F.desc("_tasks"))
-        .limit(MAX_HOT_KEYS)
-        .withColumn("_lanes", F.ceil(F.least("_tasks", most_lanes)))
-        .toArrow()
-    )
-
-
 def _deal_to_lanes(
     rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], side_no: int
 ) -> DataFrame:
@@ -148,7 +156,11 @@ def _deal_to_lanes(
 
 
 def filled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, most_rows: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot_keys: pa.Table | None = None,
 ) -> DataFrame:
     """A ``balanced_join`` in which the text columns of a missing partner read ``null``.
 
@@ -162,7 +174,7 @@ def filled_join(
         for name, data_type in rows.dtypes
         if data_type == "string" and name not in keys
     }
-    return balanced_join(*flagged, keys, how, most_rows).withColumns(filled).drop(*sides)
+    return balanced_join(*flagged, keys, how, hot_keys).withColumns(filled).drop(*sides)
 
 
 def every_combination(rows: DataFrame, choices: DataFrame) -> DataFrame:

@@ -133,7 +133,11 @@ class Lateness:
             raise ValueError("the delay must not be negative")
 
     def timeline(self, records: DataFrame) -> Timeline:
-        """Summarize interleaved records in one pass."""
+        """Summarize interleaved records in one pass.
+
+        They are grouped by input, by the start of their ``own`` window and by the start of the last
+        window that their event time ``closes``.
+        """
         event_ms = F.col("event_ms")
         summary = records.groupBy(
             self.windows.latest_start(event_ms).alias("own"),
@@ -159,7 +163,7 @@ class Lateness:
     def mark(self, inputs: Sequence[DataFrame]) -> DataFrame:
         """Interleave complete inputs and ``classify`` every record in each of its windows.
 
-        The windows that no record closes, only the very end of the input, close at ``NEVER``.
+        A window that is still open after the very last record has ``NEVER`` as ``closed_at``.
         """
         records = interleave(inputs)
         timeline = self.timeline(records)

@@ -147,11 +147,14 @@ class OnArrival:
             )
             .collect()
         )
-        if any(row.oldest < progress.open_from for row in inputs):
+        oldest = min((row.oldest for row in inputs), default=LONG_MAX)
+        if oldest < progress.open_from:
             raise ValueError("a record is older than an emitted window: the input is out of order")
         progress.advance({row.input_no: Position(row.newest, row.input_no, 0) for row in inputs})
         now = max(progress.last.values(), default=None) if self.shared_clock else progress.frontier
-        open_from = now.arrival_ms - self.windows.size_ms + 1 if now else LONG_MIN
+        open_from = progress.open_from
+        if now and now.arrival_ms >= oldest + self.windows.size_ms:
+            open_from = now.arrival_ms - self.windows.size_ms + 1
         windowed = self.windows.assign(records, self.time_column)
         return Settled(windowed, open_from, sum(row.n_records for row in inputs))
 

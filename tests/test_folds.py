@@ -15,7 +15,8 @@ def shuffled_rows(bench, value_type, groups):
 
 
 @pytest.mark.parametrize("most_rows", [None, 900], ids=["in blocks", "whole"])
-def test_bracket_fold_nests_from_the_left(bench, most_rows):
+def test_bracket_fold_nests_from_the_left(bench, monkeypatch, most_rows):
+    monkeypatch.setattr(folds, "STRETCH_ROWS", most_rows or 7)
     groups = {
         "one": ["x"],
         "empty": [""],

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from ebbline.jobs import event_windows, window_joins
 from ebbline.jobs.events import complete
-from ebbline.operators import lateness
+from ebbline.operators import joins, lateness
 from ebbline.operators.lateness import Lateness
 from ebbline.operators.windows import Windows
 from ebbline.sinks import tables
@@ -160,6 +160,20 @@ def test_declaring_one_input_ended_lets_the_other_close_windows(bench):
     assert waiting_records(bench).where("event_ms < 140000").isEmpty()
 
 
+def test_hot_windows_of_an_outer_join_are_split_without_false_loners(bench, monkeypatch):
+    monkeypatch.setattr(joins, "MATCHES_PER_TASK", 4)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 0.5)
+    left, right = bench.feed("keyed_events", LEFT), bench.feed("city_events", RIGHT)
+    streams = left.stream, right.stream
+    joined = window_joins.outer_join_event_windows(*streams, bench.output, bench.finish)
+    expected = [
+        pair
+        for sides in JOIN_GROUPS.values()
+        for pair in product(*[[event.seq for event in side] or [None] for side in sides])
+    ]
+    assert_rows(joined, expected, "left_seq", "right_seq")
+
+
 def test_an_unmatched_record_waits_for_its_window_to_close(bench):
     left = bench.feed(
         "keyed_events", [Event(1, 0, 1, "a", "x", 100), Event(2, 0, 2, "b", "y", 100)]
@@ -205,6 +219,28 @@ def test_three_streams_count_an_action_once_that_two_batches_deliver(bench):
     assert_rows(triples, expected, "left_seq", "right_seq", "action_id")
 
 
+def test_three_streams_split_a_flood_and_copy_only_its_partners(bench, monkeypatch):
+    monkeypatch.setattr(joins, "MATCHES_PER_TASK", 100)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    deal, shuffled = joins._deal_to_lanes, []
+
+    def deal_and_count(*arguments):
+        lanes = deal(*arguments)
+        shuffled.append(lanes.count())
+        return lanes
+
+    monkeypatch.setattr(joins, "_deal_to_lanes", deal_and_count)
+    flood = [Event(no, 0, 1, "k", "p", 1) for no in range(400)]
+    streams = [
+        bench.feed("keyed_events", flood).stream,
+        bench.feed("city_events", flood[:1]).stream,
+        bench.feed("feed_actions", [(1, 1, 1, "k")]).stream,
+    ]
+    assert window_joins.join_three_streams(*streams, bench.output, bench.finish).count() == 400
+    n_events, n_reports, n_actions = shuffled[-3:]
+    assert n_events == 400 and 1 < n_reports == n_actions < 20
+
+
 def test_arrival_windows_lose_nothing(bench):
     left = bench.feed("keyed_events", *cut(LEFT, 200))
     right = bench.feed("city_events", *cut(RIGHT, 10, 31))
