@@ -3,15 +3,18 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SETTINGS_LOCK = threading.RLock()
 
 # Streaming jobs plan and compile the same few small jobs again for every micro-batch. These
 # settings let them reuse the compiled code, make building a plan from Python cheaper, and spread
@@ -62,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from lost executors."""
     spark = rows.sparkSession
     folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
+    if unquote(urlparse(folder).path) not in unquote(spark.sparkContext.getCheckpointDir() or ""):
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
@@ -79,15 +82,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block, those ``settings`` that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    """Apply, inside a short block, those ``settings`` that the session has not chosen itself.
+
+    Threads take turns, so that none mistakes another's defaults for the session's choice.
+    """
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

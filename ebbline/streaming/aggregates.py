@@ -1,6 +1,7 @@
 """Streaming aggregates on Spark's own watermark and state store."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from ebbline.files import Folder
 from ebbline.operators.routing import unite
 from ebbline.operators.windows import Windows
-from ebbline.session import default_settings
 from ebbline.streaming.runs import Mode, Run, append_to_files
 
 # Times are followed up to about 3,000 years on either side of 1970.
 HORIZON_MS = 10**14
+# One micro-batch moves the watermark, and only the next emits the windows that it has passed.
+END_MARKERS = ("advance", "emit")
 
 
 def aggregate_windows(
@@ -31,8 +33,8 @@ def aggregate_windows(
     With ``delay_ms``, rows that come too far out of order are dropped. Without it each input must
     be in time order from batch to batch, and the job fails rather than lose a row unnoticed.
 
-    Spark never emits a window that its watermark has not passed. To finish, an end marker
-    beyond all times therefore follows each input once that has been read completely.
+    Spark never emits a window that its watermark has not passed. To finish, end markers beyond
+    all times therefore follow each input once that has been read completely.
     """
     spark = inputs[0].sparkSession
     lossless, delay_ms = delay_ms is None, delay_ms or 0
@@ -45,12 +47,12 @@ def aggregate_windows(
     end_of_time = F.timestamp_millis(F.lit(3 * lead_ms + delay_ms)).alias("_clock")
 
     def watermarked(rows: DataFrame) -> DataFrame:
-        end_marker = spark.readStream.text(markers.path).select(end_of_time)
+        end_markers = spark.readStream.option("maxFilesPerTrigger", 1).text(markers.path)
         return (
             Windows(size_ms)
             .assign(rows, time_column)
             .withColumn("_clock", F.timestamp_millis(time_ms + lead_ms))
-            .unionByName(end_marker, allowMissingColumns=True)
+            .unionByName(end_markers.select(end_of_time), allowMissingColumns=True)
             .withWatermark("_clock", f"{delay_ms} milliseconds")
         )
 
@@ -63,9 +65,11 @@ def aggregate_windows(
     if having is not None:
         totals = totals.where(having)
 
-    if run.mode is Mode.FINISH and not markers.exists("marker"):
-        # The marker's batch will emit the closed windows, so no extra batch has to.
-        with default_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-            append_to_files(totals, output, run, lossless=lossless)
-        markers.write_text("marker", "end\n")
+    unwritten = [name for name in END_MARKERS if not markers.exists(name)]
+    if run.mode is Mode.FINISH and unwritten:
+        # The markers' batches will emit the closed windows, so no batch without data has to.
+        busy_only = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", **run.settings}
+        append_to_files(totals, output, replace(run, settings=busy_only), lossless=lossless)
+        for name in unwritten:
+            markers.write_text(name, "end\n")
     return append_to_files(totals, output, run, lossless=lossless)

@@ -1,9 +1,9 @@
 """Start a streaming query, wait for it, and deliver its rows exactly once."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,17 +43,18 @@ class Mode(Enum):
 class Run:
     """Where a streaming job keeps its progress, how long it runs and how often it triggers.
 
-    Running a job again with the same checkpoint and output continues where it stopped. For a window
-    join, ``ended_inputs`` numbers, from 0, the inputs that will get nothing beyond what is there.
-    Some jobs read a micro-batch several times. That is cheapest for Parquet, whereas a broker is
-    better spared with ``cache_batches``.
+    Running a job again with the same checkpoint and output continues where it stopped.
     """
 
     checkpoint: str
     mode: Mode = Mode.FINISH
     interval_ms: int | None = None
     ended_inputs: Sequence[int] = ()
+    """The inputs of a window join, numbered from 0, that will get nothing beyond what is there."""
     cache_batches: bool = False
+    """Some jobs read a micro-batch several times. Caching spares a broker; Parquet needs none."""
+    settings: Mapping[str, str] = field(default_factory=dict)
+    """Spark settings for this query alone, where the session has not chosen them."""
 
     def every(self, interval_ms: int) -> "Run":
         """This run with a trigger interval, unless the caller has chosen one."""
@@ -78,7 +79,7 @@ class Run:
             writer = writer.trigger(processingTime=f"{self.interval_ms} milliseconds")
         elif self.mode is not Mode.FOLLOW:
             writer = writer.trigger(availableNow=True)
-        with default_settings(spark, QUERY_SETTINGS):
+        with default_settings(spark, {**QUERY_SETTINGS, **self.settings}):
             query = writer.start()
         is_paced_catch_up = self.interval_ms is not None and self.mode is not Mode.FOLLOW
         try:

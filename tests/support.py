@@ -135,7 +135,7 @@ def _close(actual, expected) -> bool:
     return actual == expected
 
 
-def assert_rows(result: DataFrame, expected, *columns: str):
+def assert_rows(result: DataFrame | pa.Table, expected, *columns: str):
     """The same rows, each as often, in any order."""
     actual, expected = rows_of(result, *columns), sorted(map(tuple, expected), key=_sort_key)
     for got, wanted in zip(actual, expected):

@@ -1,4 +1,5 @@
 import time
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -28,6 +29,14 @@ def test_a_sum_is_emitted_after_its_window_and_survives_restarts(bench):
         )
 
 
+def test_the_last_window_is_emitted_even_without_empty_batches(bench):
+    run = replace(
+        bench.finish, settings={"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    )
+    feed = bench.feed("number_ticks", ticks(1, 2))
+    assert_rows(number_streams.sum_windows(feed.stream, bench.output, run), [(0, 3, 2)])
+
+
 def test_a_sum_beyond_64_bits_fails_the_job(bench):
     feed = bench.feed("number_ticks", ticks(LONG_MAX, 1))
     with pytest.raises(StreamingQueryException, match="64 bits"):

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -25,9 +26,23 @@ def data_dir(request, spark, data_root, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries run side by side on one session, as several jobs would."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            query: pool.submit(lambda run: run(spark, str(data_dir)).toArrow(), query)
+            for query in queries
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    result, expected = query(spark, str(data_dir)), run_sql(sql, data_dir)
+def test_query_matches_its_sql(data_dir, results, query, sql):
+    result, expected = results[query].result(), run_sql(sql, data_dir)
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
+    assert result.schema.types == expected.schema.types
     assert_rows(result, rows_of(expected))
