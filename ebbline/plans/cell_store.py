@@ -6,7 +6,7 @@ from ebbline.jobs import cell_store
 from ebbline.plans.common import fresh_run
 from ebbline.plans.topics import STREAM_TOPIC_CONSUME_SQL
 from ebbline.session import scratch_path
-from ebbline.sources.tables import read_table, stream_table, table_path
+from ebbline.sources.tables import read_table, stream_portions, table_path
 
 
 def _new_store(spark: SparkSession, data_dir: str) -> str:
@@ -65,7 +65,7 @@ STORE_BULK_LOAD_SQL = """
 
 def stream_topic_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells of the store after the speed topic has been streamed into it."""
-    records = stream_table(spark, data_dir, "topic_records")
+    records = stream_portions(spark, data_dir, "topic_records")
     errors, run = fresh_run(spark, "topic-to-store")
     return cell_store.store_speeds(records, _new_store(spark, data_dir), errors, run)
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.jobs import event_windows, key_counts
 from ebbline.plans.common import TRACED_EVENTS_SQL, complete_sql, floor_sql, fresh_run
 from ebbline.session import scratch_path
-from ebbline.sources.tables import read_table, stream_table
+from ebbline.sources.tables import read_table, stream_portions, stream_table
 
 _LATE_SQL = "(window_start + 9999 <= newest - 5000)"
 _FOLD_SQL = """
@@ -188,7 +188,7 @@ STREAM_RUNNING_COUNT_SQL = RUNNING_COUNT_SQL
 
 def stream_parallel_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count per key over two source copies that both emit the whole stream."""
-    events = stream_table(spark, data_dir, "keyed_events")
+    events = stream_portions(spark, data_dir, "keyed_events")
     return key_counts.count_keys(events, *fresh_run(spark, "key-count"), source_copies=2)
 
 

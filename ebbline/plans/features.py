@@ -6,7 +6,7 @@ from ebbline.jobs import features
 from ebbline.jobs.click_model import score_new_showings
 from ebbline.plans.common import floor_sql, fresh_run
 from ebbline.session import scratch_path
-from ebbline.sources.tables import read_table, stream_table
+from ebbline.sources.tables import read_table, stream_portions, stream_table
 
 _ACTIONS_SQL = "(SELECT DISTINCT * FROM feed_actions)"
 
@@ -42,7 +42,7 @@ MERGE_USER_FEATURES_SQL = _merged_records_sql("user_id", "user_info", "rt_u")
 
 def stream_merge_feed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of merged feed features after all records have been streamed into it."""
-    updates = stream_table(spark, data_dir, "feature_updates")
+    updates = stream_portions(spark, data_dir, "feature_updates")
     return features.track_feed_records(updates, *fresh_run(spark, "feed-features"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.jobs import number_streams
 from ebbline.plans.common import PAYLOAD_NUMBER_SQL, floor_sql, fresh_run
 from ebbline.session import scratch_path
-from ebbline.sources.tables import read_table, stream_table
+from ebbline.sources.tables import read_table, stream_portions, stream_table
 
 _HOPPING_SQL = f"""(
     SELECT *, {floor_sql("arrival_ms", 10000)} AS window_start FROM number_ticks
@@ -63,7 +63,8 @@ STREAM_REPLICATED_WINDOW_SUM_SQL = _window_sum_sql("number_ticks", copies=4)
 
 def live_clock_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of the numbers that the cluster read within the same 2 seconds."""
-    return number_streams.sum_clock_windows(_ticks(spark, data_dir), *fresh_run(spark, "clock-sum"))
+    ticks = stream_portions(spark, data_dir, "number_ticks")
+    return number_streams.sum_clock_windows(ticks, *fresh_run(spark, "clock-sum"))
 
 
 def stream_parity_hopping_fold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,8 @@ STREAM_PAIR_AVERAGE_SQL = """
 
 def stream_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number plus one."""
-    return number_streams.increment(_ticks(spark, data_dir), *fresh_run(spark, "increment"))
+    ticks = stream_portions(spark, data_dir, "number_ticks")
+    return number_streams.increment(ticks, *fresh_run(spark, "increment"))
 
 
 STREAM_INCREMENT_SQL = """
@@ -115,9 +117,10 @@ STREAM_INCREMENT_SQL = """
 
 def stream_connect_two_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers and the event payloads as one tagged stream of text."""
-    events = stream_table(spark, data_dir, "keyed_events")
+    ticks = stream_portions(spark, data_dir, "number_ticks")
+    events = stream_portions(spark, data_dir, "keyed_events")
     output, run = fresh_run(spark, "connect")
-    return number_streams.connect_numbers_and_texts(_ticks(spark, data_dir), events, output, run)
+    return number_streams.connect_numbers_and_texts(ticks, events, output, run)
 
 
 STREAM_CONNECT_TWO_TYPES_SQL = """
@@ -127,7 +130,8 @@ STREAM_CONNECT_TWO_TYPES_SQL = """
 
 def stream_split_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The even numbers, the odd numbers and both, as three outputs."""
-    return number_streams.split_by_parity(_ticks(spark, data_dir), *fresh_run(spark, "split"))
+    ticks = stream_portions(spark, data_dir, "number_ticks")
+    return number_streams.split_by_parity(ticks, *fresh_run(spark, "split"))
 
 
 STREAM_SPLIT_SELECT_SQL = """
@@ -138,7 +142,8 @@ STREAM_SPLIT_SELECT_SQL = """
 
 def stream_parity_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number with the task that handled it: the first for even, the second for odd."""
-    return number_streams.route_to_tasks(_ticks(spark, data_dir), *fresh_run(spark, "partition"))
+    ticks = stream_portions(spark, data_dir, "number_ticks")
+    return number_streams.route_to_tasks(ticks, *fresh_run(spark, "partition"))
 
 
 STREAM_PARITY_PARTITION_SQL = """

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.jobs import service_calls
 from ebbline.plans.common import PAYLOAD_NUMBER_SQL, fresh_run
 from ebbline.session import scratch_path
-from ebbline.sources.tables import read_table, stream_table
+from ebbline.sources.tables import read_table, stream_portions
 
 _ANSWERED_SQL = f"""(
     WITH RECURSIVE answers(argument, answer, following) AS (
@@ -31,7 +31,7 @@ SERVICE_ENRICH_SQL = f"""
 
 def stream_service_call_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key: the streamed records, how many the service answered, and its largest answer."""
-    events = stream_table(spark, data_dir, "keyed_events")
+    events = stream_portions(spark, data_dir, "keyed_events")
     output, run = fresh_run(spark, "service-calls")
     return service_calls.count_answers(events, output, scratch_path(spark, "set-aside"), run)
 

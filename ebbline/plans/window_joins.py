@@ -11,7 +11,7 @@ from ebbline.plans.common import (
     merged_inputs_sql,
 )
 from ebbline.session import scratch_path
-from ebbline.sources.tables import read_table, stream_table
+from ebbline.sources.tables import read_table, stream_portions, stream_table
 
 SIDES = ("keyed_events", "city_events")
 
@@ -117,8 +117,8 @@ STREAM_ARRIVAL_WINDOW_JOIN_SQL = f"""
 
 def live_clock_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted pairs of payloads with the same key that were read within the same 5 seconds."""
-    output, run = fresh_run(spark, "clock-join")
-    return window_joins.tally_clock_windows(*_streams(spark, data_dir), output, run)
+    streams = [stream_portions(spark, data_dir, side) for side in SIDES]
+    return window_joins.tally_clock_windows(*streams, *fresh_run(spark, "clock-join"))
 
 
 def window_join_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

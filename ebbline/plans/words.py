@@ -6,7 +6,7 @@ from ebbline.jobs import words
 from ebbline.plans.common import fresh_run
 from ebbline.session import scratch_path
 from ebbline.sinks.outputs import write_lines
-from ebbline.sources.tables import read_table, stream_table
+from ebbline.sources.tables import read_table, stream_portions
 
 # DuckDB lower-cases the dotted capital I without the combining dot that Unicode prescribes.
 _LOWERED_SQL = "lower(replace(line_text, chr(304), 'i' || chr(775)))"
@@ -62,7 +62,7 @@ LINE_TOKENS_SQL = f"""
 
 def stream_top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's three most frequent words, from running counts over the streamed lines."""
-    lines = stream_table(spark, data_dir, "text_lines")
+    lines = stream_portions(spark, data_dir, "text_lines")
     return words.track_top_words(lines, *fresh_run(spark, "top-words"))
 
 

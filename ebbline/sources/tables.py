@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.files import Folder
 
+PORTION_BYTES_PER_CORE = 2**29
+
 _EVENT = (
     "seq bigint, source_no int, arrival_ms bigint, event_key string, payload string, "
     "event_ms bigint"
@@ -49,16 +51,22 @@ SCHEMAS = {
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream a Parquet file or a folder that receives Parquet files.
 
     By default a micro-batch takes every file that is waiting, so their order does not matter.
-    ``files_per_batch`` takes them oldest first, which suits files written in arrival order.
+    With either limit it takes them oldest first.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     parent, name = posixpath.split(path.rstrip("/"))
     if Folder(spark, parent or ".").has_file(name):
         # The file source takes a single file only as the match of a pattern.
@@ -77,5 +85,19 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A standard table of a data folder as a stream, read in place."""
+    """A standard table of a data folder as a stream, read in place.
+
+    Its files have no order, so those that are waiting come in one micro-batch.
+    """
     return stream_parquet(spark, table_path(data_dir, table), SCHEMAS[table])
+
+
+def stream_portions(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like ``stream_table``, for a job that takes its rows in any order.
+
+    A large backlog comes in portions of a few tasks per core, so a failure repeats only one.
+    """
+    portion = PORTION_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return stream_parquet(
+        spark, table_path(data_dir, table), SCHEMAS[table], bytes_per_batch=portion
+    )

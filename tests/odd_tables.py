@@ -166,6 +166,10 @@ def odd_tables() -> dict[str, list]:
 
 
 def write_tables(folder: Path, tables: dict[str, list]) -> Path:
+    """Write each table as a folder of three files, whose rows interleave."""
     for name, rows in tables.items():
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+        table = folder / f"{name}.parquet"
+        table.mkdir()
+        for part in range(3):
+            pq.write_table(arrow_table(name, rows[part::3]), table / f"part-{part}.parquet")
     return folder

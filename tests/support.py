@@ -146,7 +146,9 @@ def assert_rows(result: DataFrame | pa.Table, expected, *columns: str):
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            connection.read_parquet(str(data_dir / f"{table}.parquet")).create_view(table)
+            path = data_dir / f"{table}.parquet"
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from ebbline import plans
+from ebbline.sources import tables
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import assert_rows, rows_of, run_sql
 
@@ -31,7 +32,9 @@ def results(request, spark, data_dir):
     """The selected queries run side by side on one session, as several jobs would."""
     selected = [item for item in request.session.items if item.module is request.module]
     queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+        # Where a query takes its input in portions, every file is a micro-batch of its own.
+        patch.setattr(tables, "PORTION_BYTES_PER_CORE", 1)
         yield {
             query: pool.submit(lambda run: run(spark, str(data_dir)).toArrow(), query)
             for query in queries
