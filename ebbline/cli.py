@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +27,7 @@ from ebbline.jobs.telemetry import frames, generator, models, monitoring, wavefo
 from ebbline.session import build_session
 from ebbline.sources.generators import stream_counter
 from ebbline.sources.tables import SCHEMAS, stream_parquet
-from ebbline.sources.topics import KAFKA_PREFIX, Consumer, stream_topics
+from ebbline.sources.topics import Consumer, stream_topics
 from ebbline.streaming.runs import Mode, Run
 
 JOBS = (
@@ -162,22 +162,28 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _add_run(command: argparse.ArgumentParser, parameters: Collection[str]) -> None:
+    add = command.add_argument
+    add("--checkpoint", required=True, metavar="PATH", help="where the job keeps its progress")
+    add("--mode", choices=[mode.value for mode in Mode], default=Mode.FINISH.value)
+    add("--interval-ms", type=int, help="time between micro-batches")
+    add("--batch-limit", type=int, help="most files, or Kafka messages, per micro-batch")
+    add("--cache-batches", action="store_true", help="read the source once per micro-batch")
+    command.set_defaults(ended_inputs=())
+    if "right" in parameters:
+        add("--ended-inputs", type=int, nargs="+", help="inputs that have ended, counted from 0")
+    if "records" in parameters or "consumer" in parameters:
+        add("--start", default=Consumer.start, help="where to start without a checkpoint")
+        add("--property", type=_setting, action="append", default=[], metavar="KAFKA_SETTING=VALUE")
+
+
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
     add = command.add_argument
     if kind is DataFrame:
         add(flag, required=True, metavar="PATH", help=f"like {INPUT_LAYOUTS[parameter.name]}")
-    elif kind is Run:
-        add("--checkpoint", required=True, metavar="PATH", help="where the job keeps its progress")
-        add("--mode", choices=[mode.value for mode in Mode], default=Mode.FINISH.value)
-        add("--interval-ms", type=int, help="time between micro-batches")
-        add("--batch-limit", type=int, help="most files, or Kafka messages, per micro-batch")
-        add("--ended-inputs", type=int, nargs="+", default=(), help="join inputs that have ended")
-        add("--cache-batches", action="store_true", help="read the source once per micro-batch")
     elif kind is Consumer:
         add("--group", default=Consumer.group, help="the consumer group")
-        add("--start", default=Consumer.start, help="where a new group starts")
-        add("--property", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     elif kind in _OPTION_TYPES and parameter.default is parameter.empty:
         add(flag, required=True, **_OPTION_TYPES[kind])
     elif kind in _OPTION_TYPES:
@@ -193,8 +199,11 @@ def build_parser() -> argparse.ArgumentParser:
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        for parameter in inspect.signature(job).parameters.values():
+        parameters = inspect.signature(job).parameters
+        for parameter in parameters.values():
             _add_parameter(command, parameter)
+        if "run" in parameters:
+            _add_run(command, parameters)
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
         command.add_argument(
             "--conf", type=_setting, action="append", default=[], metavar="SPARK_SETTING=VALUE"
@@ -202,14 +211,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _consumer(options: argparse.Namespace) -> Consumer:
+    group = getattr(options, "group", Consumer.group)
+    return Consumer(group, options.start, options.batch_limit, dict(options.property))
+
+
 def _open_input(spark: SparkSession, name: str, options: argparse.Namespace) -> DataFrame:
     """Read an input at once or, for a job that has a checkpoint, as a stream."""
     path, schema = getattr(options, name), SCHEMAS[INPUT_LAYOUTS[name]]
     if "checkpoint" not in options:
         return spark.read.schema(schema).parquet(path)
-    if name == "records" and path.startswith(KAFKA_PREFIX):
-        consumer = Consumer(batch_limit=options.batch_limit)
-        return stream_topics(spark, path, [options.topic], consumer)
+    if name == "records":
+        return stream_topics(spark, path, [options.topic], _consumer(options))
     if name == "ticks" and path.startswith(COUNTER_PREFIX):
         return stream_counter(spark, per_second=int(path.removeprefix(COUNTER_PREFIX)))
     return stream_parquet(spark, path, schema, options.batch_limit)
@@ -231,10 +244,7 @@ def _arguments(spark: SparkSession, job: Callable, options: argparse.Namespace)
                 options.cache_batches,
             )
         elif parameter.annotation is Consumer:
-            properties = dict(options.property)
-            arguments[name] = Consumer(
-                options.group, options.start, options.batch_limit, properties
-            )
+            arguments[name] = _consumer(options)
         elif name in options:
             arguments[name] = getattr(options, name)
     return arguments

@@ -1,6 +1,7 @@
 import pytest
 
 from ebbline import cli
+from ebbline.sources.topics import Consumer
 from tests.event_cases import ON_THE_EDGE
 from tests.support import assert_rows, message
 
@@ -46,6 +47,24 @@ def test_a_consumer_takes_its_topics_and_group(bench):
     assert (bench.folder / "c" / "group-mine").is_dir()
 
 
+def test_every_job_that_streams_a_topic_takes_client_settings(bench, monkeypatch):
+    feed, asked = bench.feed("topic_records", [message(0, "a")]), []
+
+    def stand_in_broker(_, *request):
+        asked.append(request)
+        return feed.stream
+
+    monkeypatch.setattr(cli, "stream_topics", stand_in_broker)
+    archived = run(
+        bench,
+        f"archive-topic --records kafka://broker:9092 --output {bench.output} "
+        f"--checkpoint {bench.path('c')} --batch-limit 10 --property security.protocol=SSL",
+    )
+    consumer = Consumer(batch_limit=10, properties={"security.protocol": "SSL"})
+    assert asked == [("kafka://broker:9092", ["speed"], consumer)]
+    assert_rows(archived, [("a", 1)])
+
+
 def test_without_a_save_path_the_result_is_shown(spark, capsys):
     cli.main(["count-words"])
     assert "tide" in capsys.readouterr().out
