@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.llm.grouping import totals_to_join
 from ebbline.llm.storage import Workspace
 
 LINK_SCHEMA = "id bigint, parent bigint"
@@ -80,14 +81,14 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every child on to its parent's lowest parent."""
-    above = links.groupBy(F.col("id").alias("via")).agg(F.min("parent").alias("lowest"))
-    moved = links.join(above, F.col("parent") == F.col("via"), "left")
+    above = totals_to_join(links, ["id"], lowest=F.min("parent")).withColumnRenamed("id", "parent")
+    moved = links.join(above, "parent", "left")
     return moved.select("id", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every id, and all its other parents, to its lowest parent."""
-    lowest = links.groupBy("id").agg(F.min("parent").alias("lowest"))
+    lowest = totals_to_join(links, ["id"], lowest=F.min("parent"))
     child = F.when(F.col("parent") == F.col("lowest"), F.col("id")).otherwise(F.col("parent"))
     moved = links.join(lowest, "id").select(child.alias("id"), F.col("lowest").alias("parent"))
     return moved.distinct()

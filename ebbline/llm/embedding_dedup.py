@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.components import connected_components
 from ebbline.llm.crowds import link_crowds
-from ebbline.llm.grouping import split_repeated
+from ebbline.llm.grouping import split_repeated, totals_to_join
 from ebbline.llm.nn_descent import DescentSettings, descend
 from ebbline.llm.storage import Workspace, store
 
@@ -67,7 +67,7 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     linkable = rows.where("fingerprint IS NOT NULL").withColumn("size", F.size("vector"))
     weight = F.count("*").alias("weight")
     firsts = linkable.groupBy("fingerprint").agg(F.min("id").alias("id"), weight)
-    spaces = linkable.groupBy("label", "size").agg(F.min("id").alias("space"))
+    spaces = totals_to_join(linkable, ["label", "size"], space=F.min("id"))
     points = linkable.join(spaces, ["label", "size"]).join(firsts.drop("fingerprint"), "id")
     return points.select("id", "space", "vector", "weight", "fingerprint")
 
@@ -81,7 +81,7 @@ def _count_and_connect(
     saturated = listed.groupBy("id").count().where(F.col("count") >= settings.most_neighbours)
     saturated = work.store(saturated.select("id", F.lit(True).alias("is_crowded")))
 
-    ends = points.select("id", "weight").join(saturated, "id", "left").fillna(False)
+    ends = work.store(points.select("id", "weight").join(saturated, "id", "left").fillna(False))
     links = listed.union(listed.select("neighbour", "id")).distinct()
     links = links.join(ends.drop("weight"), "id")
     links = links.join(ends.toDF("neighbour", "n_links", "meets_crowded"), "neighbour")

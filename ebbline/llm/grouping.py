@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ebbline.operators import joins
@@ -15,6 +15,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if joins.measure_bytes(rows) <= joins.BROADCAST_BYTES else rows
 
 
+def totals_to_join(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """The ``totals`` per key, in a form that can be joined back to the rows of a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
+    plain aggregate would already be partitioned by the keys, so this one groups by their struct.
+    """
+    named = [total.alias(name) for name, total in totals.items()]
+    return rows.groupBy(F.struct(*keys).alias("_keys")).agg(*named).select("_keys.*", *totals)
+
+
 def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` occurs once, and the others. Null counts as a value."""
     counts = rows.groupBy(F.col(key).alias("_repeated")).count()
@@ -56,9 +66,11 @@ def tiles(
         right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
     )
     is_left, weight = F.col("is_left"), F.col(load) if load else F.lit(1)
-    grid = rows.groupBy(key).agg(
-        F.ceil(F.sum(F.when(is_left, weight)) / limit).alias("_left_lanes"),
-        F.ceil(F.sum(F.when(~is_left, weight)) / limit).alias("_right_lanes"),
+    grid = totals_to_join(
+        rows,
+        [key],
+        _left_lanes=F.ceil(F.sum(F.when(is_left, weight)) / limit),
+        _right_lanes=F.ceil(F.sum(F.when(~is_left, weight)) / limit),
     )
     tiled = rows.join(grid.dropna(), key)
     for side, is_own in (("_left", is_left), ("_right", ~is_left)):
@@ -66,7 +78,9 @@ def tiles(
         own_lane = F.array(F.pmod(F.xxhash64("id", key), n_lanes))
         lanes = F.when(is_own, own_lane).otherwise(F.sequence(F.lit(0), n_lanes - 1))
         tiled = tiled.withColumn(f"{side}_lane", F.explode(lanes)).drop(f"{side}_lanes")
-    return tiled.groupBy(key, "_left_lane", "_right_lane")
+    # Without a shuffle of their own, all tiles of a key would stay in the task that joined them.
+    tile = [key, "_left_lane", "_right_lane"]
+    return tiled.repartition(*tile).groupBy(*tile)
 
 
 def sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import run_bounds, run_heads, run_ranks
 from ebbline.llm.cosines import count_links, unit_vectors
+from ebbline.llm.grouping import totals_to_join
 from ebbline.llm.storage import Workspace
 from ebbline.operators.ranking import top_rows_per_group
 
@@ -126,7 +127,7 @@ def _assign_blocks(
     code = side_bits("vector") % F.pow(2, n_planes).cast("bigint")
     coded = work.store(points.select("id", "space", code.alias("code")))
     n_lanes = F.ceil(F.count("*") / (2 * settings.block_rows))
-    cells = coded.groupBy("space", "code").agg(F.min("id").alias("cell"), n_lanes.alias("n_lanes"))
+    cells = totals_to_join(coded, ["space", "code"], cell=F.min("id"), n_lanes=n_lanes)
     lane = F.pmod(F.xxhash64("id", F.lit(round_no)), F.col("n_lanes"))
     return coded.join(cells, ["space", "code"]).select(
         F.col("id").alias("hub"), "cell", lane.alias("lane")
