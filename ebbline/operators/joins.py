@@ -1,18 +1,18 @@
 """Equi-joins that split hot keys and broadcast only what has been measured to be small."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from ebbline.functions.text import MISSING_TEXT
 from ebbline.operators.arrivals import interleave
-from ebbline.session import shuffle_partitions
+from ebbline.session import materialize, shuffle_partitions
 
 # Uncompressed sizes: of a broadcast, of a list that every row unfolds, and of a field's overhead.
 BROADCAST_BYTES = 64 * 2**20
@@ -22,8 +22,15 @@ FIELD_BYTES = 16
 # A key is hot if it would give one task more result rows than this.
 MATCHES_PER_TASK = 1_000_000
 LANES_PER_PARTITION = 4
-MAX_HOT_KEYS = 10_000
 SAMPLE_FRACTION = 0.01
+# Fewer sampled rows than this say nothing about a key's size.
+MIN_HITS = 8
+
+
+class HotKeys(NamedTuple):
+    """Every hot key with its number of lanes and its largest side; no table if there is none."""
+
+    table: DataFrame | None = None
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:
@@ -43,6 +50,11 @@ def measure_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a join side for broadcasting if it measures small enough; else it is shuffled."""
+    return F.broadcast(rows) if measure_bytes(rows) <= BROADCAST_BYTES else rows
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -58,29 +70,28 @@ def lookup_join(
 
 def find_hot_keys(
     records: DataFrame, keys: Sequence[str], n_sides: int = 2, most_rows: int | None = None
-) -> pa.Table:
-    """Sample the interleaved sides of a join for its up to ``MAX_HOT_KEYS`` heaviest keys.
+) -> HotKeys:
+    """Sample the interleaved sides of a join for all its hot keys, however many they are.
 
-    Each comes with its number of lanes and its largest side. The job is saved if no key can be hot
-    because none has more than ``most_rows`` rows on all sides together.
+    The job is saved if no key can be hot because none has more than ``most_rows`` rows on all
+    sides together.
     """
     if most_rows is not None and (most_rows / n_sides) ** n_sides <= MATCHES_PER_TASK:
-        return pa.table({})
+        return HotKeys()
     # Half a hit stands for the rows that the sample may have missed.
     sizes = [(F.count_if(F.col("input_no") == no) + 0.5) / SAMPLE_FRACTION for no in range(n_sides)]
-    tasks = math.prod(sizes) / MATCHES_PER_TASK
+    tasks = F.when(F.count("*") >= MIN_HITS, math.prod(sizes) / MATCHES_PER_TASK)
     largest = F.array_position(F.array(*sizes), F.greatest(*sizes)) - 1
     most_lanes = F.lit(LANES_PER_PARTITION * shuffle_partitions(records.sparkSession))
-    return (
+    # All sides, and every retry, have to see the same sample.
+    table = materialize(
         records.sample(SAMPLE_FRACTION, seed=1)
         .groupBy(*[F.col(key).alias(f"_hot_{key}") for key in keys])
         .agg(tasks.alias("_tasks"), largest.alias("_largest"))
         .where(F.col("_tasks") > 1)
-        .orderBy(F.desc("_tasks"))
-        .limit(MAX_HOT_KEYS)
         .withColumn("_lanes", F.ceil(F.least("_tasks", most_lanes)))
-        .toArrow()
     )
+    return HotKeys() if table.isEmpty() else HotKeys(broadcast_if_small(table))
 
 
 def balanced_join(
@@ -88,7 +99,7 @@ def balanced_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot_keys: pa.Table | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for inner and outer joins, with hot keys split into lanes.
 
@@ -98,49 +109,63 @@ def balanced_join(
     are split; the result is the same whatever it finds. If the sides are the inputs 0 and 1 of one
     interleaved table, pass its ``find_hot_keys``, which reads that table only once.
     """
-    lanes = _split_hot_keys([left, right], keys, hot_keys)
-    if lanes is None:
-        return left.join(right, list(keys), how)
-    joined = lanes[0].join(lanes[1], [*keys, "_lane"], how)
-    # A row is only copied if the other side has its key, so a copy that finds no partner in its
-    # own lane has one in another and must not come out as unmatched.
-    left_copy, right_copy = F.col("_copy_0"), F.col("_copy_1")
-    matched = left_copy.isNotNull() & right_copy.isNotNull()
-    whole = joined.where(matched | ~F.coalesce(left_copy, right_copy))
-    return whole.drop("_lane", "_copy_0", "_copy_1")
+
+    def join(sides: Sequence[DataFrame], on: list[str]) -> DataFrame:
+        joined = sides[0].join(sides[1], on, how)
+        if "_lane" not in on:
+            return joined
+        # A row is only copied if the other side has its key, so a copy that finds no partner in
+        # its own lane has one in another and must not come out as unmatched.
+        left_copy, right_copy = F.col("_copy_0"), F.col("_copy_1")
+        matched = left_copy.isNotNull() & right_copy.isNotNull()
+        return joined.where(matched | ~F.coalesce(left_copy, right_copy))
+
+    return _join_apart([left, right], keys, hot_keys, join)
 
 
 def balanced_multi_join(
-    sides: Sequence[DataFrame], keys: Sequence[str], hot_keys: pa.Table | None = None
+    sides: Sequence[DataFrame], keys: Sequence[str], hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """An inner ``balanced_join`` of any number of sides, each of which is shuffled once.
 
     The first side is joined last, so it should be the largest.
     """
-    lanes = _split_hot_keys(sides, keys, hot_keys)
-    on = list(keys) if lanes is None else [*keys, "_lane"]
-    joined = reduce(lambda so_far, side: side.join(so_far, on), reversed(lanes or sides))
-    return joined.drop("_lane", *[f"_copy_{no}" for no in range(len(sides))])
 
+    def join(sides: Sequence[DataFrame], on: list[str]) -> DataFrame:
+        return reduce(lambda so_far, side: side.join(so_far, on), reversed(sides))
 
-def _split_hot_keys(
-    sides: Sequence[DataFrame], keys: Sequence[str], hot_keys: pa.Table | None
-) -> list[DataFrame] | None:
-    """The sides with their rows dealt to lanes, or ``None`` if no key needs that."""
+    return _join_apart(sides, keys, hot_keys, join)
+
+
+def _join_apart(
+    sides: Sequence[DataFrame],
+    keys: Sequence[str],
+    hot_keys: HotKeys | None,
+    join: Callable[[Sequence[DataFrame], list[str]], DataFrame],
+) -> DataFrame:
+    """Join the hot keys lane by lane, and leave all others to adaptive execution."""
     if hot_keys is None:
         key_columns = interleave([rows.select(*keys) for rows in sides])
         hot_keys = find_hot_keys(key_columns, keys, len(sides))
-    if hot_keys.num_rows == 0:
-        return None
-    table = F.broadcast(sides[0].sparkSession.createDataFrame(hot_keys))
-    return [_deal_to_lanes(rows, table, keys, no) for no, rows in enumerate(sides)]
+    if hot_keys.table is None:
+        return join(sides, list(keys))
+    cold = join([rows.join(hot_keys.table, _is_hot(keys), "anti") for rows in sides], list(keys))
+    dealt = [_deal_to_lanes(rows, hot_keys.table, keys, no) for no, rows in enumerate(sides)]
+    hot = join(dealt, [*keys, "_lane"])
+    return cold.union(hot.drop("_lane", *[f"_copy_{no}" for no in range(len(sides))]))
+
+
+def _is_hot(keys: Sequence[str]) -> list[Column]:
+    return [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
 
 
 def _deal_to_lanes(
     rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], side_no: int
 ) -> DataFrame:
-    """Give each row one lane, or a copy in every lane if another side of its key is larger."""
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    """Give each row one lane, or a copy in every lane if another side of its key is larger.
+
+    The number of partitions is fixed, because lanes of few bytes would be merged again.
+    """
     lanes = F.coalesce("_lanes", F.lit(1))
     can_match = reduce(and_, [F.col(key).isNotNull() for key in keys])
     is_copy = (lanes > 1) & (F.col("_largest") != side_no) & can_match
@@ -148,7 +173,7 @@ def _deal_to_lanes(
     own_lane = F.pmod(F.xxhash64(*rows.columns, "_partition"), lanes)
     targets = F.when(is_copy, F.sequence(F.lit(0), lanes - 1)).otherwise(F.array(own_lane))
     return (
-        rows.join(hot_keys, same_key, "left")
+        rows.join(hot_keys, _is_hot(keys))
         .withColumn("_partition", F.spark_partition_id())
         .select(*rows.columns, is_copy.alias(f"_copy_{side_no}"), F.explode(targets).alias("_lane"))
         .repartition(shuffle_partitions(rows.sparkSession), *keys, "_lane")
@@ -160,7 +185,7 @@ def filled_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str,
-    hot_keys: pa.Table | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """A ``balanced_join`` in which the text columns of a missing partner read ``null``.
 

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbline.operators import joins
+from ebbline.operators.arrivals import interleave
 from tests.support import assert_rows, physical_plan, rows_of
 
 
@@ -46,6 +47,22 @@ def test_hot_and_null_keys_reach_several_tasks(sides, small_tasks):
     assert all(tasks[key] >= 4 for key in ("left", "right", "both", None))
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MATCHES_PER_TASK", 20)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+    rows = spark.range(60_000).select((F.col("id") % 12_000).alias("key"), "id")
+    hot_keys = joins.find_hot_keys(interleave([rows, rows]), ["key"])
+    assert hot_keys.table.where("_lanes > 1").count() == 12_000
+    joined = joins.balanced_join(rows, rows.toDF("key", "other"), ["key"], hot_keys=hot_keys)
+    assert joined.count() == joined.distinct().count() == 12_000 * 25
+
+
+def test_a_few_sampled_rows_do_not_make_a_key_of_three_sides_hot(spark):
+    rows = spark.range(100_000).select((F.col("id") % 10_000).alias("key"))
+    assert joins.find_hot_keys(interleave([rows] * 3), ["key"], n_sides=3).table is None
+
+
 def test_a_lookup_is_broadcast_only_below_its_size_limit(bench, monkeypatch, capsys):
     bench.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
