@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.numbers import LONG_MAX, LONG_MIN, quotient, widen
 from ebbline.operators.blocks import BLOCK, UNCUT, Blocks, sample_blocks
 from ebbline.operators.running import with_row_number
+from ebbline.session import materialize, scratch_folder
 
 STRETCH_ROWS = 65_536
 # 21 factorial exceeds 2**64, so that many divisions bring any two bigints within 1 of each other.
@@ -32,16 +33,45 @@ def ordered_fold(
     order: Sequence[str],
     value: str,
     merge: Callable[[Column, Column], Column],
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Fold each group's values from the left with any function, into the column ``folded``.
 
-    An unknown function cannot be restated, so this refuses groups beyond ``STRETCH_ROWS`` rows.
+    An unknown function cannot be restated. So a group of any size is sorted in parallel and cut
+    into stretches of ``STRETCH_ROWS``, and its result is carried from each stretch to the next.
     """
-    if not rows.groupBy(*keys).count().where(F.col("count") > STRETCH_ROWS).isEmpty():
-        raise ValueError(f"a group has more than {STRETCH_ROWS} rows; use a smaller window")
-    values = F.sort_array(F.collect_list(F.struct(*order, value)))[value]
-    folded = F.aggregate(F.slice(values, 2, STRETCH_ROWS), values[0], merge)
-    return rows.groupBy(*keys).agg(folded.alias("folded"))
+    in_order = F.sort_array(F.collect_list(F.struct(*order, value)))[value].alias("_values")
+    values, stretch_no = F.col("_values"), F.col("stretch_no")
+    from_first = F.aggregate(F.slice(values, 2, STRETCH_ROWS), values[0], merge).alias("folded")
+    if most_rows is not None and most_rows <= STRETCH_ROWS:
+        return rows.repartition(*keys).groupBy(*keys).agg(in_order).select(*keys, from_first)
+
+    numbered = with_row_number(rows, order, sample_blocks(rows, order, keys), "_place", keys)
+    own_stretch = quotient(F.col("_place") - 1, STRETCH_ROWS).alias("stretch_no")
+    stretches = numbered.groupBy(*keys, own_stretch).agg(in_order)
+    stretches = materialize(stretches.select(F.struct(*keys).alias("_group"), stretch_no, values))
+    firsts, is_full = stretches.where(stretch_no == 0), F.size(values) == STRETCH_ROWS
+    carried = firsts.where(is_full).select("_group", from_first)
+    carried = _carry(carried, stretches.where(stretch_no > 0), merge)
+    finished = firsts.where(~is_full).select("_group", from_first)
+    return finished.union(carried).select("_group.*", "folded")
+
+
+def _carry(
+    carried: DataFrame, stretches: DataFrame, merge: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Fold the later stretches into ``carried``. Each pass reads only those that it folds."""
+    spark, last_no = carried.sparkSession, stretches.agg(F.max("stretch_no")).first()[0]
+    if last_no is None:
+        return carried
+    folded = F.nvl2("_values", F.aggregate("_values", F.col("folded"), merge), F.col("folded"))
+    with scratch_folder(spark, "stretches") as folder:
+        stretches.write.partitionBy("stretch_no").parquet(folder, mode="append")
+        reader = spark.read.schema(stretches.drop("stretch_no").schema)
+        for no in range(1, last_no + 1):
+            continued = carried.join(reader.parquet(f"{folder}/stretch_no={no}"), "_group", "left")
+            carried = materialize(continued.select("_group", folded.alias("folded")))
+    return carried
 
 
 def bracket_fold(

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbline.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SETTINGS_LOCK = threading.RLock()
 
@@ -61,6 +63,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed when the block ends."""
+    shared, name = Folder(spark, shared_folder(spark)), f"{label}-{uuid.uuid4().hex}"
+    shared.add_subfolder(name)
+    try:
+        yield f"{shared.path}/{name}"
+    finally:
+        shared.remove_if_own(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from lost executors."""
     spark = rows.sparkSession

@@ -63,10 +63,20 @@ def test_damped_fold_is_exact_however_it_is_cut(bench, monkeypatch, stretch_rows
     )
 
 
-def test_any_function_folds_groups_up_to_a_checked_size(bench, monkeypatch):
-    rows = shuffled_rows(bench, "bigint", {"many": [10, 1, 2], "lone": [5], None: [1, None]})
-    folded = folds.ordered_fold(rows, ["key"], ["seq"], "value", lambda a, b: 2 * a - b)
-    assert_rows(folded, [("many", 36), ("lone", 5), (None, None)])
-    monkeypatch.setattr(folds, "STRETCH_ROWS", 2)
-    with pytest.raises(ValueError, match="more than 2 rows"):
-        folds.ordered_fold(rows, ["key"], ["seq"], "value", lambda a, b: a - b)
+@pytest.mark.parametrize(("stretch_rows", "most_rows"), [(9, 9), (9, None), (2, None)])
+def test_any_function_folds_from_the_left(bench, monkeypatch, stretch_rows, most_rows):
+    monkeypatch.setattr(folds, "STRETCH_ROWS", stretch_rows)
+    groups = {"many": [10, 1, 2, 3, 4], "two": [1, 5], "lone": [5], "gap": [1, None], None: [3] * 3}
+    rows = shuffled_rows(bench, "bigint", groups)
+    folded = folds.ordered_fold(rows, ["key"], ["seq"], "value", lambda a, b: 2 * a - b, most_rows)
+    assert_rows(folded, [("many", 134), ("two", -3), ("lone", 5), ("gap", None), (None, 3)])
+
+
+def test_any_function_folds_a_group_of_any_size(bench):
+    def merge(so_far, value):
+        return (31 * so_far + value) % 1_000_003
+
+    groups = {"hot": range(200_000), "cold": range(5)}
+    rows = shuffled_rows(bench, "bigint", groups)
+    folded = folds.ordered_fold(rows, ["key"], ["seq"], "value", merge)
+    assert_rows(folded, [(key, reduce(merge, values)) for key, values in groups.items()])
