@@ -9,15 +9,16 @@ time covered and not on the traffic. The records are aggregated in place and the
 closing positions; they are never put in order or, if the positions can be broadcast, even shuffled.
 """
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.functions.numbers import LONG_MAX, LONG_MIN
 from ebbline.operators.arrivals import MERGED_ORDER, NEVER, Position, interleave, position
 from ebbline.operators.blocks import GridBlocks
 from ebbline.operators.joins import balanced_join
@@ -47,40 +48,47 @@ class Timeline(Protocol):
         """Add the position of the record that closes the row's window, or ``NEVER``."""
 
 
+def _in_order(rows: pa.Table, column: str) -> pa.Table:
+    """The rows, sorted stably by a column of positions."""
+    return rows.take(np.lexsort([field.to_numpy() for field in rows[column].flatten()][::-1]))
+
+
 class _BroadcastTimeline:
     """A timeline of so few windows that their closing positions can go to every task."""
 
-    def __init__(self, summary: Sequence[Row], windows: Windows) -> None:
-        self._summary = sorted(summary, key=lambda row: row.closes)
+    def __init__(self, summary: pa.Table, windows: Windows) -> None:
+        self._summary = summary
         self._windows = windows
-        by_position = sorted(Position(*row.last) for row in summary)
-        self.last = {last.input_no: last for last in by_position}
-        sizes = Counter()
-        for row in summary:
-            sizes[row.own] += row.n_records
-        self._own_starts = sizes.keys()
-        self.most_records = max(sizes.values(), default=0)
+        by_last = _in_order(summary, "last")
+        input_nos, places = np.unique(by_last["input_no"].to_numpy()[::-1], return_index=True)
+        lasts = by_last["last"].take(len(by_last) - 1 - places).to_pylist()
+        self.last = {int(no): Position(**last) for no, last in zip(input_nos, lasts)}
+        sizes = summary.group_by("own").aggregate([("n_records", "sum")])
+        self._own_starts = sizes["own"].to_numpy()
+        self.most_records = int(sizes["n_records_sum"].to_numpy().max(initial=0))
+
+    def _with_marks(self, marks: Mapping[int, Position]) -> pa.Table:
+        """The summary in arrival order, with a row per mark that closes everything."""
+        closers = self._summary.select(["input_no", "first", "closes"])
+        rows = [{"input_no": no, "first": at, "closes": LONG_MAX} for no, at in marks.items()]
+        marked = pa.concat_tables([closers, pa.Table.from_pylist(rows, closers.schema)])
+        return _in_order(marked, "first")
 
     def passed(self, moment: Position) -> dict[int, int]:
-        return {row.input_no: row.closes for row in self._summary if row.first <= moment}
+        closers = self._with_marks({-1: moment})
+        so_far = closers[: closers["input_no"].index(-1).as_py()]
+        latest = so_far.group_by("input_no").aggregate([("closes", "max")]).to_pydict()
+        return dict(zip(latest["input_no"], latest["closes_max"]))
 
     def with_closed_at(self, windowed: DataFrame, ends: Ends) -> DataFrame:
-        shifts = range(0, self._windows.size_ms, self._windows.step_ms)
-        starts = sorted({own - shift for own in self._own_starts for shift in shifts}, reverse=True)
-        # A record that closes one window also closes all earlier ones.
-        closers, let_go, closed_at = list(self._summary), dict(ends), []
-        for start in starts:
-            while closers and closers[-1].closes >= start:
-                closer = closers.pop()
-                let_go[closer.input_no] = min(let_go[closer.input_no], Position(*closer.first))
-            closed_at.append(max(let_go.values()))
-        position_type = pa.struct([(name, pa.int64()) for name in MERGED_ORDER])
-        closings = pa.table(
-            {
-                "window_start": pa.array(starts, pa.int64()),
-                "closed_at": pa.array(closed_at, position_type),
-            }
-        )
+        shifts = np.arange(0, self._windows.size_ms, self._windows.step_ms)
+        starts = np.unique(self._own_starts[:, None] - shifts)
+        closers, closer_no = self._with_marks(ends), np.zeros(len(starts), np.int64)
+        for input_no in ends:
+            own = np.where(closers["input_no"].to_numpy() == input_no, closers["closes"], LONG_MIN)
+            # A record that closes one window also closes all earlier ones.
+            closer_no = np.maximum(closer_no, np.searchsorted(np.maximum.accumulate(own), starts))
+        closings = pa.table({"window_start": starts, "closed_at": closers["first"].take(closer_no)})
         table = F.broadcast(windowed.sparkSession.createDataFrame(closings))
         return windowed.join(table, "window_start")
 
@@ -132,24 +140,28 @@ class Lateness:
         if self.delay_ms < 0:
             raise ValueError("the delay must not be negative")
 
-    def timeline(self, records: DataFrame) -> Timeline:
+    def timeline(
+        self, records: DataFrame, newest_ms: Column | None = None, holder: Column | None = None
+    ) -> Timeline:
         """Summarize interleaved records in one pass.
 
         They are grouped by input, by the start of their ``own`` window and by the start of the last
-        window that their event time ``closes``.
+        window that their event time ``closes``. For a watermark of another kind, ``newest_ms``
+        takes the place of the event time and ``holder`` that of the input.
         """
-        event_ms = F.col("event_ms")
+        newest_ms = F.col("event_ms") if newest_ms is None else newest_ms
+        holder = F.col("input_no") if holder is None else holder
         summary = records.groupBy(
-            self.windows.latest_start(event_ms).alias("own"),
-            self.windows.latest_closed(event_ms - self.delay_ms).alias("closes"),
-            "input_no",
+            self.windows.latest_start(F.col("event_ms")).alias("own"),
+            self.windows.latest_closed(newest_ms - self.delay_ms).alias("closes"),
+            holder.cast("bigint").alias("input_no"),
         ).agg(
             F.min(position()).alias("first"),
             F.max(position()).alias("last"),
             F.count("*").alias("n_records"),
         )
         limit = MAX_BROADCAST_WINDOWS // self.windows.overlap
-        few = summary.take(limit + 1)
+        few = summary.limit(limit + 1).toArrow()
         if len(few) <= limit:
             return _BroadcastTimeline(few, self.windows)
         return _DistributedTimeline(summary, self.windows)
