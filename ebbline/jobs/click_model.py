@@ -40,9 +40,8 @@ def _with_lifts(pairs: DataFrame, overall_rate: float) -> DataFrame:
     """
     featured = pairs
     for subject in SUBJECTS:
-        totals = pairs.groupBy(subject).agg(
-            F.sum("clicks").alias("all_clicks"), F.sum("reveals").alias("all_reveals")
-        )
+        sums = [F.sum(name).alias(f"all_{name}") for name in ("clicks", "reveals")]
+        totals = materialize(pairs.groupBy(subject).agg(*sums))
         clicks = F.col("all_clicks") - F.col("clicks") + PRIOR_SHOWINGS * overall_rate
         reveals = F.col("all_reveals") - F.col("reveals") + PRIOR_SHOWINGS
         featured = (
