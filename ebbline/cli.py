@@ -36,6 +36,7 @@ JOBS = (
     event_windows.trace_parallel_sources,
     event_windows.split_late,
     event_windows.fold_windows,
+    event_windows.track_levels,
     event_windows.refold_windows,
     event_windows.log_firings,
     event_windows.count_sliding_windows,
@@ -48,13 +49,13 @@ JOBS = (
     key_counts.count_keys,
     key_counts.drop_resends,
     window_joins.join_event_windows,
+    window_joins.join_despite_idle_input,
+    window_joins.join_reveals_to_clicks,
     window_joins.outer_join_event_windows,
     window_joins.join_three_streams,
     window_joins.total_pairs_per_city,
     window_joins.join_arrival_windows,
     window_joins.join_clock_windows,
-    window_joins.tally_clock_windows,
-    window_joins.replay_window_join,
     window_joins.backfill_window_join,
     window_joins.trace_join_watermarks,
     window_joins.find_buffer_hot_spots,
@@ -145,6 +146,8 @@ INPUT_LAYOUTS = {
     "log": "queue_log",
 }
 COUNTER_PREFIX = "counter://"
+# A following job never gets to show its final result, so by default it prints as it goes.
+ROWS_PRINTED_WHILE_FOLLOWING = 20
 
 # Parameters of any other type, such as functions, keep their default.
 _OPTION_TYPES = {
@@ -169,6 +172,7 @@ def _add_run(command: argparse.ArgumentParser, parameters: Collection[str]) -> N
     add("--interval-ms", type=int, help="time between micro-batches")
     add("--batch-limit", type=int, help="most files, or Kafka messages, per micro-batch")
     add("--cache-batches", action="store_true", help="read the source once per micro-batch")
+    add("--print", type=int, metavar="ROWS", help="results to print per micro-batch")
     command.set_defaults(ended_inputs=())
     if "right" in parameters:
         add("--ended-inputs", type=int, nargs="+", help="inputs that have ended, counted from 0")
@@ -216,6 +220,19 @@ def _consumer(options: argparse.Namespace) -> Consumer:
     return Consumer(group, options.start, options.batch_limit, dict(options.property))
 
 
+def _run(options: argparse.Namespace) -> Run:
+    mode = Mode(options.mode)
+    usual_rows = ROWS_PRINTED_WHILE_FOLLOWING if mode is Mode.FOLLOW else 0
+    return Run(
+        options.checkpoint,
+        mode,
+        options.interval_ms,
+        options.ended_inputs,
+        options.cache_batches,
+        printed_rows=usual_rows if options.print is None else options.print,
+    )
+
+
 def _open_input(spark: SparkSession, name: str, options: argparse.Namespace) -> DataFrame:
     """Read an input at once or, for a job that has a checkpoint, as a stream."""
     path, schema = getattr(options, name), SCHEMAS[INPUT_LAYOUTS[name]]
@@ -236,13 +253,7 @@ def _arguments(spark: SparkSession, job: Callable, options: argparse.Namespace)
         elif parameter.annotation is DataFrame:
             arguments[name] = _open_input(spark, name, options)
         elif parameter.annotation is Run:
-            arguments[name] = Run(
-                options.checkpoint,
-                Mode(options.mode),
-                options.interval_ms,
-                options.ended_inputs,
-                options.cache_batches,
-            )
+            arguments[name] = _run(options)
         elif parameter.annotation is Consumer:
             arguments[name] = _consumer(options)
         elif name in options:

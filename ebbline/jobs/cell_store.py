@@ -4,6 +4,9 @@ A put has the layout of the ``store_cells`` table. In a cell the largest ``versi
 the later write to the store, then the larger ``put_seq``.
 """
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +20,8 @@ from ebbline.sinks.tables import COMMIT_NO, CommitTable
 from ebbline.sources.tables import SCHEMAS
 from ebbline.streaming.runs import Run
 
+logger = logging.getLogger(__name__)
+
 CELL = ("row_key", "col_family", "qualifier")
 RECENCY = ("version_ms", COMMIT_NO, "put_seq")
 KEPT_VERSIONS = 3
@@ -48,12 +53,18 @@ class CellStore:
         """Whether anything was ever written to the store."""
         return self._table.next_number > 0
 
+    def watch(self, watcher: Callable[[DataFrame], None]) -> None:
+        """Pass every further batch of puts to ``watcher``, once it is written."""
+        self._table.watch(watcher)
+
     def put(self, puts: DataFrame, name: str) -> int:
         """Write a batch of puts, once per ``name``, and return the number of that write."""
         if self._table.number_of(name) is None:
             self._table.consolidate(self._compacted)
             numbered = puts.withColumn(COMMIT_NO, F.lit(self._table.next_number))
             self._table.append(numbered.to(self._schema).sortWithinPartitions("row_key"), name)
+        else:
+            logger.warning("The store already has a write named %r, so this one is skipped.", name)
         return self._table.number_of(name)
 
     def puts(self) -> DataFrame:
@@ -94,7 +105,7 @@ def _is_cell(family: str, qualifier: str) -> Column:
     return (F.col("col_family") == family) & (F.col("qualifier") == qualifier)
 
 
-def import_puts(puts: DataFrame, table: str, load_name: str = "import") -> DataFrame:
+def import_puts(puts: DataFrame, table: str, load_name: str) -> DataFrame:
     """Write a log of puts to a cell store, once per ``load_name``, and return its cells."""
     store = CellStore(puts.sparkSession, table)
     store.put(puts, load_name)
@@ -189,11 +200,11 @@ def store_speeds(
     second unless ``run`` sets another interval.
     """
     spark = records.sparkSession
-    store, set_aside = CellStore(spark, table), CommitTable(spark, errors)
+    store, set_aside = run.watched(CellStore(spark, table)), CommitTable(spark, errors)
     speed = decode_utf8(F.col("msg_value"))
 
     def step(batch: DataFrame, name: str) -> None:
-        set_aside.append(batch.where(speed.isNull()), name)
+        set_aside.add_batch(batch.where(speed.isNull()), name)
         puts = _as_puts(
             batch.where(speed.isNotNull()),
             cell=(F.concat(F.lit(SPEED_ROW_PREFIX), speed), family, SPEED_QUALIFIER),

@@ -6,9 +6,10 @@ records that hold a null, and a resend counts again.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.functions.numbers import parse_int
 from ebbline.functions.time import format_ms, window_start
 from ebbline.jobs.events import DELAY_MS, KEYED_WINDOW, WINDOW_MS, complete, is_complete, traced
 from ebbline.operators.arrivals import ARRIVAL_ORDER, NEVER, interleave
@@ -24,6 +25,7 @@ from ebbline.sinks.outputs import write_routes
 from ebbline.sinks.tables import COMMIT_NO, CommitTable, KeyedTable
 from ebbline.streaming.aggregates import aggregate_windows
 from ebbline.streaming.closed_windows import OnWatermark, process_closed_windows
+from ebbline.streaming.keyed_windows import Keyed, reduce_windows
 from ebbline.streaming.runs import Run
 
 LONGER_DELAY_MS = 5_100
@@ -122,12 +124,42 @@ def fold_windows(
     """Fold each key's streamed payloads per window, dropping exactly the late records.
 
     ``folded`` nests the payloads in arrival order, as in ``[[x,y],z]``. ``mark`` is the event
-    time of a lone record, and 1 as soon as records have been combined.
+    time of a lone record, and 1 as soon as records have been combined. For a fold of your own,
+    use ``reduce_windows``.
     """
     rule = OnWatermark(Lateness(Windows(size_ms), delay_ms))
     return process_closed_windows([complete(events)], rule, _fold, output, run)
 
 
+def track_levels(
+    events: DataFrame,
+    output: str,
+    run: Run,
+    size_ms: int = WINDOW_MS,
+    delay_ms: int = DELAY_MS,
+    tolerance: int = 10,
+) -> DataFrame:
+    """Follow each key's numeric payloads per window, ignoring changes within ``tolerance``.
+
+    ``level`` starts as the first number and is replaced by each that differs from it by more.
+    ``n_changes`` counts those, and ``n_readings`` all. Other payloads are skipped entirely.
+    """
+
+    def state(level: Column, n_changes: Column, n_readings: Column) -> Column:
+        fields = {"level": level, "n_changes": n_changes, "n_readings": n_readings}
+        return F.struct(*[value.cast("bigint").alias(name) for name, value in fields.items()])
+
+    def follow(so_far: Column, reading: Column) -> Column:
+        moves = F.abs(reading["level"] - so_far["level"]) > tolerance
+        level = F.when(moves, reading["level"]).otherwise(so_far["level"])
+        return state(level, so_far["n_changes"] + moves.cast("int"), so_far["n_readings"] + 1)
+
+    number = parse_int(F.col("payload"))
+    readings, alone = Keyed(events.where(number.isNotNull())), state(number, F.lit(0), F.lit(1))
+    levels = reduce_windows(readings, alone, follow, output, run, size_ms, delay_ms)
+    return levels.select(*KEYED_WINDOW, "folded.*")
+
+
 def refold_windows(
     events: DataFrame,
     size_ms: int = WINDOW_MS,
@@ -189,9 +221,8 @@ def count_windows_leniently(
     """
     timed = complete(events).select("event_key", "event_ms")
     count = {"n_records": F.count("*")}
-    return aggregate_windows(
-        [timed], "event_ms", size_ms, count, output, run, ["event_key"], delay_ms
-    )
+    keys = ["event_key"]
+    return aggregate_windows(timed, keys, "event_ms", count, output, run, size_ms, delay_ms)
 
 
 def gauge_open_windows(

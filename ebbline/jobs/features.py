@@ -7,13 +7,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.json import (
-    TEXT_MAP,
-    json_to_map,
-    last_entries,
-    parse_json_object,
-    to_json_bytes,
-)
+from ebbline.functions.json import json_to_map, last_entries, parse_text_map, to_json_bytes
 from ebbline.functions.numbers import parse_decimal, rate
 from ebbline.functions.time import HOUR_MS, window_start
 from ebbline.operators.arrivals import ARRIVAL_ORDER
@@ -73,7 +67,7 @@ def user_click_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def track_user_clicks(actions: DataFrame, output: str, run: Run) -> DataFrame:
     """Keep a table of every user's clicks, showings and click rate current from the stream."""
-    table = user_click_table(actions.sparkSession, output)
+    table = run.watched(user_click_table(actions.sparkSession, output))
     clicks = clicks_and_reveals(actions, "user_id", "arrival_ms")
     copies = Copies(["action_id"], F.col("arrival_ms"))
     for_each_new(clicks, copies, lambda new, name: table.upsert(_count_per_user(new), name), run)
@@ -145,7 +139,7 @@ def export_attributes(actions: DataFrame, output: str) -> DataFrame:
         actions.where(attributes.isNotNull())
         .select("action_id", "attrs")
         .distinct()
-        .withColumn("attrs", parse_json_object(attributes, TEXT_MAP))
+        .withColumn("attrs", parse_text_map(attributes))
     )
     table = CommitTable(actions.sparkSession, output)
     table.replace(maps.withColumn("attrs", to_json_bytes(last_entries(attributes))))

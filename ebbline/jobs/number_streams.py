@@ -16,12 +16,12 @@ from ebbline.operators.routing import (
     connect,
     dispatch,
     partition_by_rule,
+    require_same_types,
     select_routes,
     send_to_all_tasks,
 )
 from ebbline.operators.windows import Windows
 from ebbline.sinks.outputs import write_routes
-from ebbline.streaming.aggregates import aggregate_windows
 from ebbline.streaming.closed_windows import OnArrival, process_closed_windows
 from ebbline.streaming.keyed_state import process_with_state
 from ebbline.streaming.runs import Run, append_to_files, upsert_updates
@@ -37,17 +37,25 @@ def _numbers(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.col("num").isNotNull())
 
 
-def _totals() -> dict[str, Column]:
-    return {"total": exact_sum(F.col("num")), "n_numbers": F.count("num")}
+def _totals() -> list[Column]:
+    return [exact_sum(F.col("num")).alias("total"), F.count("num").alias("n_numbers")]
 
 
-def _sum_windows(inputs: Sequence[DataFrame], output: str, run: Run, size_ms: int) -> DataFrame:
+def _sum_windows(
+    inputs: Sequence[DataFrame],
+    output: str,
+    run: Run,
+    size_ms: int,
+    route: Callable[[DataFrame], DataFrame] = lambda numbers: numbers,
+) -> DataFrame:
     """Rows without a number add nothing, but they still show that time has moved on."""
-    timed = [rows.select("arrival_ms", "num") for rows in inputs]
-    has_numbers = F.col("n_numbers") > 0
-    return aggregate_windows(
-        timed, "arrival_ms", size_ms, _totals(), output, run, having=has_numbers
-    )
+
+    def add_up(records: DataFrame, _most_rows: int) -> DataFrame:
+        return route(_numbers(records)).groupBy("window_start").agg(*_totals())
+
+    timed = [rows.select(*ARRIVAL_ORDER, "num") for rows in inputs]
+    require_same_types(timed)
+    return process_closed_windows(timed, OnArrival(Windows(size_ms)), add_up, output, run)
 
 
 def sum_windows(ticks: DataFrame, output: str, run: Run, size_ms: int = WINDOW_MS) -> DataFrame:
@@ -76,8 +84,7 @@ def sum_replicated_windows(
     ticks: DataFrame, output: str, run: Run, tasks: int = 4, size_ms: int = WINDOW_MS
 ) -> DataFrame:
     """Send every number to all parallel tasks, and sum what they pass on per window."""
-    delivered = send_to_all_tasks(ticks.select("seq", "arrival_ms", "num"), tasks)
-    return _sum_windows([delivered], output, run, size_ms)
+    return _sum_windows([ticks], output, run, size_ms, lambda rows: send_to_all_tasks(rows, tasks))
 
 
 def sum_clock_windows(
@@ -93,7 +100,7 @@ def sum_clock_windows(
         .select("num", F.current_timestamp().alias("arrived"))
         .withWatermark("arrived", f"{size_ms} milliseconds")
         .groupBy(F.window("arrived", f"{size_ms} milliseconds"))
-        .agg(*[total.alias(name) for name, total in _totals().items()])
+        .agg(*_totals())
         .select(F.unix_millis("window.start").alias("window_start"), "total", "n_numbers")
     )
     return upsert_updates(totals, ["window_start"], output, run)

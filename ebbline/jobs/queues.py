@@ -93,9 +93,10 @@ def report_pending(
     """Report the number of pending jobs as a named metric while the queue stream runs.
 
     Every ``period_ms``, also in quiet times, each queue's number is appended to the ``output``
-    table. ``reporter`` gets the metric's name and the total, to pass to a monitoring system.
+    table. ``reporter`` gets the metric's name and the total, to pass to a monitoring system. A
+    report follows each micro-batch, so limit those to what can be read within a period.
     """
-    reports = CommitTable(log.sparkSession, output)
+    reports = run.watched(CommitTable(log.sparkSession, output))
     balances = KeyedTable(log.sparkSession, f"{run.checkpoint}/balances", _add_up)
 
     def as_report(totals: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def report_pending(
     def step(changes: DataFrame, name: str) -> None:
         balances.upsert(_add_up(changes.where(F.isnotnull("entry_id"))), name)
         totals = balances.read()
-        reports.append(as_report(totals), name)
+        reports.add_batch(as_report(totals), name)
         reporter(metric, totals.agg(F.sum("change")).first()[0] or 0)
 
     redeliveries = Copies(["entry_id"], F.col("at_ms"))

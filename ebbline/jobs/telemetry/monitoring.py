@@ -7,13 +7,13 @@ from ebbline.jobs.telemetry.frames import (
     FRAME_ID,
     TURBINE,
     VIBRATION_TOPIC,
-    channel_entries,
-    for_each_new_frame,
     parse_frames,
+    redeliveries,
 )
 from ebbline.operators.merging import latest_per_key
 from ebbline.operators.windows import Windows
 from ebbline.sinks.tables import KeyedTable
+from ebbline.streaming.copies import for_each_new
 from ebbline.streaming.runs import Run, upsert_updates
 
 CHANNEL_WINDOW = (*TURBINE, "channel_id", "window_start")
@@ -50,13 +50,21 @@ def track_channel_peaks(
     records: DataFrame, output: str, run: Run, size_ms: int = 10_000, topic: str = VIBRATION_TOPIC
 ) -> DataFrame:
     """Keep the mean and highest peak per turbine channel and window of measuring time."""
-    table = channel_peak_table(records.sparkSession, output)
-    peak = F.col("peak")
+    table = run.watched(channel_peak_table(records.sparkSession, output))
+    messages, peak = records.where(F.col("topic") == topic), F.col("peak")
+
+    def keep_peaks(batch: DataFrame) -> DataFrame:
+        peaks = F.transform_values("channel", lambda _, entry: entry["peak"]).alias("peaks")
+        return parse_frames(batch, topic).select(*FRAME_ID, *TURBINE, "time_ms", peaks)
 
     def summarize(frames: DataFrame) -> DataFrame:
-        readings = channel_entries(frames, *TURBINE, "time_ms").where(peak.isNotNull())
+        readings = frames.select("*", F.explode("peaks").alias("channel_id", "peak"))
+        windowed = Windows(size_ms).assign(readings.where(peak.isNotNull()), "time_ms")
         alone = {"n_readings": F.lit(1), "mean_peak": peak, "max_peak": peak}
-        return _pool_peaks(Windows(size_ms).assign(readings, "time_ms").withColumns(alone))
+        return _pool_peaks(windowed.withColumns(alone))
+
+    def add(frames: DataFrame, name: str) -> None:
+        table.upsert(summarize(frames), name)
 
-    for_each_new_frame(records, topic, lambda new, name: table.upsert(summarize(new), name), run)
-    return table.read(summarize(parse_frames(records, topic)).schema)
+    for_each_new(messages, redeliveries(), add, run, reduce=keep_peaks)
+    return table.read(summarize(keep_peaks(messages)).schema)

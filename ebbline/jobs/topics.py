@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.text import decode_utf8
 from ebbline.operators.routing import rebalance
+from ebbline.sinks.outputs import as_lines
 from ebbline.sinks.tables import CommitTable
 from ebbline.sources.topics import MESSAGE_ID, Consumer, stream_topics
 from ebbline.streaming.copies import Copies, append_new, for_each_new
@@ -47,12 +48,13 @@ def consume_topics(
 def archive_topic(records: DataFrame, output: str, run: Run, topic: str = SPEED_TOPIC) -> DataFrame:
     """Write a streamed topic's readable messages to text files, and count the lines there."""
     readable = decode_messages(records.where(F.col("topic") == topic)).where("status = 'ok'")
-    files = CommitTable(records.sparkSession, output, "text")
-    line = F.col("msg_text").alias("line_text")
-    for_each_new(
-        readable, _redeliveries(), lambda new, name: files.append(new.select(line), name), run
-    )
-    lines = files.read(readable.select(line).schema)
+    files = run.watched(CommitTable(records.sparkSession, output, "text"))
+
+    def archive(messages: DataFrame, name: str) -> None:
+        files.append(as_lines(messages, "msg_text"), name)
+
+    for_each_new(readable, _redeliveries(), archive, run)
+    lines = files.read(readable.select("msg_text").schema).toDF("line_text")
     return lines.groupBy("line_text").agg(F.count("*").alias("n_lines"))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ebbline.functions.text import text_or_null
 from ebbline.operators.joins import every_combination, filled_join, lookup_join
 from ebbline.operators.ranking import sort_partitions, top_rows, top_rows_per_group
-from ebbline.operators.routing import occupy_cores
 
 
 def pair_names_and_cities(names: DataFrame, cities: DataFrame, how: str = "inner") -> DataFrame:
@@ -93,4 +92,4 @@ def top_names(names: DataFrame, n: int = 3) -> DataFrame:
 def sort_names_in_place(names: DataFrame) -> DataFrame:
     """Sort each partition by ascending user and descending name, without ordering the whole."""
     order = [F.asc_nulls_first("user_id"), F.desc_nulls_last("user_name")]
-    return sort_partitions(occupy_cores(names), order)
+    return sort_partitions(names, order)

@@ -5,7 +5,7 @@ are skipped. In event time the slower input's watermark decides what is late, an
 ended no longer holds it back. At equal arrival times, left comes before right.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.time import MINUTE_MS, clock_ms, window_start
@@ -22,14 +22,15 @@ from ebbline.operators.joins import balanced_join, balanced_multi_join, filled_j
 from ebbline.operators.lateness import Lateness
 from ebbline.operators.ranking import top_rows
 from ebbline.operators.windows import Windows
-from ebbline.session import scratch_path
 from ebbline.sinks.tables import CommitTable
-from ebbline.sources.replay import Replay
-from ebbline.streaming.closed_windows import OnArrival, OnWatermark, Process, process_closed_windows
-from ebbline.streaming.runs import Mode, Run, with_heartbeat
+from ebbline.streaming.closed_windows import OnArrival, OnWatermark, process_closed_windows
+from ebbline.streaming.keyed_windows import Keyed, WindowJoin, join_windows
+from ebbline.streaming.runs import Run, with_heartbeat
 
 JOIN_DELAY_MS = 5_100
 ARRIVAL_WINDOW_MS = 5_000
+IDLE_MS = 10_000
+CLOCK_INTERVAL_MS = 250
 
 
 def _side(records: DataFrame, input_no: int, **renamed: str) -> DataFrame:
@@ -46,19 +47,21 @@ def _right(records: DataFrame, **more: str) -> DataFrame:
     return _side(records, RIGHT, right_seq="seq", right_payload="payload", **more)
 
 
-def _timed_pairs(records: DataFrame, most_rows: int) -> DataFrame:
-    left, right = _left(records, left_ms="event_ms"), _right(records, right_ms="event_ms")
-    hot_keys = find_hot_keys(records, KEYED_WINDOW, most_rows=most_rows)
-    return balanced_join(left, right, KEYED_WINDOW, hot_keys=hot_keys).select(
-        "left_seq",
-        "right_seq",
-        "window_start",
-        "event_key",
-        "left_payload",
-        "right_payload",
-        "left_ms",
-        "right_ms",
-    )
+def _event_pairs(left: DataFrame, right: DataFrame, *more: Column) -> WindowJoin:
+    def pair(left: Column, right: Column) -> list[Column | str]:
+        return [
+            left["seq"].alias("left_seq"),
+            right["seq"].alias("right_seq"),
+            "window_start",
+            left["event_key"].alias("event_key"),
+            left["payload"].alias("left_payload"),
+            right["payload"].alias("right_payload"),
+            left["event_ms"].alias("left_ms"),
+            right["event_ms"].alias("right_ms"),
+            *more,
+        ]
+
+    return WindowJoin(Keyed(complete(left)), Keyed(complete(right)), pair)
 
 
 def join_event_windows(
@@ -70,9 +73,58 @@ def join_event_windows(
     delay_ms: int = JOIN_DELAY_MS,
 ) -> DataFrame:
     """Pair the timely records of two streams that share a key and an event-time window."""
-    rule = OnWatermark(Lateness(Windows(size_ms), delay_ms))
-    inputs = [complete(left), complete(right)]
-    return process_closed_windows(inputs, rule, _timed_pairs, output, run)
+    return join_windows(_event_pairs(left, right), output, run, size_ms, delay_ms)
+
+
+def join_despite_idle_input(
+    left: DataFrame,
+    right: DataFrame,
+    output: str,
+    run: Run,
+    size_ms: int = WINDOW_MS,
+    delay_ms: int = JOIN_DELAY_MS,
+    idle_ms: int = IDLE_MS,
+) -> DataFrame:
+    """Join two streams per key and window, and keep closing windows while one of them is silent.
+
+    An input is idle once its latest record arrived more than ``idle_ms`` before the current one.
+    ``closed_at_ms`` is the arrival time of the record that closed the pair's window.
+    """
+    join = _event_pairs(left, right, F.col("closed_at.arrival_ms").alias("closed_at_ms"))
+    return join_windows(join, output, run, size_ms, delay_ms, idle_ms)
+
+
+def join_reveals_to_clicks(
+    actions: DataFrame,
+    output: str,
+    run: Run,
+    size_ms: int = WINDOW_MS,
+    delay_ms: int = JOIN_DELAY_MS,
+) -> DataFrame:
+    """Match streamed showings to the clicks of the same user, feed entry and event-time window.
+
+    A redelivered action counts once. ``reaction_ms`` is negative if the click's time is earlier.
+    """
+
+    def side(action_type: str) -> Keyed:
+        rows = actions.where(F.col("action_type") == action_type)
+        return Keyed(rows, ("user_id", "feed_id"), "event_ms", ("arrival_ms", "action_id"), True)
+
+    def reaction(reveal: Column, click: Column) -> list[Column | str]:
+        return [
+            reveal["action_id"].alias("reveal_id"),
+            click["action_id"].alias("click_id"),
+            reveal["user_id"].alias("user_id"),
+            reveal["feed_id"].alias("feed_id"),
+            "window_start",
+            reveal["event_ms"].alias("reveal_ms"),
+            click["event_ms"].alias("click_ms"),
+            (click["event_ms"] - reveal["event_ms"]).alias("reaction_ms"),
+            reveal["attrs"].alias("reveal_attrs"),
+        ]
+
+    join = WindowJoin(side("reveal"), side("click"), reaction)
+    return join_windows(join, output, run, size_ms, delay_ms)
 
 
 def outer_join_event_windows(
@@ -175,68 +227,24 @@ def join_arrival_windows(
     left: DataFrame, right: DataFrame, output: str, run: Run, size_ms: int = ARRIVAL_WINDOW_MS
 ) -> DataFrame:
     """Pair the records of two streams that share a key and a window of recorded arrival time."""
-    rule = OnArrival(Windows(size_ms))
-    inputs = [complete(left), complete(right)]
-    return process_closed_windows(inputs, rule, _timed_pairs, output, run)
-
-
-def _on_the_clock(
-    left: DataFrame, right: DataFrame, process: Process, output: str, run: Run, size_ms: int
-) -> DataFrame:
-    """A record arrives when its micro-batch starts, and needs no ``arrival_ms`` of its own.
-
-    Heartbeats have no key and so no partner; they only close the last window of an idle stream.
-    """
-    inputs = [with_heartbeat(complete(left)), complete(right)]
-    stamped = [rows.withColumn("arrival_ms", clock_ms()) for rows in inputs]
-    rule = OnArrival(Windows(size_ms), shared_clock=True)
-    return process_closed_windows(stamped, rule, process, output, run)
+    join, rule = _event_pairs(left, right), OnArrival(Windows(size_ms))
+    return process_closed_windows(join.inputs(), rule, join.pairs, output, run)
 
 
 def join_clock_windows(
     left: DataFrame, right: DataFrame, output: str, run: Run, size_ms: int = ARRIVAL_WINDOW_MS
 ) -> DataFrame:
-    """Pair the records of two live streams that share a key and a window of the cluster's clock."""
-    return _on_the_clock(left, right, _timed_pairs, output, run, size_ms)
-
-
-def tally_clock_windows(
-    left: DataFrame, right: DataFrame, output: str, run: Run, size_ms: int = ARRIVAL_WINDOW_MS
-) -> DataFrame:
-    """Join two live streams by key and clock window, giving equal pairs of payloads one row.
+    """Pair the records of two live streams that share a key and a window of the cluster's clock.
 
-    A backlog that is read at once falls into a single window, where the pairs of a busy key grow
-    with the square of its records. Here each side is counted first, and ``n_pairs`` says for how
-    many pairs a row stands.
+    A record arrives when its micro-batch starts, and needs no ``arrival_ms`` of its own. So limit
+    the batches to what can be read within a window.
     """
-
-    def tally(records: DataFrame, most_rows: int) -> DataFrame:
-        counts = records.groupBy("input_no", *KEYED_WINDOW, "payload").count()
-        lefts = _side(counts, LEFT, left_payload="payload", n_left="count")
-        rights = _side(counts, RIGHT, right_payload="payload", n_right="count")
-        n_pairs = (F.col("n_left") * F.col("n_right")).alias("n_pairs")
-        hot_keys = find_hot_keys(records, KEYED_WINDOW, most_rows=most_rows)
-        pairs = balanced_join(lefts, rights, KEYED_WINDOW, hot_keys=hot_keys)
-        return pairs.select(*KEYED_WINDOW, "left_payload", "right_payload", n_pairs)
-
-    return _on_the_clock(left, right, tally, output, run, size_ms)
-
-
-def replay_window_join(
-    left: DataFrame,
-    right: DataFrame,
-    output: str,
-    slices: int = 3,
-    size_ms: int = WINDOW_MS,
-    delay_ms: int = JOIN_DELAY_MS,
-) -> DataFrame:
-    """Rehearse the live window join on stored history, with a restart after each slice."""
-    folder = scratch_path(left.sparkSession, "replay")
-    replay = Replay([left, right], folder, slices)
-    for is_last in replay:
-        run = Run(f"{folder}/checkpoint", Mode.FINISH if is_last else Mode.PAUSE)
-        pairs = join_event_windows(*replay.streams, output, run, size_ms, delay_ms)
-    return pairs
+    join = _event_pairs(*[rows.withColumn("arrival_ms", clock_ms()) for rows in (left, right)])
+    lefts, rights = join.inputs()
+    # Heartbeats have no key and so no partner; they only close the last window of an idle stream.
+    inputs = [with_heartbeat(lefts).withColumn("arrival_ms", clock_ms()), rights]
+    rule = OnArrival(Windows(size_ms), shared_clock=True)
+    return process_closed_windows(inputs, rule, join.pairs, output, run.every(CLOCK_INTERVAL_MS))
 
 
 def backfill_window_join(

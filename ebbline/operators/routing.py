@@ -11,12 +11,17 @@ from ebbline.session import shuffle_partitions
 ERROR_ROUTE = "error"
 
 
-def unite(inputs: Sequence[DataFrame]) -> DataFrame:
-    """All rows of all inputs, duplicates included. Differing types are refused, not converted."""
+def require_same_types(inputs: Sequence[DataFrame]) -> None:
+    """Refuse inputs that a union would have to convert."""
     expected = dict(inputs[0].dtypes)
     for rows in inputs[1:]:
         if dict(rows.dtypes) != expected:
             raise TypeError(f"cannot unite {expected} with {dict(rows.dtypes)}")
+
+
+def unite(inputs: Sequence[DataFrame]) -> DataFrame:
+    """All rows of all inputs, duplicates included. Differing types are refused, not converted."""
+    require_same_types(inputs)
     return reduce(DataFrame.unionByName, inputs)
 
 
@@ -68,12 +73,6 @@ def rebalance(rows: DataFrame, tasks: int) -> DataFrame:
     return rows.repartition(tasks).withColumn("task_no", F.spark_partition_id())
 
 
-def occupy_cores(rows: DataFrame) -> DataFrame:
-    """Spread a table that has fewer partitions than there are cores; leave any other in place."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def replicate(rows: DataFrame, copies: int) -> DataFrame:
     """Every row ``copies`` times, numbered from 0 in ``copy_no``."""
     if copies < 1:

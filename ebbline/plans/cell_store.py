@@ -11,7 +11,7 @@ from ebbline.sources.tables import read_table, stream_portions, table_path
 
 def _new_store(spark: SparkSession, data_dir: str) -> str:
     path = scratch_path(spark, "cell-store")
-    cell_store.import_puts(read_table(spark, data_dir, "store_cells"), path)
+    cell_store.import_puts(read_table(spark, data_dir, "store_cells"), path, "history")
     return path
 
 

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.jobs import event_windows, key_counts
-from ebbline.plans.common import TRACED_EVENTS_SQL, complete_sql, floor_sql, fresh_run
+from ebbline.plans.common import (
+    EARLIER_SQL,
+    PAYLOAD_NUMBER_SQL,
+    TRACED_EVENTS_SQL,
+    complete_sql,
+    floor_sql,
+    fresh_run,
+)
 from ebbline.session import scratch_path
 from ebbline.sources.tables import read_table, stream_portions, stream_table
 
@@ -90,6 +97,26 @@ STREAM_WINDOW_FOLD_SQL = f"""
     FROM {TRACED_EVENTS_SQL} WHERE NOT {_LATE_SQL} GROUP BY event_key, window_start"""
 
 
+def stream_window_custom_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's level per 10-second window, where only a change of more than 10 counts."""
+    events = stream_table(spark, data_dir, "keyed_events")
+    return event_windows.track_levels(events, *fresh_run(spark, "levels"))
+
+
+STREAM_WINDOW_CUSTOM_REDUCE_SQL = f"""
+    WITH readings AS (
+        SELECT *, ({PAYLOAD_NUMBER_SQL})::BIGINT AS number,
+            greatest(0, max(event_ms) OVER (ORDER BY arrival_ms, seq {EARLIER_SQL})) AS newest
+        FROM {complete_sql("keyed_events")} WHERE number IS NOT NULL),
+    reduced AS (
+        SELECT event_key, window_start, count(*) AS n_readings, list_reduce(
+            list([number, 0] ORDER BY arrival_ms, seq),
+            lambda a, b: CASE WHEN abs(b[1] - a[1]) > 10 THEN [b[1], a[2] + 1] ELSE a END) AS state
+        FROM readings WHERE NOT {_LATE_SQL} GROUP BY event_key, window_start)
+    SELECT event_key, window_start, state[1] AS level, state[2] AS n_changes, n_readings
+    FROM reduced"""
+
+
 def window_fold_longer_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window fold with 100 ms more delay, and the records that this rescues."""
     return event_windows.refold_windows(read_table(spark, data_dir, "keyed_events"))

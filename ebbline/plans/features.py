@@ -6,7 +6,7 @@ from ebbline.jobs import features
 from ebbline.jobs.click_model import score_new_showings
 from ebbline.plans.common import floor_sql, fresh_run
 from ebbline.session import scratch_path
-from ebbline.sources.tables import read_table, stream_portions, stream_table
+from ebbline.sources.tables import read_table, stream_portions
 
 _ACTIONS_SQL = "(SELECT DISTINCT * FROM feed_actions)"
 
@@ -53,7 +53,7 @@ STREAM_MERGE_FEED_FEATURES_SQL = _merged_records_sql(
 
 def stream_user_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of users' clicks, showings and click rates after all actions."""
-    actions = stream_table(spark, data_dir, "feed_actions")
+    actions = stream_portions(spark, data_dir, "feed_actions")
     return features.track_user_clicks(actions, *fresh_run(spark, "user-clicks"))
 
 

@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.jobs import number_streams
 from ebbline.plans.common import PAYLOAD_NUMBER_SQL, floor_sql, fresh_run
 from ebbline.session import scratch_path
-from ebbline.sources.tables import read_table, stream_portions, stream_table
+from ebbline.sources.tables import (
+    LIVE_PORTION_BYTES_PER_CORE,
+    read_table,
+    stream_portions,
+    stream_table,
+)
 
 _HOPPING_SQL = f"""(
     SELECT *, {floor_sql("arrival_ms", 10000)} AS window_start FROM number_ticks
@@ -63,7 +68,7 @@ STREAM_REPLICATED_WINDOW_SUM_SQL = _window_sum_sql("number_ticks", copies=4)
 
 def live_clock_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of the numbers that the cluster read within the same 2 seconds."""
-    ticks = stream_portions(spark, data_dir, "number_ticks")
+    ticks = stream_portions(spark, data_dir, "number_ticks", LIVE_PORTION_BYTES_PER_CORE)
     return number_streams.sum_clock_windows(ticks, *fresh_run(spark, "clock-sum"))
 
 

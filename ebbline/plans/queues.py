@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.jobs import queues
 from ebbline.plans.common import floor_sql, fresh_run
-from ebbline.sources.tables import read_table, stream_table
+from ebbline.sources.tables import LIVE_PORTION_BYTES_PER_CORE, read_table, stream_portions
 
 
 def pending_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,5 +28,5 @@ PENDING_GAUGE_SQL = f"""
 
 def live_pending_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of the pending-job metric that were made while the queue log was streamed."""
-    log = stream_table(spark, data_dir, "queue_log")
+    log = stream_portions(spark, data_dir, "queue_log", LIVE_PORTION_BYTES_PER_CORE)
     return queues.report_pending(log, *fresh_run(spark, "pending-report"))

@@ -11,7 +11,12 @@ from ebbline.plans.common import (
     merged_inputs_sql,
 )
 from ebbline.session import scratch_path
-from ebbline.sources.tables import read_table, stream_portions, stream_table
+from ebbline.sources.tables import (
+    LIVE_PORTION_BYTES_PER_CORE,
+    read_table,
+    stream_portions,
+    stream_table,
+)
 
 SIDES = ("keyed_events", "city_events")
 
@@ -44,13 +49,65 @@ STREAM_WINDOW_JOIN_SQL = f"""
     FROM l JOIN r USING (event_key, window_start)"""
 
 
-def stream_window_join_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window join's pairs when the history arrives in three slices with restarts between."""
-    output = scratch_path(spark, "replayed-join")
-    return window_joins.replay_window_join(*_tables(spark, data_dir), output).drop("window_start")
+def stream_idle_input_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window join's pairs if an input that is silent for over 10 seconds is not waited for."""
+    output, run = fresh_run(spark, "idle-input-join")
+    pairs = window_joins.join_despite_idle_input(*_streams(spark, data_dir), output, run)
+    return pairs.select("left_seq", "right_seq", "event_key", "window_start", *pairs.columns[4:])
+
+
+def _input_state_sql(no: int) -> str:
+    own = f"FILTER (input_no = {no})"
+    return f"""
+        greatest(0, max(event_ms) {own} OVER so_far) AS mark_{no},
+        coalesce(place >= max(place) {own} OVER (), true) AS ended_{no},
+        arrival_ms - coalesce(max(arrival_ms) {own} OVER so_far, min(arrival_ms) OVER ()) > 10000
+            AS silent_{no}"""
+
+
+STREAM_IDLE_INPUT_JOIN_SQL = f"""
+    WITH states AS (
+        SELECT *, {_input_state_sql(0)}, {_input_state_sql(1)}
+        FROM {MERGED_EVENTS_SQL} WINDOW so_far AS (ORDER BY place)),
+    marked AS (
+        SELECT *, max(least(
+            CASE WHEN NOT ended_0 AND (ended_1 OR NOT silent_0) THEN mark_0 END,
+            CASE WHEN NOT ended_1 AND (ended_0 OR NOT silent_1) THEN mark_1 END,
+            9223372036854775807)) OVER (ORDER BY place) - 5100 AS reach
+        FROM states),
+    closers AS (SELECT reach, min(place) AS place, min(arrival_ms) AS at_ms FROM marked GROUP BY 1),
+    kept AS (
+        SELECT marked.*, closers.at_ms
+        FROM marked ASOF JOIN closers ON marked.window_start + 9999 <= closers.reach
+        WHERE marked.place <= closers.place AND window_start + 9999 > -5100)
+    SELECT l.seq AS left_seq, r.seq AS right_seq, event_key, window_start,
+        l.payload AS left_payload, r.payload AS right_payload,
+        l.event_ms AS left_ms, r.event_ms AS right_ms, l.at_ms AS closed_at_ms
+    FROM (FROM kept WHERE input_no = 0) l
+        JOIN (FROM kept WHERE input_no = 1) r USING (event_key, window_start)"""
+
+
+def stream_reveal_click_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Showings with the clicks of the same user, feed entry and 10-second event-time window."""
+    actions = stream_table(spark, data_dir, "feed_actions")
+    return window_joins.join_reveals_to_clicks(actions, *fresh_run(spark, "reveal-click-join"))
+
+
+def _actions_of_type_sql(action_type: str) -> str:
+    return f"""(
+        SELECT DISTINCT action_id AS seq, arrival_ms, event_ms, user_id, feed_id, attrs,
+            {floor_sql("event_ms", 10000)} AS window_start
+        FROM feed_actions WHERE action_type = '{action_type}'
+            AND user_id IS NOT NULL AND feed_id IS NOT NULL AND event_ms IS NOT NULL)"""
 
 
-STREAM_WINDOW_JOIN_REPLAY_SQL = STREAM_WINDOW_JOIN_SQL
+STREAM_REVEAL_CLICK_JOIN_SQL = f"""
+    WITH merged AS {merged_inputs_sql(*map(_actions_of_type_sql, ("reveal", "click")))},
+    {_KEPT_SIDES_SQL}
+    SELECT l.seq AS reveal_id, r.seq AS click_id, user_id, feed_id, window_start,
+        l.event_ms AS reveal_ms, r.event_ms AS click_ms, r.event_ms - l.event_ms AS reaction_ms,
+        l.attrs AS reveal_attrs
+    FROM l JOIN r USING (user_id, feed_id, window_start)"""
 
 
 def stream_window_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +173,9 @@ STREAM_ARRIVAL_WINDOW_JOIN_SQL = f"""
 
 
 def live_clock_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counted pairs of payloads with the same key that were read within the same 5 seconds."""
-    streams = [stream_portions(spark, data_dir, side) for side in SIDES]
-    return window_joins.tally_clock_windows(*streams, *fresh_run(spark, "clock-join"))
+    """Pairs of records with the same key that the cluster read within the same 5 seconds."""
+    sides = [stream_portions(spark, data_dir, side, LIVE_PORTION_BYTES_PER_CORE) for side in SIDES]
+    return window_joins.join_clock_windows(*sides, *fresh_run(spark, "clock-join"))
 
 
 def window_join_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Simple outputs: one folder per route, text files and the console."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ebbline.session import cached
-from ebbline.streaming.runs import Run
+from ebbline.operators.ranking import ROW_INDEX_MASK
+
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_routes(rows: DataFrame, route: str, output: str) -> DataFrame:
@@ -16,18 +18,23 @@ def write_routes(rows: DataFrame, route: str, output: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(output).select(*rows.columns)
 
 
-def write_lines(rows: DataFrame, column: str, output: str) -> None:
-    """Write the non-null texts of a column as UTF-8 lines to the new folder ``output``."""
-    rows.select(column).dropna().write.text(output)
+def as_lines(rows: DataFrame, column: str) -> DataFrame:
+    """The non-null texts of a column, ready to be written as one text file per partition.
 
+    Readers drop a file's byte-order mark, so a file whose first text starts like one gets its own.
+    """
+    text, row_no = F.col(column), F.monotonically_increasing_id().bitwiseAND(ROW_INDEX_MASK)
+    mark = F.when((row_no == 0) & text.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    return rows.where(text.isNotNull()).select(F.concat_ws("", mark, text).alias("line_text"))
 
-def print_stream(stream: DataFrame, run: Run, rows_per_batch: int = 20) -> None:
-    """Print the first new or changed rows of every micro-batch, to watch a stream by eye."""
-    run.for_each_batch(stream, lambda batch, _: _show(batch, rows_per_batch), "update")
+
+def write_lines(rows: DataFrame, column: str, output: str) -> None:
+    """Write the non-null texts of a column as UTF-8 lines to the new folder ``output``."""
+    as_lines(rows, column).write.text(output)
 
 
-def _show(batch: DataFrame, rows: int) -> None:
-    # A stateful stream needs all of its batch computed, not just the rows that are shown.
-    with cached(batch):
-        print(f"{batch.count()} rows")
-        batch.show(rows, truncate=False)
+def print_rows(rows: DataFrame, most: int) -> None:
+    """Print how many rows there are and the first ``most`` of them, to watch a job by eye."""
+    if n_rows := rows.count():
+        print(f"{n_rows} rows")
+        rows.show(most, truncate=False)

@@ -53,6 +53,7 @@ class CommitTable:
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
         self._spark = spark
         self._format = file_format
+        self._watchers: list[Callable[[DataFrame], None]] = []
         self._folder = Folder(spark, path)
         self._commits = list(map(Commit.of_folder, self._folder.subfolders_with("_SUCCESS")))
 
@@ -82,7 +83,20 @@ class CommitTable:
         self, rows: DataFrame, name: str | None = None, notes: Mapping | None = None
     ) -> bool:
         """Add rows. Returns false, and does nothing, if a write of this name has happened."""
-        return self._commit(rows, self.next_number, name, notes)
+        is_new = self._commit(rows, self.next_number, name, notes)
+        for watcher in self._watchers if is_new else ():
+            watcher(self._read(self._commits[-1:]).drop(COMMIT_NO))
+        return is_new
+
+    def add_batch(self, rows: DataFrame, name: str, notes: Mapping | None = None) -> bool:
+        """Like ``append``, for one of an endless series: the number of folders stays bounded."""
+        if self.number_of(name) is None:
+            self.consolidate(lambda recent: recent)
+        return self.append(rows, name, notes)
+
+    def watch(self, watcher: Callable[[DataFrame], None]) -> None:
+        """Pass the rows of every further append to ``watcher``, once they are committed."""
+        self._watchers.append(watcher)
 
     def replace(
         self, rows: DataFrame, name: str | None = None, notes: Mapping | None = None
@@ -168,12 +182,18 @@ class KeyedTable:
         self.commits = CommitTable(spark, path)
         self._merge = merge
 
-    def upsert(self, rows: DataFrame, name: str | None = None) -> bool:
+    def upsert(
+        self, rows: DataFrame, name: str | None = None, notes: Mapping | None = None
+    ) -> bool:
         """Merge in at most one row per key. Returns false if this name was written before."""
         if self.commits.number_of(name) is not None:
             return False
         self.commits.consolidate(lambda old: self._numbered(self._merged(old)))
-        return self.commits.append(self._numbered(rows), name)
+        return self.commits.append(self._numbered(rows), name, notes)
+
+    def watch(self, watcher: Callable[[DataFrame], None]) -> None:
+        """Pass the rows of every further upsert to ``watcher``, once they are committed."""
+        self.commits.watch(watcher)
 
     def read(self, if_unwritten: StructType | None = None) -> DataFrame:
         """The current row of every key."""

@@ -1,6 +1,6 @@
 """Publish messages to a Kafka topic or to a Parquet folder that stands for one."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +48,20 @@ class Topic:
         self._options = producer_options(destination.removeprefix(KAFKA_PREFIX), properties)
         is_kafka = destination.startswith(KAFKA_PREFIX)
         self._table = None if is_kafka else CommitTable(spark, destination)
+        self._watchers: list[Callable[[DataFrame], None]] = []
+
+    def watch(self, watcher: Callable[[DataFrame], None]) -> None:
+        """Pass every further batch of messages to ``watcher``, once it is sent."""
+        self._watchers.append(watcher)
 
     def send(self, messages: DataFrame, name: str) -> None:
         """Send a named batch of messages."""
         if self._table is None:
             messages.write.format("kafka").options(**self._options).save()
         else:
-            self._table.append(messages, name)
+            self._table.add_batch(messages, name)
+        for watcher in self._watchers:
+            watcher(messages)
 
     def sent(self, schema: StructType) -> DataFrame | None:
         """The messages in the folder; nothing for Kafka."""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.files import Folder
 
 PORTION_BYTES_PER_CORE = 2**29
+# For jobs that follow the clock: about what a core gets through in a second or two.
+LIVE_PORTION_BYTES_PER_CORE = 2**23
 
 _EVENT = (
     "seq bigint, source_no int, arrival_ms bigint, event_key string, payload string, "
@@ -92,12 +94,15 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, table), SCHEMAS[table])
 
 
-def stream_portions(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def stream_portions(
+    spark: SparkSession, data_dir: str, table: str, bytes_per_core: int | None = None
+) -> DataFrame:
     """Like ``stream_table``, for a job that takes its rows in any order.
 
-    A large backlog comes in portions of a few tasks per core, so a failure repeats only one.
+    A backlog comes in portions of whole files, by default of ``PORTION_BYTES_PER_CORE``, so a
+    failure repeats only one.
     """
-    portion = PORTION_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    portion = (bytes_per_core or PORTION_BYTES_PER_CORE) * spark.sparkContext.defaultParallelism
     return stream_parquet(
         spark, table_path(data_dir, table), SCHEMAS[table], bytes_per_batch=portion
     )

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.files import Folder
-from ebbline.operators.routing import unite
 from ebbline.operators.windows import Windows
-from ebbline.streaming.runs import Mode, Run, append_to_files
+from ebbline.streaming.runs import FINISHED_MESSAGE, Mode, Run, append_to_files
 
 # Times are followed up to about 3,000 years on either side of 1970.
 HORIZON_MS = 10**14
@@ -18,58 +17,51 @@ END_MARKERS = ("advance", "emit")
 
 
 def aggregate_windows(
-    inputs: Sequence[DataFrame],
+    stream: DataFrame,
+    keys: Sequence[str],
     time_column: str,
-    size_ms: int,
     aggregates: Mapping[str, Column],
     output: str,
     run: Run,
-    keys: Sequence[str] = (),
-    delay_ms: int | None = None,
-    having: Column | None = None,
+    size_ms: int,
+    delay_ms: int,
 ) -> DataFrame:
-    """Write each tumbling window's aggregates once, after the slowest input has passed it.
-
-    With ``delay_ms``, rows that come too far out of order are dropped. Without it each input must
-    be in time order from batch to batch, and the job fails rather than lose a row unnoticed.
+    """Write each tumbling window's aggregates once, dropping rows too far out of order.
 
     Spark never emits a window that its watermark has not passed. To finish, end markers beyond
-    all times therefore follow each input once that has been read completely.
+    all times therefore follow the input once that has been read completely. Any row after them
+    would be dropped, so it fails its micro-batch instead.
     """
-    spark = inputs[0].sparkSession
-    lossless, delay_ms = delay_ms is None, delay_ms or 0
+    spark = stream.sparkSession
     markers = Folder(spark, f"{run.checkpoint}/end")
     markers.create()
+    end_markers = spark.readStream.option("maxFilesPerTrigger", 1).text(markers.path)
     # Spark's watermark starts at 1970 and would drop anything older, so it is shown a clock that
     # runs a whole number of windows ahead.
     lead_ms = (HORIZON_MS // size_ms + 1) * size_ms
     time_ms = F.greatest(F.least(time_column, F.lit(HORIZON_MS)), F.lit(-HORIZON_MS))
     end_of_time = F.timestamp_millis(F.lit(3 * lead_ms + delay_ms)).alias("_clock")
 
-    def watermarked(rows: DataFrame) -> DataFrame:
-        end_markers = spark.readStream.option("maxFilesPerTrigger", 1).text(markers.path)
+    def totals(rows: DataFrame) -> DataFrame:
         return (
             Windows(size_ms)
             .assign(rows, time_column)
             .withColumn("_clock", F.timestamp_millis(time_ms + lead_ms))
             .unionByName(end_markers.select(end_of_time), allowMissingColumns=True)
             .withWatermark("_clock", f"{delay_ms} milliseconds")
+            .groupBy(*keys, "window_start", F.window("_clock", f"{size_ms} milliseconds"))
+            .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+            .drop("window")
         )
 
-    totals = (
-        unite([watermarked(rows) for rows in inputs])
-        .groupBy(*keys, "window_start", F.window("_clock", f"{size_ms} milliseconds"))
-        .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-        .drop("window")
-    )
-    if having is not None:
-        totals = totals.where(having)
-
-    unwritten = [name for name in END_MARKERS if not markers.exists(name)]
-    if run.mode is Mode.FINISH and unwritten:
+    if not markers.exists(END_MARKERS[0]):
+        if run.mode is not Mode.FINISH:
+            return append_to_files(totals(stream), output, run)
         # The markers' batches will emit the closed windows, so no batch without data has to.
         busy_only = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", **run.settings}
-        append_to_files(totals, output, replace(run, settings=busy_only), lossless=lossless)
-        for name in unwritten:
+        append_to_files(totals(stream), output, replace(run, settings=busy_only))
+    for name in END_MARKERS:
+        if not markers.exists(name):
             markers.write_text(name, "end\n")
-    return append_to_files(totals, output, run, lossless=lossless)
+    refusal = F.assert_true(F.isnull(time_column), FINISHED_MESSAGE)
+    return append_to_files(totals(stream.where(refusal.isNull())), output, run)

@@ -5,16 +5,16 @@ batches were cut, and its state puts a hot key into one task. Here each micro-ba
 batch job over the new records and those still waiting, which are kept in a Parquet table beside
 the checkpoint. Lateness is exact, and folds and joins can split hot keys.
 
-Each input has to be delivered in its own arrival order, but one may run ahead of another, and the
-order within a micro-batch does not matter. A silent input holds all windows open until the run
-declares that it has ended.
+Each input has to be delivered in its own arrival order, or the job fails before it writes anything.
+One input may run ahead of another, and the order within a micro-batch does not matter. A silent
+input holds all windows open until the run declares that it has ended, or the rule that it is idle.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import LONG_MAX, LONG_MIN
@@ -23,7 +23,8 @@ from ebbline.operators.lateness import Lateness, Timeline
 from ebbline.operators.windows import Windows
 from ebbline.session import empty_table
 from ebbline.sinks.tables import CommitTable
-from ebbline.streaming.runs import Mode, Run
+from ebbline.streaming.ordering import OrderGuard
+from ebbline.streaming.runs import FINISHED_MESSAGE, Mode, Run
 
 Process = Callable[[DataFrame, int], DataFrame]
 
@@ -36,12 +37,23 @@ class Progress:
     running: set[int]
     last: dict[int, Position] = field(default_factory=dict)
     open_from: int = LONG_MIN
+    first_ms: int | None = None
+    judged: Position | None = None
+    """For a rule that does not wait for every input: where it began, and how far it has got."""
+    recall_from_ms: int | None = None
+    """The rule has to see the records that arrived from then on again, whatever their window."""
 
     def advance(self, last: Mapping[int, Position]) -> None:
         """Take note of the last records that a micro-batch has shown."""
         for input_no, position in last.items():
             self.last[input_no] = max(position, self.last.get(input_no, position))
 
+    def reached(self, n_inputs: int) -> dict[int, Position]:
+        """Per input, the position up to which no new record can be taken in any more."""
+        limits = {no: filter(None, [self.last.get(no), self.judged]) for no in self.running}
+        reached = {no: max(limits.get(no, [NEVER]), default=None) for no in range(n_inputs)}
+        return {no: position for no, position in reached.items() if position}
+
     @property
     def frontier(self) -> Position | None:
         """The position up to which all inputs are known; none while one has sent nothing."""
@@ -54,6 +66,13 @@ class Progress:
         """The position of each input's final record; ``NEVER`` for one that is still running."""
         return self.last | dict.fromkeys(self.running, NEVER)
 
+    def needs(self, rule: "ClosingRule") -> Column:
+        """Whether a record still matters."""
+        is_open = rule.windows.latest_start(F.col(rule.time_column)) >= self.open_from
+        if self.recall_from_ms is None:
+            return is_open
+        return is_open | (F.col("arrival_ms") >= self.recall_from_ms)
+
     def to_notes(self) -> dict:
         """This progress as JSON values."""
         return vars(self) | {"running": sorted(self.running), "last": list(self.last.values())}
@@ -66,10 +85,11 @@ class Progress:
         if notes["rule"] != repr(rule):
             raise ValueError(f"this checkpoint belongs to other settings: {notes['rule']}")
         if not notes["running"]:
-            raise ValueError("the input of this checkpoint has been declared finished")
+            raise ValueError(FINISHED_MESSAGE)
         positions = [Position(*values) for values in notes["last"]]
         last = {position.input_no: position for position in positions}
-        return cls(notes["rule"], set(notes["running"]), last, notes["open_from"])
+        judged = notes.get("judged") and Position(*notes["judged"])
+        return cls(**notes | {"running": set(notes["running"]), "last": last, "judged": judged})
 
 
 class Settled(NamedTuple):
@@ -110,7 +130,7 @@ class OnWatermark:
         progress.advance(timeline.last)
         windowed = self.windows.assign(records, self.time_column)
         classified = self.lateness.classify(windowed, timeline, progress.ends)
-        kept = classified.where(~F.col("is_late")).select(*windowed.columns)
+        kept = classified.where(~F.col("is_late")).drop("is_late")
         return Settled(kept, self._first_open(timeline, progress), timeline.most_records)
 
     def _first_open(self, timeline: Timeline, progress: Progress) -> int:
@@ -170,31 +190,38 @@ def process_closed_windows(
     """
     stream = interleave(inputs)
     spark = stream.sparkSession
-    results = CommitTable(spark, output)
+    results, guard = run.watched(CommitTable(spark, output)), OrderGuard(spark, run)
     waiting = CommitTable(spark, f"{run.checkpoint}/waiting")
     nothing = empty_table(spark, stream.schema)
-    start, last_start = F.col("window_start"), rule.windows.latest_start(F.col(rule.time_column))
+    start = F.col("window_start")
 
     def step(batch: DataFrame, name: str, ended: Collection[int] = ()) -> None:
         # The waiting records are stored last, so their commit proves that the step is done.
         if waiting.number_of(name) is not None:
             return
         progress = Progress.resume(waiting.notes(), rule, len(inputs))
+        # Windows of arrival time notice by themselves when a record comes too late.
+        if not ended and rule.time_column != "arrival_ms":
+            batch = guard.admit(batch, progress.reached(len(inputs)), name)
         progress.running -= set(ended)
-        records = waiting.read(stream.schema).unionByName(batch)
+        stored = waiting.read(stream.schema)
+        records = stored.where(progress.needs(rule)).unionByName(batch)
 
         settled = rule.settle(records, progress)
         open_from = settled.open_from if progress.running else LONG_MAX
-        if open_from > progress.open_from:
+        closes_windows = open_from > progress.open_from
+        if closes_windows:
             closed = settled.kept.where((start >= progress.open_from) & (start < open_from))
-            results.append(process(closed, settled.most_records), name)
+            results.add_batch(process(closed, settled.most_records), name)
             progress.open_from = open_from
-            waiting.replace(records.where(last_start >= open_from), name, progress.to_notes())
+
+        is_needed, has_spent = progress.needs(rule), closes_windows and waiting.next_number > 0
+        if has_spent and (not progress.running or _is_mostly_spent(stored, is_needed)):
+            waiting.replace(records.where(is_needed), name, progress.to_notes())
         else:
-            waiting.consolidate(lambda rows: rows)
-            waiting.append(batch.where(last_start >= progress.open_from), name, progress.to_notes())
+            waiting.add_batch(batch.where(is_needed), name, progress.to_notes())
 
-    ending = range(len(inputs)) if run.mode is Mode.FINISH else sorted(run.ended_inputs)
+    ending = run.ending(len(inputs))
     if ending or run.mode is Mode.PAUSE:
         replace(run, mode=Mode.PAUSE).for_each_batch(stream, step)
     if ending:
@@ -203,4 +230,14 @@ def process_closed_windows(
         run.for_each_batch(stream, step)
     if results.next_number:
         return results.read()
-    return process(rule.windows.assign(nothing, rule.time_column), 0)
+    no_windows = rule.windows.assign(nothing, rule.time_column)
+    return process(no_windows.withColumn("closed_at", NEVER.column()), 0)
+
+
+def _is_mostly_spent(stored: DataFrame, is_needed: Column) -> bool:
+    """Whether a rewrite would drop at least as many records as it copies.
+
+    Waiting for that keeps the copying in proportion to the input, however long records wait.
+    """
+    n_needed, n_stored = stored.agg(F.count_if(is_needed), F.count("*")).first()
+    return 2 * n_needed <= n_stored

@@ -6,7 +6,7 @@ copies of a row to one task. Here copies are combined before the shuffle, and th
 Parquet table beside the checkpoint, of which a micro-batch reads only the minutes that it touches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,10 +39,17 @@ class Copies:
         return rows.dropDuplicates(self.identity)
 
 
-def for_each_new(stream: DataFrame, copies: Copies, handle: BatchHandler, run: Run) -> None:
+def for_each_new(
+    stream: DataFrame,
+    copies: Copies,
+    handle: BatchHandler,
+    run: Run,
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
     """Run the stream, and pass the rows that each micro-batch shows first to ``handle``.
 
-    After a failure ``handle`` may get the same rows again, under the same name.
+    After a failure ``handle`` may get the same rows again, under the same name. ``reduce`` can
+    shrink or drop rows before they are shuffled, as long as it keeps their identity.
     """
     seen = CommitTable(stream.sparkSession, f"{run.checkpoint}/seen")
     identity = list(copies.identity)
@@ -52,14 +59,15 @@ def for_each_new(stream: DataFrame, copies: Copies, handle: BatchHandler, run: R
         if seen.number_of(name) is not None:
             return
         shown = batch.select(*identity, window_start(copies.time_ms, MINUTE_MS).alias(_MINUTE))
-        fresh = copies.first_of_each(batch)
+        reduced = reduce(batch)
+        fresh = copies.first_of_each(reduced)
         if seen.next_number:
             earlier = seen.read()
             minutes = [row[0] for row in shown.select(_MINUTE).distinct().take(MAX_LISTED_MINUTES)]
             if len(minutes) < MAX_LISTED_MINUTES:
                 earlier = earlier.where(F.col(_MINUTE).isin(minutes))
             fresh = fresh.join(earlier.select(identity).distinct(), identity, "anti")
-        handle(fresh.select(*batch.columns), name)
+        handle(fresh.select(*reduced.columns), name)
         seen.consolidate(lambda identities: identities.distinct().orderBy(_MINUTE, *identity))
         seen.append(shown, name)
 
@@ -68,6 +76,6 @@ def for_each_new(stream: DataFrame, copies: Copies, handle: BatchHandler, run: R
 
 def append_new(stream: DataFrame, copies: Copies, output: str, run: Run) -> DataFrame:
     """Append each row to a table when it is first seen, and return the table's rows."""
-    table = CommitTable(stream.sparkSession, output)
-    for_each_new(stream, copies, table.append, run)
+    table = run.watched(CommitTable(stream.sparkSession, output))
+    for_each_new(stream, copies, table.add_batch, run)
     return table.read(stream.schema)

@@ -2,16 +2,24 @@
 
 A stateful function such as ``transformWithState`` is handed all rows of a key in one task. Here
 the state is a keyed table instead, so a step is an ordinary batch job that can split a hot key.
+The table is sorted by a hash bucket of the key, and a batch reads only the buckets that it touches.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ebbline.operators.arrivals import Position, interleave, last_positions
 from ebbline.session import cached, empty_table
 from ebbline.sinks.tables import CommitTable, KeyedTable, last_write_wins
+from ebbline.streaming.ordering import OrderGuard
 from ebbline.streaming.runs import Run
 
+# A batch that touches this many buckets would skip little, so it does not list them.
+MAX_LISTED_BUCKETS = 2_000
+_BUCKET = "_bucket"
+
 
 def process_with_state(
     stream: DataFrame,
@@ -26,21 +34,32 @@ def process_with_state(
 
     ``advance`` combines a batch with the state of its keys, which is ``None`` at first. From the
     outcome, ``emit`` takes the results and ``remember`` the new state of the keys that changed.
+    A batch that goes back in the order of ``arrival_ms`` and ``seq`` fails before any write.
     """
     spark = stream.sparkSession
-    results = CommitTable(spark, output)
-    state = KeyedTable(spark, f"{run.checkpoint}/state", last_write_wins([key]))
+    results, guard = run.watched(CommitTable(spark, output)), OrderGuard(spark, run)
+    newest, bucket = last_write_wins([_BUCKET, key]), F.hash(key).alias(_BUCKET)
+    state = KeyedTable(spark, f"{run.checkpoint}/state", lambda rows: newest(rows).orderBy(_BUCKET))
+
+    def state_of(batch: DataFrame) -> DataFrame:
+        keys, known = batch.select(key).distinct(), state.read()
+        buckets = [row[0] for row in keys.select(bucket).take(MAX_LISTED_BUCKETS)]
+        if len(buckets) < MAX_LISTED_BUCKETS:
+            known = known.where(F.col(_BUCKET).isin(buckets))
+        return known.drop(_BUCKET).join(keys, key, "semi")
 
     def step(batch: DataFrame, name: str) -> None:
         # The state is stored last, so its commit proves that the step is done.
         if state.commits.number_of(name) is not None:
             return
-        known = None
-        if state.commits.next_number:
-            known = state.read().join(batch.select(key).distinct(), key, "semi")
-        with cached(advance(batch, known)) as outcome:
-            results.append(emit(outcome), name)
-            state.upsert(remember(outcome), name)
+        reached = {0: Position(*last) for last in state.commits.notes().get("last", [])}
+        fresh = guard.admit(interleave([batch]), reached, name)
+        notes = {"last": list((reached | last_positions(fresh, 1)).values())}
+        known = state_of(fresh) if state.commits.next_number else None
+        with cached(advance(fresh.drop("input_no"), known)) as outcome:
+            results.add_batch(emit(outcome), name)
+            changed = remember(outcome).select("*", bucket)
+            state.upsert(changed.sortWithinPartitions(_BUCKET), name, notes)
 
     run.for_each_batch(stream, step)
     if results.next_number:

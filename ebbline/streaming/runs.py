@@ -1,16 +1,18 @@
 """Start a streaming query, wait for it, and deliver its rows exactly once."""
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from enum import Enum
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ebbline.files import Folder
 from ebbline.session import cached, default_settings
+from ebbline.sinks.outputs import print_rows
 from ebbline.sinks.tables import KeyedTable, last_write_wins
 
 QUERY_SETTINGS = {
@@ -25,9 +27,18 @@ QUERY_SETTINGS = {
     "spark.sql.streaming.noDataProgressEventInterval": "100ms",
 }
 
+FINISHED_MESSAGE = "the input of this checkpoint has been declared finished"
+
 BatchHandler = Callable[[DataFrame, str], object]
 
 
+class Watchable(Protocol):
+    """An output that can tell what it is given."""
+
+    def watch(self, watcher: Callable[[DataFrame], None]) -> None:
+        """Pass all further rows to ``watcher``, once they are written."""
+
+
 class Mode(Enum):
     """What a job does once it has read everything that is there."""
 
@@ -55,6 +66,18 @@ class Run:
     """Some jobs read a micro-batch several times. Caching spares a broker; Parquet needs none."""
     settings: Mapping[str, str] = field(default_factory=dict)
     """Spark settings for this query alone, where the session has not chosen them."""
+    printed_rows: int = 0
+    """How many of each micro-batch's results are also printed. The output always gets all."""
+
+    def ending(self, n_inputs: int) -> Sequence[int]:
+        """The inputs that this run declares ended."""
+        return range(n_inputs) if self.mode is Mode.FINISH else sorted(self.ended_inputs)
+
+    def watched[Output: Watchable](self, output: Output) -> Output:
+        """An output, whose new rows are printed if this run asks for that."""
+        if self.printed_rows:
+            output.watch(lambda rows: print_rows(rows, self.printed_rows))
+        return output
 
     def every(self, interval_ms: int) -> "Run":
         """This run with a trigger interval, unless the caller has chosen one."""
@@ -67,13 +90,8 @@ class Run:
             folder.write_text("job-id", uuid.uuid4().hex[:12])
         return folder.read_text("job-id")
 
-    def execute(
-        self, spark: SparkSession, writer: DataStreamWriter, lossless: bool = False
-    ) -> None:
-        """Run the query for as long as the mode says.
-
-        A ``lossless`` query is failed if Spark's watermark drops a row.
-        """
+    def execute(self, spark: SparkSession, writer: DataStreamWriter) -> None:
+        """Run the query for as long as the mode says."""
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/query")
         if self.interval_ms is not None:
             writer = writer.trigger(processingTime=f"{self.interval_ms} milliseconds")
@@ -87,8 +105,6 @@ class Run:
             while not done:
                 done = query.awaitTermination(0.05 if is_paced_catch_up else 5)
                 done = done or (is_paced_catch_up and _has_caught_up(query))
-                if lossless:
-                    _refuse_dropped_rows(query)
         finally:
             query.stop()
 
@@ -118,35 +134,44 @@ def _has_caught_up(query: StreamingQuery) -> bool:
     )
 
 
-def _refuse_dropped_rows(query: StreamingQuery) -> None:
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    if any(state.numRowsDroppedByWatermark for state in states):
-        raise ValueError("a record is older than an emitted window: the input is out of order")
-
-
 def with_heartbeat(stream: DataFrame) -> DataFrame:
-    """Add an all-null row every second, so that an idle stream still has micro-batches."""
+    """Add an all-null row every second, so that an idle stream still has micro-batches.
+
+    Run it with an interval. Without one, Spark takes a whole backlog as a single micro-batch.
+    """
     beats = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
     return stream.unionByName(beats.select(), allowMissingColumns=True)
 
 
+@contextmanager
+def _printing(stream: DataFrame, run: Run) -> Iterator[None]:
+    """A file sink shows its rows to nobody, so a second query prints them during the block."""
+    writer = stream.writeStream.foreachBatch(lambda batch, _: print_rows(batch, run.printed_rows))
+    if run.mode is not Mode.FOLLOW:
+        writer = writer.trigger(availableNow=True)
+    query = writer.option("checkpointLocation", f"{run.checkpoint}/printed").start()
+    try:
+        yield
+        if run.mode is not Mode.FOLLOW:
+            query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def append_to_files(
-    stream: DataFrame,
-    output: str,
-    run: Run,
-    partition_by: Sequence[str] = (),
-    lossless: bool = False,
+    stream: DataFrame, output: str, run: Run, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write a stream's final rows to a Parquet folder and return that folder's rows."""
     spark = stream.sparkSession
     writer = stream.writeStream.format("parquet").option("path", output)
-    run.execute(spark, writer.partitionBy(*partition_by), lossless)
+    with _printing(stream, run) if run.printed_rows else nullcontext():
+        run.execute(spark, writer.partitionBy(*partition_by))
     return spark.read.schema(stream.schema).parquet(output).select(*stream.columns)
 
 
 def upsert_updates(stream: DataFrame, keys: Sequence[str], output: str, run: Run) -> DataFrame:
     """Keep a keyed table current with an aggregated stream and return the table's rows."""
-    table = KeyedTable(stream.sparkSession, output, last_write_wins(keys))
+    table = run.watched(KeyedTable(stream.sparkSession, output, last_write_wins(keys)))
 
     def deliver(batch: DataFrame, name: str) -> None:
         if not table.upsert(batch, name):

@@ -102,6 +102,10 @@ def odd_tables() -> dict[str, list]:
         )
         for no, event in enumerate(messy_events(3, 120))
     ]
+    actions += [
+        (no, event.arrival_ms, event.event_ms, None, 1, 7, ["reveal", "click"][no % 2])
+        for no, event in enumerate(messy_events(4, 60), start=1_000)
+    ]
     names = [
         (1, "b"),
         (1, "B"),

@@ -9,9 +9,16 @@ from ebbline.sinks.tables import CommitTable
 from tests.support import Event, assert_rows, message, physical_plan, rows_of
 
 
-def new_store(bench, *puts):
+def new_store(bench, *puts, name="first"):
     numbered = [(no, *put) for no, put in enumerate(puts)]
-    cell_store.import_puts(bench.table("store_cells", numbered), bench.output)
+    cell_store.import_puts(bench.table("store_cells", numbered), bench.output, name)
+
+
+def test_each_import_counts_and_a_repeated_one_is_reported(bench, caplog):
+    for key, name in [("a", "monday"), ("b", "tuesday"), ("c", "monday")]:
+        new_store(bench, (key, "f", "q", "", 1), name=name)
+    assert_rows(CellStore(bench.spark, bench.output).cells(), zip("ab"), "row_key")
+    assert caplog.text.count("is skipped") == 1 and "'monday'" in caplog.text
 
 
 def test_a_range_scan_compares_bytes_and_reaches_the_files(bench, capsys):

@@ -3,7 +3,7 @@ import pytest
 from ebbline import cli
 from ebbline.sources.topics import Consumer
 from tests.event_cases import ON_THE_EDGE
-from tests.support import assert_rows, message
+from tests.support import assert_rows, message, wait_until
 
 
 def run(bench, command):
@@ -30,6 +30,14 @@ def test_a_stream_job_takes_its_window_size_and_delay(bench):
     assert_rows(folded, zip(["[[1,2],3]", "4", "[5,6]"]), "folded")
 
 
+def test_a_following_job_prints_its_results_as_it_goes(bench, capsys):
+    events = bench.feed("keyed_events", ON_THE_EDGE).path
+    command = f"fold-windows --events {events} --output {bench.output} --mode follow --checkpoint"
+    with bench.following(lambda: cli.main([*command.split(), bench.path("c")])) as query:
+        wait_until(lambda: "[1,2]" in capsys.readouterr().out)
+        query.processAllAvailable()
+
+
 def test_a_batch_job_takes_lists(bench):
     events = bench.feed("keyed_events", ON_THE_EDGE).path
     sweep = run(bench, f"sweep-window-delays --events {events} --sizes-ms 10000 --delays-ms 0 5100")

@@ -50,6 +50,17 @@ def test_refreshing_again_changes_no_feature(bench):
         assert_rows(features.refresh_user_features(updates, actions, bench.output), expected)
 
 
+def test_numbers_in_attributes_keep_their_own_text(bench):
+    numbers = ["9007199254740993.0", "1e-400", "1e400", "-0.10", "123456789012345678901234567890"]
+    values = {**dict(zip("abcde", numbers)), "nested": '[1e400,{"n":0.10},"2.50"]'}
+    entries = ", ".join(f'"{name}": {value}' for name, value in values.items())
+    # The later texts are made up to be no JSON.
+    texts = [f'{{"1.0": "say \\"1.0,\\"", {entries} }}', '{"a":01}', '{"a":1.}', "{1.5:2}"]
+    rows = [(*action(no, "play"), None, None, text) for no, text in enumerate(texts)]
+    exported = features.export_attributes(bench.table("feed_actions", rows), bench.output)
+    assert_rows(exported, [(0, *entry) for entry in {**values, "1.0": 'say "1.0,"'}.items()])
+
+
 def made_up_showings(n_showings=4_001):
     """Showings, one per millisecond, whose chance of a click grows with the feed's number."""
     rng = random.Random(4)

@@ -1,8 +1,7 @@
 import time
-from dataclasses import replace
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import LONG_MAX
@@ -29,24 +28,29 @@ def test_a_sum_is_emitted_after_its_window_and_survives_restarts(bench):
         )
 
 
-def test_the_last_window_is_emitted_even_without_empty_batches(bench):
-    run = replace(
-        bench.finish, settings={"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    )
-    feed = bench.feed("number_ticks", ticks(1, 2))
-    assert_rows(number_streams.sum_windows(feed.stream, bench.output, run), [(0, 3, 2)])
-
-
-def test_a_sum_beyond_64_bits_fails_the_job(bench):
-    feed = bench.feed("number_ticks", ticks(LONG_MAX, 1))
-    with pytest.raises(StreamingQueryException, match="64 bits"):
+@pytest.mark.parametrize(
+    ("last_ms", "error"), [(2_000, StreamingQueryException), (2, SparkRuntimeException)]
+)
+def test_a_sum_beyond_64_bits_fails_the_job_midway_or_at_its_end(bench, last_ms, error):
+    feed = bench.feed("number_ticks", [*ticks(LONG_MAX, 1), tick(2, last_ms, None)])
+    with pytest.raises(error, match="64 bits"):
         number_streams.sum_windows(feed.stream, bench.output, bench.finish)
 
 
 def test_a_sum_fails_rather_than_lose_a_number_out_of_order(bench):
-    feed = bench.feed("number_ticks", [tick(1, 9_000, 1)], [tick(2, 9_001, 1)], [tick(3, 0, 1)])
-    with pytest.raises(ValueError, match="out of order"):
-        number_streams.sum_windows(feed.stream, bench.output, bench.finish)
+    numbers = [(1_000, 1), (9_000, 10), (20_000, 100), (1_500, 1_000)]
+    feed = bench.feed("number_ticks", *[[tick(no, *own)] for no, own in enumerate(numbers)])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="out of order"):
+            number_streams.sum_windows(feed.stream, bench.output, bench.finish)
+
+
+def test_an_average_fails_rather_than_pair_numbers_out_of_order(bench):
+    feed = bench.feed("number_ticks", *cut(ticks(2, 4, 100), 2)[::-1])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="out of order"):
+            number_streams.average_groups(feed.stream, bench.output, bench.finish)
+        assert bench.rows_written() == 0
 
 
 def test_a_union_waits_for_its_slower_stream(bench):

@@ -3,6 +3,8 @@ from datetime import datetime
 
 from ebbline.jobs import queues
 from ebbline.operators import blocks
+from ebbline.plans import queues as queue_plans
+from tests.odd_tables import write_tables
 from tests.support import assert_rows, rows_of, wait_until
 
 LOG = [
@@ -34,6 +36,14 @@ def test_each_report_lists_all_queues_and_ignores_redeliveries(bench):
     assert first == {"q": 2} and later and all(report == {"q": 1, "other": 0} for report in later)
 
 
+def test_a_backlog_is_reported_on_while_it_is_read(bench, monkeypatch):
+    monkeypatch.setattr(queue_plans, "LIVE_PORTION_BYTES_PER_CORE", 1)
+    write_tables(bench.folder, {"queue_log": [(no, no, "q", no, "add") for no in range(30)]})
+    reports = queue_plans.live_pending_report(bench.spark, str(bench.folder))
+    totals = [pending for _, pending in sorted(rows_of(reports, "reported_ms", "pending"))]
+    assert totals[:3] == [10, 20, 30] and totals[-1] == 30
+
+
 def test_a_following_job_reports_every_three_seconds_also_while_idle(bench):
     feed, heard = bench.feed("queue_log", LOG), []
 

@@ -1,10 +1,11 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import AnalysisException
 
-from ebbline.sinks.outputs import print_stream
 from ebbline.sources.generators import number_range, stream_counter, stream_text_counter
-from ebbline.sources.tables import stream_table
-from ebbline.streaming.runs import append_to_files
+from ebbline.sources.tables import stream_portions, stream_table
+from ebbline.streaming.runs import append_to_files, upsert_updates
 from tests.support import assert_rows, tick, wait_until
 
 
@@ -45,8 +46,24 @@ def test_a_missing_table_is_an_error_and_not_an_empty_stream(bench):
         stream_table(bench.spark, str(bench.folder), "number_ticks")
 
 
+def test_the_size_of_a_portion_is_the_callers(bench):
+    rows = bench.table("number_ticks", [tick(no, no, no) for no in range(9)])
+    rows.repartition(3).write.parquet(bench.path("number_ticks.parquet"))
+    stream, sizes = stream_portions(bench.spark, str(bench.folder), "number_ticks", 1), []
+    bench.finish.for_each_batch(stream, lambda batch, _: sizes.append(batch.count()))
+    assert len(sizes) == 3 and sum(sizes) == 9
+
+
+def test_printing_a_few_rows_still_delivers_all(bench, capsys):
+    feed, run = bench.feed("word string", [("ebb",)] * 30), replace(bench.finish, printed_rows=2)
+    assert append_to_files(feed.stream, bench.output, run).count() == 30
+    printed = capsys.readouterr().out
+    assert "30 rows" in printed and printed.count("ebb") == 2
+
+
 def test_printing_shows_the_changed_rows_of_each_batch(bench, capsys):
     feed = bench.feed("word string", [("ebb",), ("flow",)], [("ebb",)])
-    print_stream(feed.stream.groupBy("word").count(), bench.finish)
+    run = replace(bench.finish, printed_rows=20)
+    upsert_updates(feed.stream.groupBy("word").count(), ["word"], bench.output, run)
     printed = capsys.readouterr().out
     assert (printed.count("ebb"), printed.count("flow")) == (2, 1)

@@ -14,7 +14,6 @@ from ebbline.operators.lateness import Lateness
 from ebbline.operators.windows import Windows
 from ebbline.sinks import tables
 from ebbline.sinks.tables import CommitTable
-from ebbline.sources.replay import Replay
 from ebbline.streaming.closed_windows import OnWatermark, process_closed_windows
 from tests.event_cases import (
     ON_THE_EDGE,
@@ -27,6 +26,7 @@ from tests.event_cases import (
     kept_groups,
     messy_events,
 )
+from tests.replay import Replay
 from tests.support import Event, assert_rows, rows_of, wait_until
 
 LEFT, RIGHT = messy_events(11, 240), messy_events(12, 60, span_ms=100_000)
@@ -102,6 +102,40 @@ def test_history_can_be_replayed_in_slices(bench):
     assert_rows(folded, expected_folds(LEFT))
 
 
+def test_a_join_that_is_restarted_after_each_slice_gives_the_same_pairs(bench):
+    history = [bench.table("keyed_events", ON_THE_EDGE), bench.table("city_events", TWO_CITIES)]
+    replay = Replay(history, bench.path("replay"), slices=3)
+    for is_last in replay:
+        run = bench.finish if is_last else bench.pause
+        pairs = window_joins.join_event_windows(*replay.streams, bench.output, run)
+    assert_rows(pairs, [(1, 1), (2, 1), (5, 2), (6, 2)], "left_seq", "right_seq")
+
+
+def test_batches_out_of_order_fail_on_every_retry_before_any_write(bench):
+    feed = bench.feed("keyed_events", TWO_LATE[3:], TWO_LATE[:3])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="out of order"):
+            event_windows.fold_windows(feed.stream, bench.output, bench.finish)
+        assert bench.rows_written() == 0
+
+
+def test_redelivered_records_pass_and_count_once(bench):
+    feed = bench.feed("keyed_events", TWO_LATE[:3], TWO_LATE)
+    folded = event_windows.fold_windows(feed.stream, bench.output, bench.finish)
+    assert_rows(folded, expected_folds(TWO_LATE))
+
+
+def test_a_long_run_neither_rewrites_its_backlog_nor_piles_up_folders(bench, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_COMMITS", 4)
+    backlog = [Event(no, 0, 100 * no, "k", str(no), 100 * no) for no in range(5_000)]
+    reports = [[Event(no, 0, 10_000 * no, "k", "city", 10_000 * no)] for no in range(8)]
+    streams = bench.feed("keyed_events", backlog).stream, bench.feed("city_events", *reports).stream
+    assert window_joins.join_event_windows(*streams, bench.output, bench.pause).count() == 600
+    waiting = CommitTable(bench.spark, f"{bench.pause.checkpoint}/waiting").live_commits()
+    assert waiting[0].number == 0 and len(waiting) <= 4
+    assert len(CommitTable(bench.spark, bench.output).live_commits()) <= 4
+
+
 def test_a_crash_at_any_point_of_a_batch_loses_and_doubles_nothing(bench, monkeypatch):
     first, second = cut(LEFT, 120)
     feed = bench.feed("keyed_events", first)
@@ -272,15 +306,34 @@ def test_the_clock_closes_the_window_of_an_idle_live_join(bench):
     assert_rows(pairs, zip(range(1, 7), [1, 1, 1, 1, 2, 2]), "left_seq", "right_seq")
 
 
-def test_a_backlog_in_one_clock_window_is_tallied_without_losing_a_pair(bench):
-    left, right = bench.feed("keyed_events", LEFT), bench.feed("city_events", RIGHT)
-    tally = window_joins.tally_clock_windows(left.stream, right.stream, bench.output, bench.finish)
-    pairs = Counter(
-        (a.event_key, a.payload, b.payload)
-        for a, b in product(LEFT, RIGHT)
-        if None not in a + b and a.event_key == b.event_key
-    )
-    assert_rows(tally.drop("window_start"), [(*pair, n_pairs) for pair, n_pairs in pairs.items()])
+def test_a_backlog_of_many_files_is_joined_in_several_clock_windows(bench):
+    def files(payload):
+        return [[Event(no, 0, None, "k", payload, 10 * no + len(payload))] for no in range(4)]
+
+    feeds = bench.feed("keyed_events", *files("l")), bench.feed("city_events", *files("rr"))
+    streams = [feed.stream for feed in feeds]
+    pairs = window_joins.join_clock_windows(*streams, bench.output, bench.finish, size_ms=20)
+    expected = [(no, no, "k", "l", "rr", 10 * no + 1, 10 * no + 2) for no in range(4)]
+    assert_rows(pairs.drop("window_start"), expected)
+    assert pairs.select("window_start").distinct().count() == 4
+
+
+def test_the_last_window_is_emitted_even_without_empty_batches(bench):
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    feed, run = bench.feed("keyed_events", TWO_LATE[:2]), replace(bench.finish, settings=settings)
+    counts = event_windows.count_windows_leniently(feed.stream, bench.output, run)
+    assert_rows(counts, [("a", T0 + 50_000, 2)])
+
+
+def test_a_finished_lenient_count_refuses_new_records_on_every_retry(bench):
+    feed = bench.feed("keyed_events", TWO_LATE[:2])
+    for _ in range(2):
+        counts = event_windows.count_windows_leniently(feed.stream, bench.output, bench.finish)
+        assert_rows(counts, [("a", T0 + 50_000, 2)])
+    feed.send(TWO_LATE[2:3])
+    for run in (bench.finish, bench.pause):
+        with pytest.raises(StreamingQueryException, match="declared finished"):
+            event_windows.count_windows_leniently(feed.stream, bench.output, run)
 
 
 def test_the_lenient_count_lies_between_the_exact_and_the_full_count(bench):

@@ -34,6 +34,19 @@ def test_a_repeated_channel_keeps_its_last_entry(bench):
     assert_rows(flat, [("1", 2.0, 1)], "channel_id", "peak", "n_points")
 
 
+@pytest.mark.parametrize("extra", ["", '"x":1,"x":2,', '"x":"\\":{",'])
+def test_additional_fields_change_neither_status_nor_point_counts(bench, extra):
+    channels = {"a": {"waveform_data": [1, 2.5], "peak": 1}, "b": channel(2, [1, 2])}
+    sound = frame(channels, fast_variable_channels=2, sampling_number=2)
+    posing = frame({**channels, "c": json.dumps(channel(3)), "d": channel(4, "[1]")})
+    values = [text.replace('"peak"', f'{extra}"peak"', 1) for text in (sound, posing)]
+    records = bench.table("topic_records", vibration(*values))
+    statuses = frames.validate_frames(records, bench.output)
+    assert_rows(statuses.where("msg_offset = 0"), [["ok"]], "status")
+    expected = [("a", 1.0, 2), ("b", 2.0, 2)] * 2 + [("c", None, None), ("d", 4.0, None)]
+    assert_rows(frames.flatten_channels(records), expected, "channel_id", "peak", "n_points")
+
+
 def test_filters_on_a_frame_do_not_parse_it_again(bench, capsys):
     records = bench.spark.read.parquet(str(bench.feed("topic_records", vibration(GOOD_FRAME)).path))
     plan = physical_plan(waveforms.measure_levels(records), capsys)

@@ -70,6 +70,11 @@ def test_the_archive_is_plain_text_and_survives_a_replay(bench):
     assert Counter(line for file in files for line in file.read_text().splitlines()) == expected
 
 
+def test_a_message_that_starts_like_a_byte_order_mark_is_archived_whole(bench):
+    feed = bench.feed("topic_records", [message(0, "\ufeff1"), message(1, "\ufeff1")])
+    assert_rows(topics.archive_topic(feed.stream, bench.output, bench.finish), [("\ufeff1", 2)])
+
+
 def test_rebalancing_evens_out_uneven_partitions(bench):
     rows = [message(0, "same")] * 700 + [message(no, None, partition_no=1) for no in range(100)]
     moved = rows_of(topics.rebalance_messages(bench.table("topic_records", rows).coalesce(2)))
