@@ -7,12 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ebbline.operators import joins
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcasting if it measures small enough; else it is shuffled."""
-    return F.broadcast(rows) if joins.measure_bytes(rows) <= joins.BROADCAST_BYTES else rows
+from ebbline.operators.joins import broadcast_if_small
 
 
 def totals_to_join(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.grouping import broadcast_if_small
 from ebbline.llm.mixing import Mixture, fit_mixture
 from ebbline.llm.quality import QualityModel, fit_quality
 from ebbline.llm.secret_scan import SecretFormats, learn_formats, rule_credentials
 from ebbline.llm.tokens import Vocabulary
 from ebbline.llm.toxicity import ToxicityModel, fit_toxicity
+from ebbline.operators.joins import broadcast_if_small
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0

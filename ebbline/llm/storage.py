@@ -10,8 +10,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.files import Folder
-from ebbline.session import scratch_path, shared_folder
+from ebbline.session import scratch_folder, scratch_path
 
 
 def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
@@ -28,20 +27,18 @@ class Workspace:
     """A new subfolder of the shared folder, which is removed when the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
-        self._shared = Folder(spark, shared_folder(spark))
-        self._name = f"{label}-{uuid.uuid4().hex}"
-        self._numbers = count()
+        self._folder, self._numbers = scratch_folder(spark, label), count()
 
     def __enter__(self) -> Self:
-        self._shared.add_subfolder(self._name)
+        self._path = self._folder.__enter__()
         return self
 
-    def __exit__(self, *_) -> None:
-        self._shared.remove_if_own(self._name)
+    def __exit__(self, *error) -> None:
+        self._folder.__exit__(*error)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like ``store``, for a table that is needed only inside the block."""
-        return _write_and_reread(rows, f"{self._shared.path}/{self._name}/{next(self._numbers)}")
+        return _write_and_reread(rows, f"{self._path}/{next(self._numbers)}")
 
 
 def qualified(path: str) -> str:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import mix, owners_of, run_bounds, run_heads, run_sums
 from ebbline.llm.factorization import FactorizationMachine, fit_machine
-from ebbline.llm.grouping import broadcast_if_small
 from ebbline.llm.storage import Workspace
 from ebbline.llm.words import AT_PUNCTUATION, in_portions, map_portions, split_words
+from ebbline.operators.joins import broadcast_if_small
 
 # A word that is longer than one of these also counts by its beginning, which inflections share.
 STEM_BYTES = (4, 6)

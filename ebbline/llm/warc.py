@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.llm.grouping import broadcast_if_small
 from ebbline.llm.storage import Workspace, attempt_file_name, create_output_folder, locate, store
 from ebbline.llm.warc_format import encode_record
 from ebbline.llm.warc_source import SPLITS_FOLDER, read_warc
+from ebbline.operators.joins import broadcast_if_small
 
 PAGE_ID_HEADER = "Page-ID"
 # The standard's name for a revisit whose payload equals an earlier one.
