@@ -8,6 +8,8 @@ from typing import NamedTuple
 import numpy as np
 
 NO_SCORE = np.iinfo(np.int64).min + 1
+# Scores saturate at this size, which a double holds exactly and which is just within 64 bits.
+MAX_SCORE = 2**63 - 2**32
 LEAF_SIZE = 128
 MOST_CHILDREN = 16
 # Children are added until they cover their parent within its radius divided by this.
@@ -36,7 +38,7 @@ class Balls(NamedTuple):
         distances = np.sqrt(np.maximum(squares + other_squares - 2 * products - slack, 0))
         gaps = np.maximum(distances - radii - others.radii, 0)
         by_distance = np.minimum((norms**2 + others.norms**2 - gaps**2) / 2, norms * others.norms)
-        return np.minimum(products + reach, by_distance) + slack
+        return np.maximum(np.minimum(products + reach, by_distance) + slack, -MAX_SCORE)
 
 
 def farthest_first(
@@ -99,6 +101,15 @@ def _split(points: np.ndarray, radius: float, leaf_size: int) -> list[np.ndarray
     return np.split(np.lexsort((is_follower, nearest)), np.cumsum(sizes)[:-1])
 
 
+def _products(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """All inner products. Integers wrap around, so doubles tell which of them are too large."""
+    products = (queries @ data.T).astype(np.int64)
+    if queries.dtype == np.float64:
+        return products
+    rough = (queries.astype(np.float64) @ data.T.astype(np.float64)).clip(-MAX_SCORE, MAX_SCORE)
+    return np.where(np.abs(rough) < MAX_SCORE, products, rough.astype(np.int64))
+
+
 class DualTreeSearch:
     """Finds each query's ``k`` best data rows among those that score at least its floor.
 
@@ -147,7 +158,7 @@ class DualTreeSearch:
             )
 
     def _compare(self, queries: slice, data: slice) -> None:
-        scores = (self._queries[queries] @ self._data[data].T).astype(np.int64)
+        scores = _products(self._queries[queries], self._data[data])
         self.n_products += scores.size
         gaining = np.flatnonzero(scores.max(axis=1) >= self._floors[queries])
         if not len(gaining):

@@ -22,16 +22,13 @@ from ebbline.operators.ranking import top_rows_per_group
 
 MOST_CELLS = 1024
 SAMPLES_PER_CELL = 8
-# Below this length, no inner product can overflow 64 bits.
-MAX_NORM = 2**31
 _VALUES_PER_BATCH = 2**21
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of every component, or null unless all are finite and below 2^31."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    is_sound = F.forall(scaled, lambda x: F.abs(x) < MAX_NORM)
-    return F.when(is_sound, F.transform(scaled, lambda x: F.floor(x)))
+    """``floor(scale * x)`` of every component, within 64 bits; null unless all are finite."""
+    is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
+    return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def top_inner_products(
@@ -47,9 +44,9 @@ def top_inner_products(
     with fewer candidates gets them all, and with ``exclude_own`` it does not get the row of its
     own id. The cells come from a bounded sample, on which only the speed depends.
 
-    A shorter vector is filled up with zeros. Rows with a null id, vector or component take no
-    part, nor do vectors longer than ``MAX_NORM``. Of rows that share an id, the one whose vector
-    sorts last counts. Other columns are ignored, and an empty table gives no rows.
+    A shorter vector is filled up with zeros, and a score beyond 64 bits saturates. Rows with a null
+    id, vector or component take no part. Of rows that share an id, the one whose vector sorts last
+    counts. Other columns are ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -89,8 +86,7 @@ def _usable(vectors: DataFrame, is_query: bool) -> DataFrame:
     rows = vectors.select(
         F.col("vec_id").cast("bigint").alias("id"), F.col("vector").cast("array<bigint>")
     )
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    rows = rows.where(F.col("id").isNotNull() & (squares <= MAX_NORM**2))
+    rows = rows.where(F.isnotnull("id") & F.forall("vector", F.isnotnull))
     single, repeated = split_repeated(rows, "id")
     distinct = single.union(repeated.groupBy("id").agg(F.max("vector")))
     return distinct.withColumn("is_query", F.lit(is_query))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbline.llm import queries
-from ebbline.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
+from ebbline.llm.cover_tree import MAX_SCORE, NO_SCORE, CoverTree, DualTreeSearch
 from ebbline.llm.top_k import quantize, top_inner_products
 from tests.llm.support import run_corpus_sql, with_clashing_columns
 from tests.support import assert_rows, rows_of
@@ -19,13 +19,17 @@ def clustered(seed, n_rows, n_dimensions=8):
     return centres[draw.integers(0, 12, n_rows)] + draw.integers(-4, 5, (n_rows, n_dimensions))
 
 
+def plain_score(query, vector):
+    return max(-MAX_SCORE, min(sum(a * b for a, b in zip(query, vector)), MAX_SCORE))
+
+
 def plain_top(asking, data, k, exclude_own=True):
     return [
         (query_id, rank, vec_id, -loss)
         for query_id, query in asking
         for rank, (loss, vec_id) in enumerate(
             sorted(
-                (-sum(a * b for a, b in zip(query, vector)), vec_id)
+                (-plain_score(query, vector), vec_id)
                 for vec_id, vector in data
                 if not (exclude_own and vec_id == query_id)
             )[:k],
@@ -71,7 +75,8 @@ def test_a_hot_vector_is_searched_in_tiles_with_ties_to_the_lower_id(bench):
 
 def test_odd_vectors(bench):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [0, 0]), (5, [-1, 9])]
-    others = [(5, [-2, 0]), (1, [1, 2]), (None, [7, 7]), (6, None), (7, [1, None]), (8, [2**40, 1])]
+    usable += [(8, [2**55 + 1, 1]), (9, [-(2**62), 0])]
+    others = [(5, [-2, 0]), (1, [1, 2]), (None, [7, 7]), (6, None), (7, [1, None])]
     table = bench.table(VECTORS, usable + others)
     found = top_inner_products(table, table, k=9, exclude_own=False)
     assert_rows(found, plain_top(usable, usable, 9, exclude_own=False))
@@ -80,7 +85,8 @@ def test_odd_vectors(bench):
 def test_quantizing_floors_and_refuses_what_is_not_finite(bench):
     vectors = [[-0.001, 0.5], [], None, [1.0, None], [math.nan], [-math.inf], [1e30]]
     table = bench.table("v array<float>", [[vector] for vector in vectors])
-    assert_rows(table.select(quantize(F.col("v"))), [[[-1, 128]], [[]], *[[None]] * 5])
+    quantized = table.select(quantize(F.col("v")))
+    assert_rows(quantized, [[[-1, 128]], [[]], *[[None]] * 4, [[2**63 - 1]]])
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
