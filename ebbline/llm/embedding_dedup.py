@@ -19,8 +19,8 @@ def embedding_components(
     is found to be at least the threshold; no pair below it ever does. ``component_id`` is the
     lowest id reachable by links, and that row is the one kept.
 
-    Equal vectors descend as one and count as many. Vectors that saturate even the longest list
-    are linked with each other exactly by ``link_crowds``, so its length limits no count.
+    Equal vectors descend as one and count as many. Vectors that saturate even the longest list,
+    and their partners, are linked with each other exactly, so that length limits no count.
 
     A row links with nothing if its label is null or its vector is null, empty or zero or holds a
     null or non-finite component. Vectors of different sizes do not link. Rows without an id are
@@ -79,15 +79,17 @@ def _count_and_connect(
     listed = edges.where(F.col("cosine") >= settings.threshold).select("id", "neighbour")
     classes = connected_components(listed, work)
     saturated = listed.groupBy("id").count().where(F.col("count") >= settings.most_neighbours)
-    saturated = work.store(saturated.select("id", F.lit(True).alias("is_crowded")))
+    partners = listed.join(saturated.select(F.col("id").alias("neighbour")), "neighbour", "semi")
+    marks = saturated.select("id").union(partners.select("id")).distinct()
+    marks = work.store(marks.withColumn("is_crowded", F.lit(True)))
 
-    ends = work.store(points.select("id", "weight").join(saturated, "id", "left").fillna(False))
+    ends = work.store(points.select("id", "weight").join(marks, "id", "left").fillna(False))
     links = listed.union(listed.select("neighbour", "id")).distinct()
     links = links.join(ends.drop("weight"), "id")
     links = links.join(ends.toDF("neighbour", "n_links", "meets_crowded"), "neighbour")
     counts = links.where("NOT (is_crowded AND meets_crowded)").select("id", "n_links")
-    if not saturated.isEmpty():
-        crowded = points.join(saturated, "id").join(classes, "id", "left")
+    if not marks.isEmpty():
+        crowded = points.join(marks, "id").join(classes, "id", "left")
         crowd = F.coalesce("component_id", "id").alias("crowd")
         crowded = work.store(crowded.select("id", "space", "vector", "weight", crowd))
         exact = work.store(link_crowds(crowded, settings.threshold, work))

@@ -34,8 +34,9 @@ class DescentSettings:
     """A link is a pair of vectors whose cosine is at least ``threshold``.
 
     A list starts with room for ``n_neighbours``. Whenever it is saturated with links, its room
-    doubles, up to ``most_neighbours``. Descent ends once a round adds less than the share
-    ``least_gain`` of links and the audit of ``n_probes`` vectors shows ``target_recall``.
+    doubles, up to ``most_neighbours``. Descent ends once the audit of ``n_probes`` vectors shows
+    ``target_recall`` and a round adds less than the share ``least_gain`` to the links. For that, a
+    list's links count by their logarithm, so that a few crowds do not hide many missing pairs.
     """
 
     threshold: float = 0.93
@@ -46,7 +47,7 @@ class DescentSettings:
     leaf_rows: int = 48
     n_probes: int = 2000
     target_recall: float = 0.99
-    least_gain: float = 0.002
+    least_gain: float = 0.001
     max_rounds: int = 20
     seed: int = 0
 
@@ -74,7 +75,7 @@ def descend(points: DataFrame, settings: DescentSettings, work: Workspace) -> Ne
     sizes = work.store(points.groupBy("space").agg(F.count("*").alias("space_size")))
     truth = work.store(_audit_counts(points, settings))
     alone = points.select(F.col("id").alias("hub"), "id", F.lit(True).alias("is_new"))
-    edges, lists, n_links = None, None, 0
+    edges, lists, found = None, None, 0
 
     for round_no in range(1, settings.max_rounds + 1):
         if edges is None:
@@ -88,10 +89,11 @@ def descend(points: DataFrame, settings: DescentSettings, work: Workspace) -> Ne
         lists = work.store(_describe_lists(edges, settings))
 
         share = F.least(F.coalesce("n_links", F.lit(0)) / F.col("n_true"), F.lit(1.0))
-        totals = [F.sum("n_links"), F.avg(F.when(F.col("n_true") > 0, share))]
-        before, (n_links, recall) = n_links, lists.join(truth, "id", "full").agg(*totals).first()
-        n_links, recall = n_links or 0, 1.0 if recall is None else recall
-        has_settled = round_no > 1 and n_links - before <= settings.least_gain * n_links
+        damped = F.round(1_000 * F.log1p("n_links"))
+        totals = [F.sum(damped), F.avg(F.when(F.col("n_true") > 0, share))]
+        before, (found, recall) = found, lists.join(truth, "id", "full").agg(*totals).first()
+        found, recall = found or 0, 1.0 if recall is None else recall
+        has_settled = round_no > 1 and found - before <= settings.least_gain * found
         if has_settled and recall >= settings.target_recall:
             break
     if recall < settings.target_recall:
