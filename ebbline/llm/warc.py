@@ -91,8 +91,8 @@ def list_archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def records(record_type: str, payloads: bool) -> DataFrame:
-        rows = read_warc(spark, path, [PAGE_ID_HEADER], payloads)
-        rows = rows.where(F.col("record_type") == record_type)
+        is_wanted = F.col("record_type") == record_type
+        rows = read_warc(spark, path, is_wanted, [PAGE_ID_HEADER], payloads)
         return rows.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
     responses = records("response", payloads=True).select(

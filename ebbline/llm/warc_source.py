@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -140,24 +140,33 @@ class WarcReader(datasource.DataSourceReader):
         return all(test(columns[column]) for column, test in self._tests)
 
 
+def register_warc(spark: SparkSession) -> None:
+    """Make ``spark.read.format("warc")`` available, and let Spark push filters to it."""
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(WarcSource)
+
+
 def read_warc(
-    spark: SparkSession, path: str, headers: Sequence[str] = (), payloads: bool = True
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    headers: Sequence[str] = (),
+    payloads: bool = True,
 ) -> DataFrame:
     """The records of a ``.warc`` or ``.warc.gz`` file, or of all such files in a folder.
 
     Beside ``HEADER_COLUMNS``, each of the further ``headers`` becomes a column, in lower case
-    with underscores; a missing header is null. Filters on these columns and on ``content_length``
-    are applied before a payload is decoded, and without ``payloads`` none is. A folder without
-    archives gives no rows.
+    with underscores; a missing header is null. What ``where`` asks of these columns and of
+    ``content_length`` is pushed down and decided before a payload is decoded, and without
+    ``payloads`` none is. A folder without archives gives no rows.
 
-    Spark keeps one set of pushed filters per loaded source. So if one query uses the records
-    twice with different filters, call this function once for each use.
+    Spark 4.1 keeps one set of pushed filters per loaded source, and would apply those of one use
+    to every other. So filters that are added to the result are not pushed, and it is safe to reuse.
     """
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcSource)
+    register_warc(spark)
     reader = spark.read.format("warc").options(headers=",".join(headers), payloads=payloads)
-    # Given no filter, Spark would scan with those of the last query on the same source.
-    return reader.load(qualified(path)).where(F.col("content_length") >= 0)
+    # No filter is moved past one that Spark takes for nondeterministic.
+    return reader.load(qualified(path)).where(where).where(F.spark_partition_id() >= 0)
 
 
 def _as_test(condition: datasource.Filter) -> tuple[str, Callable | None]:

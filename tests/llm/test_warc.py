@@ -75,8 +75,11 @@ def test_pushed_filters_mean_what_they_mean_in_spark(bench):
         "target_uri NOT LIKE '%.org%'",
         "NOT target_uri <=> 'https://example.com/a' AND record_type LIKE 'w%'",
     ):
-        assert_rows(records.where(condition).drop("headers"), rows_of(everything.where(condition)))
-    assert records.count() == everything.count() == 12
+        pushed = read_warc(bench.spark, str(folder), condition).drop("headers")
+        assert_rows(pushed, rows_of(everything.where(condition)))
+    is_request = records["record_type"] == "request"
+    reunited = records.where(is_request).union(records.where(~is_request))
+    assert reunited.count() == records.count() == everything.count() == 12
 
 
 def test_an_unwanted_payload_is_never_decoded(bench):
@@ -85,11 +88,13 @@ def test_an_unwanted_payload_is_never_decoded(bench):
     broken = large[:20_000] + bytes(100) + large[20_100:]
     path = bench.folder / "broken.warc.gz"
     path.write_bytes(broken + record("metadata", None, b"fine"))
-    records = read_warc(bench.spark, str(path))
-    assert_rows(records.where("record_type = 'metadata'"), [[b"fine"]], "payload")
+    wanted = read_warc(bench.spark, str(path), "record_type = 'metadata'")
+    assert_rows(wanted, [[b"fine"]], "payload")
+    loaded = bench.spark.read.format("warc").load(str(path))
+    assert_rows(loaded.where("target_uri IS NULL"), [[b"fine"]], "payload")
     assert read_warc(bench.spark, str(path), payloads=False).count() == 2
     with pytest.raises(Exception, match="decompressing|does not end"):
-        records.collect()
+        read_warc(bench.spark, str(path)).collect()
 
 
 def test_the_query_lists_every_page(spark, sample_dir):
