@@ -5,6 +5,7 @@ import string
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import Self
 
 import numpy as np
@@ -27,6 +28,8 @@ _GROUP_OF = {symbol: group for group in _GROUPS for symbol in group}
 _CODE_OF_BYTE = bytes(SYMBOLS.find(chr(byte)) % len(SYMBOLS) for byte in range(256))
 # A state that has emitted so many characters of a group may also emit its others.
 _VARIETY = 3
+# Values up to this length are walked side by side, and longer ones each on its own.
+_SHORT_LENGTH = 256
 
 
 @dataclass(frozen=True)
@@ -52,8 +55,11 @@ class Automaton:
     def surprise(self, values: Sequence[str]) -> np.ndarray:
         """Each value's negative log-likelihood in bits; infinite if it is never generated."""
         codes, starts = _encode(values), bounds_of([len(value) + 1 for value in values])
-        totals, active = np.zeros(len(values)), np.arange(len(values))
-        places, states = starts[:-1], np.zeros(len(values), np.int64)
+        totals, is_short = np.zeros(len(values)), np.diff(starts) <= _SHORT_LENGTH
+        for no in np.flatnonzero(~is_short):
+            totals[no] = self._walk(codes[starts[no] : starts[no + 1]])
+        active = np.flatnonzero(is_short)
+        places, states = starts[active], np.zeros_like(active)
         while len(active):
             symbols = codes[places]
             totals[active] += self.bits[states, symbols]
@@ -62,6 +68,11 @@ class Automaton:
             active, places = active[goes_on], places[goes_on] + 1
         return totals
 
+    def _walk(self, codes: np.ndarray) -> float:
+        targets = self.targets.tolist()
+        states = accumulate(codes[:-1].tolist(), lambda at, code: targets[at][code], initial=0)
+        return self.bits[np.fromiter(states, np.int64), codes].sum()
+
 
 def count_bigrams(values: Sequence[str]) -> np.ndarray:
     """How often each symbol follows the start (row 0) and each symbol (the later rows)."""

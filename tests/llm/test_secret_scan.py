@@ -48,6 +48,8 @@ def test_merging_keeps_prefixes_and_alphabets_apart_and_generalises():
     assert np.isfinite(automaton.surprise(unseen)).all()
     foreign = [key(1, "up_", string.digits), key(1, "", string.digits), "up", ""]
     assert np.isinf(automaton.surprise(foreign)).all()
+    short, longer, longest = automaton.surprise([f"no-{'12' * n}" for n in (20, 120, 220)])
+    assert np.isclose(longest - longer, longer - short)
 
 
 def test_a_learnt_format_is_found_without_its_name_and_prose_is_left_alone(bench):
