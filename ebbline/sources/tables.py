@@ -2,7 +2,8 @@
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ebbline.files import Folder
 
@@ -87,11 +88,32 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A standard table of a data folder as a stream, read in place.
+    """A standard table of a data folder as a stream in arrival order, read in place.
 
-    Its files have no order, so those that are waiting come in one micro-batch.
+    A large table whose files were written in that order comes in portions, so that jobs release
+    their state as they go. The files of any other have to come in one micro-batch.
     """
-    return stream_parquet(spark, table_path(data_dir, table), SCHEMAS[table])
+    path, folder, name = table_path(data_dir, table), Folder(spark, data_dir), f"{table}.parquet"
+    is_large = folder.exists(name) and folder.size(name) > _portion_bytes(spark)
+    if is_large and _is_written_in_order(read_table(spark, data_dir, table)):
+        return stream_portions(spark, data_dir, table)
+    return stream_parquet(spark, path, SCHEMAS[table])
+
+
+def _is_written_in_order(rows: DataFrame) -> bool:
+    """Whether each file is newer than those with earlier rows. The first column breaks ties."""
+    position = F.struct("arrival_ms", rows.columns[0])
+    written = F.col("_metadata.file_modification_time").alias("written")
+    files = rows.groupBy("_metadata.file_path", written).agg(
+        F.min(position).alias("first"), F.max(position).alias("last")
+    )
+    before = F.lag(F.struct("written", "last")).over(Window.orderBy("written"))
+    is_misplaced = (before["written"] == F.col("written")) | (before["last"] > F.col("first"))
+    return files.select(is_misplaced.alias("is_misplaced")).where("is_misplaced").isEmpty()
+
+
+def _portion_bytes(spark: SparkSession, bytes_per_core: int | None = None) -> int:
+    return (bytes_per_core or PORTION_BYTES_PER_CORE) * spark.sparkContext.defaultParallelism
 
 
 def stream_portions(
@@ -102,7 +124,5 @@ def stream_portions(
     A backlog comes in portions of whole files, by default of ``PORTION_BYTES_PER_CORE``, so a
     failure repeats only one.
     """
-    portion = (bytes_per_core or PORTION_BYTES_PER_CORE) * spark.sparkContext.defaultParallelism
-    return stream_parquet(
-        spark, table_path(data_dir, table), SCHEMAS[table], bytes_per_batch=portion
-    )
+    path, portion = table_path(data_dir, table), _portion_bytes(spark, bytes_per_core)
+    return stream_parquet(spark, path, SCHEMAS[table], bytes_per_batch=portion)

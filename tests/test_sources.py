@@ -3,10 +3,11 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import AnalysisException
 
+from ebbline.sources import tables
 from ebbline.sources.generators import number_range, stream_counter, stream_text_counter
 from ebbline.sources.tables import stream_portions, stream_table
 from ebbline.streaming.runs import append_to_files, upsert_updates
-from tests.support import assert_rows, tick, wait_until
+from tests.support import Feed, assert_rows, tick, wait_until
 
 
 def first_rows(bench, stream, n_rows):
@@ -46,6 +47,18 @@ def test_a_missing_table_is_an_error_and_not_an_empty_stream(bench):
         stream_table(bench.spark, str(bench.folder), "number_ticks")
 
 
+@pytest.mark.parametrize(("last_seq", "expected"), [(3, [2, 1]), (0, [3])])
+def test_a_large_table_comes_in_portions_if_its_files_are_in_order(
+    bench, monkeypatch, last_seq, expected
+):
+    monkeypatch.setattr(tables, "PORTION_BYTES_PER_CORE", 1)
+    feed = Feed(bench.spark, bench.folder / "number_ticks.parquet", "number_ticks")
+    feed.send([tick(9, 1, 0), tick(2, 5, 0)], [tick(last_seq, 5, 0)])
+    stream, sizes = stream_table(bench.spark, str(bench.folder), "number_ticks"), []
+    bench.finish.for_each_batch(stream, lambda batch, _: sizes.append(batch.count()))
+    assert sizes == expected
+
+
 def test_the_size_of_a_portion_is_the_callers(bench):
     rows = bench.table("number_ticks", [tick(no, no, no) for no in range(9)])
     rows.repartition(3).write.parquet(bench.path("number_ticks.parquet"))
