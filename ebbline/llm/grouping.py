@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ebbline.operators.joins import broadcast_if_small
+from ebbline.session import shuffle_partitions
+
+# Rows that go to more tiles than this are spread over all tasks before they are copied.
+MOST_COPIES_IN_PLACE = 16
 
 
 def totals_to_join(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -31,6 +35,15 @@ def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return rows.join(keys, same, "anti"), rows.join(keys, same, "semi")
 
 
+def thin_out(rows: DataFrame, key: str, n_rows: int | Column, n_wanted: int) -> DataFrame:
+    """A few more than ``n_wanted`` of the ``n_rows``: those whose ``draw``, a hash, is lowest.
+
+    A sort with a limit alone would have every task send that many rows to a single one.
+    """
+    drawn = rows.withColumn("draw", F.pmod(F.xxhash64(key), 2**52) / 2**52)
+    return drawn.where(F.col("draw") * n_rows < 1.1 * n_wanted + 100)
+
+
 def sum_arrays(
     rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: Sequence[int]
 ) -> np.ndarray:
@@ -55,7 +68,7 @@ def tiles(
 
     Each side of a key is dealt by its column ``id`` into lanes of about ``limit`` rows, or of
     that much ``load``, and each left lane forms a tile with each right lane. ``sides`` takes a
-    tile apart again. The inputs are read twice.
+    tile apart again. The inputs are read several times.
     """
     rows = left.withColumn("is_left", F.lit(True)).unionByName(
         right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
@@ -68,6 +81,8 @@ def tiles(
         _right_lanes=F.ceil(F.sum(F.when(~is_left, weight)) / limit),
     )
     tiled = rows.join(grid.dropna(), key)
+    if not grid.where(F.greatest("_left_lanes", "_right_lanes") > MOST_COPIES_IN_PLACE).isEmpty():
+        tiled = tiled.repartition(shuffle_partitions(rows.sparkSession), key, "id")
     for side, is_own in (("_left", is_left), ("_right", ~is_left)):
         n_lanes = F.col(f"{side}_lanes")
         own_lane = F.array(F.pmod(F.xxhash64("id", key), n_lanes))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import run_bounds, run_heads, run_ranks
 from ebbline.llm.cosines import count_links, unit_vectors
-from ebbline.llm.grouping import totals_to_join
+from ebbline.llm.grouping import thin_out, totals_to_join
 from ebbline.llm.storage import Workspace
 from ebbline.operators.ranking import top_rows_per_group
 
@@ -34,9 +34,9 @@ class DescentSettings:
     """A link is a pair of vectors whose cosine is at least ``threshold``.
 
     A list starts with room for ``n_neighbours``. Whenever it is saturated with links, its room
-    doubles, up to ``most_neighbours``. Descent ends once the audit of ``n_probes`` vectors shows
-    ``target_recall`` and a round adds less than the share ``least_gain`` to the links. For that, a
-    list's links count by their logarithm, so that a few crowds do not hide many missing pairs.
+    doubles, up to ``most_neighbours``. Descent ends once the audit of about ``n_probes`` vectors
+    shows ``target_recall`` and a round adds less than the share ``least_gain`` to the links. There
+    a list's links count by their logarithm, so that a few crowds do not hide many missing pairs.
     """
 
     threshold: float = 0.93
@@ -104,7 +104,7 @@ def descend(points: DataFrame, settings: DescentSettings, work: Workspace) -> Ne
 def _audit_counts(points: DataFrame, settings: DescentSettings) -> DataFrame:
     """``n_true`` for each probe that has links: how many of them a list should hold."""
     points = points.withColumn("weight", F.lit(1).cast("bigint"))
-    probes = points.orderBy(F.xxhash64("id", F.lit(settings.seed))).limit(settings.n_probes)
+    probes = thin_out(points, "id", points.count(), settings.n_probes)
     counts = count_links(probes, points, "space", settings.threshold).where("n_links > 0")
     n_true = F.least(F.sum("n_links"), F.lit(settings.most_neighbours))
     return counts.groupBy("id").agg(n_true.alias("n_true"))

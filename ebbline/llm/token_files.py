@@ -33,6 +33,8 @@ from ebbline.llm.tokens import ENCODING_PORTION_BYTES, Vocabulary, encode_batche
 MAGIC = b"REPAIR\x00\x01"
 TEXT_BYTES_PER_FILE = 2**26
 SHARDS_PER_READING_TASK = 16
+# Beyond this many, tasks take more shards each. They hold only one at a time.
+MOST_TASKS = 2**16
 _HEADER = "<8s8Q"
 _WRITTEN_SCHEMA = (
     "part bigint, file string, offset bigint, n_bytes bigint, n_documents bigint, "
@@ -92,9 +94,10 @@ def write_token_files(
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     n_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / shard_text_bytes))
+    n_files = min(max(busy_cores, math.ceil(n_bytes / TEXT_BYTES_PER_FILE)), MOST_TASKS)
     order = ["doc_id", F.xxhash64("text")]
     ordered = (
-        texts.repartitionByRange(max(busy_cores, math.ceil(n_bytes / TEXT_BYTES_PER_FILE)), *order)
+        texts.repartitionByRange(n_files, *order)
         .sortWithinPartitions(*order)
         .withColumn("text", F.make_valid_utf8("text"))
     )
@@ -191,7 +194,7 @@ def _with_starts(written: DataFrame) -> DataFrame:
 
 def _spread(index: DataFrame) -> DataFrame:
     n_shards, cores = index.count(), index.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(cores, n_shards), n_shards // SHARDS_PER_READING_TASK)
+    n_tasks = min(max(1, min(cores, n_shards), n_shards // SHARDS_PER_READING_TASK), MOST_TASKS)
     return index.repartitionByRange(n_tasks, "start").sortWithinPartitions("start")
 
 

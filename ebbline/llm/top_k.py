@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import from_matrix, portions, to_matrix
 from ebbline.llm.cover_tree import NO_SCORE, Balls, DualTreeSearch, farthest_first
-from ebbline.llm.grouping import sides, split_repeated, tiles
+from ebbline.llm.grouping import sides, split_repeated, thin_out, tiles
 from ebbline.llm.storage import Workspace, store
 from ebbline.operators.ranking import top_rows_per_group
+from ebbline.session import shuffle_partitions
 
 MOST_CELLS = 1024
 SAMPLES_PER_CELL = 8
@@ -97,7 +98,8 @@ def _choose_centres(rows: DataFrame, n_rows: int) -> np.ndarray:
     if not n_rows:
         return np.zeros((1, 1))
     n_cells = min(MOST_CELLS, math.ceil(math.sqrt(n_rows) / 4))
-    sample = rows.orderBy(F.xxhash64("id")).limit(n_cells * SAMPLES_PER_CELL).select("vector")
+    n_samples = n_cells * SAMPLES_PER_CELL
+    sample = thin_out(rows, "id", n_rows, n_samples).orderBy("draw").limit(n_samples)
     points = to_matrix(sample.toArrow()["vector"]).astype(np.float64)
     return points[farthest_first(points, n_cells)[0]]
 
@@ -157,7 +159,8 @@ def _route(asking: DataFrame, offered: DataFrame, centres: np.ndarray) -> DataFr
                     }
                 )
 
-    return asking.mapInArrow(route, "cell bigint, id bigint, vector array<bigint>, floor bigint")
+    spread = asking.repartition(shuffle_partitions(asking.sparkSession), "id")
+    return spread.mapInArrow(route, "cell bigint, id bigint, vector array<bigint>, floor bigint")
 
 
 def _search_tile(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:

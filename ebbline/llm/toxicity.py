@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import mix, owners_of, run_bounds, run_heads, run_sums
 from ebbline.llm.factorization import FactorizationMachine, fit_machine
+from ebbline.llm.grouping import thin_out
 from ebbline.llm.storage import Workspace
 from ebbline.llm.words import AT_PUNCTUATION, in_portions, map_portions, split_words
 from ebbline.operators.joins import broadcast_if_small
@@ -147,7 +148,6 @@ def _sample_rows(labelled: DataFrame, vocabulary: np.ndarray, n_rows: int, limit
             bits = pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())
             yield batch.select(["draw", "toxic"]).append_column("bits", bits)
 
-    draw = F.pmod(F.xxhash64("doc_id"), 2**52) / 2**52
-    drawn = labelled.withColumn("draw", draw).where(F.col("draw") < (1.1 * limit + 100) / n_rows)
+    drawn = thin_out(labelled, "doc_id", n_rows, limit)
     encoded = drawn.mapInArrow(encode, "draw double, toxic int, bits binary")
     return encoded.orderBy("draw", "bits").limit(limit).toArrow()

@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ebbline.llm import tokens
+from ebbline.llm import grouping, tokens
 from ebbline.llm.components import connected_components
-from ebbline.llm.grouping import sides, split_repeated, tiles
+from ebbline.llm.grouping import sides, split_repeated, thin_out, tiles
 from ebbline.llm.storage import Workspace
 from ebbline.llm.tokens import Encoder, Vocabulary
 from ebbline.llm.words import split_words
@@ -76,7 +76,9 @@ def test_components_of_a_long_path_and_a_hub_across_tasks(bench):
         assert_rows(found, [pair for pair in expected.items() if pair[0] != pair[1]])
 
 
-def test_tiles_are_bounded_and_hold_every_pair_once(bench):
+@pytest.mark.parametrize("copies_in_place", [16, 2])
+def test_tiles_are_bounded_and_hold_every_pair_once(bench, monkeypatch, copies_in_place):
+    monkeypatch.setattr(grouping, "MOST_COPIES_IN_PLACE", copies_in_place)
     left = [("hot", n) for n in range(60)] + [("cold", 1), ("lonely", 2)]
     right = [("hot", n) for n in range(40)] + [("cold", 3), ("cold", 4)]
 
@@ -90,6 +92,11 @@ def test_tiles_are_bounded_and_hold_every_pair_once(bench):
     assert_rows(found, [(a, b) for key, a in left for other, b in right if key == other])
 
 
+def test_thinning_leaves_a_few_more_rows_than_wanted(spark):
+    assert 1_000 <= thin_out(spark.range(50_000), "id", 50_000, 1_000).count() < 1_400
+    assert thin_out(spark.range(900), "id", 900, 1_000).count() == 900
+
+
 def test_null_counts_as_a_repeated_key(bench):
     single, repeated = split_repeated(bench.table("k int", [[1], [2], [2], [None], [None]]), "k")
     assert_rows(single, [[1]])
