@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and the data folder
 with the ``labels`` table. All but the last return the columns of ``documents``.
+
+Texts are processed whole, however long. An empty table gives an empty one. Further columns, of any
+name, are carried along up to packing, and a null in any column but ``text`` costs no row its place.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +20,16 @@ from ebbline.llm.tables import read_corpus_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null and blank texts."""
+    """Drop what scores below the threshold, as null and blank texts do. Repeats share one fate."""
     model = recipes.quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return keep_good(docs, model, recipes.QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near duplicates. Texts without words all stay."""
+    """Keep one row, with the lowest id, of each group of near duplicates or of repeated ids.
+
+    Null and blank texts are nobody's duplicates, and neither are rows without an id.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -34,12 +40,19 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the languages' tokens meet their target weights."""
+    """Repeat or leave out documents so that the languages' tokens meet their target weights.
+
+    The language is judged from the text. A null or empty one counts as an average document, equal
+    rows get equally many copies, and without any labelled example every row stays once.
+    """
     return recipes.language_mixture(docs, read_corpus_table(spark, sf_dir, "labels")).sample(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included: one row per piece, with its token ids and their CRC-32."""
+    """Pack every row, repeats included: one row per piece, with its token ids and their CRC-32.
+
+    A null or empty text gives one piece, which holds only the end id.
+    """
     pieces = pack_documents(docs, recipes.vocabulary(), recipes.SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
