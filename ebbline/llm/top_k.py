@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import from_matrix, portions, to_matrix
 from ebbline.llm.cover_tree import NO_SCORE, Balls, DualTreeSearch, farthest_first
-from ebbline.llm.grouping import sides, split_repeated, thin_out, tiles
+from ebbline.llm.grouping import sides, split_repeated, thin_out, tiles, totals_to_join
 from ebbline.llm.storage import Workspace, store
 from ebbline.operators.ranking import top_rows_per_group
 from ebbline.session import shuffle_partitions
@@ -75,8 +75,9 @@ def top_inner_products(
         asking = placed.where("is_query").withColumn("floor", F.lit(NO_SCORE))
         offered = placed.where("NOT is_query")
 
-        central = top_rows_per_group(offered, ["cell"], ["distance", "id"], max(512, n_best))
-        floors = search(asking, central).where(F.col("rank") == k)
+        sized = offered.join(totals_to_join(offered, ["cell"], n_rows=F.count("*")), "cell")
+        nearby = work.store(thin_out(sized, "id", F.col("n_rows"), tile_rows // 2))
+        floors = search(asking, nearby).where(F.col("rank") == k)
         floors = floors.select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
         asking = asking.drop("floor").join(floors, "id", "left")
         asking = work.store(asking.withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE))))
