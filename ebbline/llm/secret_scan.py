@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.llm.automata import SYMBOLS, Automaton, count_bigrams, infer_automaton
-from ebbline.llm.grouping import sum_arrays
+from ebbline.llm.grouping import sum_arrays, thin_out, totals_to_join
+from ebbline.llm.storage import Workspace
 from ebbline.llm.words import in_portions, text_portions
-from ebbline.operators.ranking import top_rows_per_group
 
 
 class Rule(NamedTuple):
@@ -116,11 +116,7 @@ def learn_formats(
     """
     usable = F.col("value").rlike(rf"\A{_VALUE}\z") & (F.length("value") <= max_example_length)
     distinct = credentials.select("kind", "value").dropna().where(usable).distinct()
-    sample = top_rows_per_group(distinct, ["kind"], [F.xxhash64("value")], examples_per_kind)
-    examples = defaultdict(list)
-    for kind, value, _ in sample.collect():
-        examples[kind].append(value)
-
+    examples = _draw_examples(distinct, examples_per_kind)
     automata = {kind: infer_automaton(values, significance) for kind, values in examples.items()}
     shape = (len(SYMBOLS), len(SYMBOLS))
     draft = SecretFormats(automata, Automaton.of_bigrams(np.zeros(shape)), least_bits)
@@ -171,6 +167,18 @@ def redact_secrets(
     return documents.withColumn("text", redacted(F.make_valid_utf8("text")))
 
 
+def _draw_examples(credentials: DataFrame, limit: int) -> dict[str, list[str]]:
+    """At most ``limit`` values of each kind."""
+    examples = defaultdict(list)
+    with Workspace(credentials.sparkSession, "credentials") as work:
+        stored = work.store(credentials)
+        counted = stored.join(totals_to_join(stored, ["kind"], n_values=F.count("*")), "kind")
+        drawn = thin_out(counted, "value", F.col("n_values"), limit)
+        for _, kind, value in sorted(drawn.select("draw", "kind", "value").collect()):
+            examples[kind].append(value)
+    return {kind: values[:limit] for kind, values in examples.items()}
+
+
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.make_valid_utf8("text").alias("text"))
 
