@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import LONG_MAX, LONG_MIN
-from ebbline.operators.arrivals import MERGED_ORDER, NEVER, Position, interleave, position
+from ebbline.operators.arrivals import NEVER, Position, interleave, position
 from ebbline.operators.blocks import GridBlocks
 from ebbline.operators.joins import balanced_join
 from ebbline.operators.running import Running, with_running

@@ -20,8 +20,9 @@ _SETTINGS_LOCK = threading.RLock()
 
 # Streaming jobs plan and compile the same few small jobs again for every micro-batch. These
 # settings let them reuse the compiled code, make building a plan from Python cheaper, and spread
-# even a small batch over several tasks.
+# even a small batch over several tasks. What a batch has materialized goes once it is unused.
 SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

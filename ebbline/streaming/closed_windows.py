@@ -50,9 +50,11 @@ class Progress:
 
     def reached(self, n_inputs: int) -> dict[int, Position]:
         """Per input, the position up to which no new record can be taken in any more."""
-        limits = {no: filter(None, [self.last.get(no), self.judged]) for no in self.running}
-        reached = {no: max(limits.get(no, [NEVER]), default=None) for no in range(n_inputs)}
-        return {no: position for no, position in reached.items() if position}
+        reached = {no: NEVER for no in range(n_inputs) if no not in self.running}
+        for no in self.running:
+            if limits := [limit for limit in (self.last.get(no), self.judged) if limit]:
+                reached[no] = max(limits)
+        return reached
 
     @property
     def frontier(self) -> Position | None:
@@ -77,6 +79,14 @@ class Progress:
         """This progress as JSON values."""
         return vars(self) | {"running": sorted(self.running), "last": list(self.last.values())}
 
+    @classmethod
+    def of_notes(cls, notes: dict) -> "Progress":
+        """The progress that ``to_notes`` described."""
+        positions = [Position(*values) for values in notes["last"]]
+        last = {position.input_no: position for position in positions}
+        judged = notes.get("judged") and Position(*notes["judged"])
+        return cls(**notes | {"running": set(notes["running"]), "last": last, "judged": judged})
+
     @classmethod
     def resume(cls, notes: dict, rule: "ClosingRule", n_inputs: int) -> "Progress":
         """The stored progress, or a new one without notes, provided that the job can go on."""
@@ -86,10 +96,7 @@ class Progress:
             raise ValueError(f"this checkpoint belongs to other settings: {notes['rule']}")
         if not notes["running"]:
             raise ValueError(FINISHED_MESSAGE)
-        positions = [Position(*values) for values in notes["last"]]
-        last = {position.input_no: position for position in positions}
-        judged = notes.get("judged") and Position(*notes["judged"])
-        return cls(**notes | {"running": set(notes["running"]), "last": last, "judged": judged})
+        return cls.of_notes(notes)
 
 
 class Settled(NamedTuple):
@@ -195,6 +202,18 @@ def process_closed_windows(
     nothing = empty_table(spark, stream.schema)
     start = F.col("window_start")
 
+    def emit_closed(records: DataFrame, progress: Progress, name: str) -> Progress:
+        # A replayed step stands by what it has emitted, even if the run's mode has changed since.
+        if results.number_of(name) is not None:
+            return Progress.of_notes(results.notes())
+        settled = rule.settle(records, progress)
+        open_from = settled.open_from if progress.running else LONG_MAX
+        if open_from > progress.open_from:
+            closed = settled.kept.where((start >= progress.open_from) & (start < open_from))
+            progress.open_from = open_from
+            results.add_batch(process(closed, settled.most_records), name, progress.to_notes())
+        return progress
+
     def step(batch: DataFrame, name: str, ended: Collection[int] = ()) -> None:
         # The waiting records are stored last, so their commit proves that the step is done.
         if waiting.number_of(name) is not None:
@@ -204,18 +223,12 @@ def process_closed_windows(
         if not ended and rule.time_column != "arrival_ms":
             batch = guard.admit(batch, progress.reached(len(inputs)), name)
         progress.running -= set(ended)
-        stored = waiting.read(stream.schema)
+        stored, was_open_from = waiting.read(stream.schema), progress.open_from
         records = stored.where(progress.needs(rule)).unionByName(batch)
 
-        settled = rule.settle(records, progress)
-        open_from = settled.open_from if progress.running else LONG_MAX
-        closes_windows = open_from > progress.open_from
-        if closes_windows:
-            closed = settled.kept.where((start >= progress.open_from) & (start < open_from))
-            results.add_batch(process(closed, settled.most_records), name)
-            progress.open_from = open_from
-
-        is_needed, has_spent = progress.needs(rule), closes_windows and waiting.next_number > 0
+        progress = emit_closed(records, progress, name)
+        is_needed = progress.needs(rule)
+        has_spent = progress.open_from > was_open_from and waiting.next_number > 0
         if has_spent and (not progress.running or _is_mostly_spent(stored, is_needed)):
             waiting.replace(records.where(is_needed), name, progress.to_notes())
         else:

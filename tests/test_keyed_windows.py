@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbline.jobs import event_windows, window_joins
 from ebbline.operators import lateness
+from ebbline.sinks.tables import CommitTable
 from ebbline.streaming.keyed_windows import Keyed, WindowJoin, join_windows, reduce_windows
 from tests.event_cases import cut, messy_events
 from tests.support import Event, assert_rows
@@ -133,6 +134,16 @@ class TestASilentInput:
         woken = join(bench.finish, [], [(10_005, 3), (10_006, 20_001)]).where("right_seq > 2")
         assert_rows(woken, [(10_002, 10_006, 10_006), (10_004, 10_006, 10_006)])
 
+    def test_stays_idle_if_the_batch_is_replayed_to_finish(self, bench, join, monkeypatch):
+        def crash(*_):
+            raise OSError("between the output and the state")
+
+        join(bench.pause, [(1, 1)], [(2, 2)])
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(CommitTable, "replace", crash)
+            join(bench.pause, [(20_000, 20_000), (20_001, 20_001)])
+        assert_rows(join(bench.finish), [(1, 2, 20_000)])
+
     def test_cannot_deliver_into_the_time_that_it_was_idle(self, bench, join):
         join(bench.pause, [(1, 1), (50_000, 50_000)], [(2, 2)])
         with pytest.raises(StreamingQueryException, match="out of order"):
