@@ -76,8 +76,9 @@ def fit_quality(
     """Learn from all of ``documents`` as unlabelled text, and the ``doc_id`` values in ``trusted``.
 
     The trusted documents should be a random share of the good ones. ``prior`` is estimated unless
-    given. Null texts count as empty, repeated documents count each time, and repeated or unknown
-    trusted ids do not matter. Without a trusted document, every text with words scores 0.5.
+    given. Copies of a text count once, so a flood of them cannot redefine what is usual. Null texts
+    count as empty, and repeated or unknown trusted ids do not matter. Without a trusted document,
+    every text with words scores 0.5.
     """
 
     @F.arrow_udf("array<float>")
@@ -86,9 +87,9 @@ def fit_quality(
 
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     measured = documents.select("doc_id", signals_of("text").alias("signals"))
-    marked = measured.join(marks, "doc_id", "left").select("signals", "trusted").fillna(False)
+    marked = measured.join(marks, "doc_id", "left").fillna(False)
     with Workspace(documents.sparkSession, "quality") as work:
-        table = work.store(marked)
+        table = work.store(marked.groupBy("signals").agg(F.max("trusted").alias("trusted")))
         by_signal = table.where("trusted").select(F.posexplode("signals")).groupBy("pos")
         spread = sorted(by_signal.agg(F.avg("col"), F.stddev_pop("col"), F.count("*")).collect())
         if not spread:

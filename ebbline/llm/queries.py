@@ -27,7 +27,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_components(embeddings, DescentSettings(threshold=0.93))
 
 
-def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
@@ -37,7 +37,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     model = recipes.quality_model(documents, read_corpus_table(spark, data_dir, "labels"))
     scored = with_quality(documents, model)
-    return _verdicts(scored, recipes.held_out_for_quality(), recipes.QUALITY_THRESHOLD)
+    return _predictions(scored, recipes.held_out_for_quality(), recipes.QUALITY_THRESHOLD)
 
 
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     model = recipes.toxicity_model(documents, read_corpus_table(spark, data_dir, "labels"))
     scored = with_toxicity(documents, model)
-    return _verdicts(scored, recipes.held_out_for_toxicity(), recipes.TOXICITY_THRESHOLD)
+    return _predictions(scored, recipes.held_out_for_toxicity(), recipes.TOXICITY_THRESHOLD)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import mix, owners_of, run_bounds, run_heads, run_sums
 from ebbline.llm.factorization import FactorizationMachine, fit_machine
-from ebbline.llm.grouping import thin_out
+from ebbline.llm.grouping import thin_out, totals_to_join
 from ebbline.llm.storage import Workspace
 from ebbline.llm.words import AT_PUNCTUATION, in_portions, map_portions, split_words
 from ebbline.operators.joins import broadcast_if_small
@@ -57,29 +57,26 @@ def fit_toxicity(
     with either label, and the ``frequent_terms``, which may tell only in combination. The machine
     is fitted on a sample of at most ``max_training_rows`` labelled rows, one bit per kept term.
 
-    Null labels and ids are ignored, an id with both labels is toxic, and a null text is empty.
-    Without any labelled document, every text scores 0.5.
+    Copies of a text under further ids are left out, so their harmless words do not pass for
+    telling. Null labels and ids are ignored, an id or text with both labels is toxic, and a null
+    text is empty. Without any labelled document, every text scores 0.5.
     """
-    verdicts = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
-    verdicts = broadcast_if_small(verdicts.agg(F.max("toxic").cast("int").alias("toxic")))
-    labelled = documents.select("doc_id", "text").join(verdicts, "doc_id")
-    n_rows, toxic_share = labelled.agg(F.count("*"), F.avg("toxic")).first()
-    if not n_rows:
-        untrained = FactorizationMachine(0.0, np.zeros(0), np.zeros((0, n_factors)))
-        return ToxicityModel(np.zeros(0, np.int64), untrained)
-
     with Workspace(documents.sparkSession, "toxicity") as work:
-        counts = work.store(_count_terms(labelled).where("n > 1"))
-        surplus = F.abs(F.col("n_toxic") - toxic_share * F.col("n"))
-        evidence = F.try_divide(surplus, F.sqrt(F.col("n") * toxic_share * (1 - toxic_share)))
-        rated = counts.withColumn("evidence", F.coalesce(evidence, F.lit(0.0)))
+        chosen = work.store(_one_id_per_text(documents, labels))
+        n_rows, toxic_share = chosen.agg(F.count("*"), F.avg("toxic")).first()
+        if not n_rows:
+            untrained = FactorizationMachine(0.0, np.zeros(0), np.zeros((0, n_factors)))
+            return ToxicityModel(np.zeros(0, np.int64), untrained)
+        labelled = documents.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id")
+
+        rated = work.store(_rate_terms(labelled, toxic_share))
         telling = rated.where(F.col("evidence") >= LEAST_EVIDENCE)
         telling = telling.orderBy(F.desc("evidence"), "term").limit(telling_terms)
         kept = telling.union(rated.orderBy(F.desc("n"), "term").limit(frequent_terms)).toArrow()
-    vocabulary, places = np.unique(kept["term"].to_numpy(), return_index=True)
-    trust = (kept["evidence"].to_numpy()[places] / FULL_EVIDENCE).clip(0.2, 1) ** 2
+        vocabulary, places = np.unique(kept["term"].to_numpy(), return_index=True)
+        sample = _sample_rows(labelled, vocabulary, n_rows, max_training_rows)
 
-    sample = _sample_rows(labelled, vocabulary, n_rows, max_training_rows)
+    trust = (kept["evidence"].to_numpy()[places] / FULL_EVIDENCE).clip(0.2, 1) ** 2
     bits = np.frombuffer(b"".join(sample["bits"].to_pylist()), np.uint8)
     rows = bits.reshape(sample.num_rows, (len(vocabulary) + 7) // 8)
     machine = fit_machine(rows, sample["toxic"].to_numpy(), trust, n_factors, n_steps)
@@ -120,8 +117,18 @@ def _present_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray,
     return keys & (2**32 - 1), np.searchsorted(keys, np.arange(len(texts) + 1) << 32)
 
 
-def _count_terms(labelled: DataFrame) -> DataFrame:
-    """Per ``term``, the number ``n`` of documents that hold it, and ``n_toxic`` of toxic ones."""
+def _one_id_per_text(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``toxic`` of the first labelled copy of each text."""
+    toxic = F.max("toxic").alias("toxic")
+    usable = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
+    digests = documents.select("doc_id", F.xxhash64("text").alias("digest"))
+    labelled = digests.join(totals_to_join(usable, ["doc_id"], toxic=toxic), "doc_id")
+    firsts = labelled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), toxic)
+    return firsts.groupBy("doc_id").agg(toxic)
+
+
+def _rate_terms(labelled: DataFrame, toxic_share: float) -> DataFrame:
+    """Each recurring ``term`` with the number ``n`` of its documents, and its ``evidence``."""
     row_bits = 63 - TERM_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +141,10 @@ def _count_terms(labelled: DataFrame) -> DataFrame:
             yield pa.record_batch({"term": terms[runs[:-1]], "n": np.diff(runs), "toxic": n_toxic})
 
     partial = labelled.mapInArrow(count, "term bigint, n bigint, toxic bigint")
-    return partial.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("n_toxic"))
+    n = F.sum("n")
+    surplus = F.abs(F.sum("toxic") - toxic_share * n)
+    evidence = F.zeroifnull(F.try_divide(surplus, F.sqrt(n * toxic_share * (1 - toxic_share))))
+    return partial.groupBy("term").agg(n.alias("n"), evidence.alias("evidence")).where("n > 1")
 
 
 def _sample_rows(labelled: DataFrame, vocabulary: np.ndarray, n_rows: int, limit: int) -> pa.Table:

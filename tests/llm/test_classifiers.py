@@ -70,6 +70,17 @@ def test_only_the_factors_learn_what_two_terms_mean_together(bench, n_factors, l
     assert least <= sum((score >= 0.7) == remarks[n][1] for n, score in held_out) / 300 <= most
 
 
+def test_a_flood_of_copies_changes_neither_model(bench):
+    def models(n_copies):
+        texts = [junk(n) if n % 4 == 0 else prose(n) for n in range(120)] + [junk(0)] * n_copies
+        documents = bench.table(TEXTS, list(enumerate(texts)))
+        labels = documents.selectExpr("doc_id", "int(doc_id % 4 = 0 OR doc_id >= 120) AS toxic")
+        quality = fit_quality(documents, labels.where("toxic = 0"), prior=0.75, max_steps=3)
+        return [*quality.weights, *fit_toxicity(documents, labels, n_steps=20).machine.weights]
+
+    assert models(n_copies=500) == pytest.approx(models(n_copies=0))
+
+
 @pytest.mark.parametrize(
     "labels",
     [[], [(0, 1), (3, 1)], [(None, 1), (1, None), (2, 7), (3, 0), (3, 1), (8, 0), (9, 1), (9, 1)]],
