@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.operators.arrivals import ARRIVAL_ORDER, MERGED_ORDER, interleave
+from ebbline.operators.arrivals import ARRIVAL_ORDER
 from ebbline.operators.blocks import sample_blocks
 from ebbline.operators.watermarks import with_newest_event, with_slowest_input
 
@@ -36,5 +36,4 @@ def traced(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def traced_together(left: DataFrame, right: DataFrame) -> DataFrame:
     """The complete events of two inputs, each with the progress of both just before it."""
-    blocks = sample_blocks(interleave([left, right]), MERGED_ORDER)
-    return with_slowest_input([complete(left), complete(right)], blocks)
+    return with_slowest_input([complete(left), complete(right)])

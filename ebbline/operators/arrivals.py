@@ -45,7 +45,16 @@ def interleave(inputs: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, numbered)
 
 
-def last_positions(records: DataFrame, n_inputs: int) -> dict[int, Position]:
-    """The position of the last record of each interleaved input that has records."""
+class Extent(NamedTuple):
+    """How many records there are, when the first arrived, and where each input's last one is."""
+
+    n_records: int
+    first_ms: int | None
+    last: dict[int, Position]
+
+
+def measure_extent(records: DataFrame, n_inputs: int) -> Extent:
+    """The extent of interleaved records, in one pass. An input without records has no last."""
     lasts = [F.max(F.when(F.col("input_no") == no, position())) for no in range(n_inputs)]
-    return {no: Position(*last) for no, last in enumerate(records.agg(*lasts).first()) if last}
+    n_records, first_ms, *found = records.agg(F.count("*"), F.min("arrival_ms"), *lasts).first()
+    return Extent(n_records, first_ms, {no: Position(*own) for no, own in enumerate(found) if own})

@@ -1,11 +1,11 @@
 """Cut an order into blocks of bounded size, so that ordered work can run in parallel."""
 
 import json
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,22 +100,26 @@ class SampledBlocks:
 UNCUT = SampledBlocks(fields=["0"], cuts=[])
 
 
-def sample_blocks(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> SampledBlocks:
+def sample_blocks(
+    rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (), n_rows: int | None = None
+) -> SampledBlocks:
     """Find blocks of about equal size along ``order``, which lists non-null integer columns.
 
     Nothing is cut if the sample shows that no key fills a block of regular size. It holds about
-    ``SAMPLES_PER_BLOCK`` positions for each of at most ``MAX_BLOCKS`` blocks.
+    ``SAMPLES_PER_BLOCK`` positions for each of at most ``MAX_BLOCKS`` blocks. The rows are counted
+    unless ``n_rows`` is given.
     """
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     fewest = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     n_blocks = min(MAX_BLOCKS, max(fewest, n_rows // ROWS_PER_BLOCK))
 
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0"
     fields = [key_hash, *[f"`{name}`" for name in order]]
     fraction = min(1.0, n_blocks * SAMPLES_PER_BLOCK / max(1, n_rows))
-    sample = sorted(rows.selectExpr(*fields).sample(fraction, seed=1).collect())
-    hits_per_key = Counter(point[0] for point in sample)
-    if n_blocks < MAX_BLOCKS and max(hits_per_key.values(), default=0) < SAMPLES_PER_BLOCK:
+    drawn = rows.selectExpr(*[f"bigint({field}) AS _{no}" for no, field in enumerate(fields)])
+    sample = np.stack([own.to_numpy() for own in drawn.sample(fraction, seed=1).toArrow().columns])
+    hits_per_key = np.unique(sample[0], return_counts=True)[1]
+    if n_blocks < MAX_BLOCKS and hits_per_key.max(initial=0) < SAMPLES_PER_BLOCK:
         return UNCUT
-    cuts = sample[SAMPLES_PER_BLOCK // 2 :: SAMPLES_PER_BLOCK]
+    cuts = sample.T[np.lexsort(sample[::-1])[SAMPLES_PER_BLOCK // 2 :: SAMPLES_PER_BLOCK]].tolist()
     return SampledBlocks(fields, cuts, n_blocks // BLOCKS_PER_PARTITION)

@@ -1,6 +1,6 @@
 """The value of the watermark at every single record, for traces and for tuning the delay.
 
-Each function takes the blocks of the arrival order within which it works in parallel.
+The work is parallel within blocks of the arrival order.
 """
 
 from collections.abc import Sequence
@@ -12,10 +12,10 @@ from ebbline.operators.arrivals import (
     ARRIVAL_ORDER,
     MERGED_ORDER,
     interleave,
-    last_positions,
+    measure_extent,
     position,
 )
-from ebbline.operators.blocks import BLOCK, Blocks
+from ebbline.operators.blocks import BLOCK, Blocks, sample_blocks
 from ebbline.operators.running import Running, accumulate, carry_over, with_running
 
 
@@ -26,14 +26,15 @@ def with_newest_event(events: DataFrame, blocks: Blocks, keys: Sequence[str] = (
     return scanned.withColumn("newest_ms", F.greatest("newest_ms", F.lit(0)))
 
 
-def with_slowest_input(inputs: Sequence[DataFrame], blocks: Blocks) -> DataFrame:
+def with_slowest_input(inputs: Sequence[DataFrame]) -> DataFrame:
     """Interleave a few inputs and add their progress just before each record.
 
     ``newest_by_input`` lists each input's largest event time, at least 0, or null once the input
     has ended. ``newest_ms`` is the smallest of them.
     """
     records = interleave(inputs)
-    ends = last_positions(records, len(inputs))
+    n_records, _, ends = measure_extent(records, len(inputs))
+    blocks = sample_blocks(records, MERGED_ORDER, n_rows=n_records)
     names = [f"_newest_{no}" for no in range(len(inputs))]
     measures = {
         name: Running(F.max, F.when(F.col("input_no") == no, F.col("event_ms")), inclusive=False)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import LONG_MIN
-from ebbline.operators.arrivals import MERGED_ORDER, NEVER, Position, last_positions, position
+from ebbline.operators.arrivals import MERGED_ORDER, NEVER, Position, measure_extent, position
 from ebbline.operators.blocks import sample_blocks
 from ebbline.operators.lateness import Lateness
 from ebbline.operators.running import Running, with_running
@@ -40,16 +40,18 @@ class OnActiveInputs:
         return self.lateness.windows
 
     def settle(self, records: DataFrame, progress: Progress) -> Settled:
-        progress.advance(last_positions(records, len(INPUTS)))
+        extent = measure_extent(records, len(INPUTS))
+        progress.advance(extent.last)
         if progress.first_ms is None:
-            progress.first_ms = records.agg(F.min("arrival_ms")).first()[0]
+            progress.first_ms = extent.first_ms
         since = progress.judged or _START
         until = progress.judged = max(since, self._horizon(progress))
         progress.recall_from_ms = max(LONG_MIN, until.arrival_ms - self.idle_ms)
 
         is_due = (position() >= since.column()) & (position() < until.column())
         newest = F.coalesce(F.when(is_due, self._slowest_active(progress)), F.lit(0))
-        timeline = self.lateness.timeline(_with_each_inputs_progress(records), newest, F.lit(0))
+        traced = _with_each_inputs_progress(records, extent.n_records)
+        timeline = self.lateness.timeline(traced, newest, holder=F.lit(0))
         very_last = NEVER if progress.running else max(progress.last.values(), default=NEVER)
         windowed = self.windows.assign(records, self.time_column)
         classified = self.lateness.classify(windowed, timeline, {0: very_last})
@@ -85,7 +87,7 @@ class OnActiveInputs:
         return F.least(*map(newest_if_active, INPUTS))
 
 
-def _with_each_inputs_progress(records: DataFrame) -> DataFrame:
+def _with_each_inputs_progress(records: DataFrame, n_records: int) -> DataFrame:
     """Positions and event times, with each input's newest event and latest arrival so far."""
     timed = records.select(*MERGED_ORDER, "event_ms")
     measures = {
@@ -93,4 +95,5 @@ def _with_each_inputs_progress(records: DataFrame) -> DataFrame:
         for name, column in (("newest", "event_ms"), ("heard", "arrival_ms"))
         for no in INPUTS
     }
-    return with_running(timed, MERGED_ORDER, sample_blocks(timed, MERGED_ORDER), measures)
+    blocks = sample_blocks(timed, MERGED_ORDER, n_rows=n_records)
+    return with_running(timed, MERGED_ORDER, blocks, measures)

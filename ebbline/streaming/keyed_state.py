@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.operators.arrivals import Position, interleave, last_positions
+from ebbline.operators.arrivals import Position, interleave, measure_extent
 from ebbline.session import cached, empty_table
 from ebbline.sinks.tables import CommitTable, KeyedTable, last_write_wins
 from ebbline.streaming.ordering import OrderGuard
@@ -54,7 +54,7 @@ def process_with_state(
             return
         reached = {0: Position(*last) for last in state.commits.notes().get("last", [])}
         fresh = guard.admit(interleave([batch]), reached, name)
-        notes = {"last": list((reached | last_positions(fresh, 1)).values())}
+        notes = {"last": list((reached | measure_extent(fresh, 1).last).values())}
         known = state_of(fresh) if state.commits.next_number else None
         with cached(advance(fresh.drop("input_no"), known)) as outcome:
             results.add_batch(emit(outcome), name)
