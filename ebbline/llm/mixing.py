@@ -21,7 +21,7 @@ from ebbline.llm.domains import DomainClassifier, fit_domains
 from ebbline.llm.grouping import sum_arrays
 from ebbline.llm.storage import store
 from ebbline.llm.tokens import Vocabulary, encode_batches
-from ebbline.llm.words import map_portions
+from ebbline.llm.words import map_portions, prefer_small_batches
 
 
 @dataclass(frozen=True)
@@ -106,6 +106,7 @@ def fit_mixture(
     """
     if not weights or min(weights.values()) < 0 or max_rate < 1:
         raise ValueError("weights must be given and not be negative, and rates may reach 1")
+    prefer_small_batches(documents.sparkSession)
     classifier = fit_domains(labelled, list(weights))
     memberships = store(_memberships(documents, classifier, vocabulary), "memberships")
 

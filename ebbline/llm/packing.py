@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ebbline.llm.arrays import bounds_of, owners_of, ranges
 from ebbline.llm.grouping import split_repeated
 from ebbline.llm.tokens import Vocabulary, encode_batches, to_binaries
+from ebbline.llm.words import prefer_small_batches
 
 SEQUENCES_PER_GROUP = 2**32
 # A document of more pieces than this, or a row with more repeats, is spread over several tasks.
@@ -101,6 +102,7 @@ def pack_documents(
     """
     if min(capacity, group_size) < 1 or not 0 <= max_padding < 1:
         raise ValueError("the sizes must be positive and the padding share below 1")
+    prefer_small_batches(documents.sparkSession)
     text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
     texts = documents.select(F.col("doc_id").cast("bigint"), text.alias("text"))
     most_pieces = texts.agg(F.sum(F.floor(F.octet_length("text") / capacity) + 1)).first()[0]

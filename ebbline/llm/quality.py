@@ -23,7 +23,7 @@ from ebbline.llm.arrays import from_matrix, sigmoid, to_matrix
 from ebbline.llm.grouping import sum_arrays
 from ebbline.llm.quality_signals import SIGNALS, measure
 from ebbline.llm.storage import Workspace
-from ebbline.llm.words import map_portions
+from ebbline.llm.words import map_portions, prefer_small_batches
 
 N_FEATURES = 1 + 2 * len(SIGNALS)
 # A signal counts once it is so many deviations away from its mean among the trusted documents.
@@ -85,6 +85,7 @@ def fit_quality(
     def signals_of(texts: pa.Array) -> pa.Array:
         return from_matrix(map_portions(measure, texts))
 
+    prefer_small_batches(documents.sparkSession)
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     measured = documents.select("doc_id", signals_of("text").alias("signals"))
     marked = measured.join(marks, "doc_id", "left").fillna(False)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ebbline.llm.automata import SYMBOLS, Automaton, count_bigrams, infer_automaton
 from ebbline.llm.grouping import sum_arrays, thin_out, totals_to_join
 from ebbline.llm.storage import Workspace
-from ebbline.llm.words import in_portions, text_portions
+from ebbline.llm.words import in_portions, prefer_small_batches, text_portions
 
 
 class Rule(NamedTuple):
@@ -114,6 +114,7 @@ def learn_formats(
     The ordinary strings are counted over all ``documents``. A string will be flagged if a format
     makes it ``2 ** least_bits`` times likelier. Without examples, only the rules remain.
     """
+    prefer_small_batches(documents.sparkSession)
     usable = F.col("value").rlike(rf"\A{_VALUE}\z") & (F.length("value") <= max_example_length)
     distinct = credentials.select("kind", "value").dropna().where(usable).distinct()
     examples = _draw_examples(distinct, examples_per_kind)

@@ -29,6 +29,7 @@ from ebbline.llm.storage import (
     qualified,
 )
 from ebbline.llm.tokens import ENCODING_PORTION_BYTES, Vocabulary, encode_batches, to_binaries
+from ebbline.llm.words import prefer_small_batches
 
 MAGIC = b"REPAIR\x00\x01"
 TEXT_BYTES_PER_FILE = 2**26
@@ -85,6 +86,7 @@ def write_token_files(
     an id follow a hash of their text. Other columns are ignored; no rows give an empty index.
     """
     spark, folder = documents.sparkSession, create_output_folder(path)
+    prefer_small_batches(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = encode_batches(batches, vocabulary, shard_text_bytes)

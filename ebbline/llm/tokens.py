@@ -21,7 +21,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 ENCODING_PORTION_BYTES = 2**22
 # An encoder forgets the stretches that it knows once they take more memory than this.
 KNOWN_STRETCH_BYTES = 2**24
-_CALL_BYTES = 2**17
+_CALL_BYTES = 2**15
 _END_MARK = 0xFF
 _STOPS = ".,;:!?"
 _OTHER, _WORD, _STOP, _GAP = range(4)
@@ -39,12 +39,13 @@ class Vocabulary:
 
     definition: str
     end_id: int = 0
+    is_byte_level: bool = False
 
     @classmethod
     def load(cls, name: str, folder: str | None = None, end_id: int = 0) -> Self:
         """Read a file of ``folder``, by default of the one that ``TOKENIZER_DIR`` names."""
-        path = Path(folder or os.environ[FOLDER_VARIABLE], name)
-        return cls(path.read_text(encoding="utf-8"), end_id)
+        definition = Path(folder or os.environ[FOLDER_VARIABLE], name).read_text(encoding="utf-8")
+        return cls(definition, end_id, _is_plain_byte_level(json.loads(definition)))
 
 
 class Encoder:
@@ -61,8 +62,7 @@ class Encoder:
         self._tokenizer, self._end_id = Tokenizer.from_str(vocabulary.definition), vocabulary.end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        definition = json.loads(vocabulary.definition)
-        self._can_cut = _is_plain_byte_level(definition)
+        self._can_cut = vocabulary.is_byte_level
 
         tokens = self._tokenizer.get_vocab()
         self._id_type = np.dtype("<u2" if max(self._end_id, *tokens.values()) < 2**16 else "<u4")
@@ -95,20 +95,26 @@ class Encoder:
         """Encode the stretches that are new, and give every stretch's number among the known."""
         if self._known.nbytes > KNOWN_STRETCH_BYTES:
             self._forget()
-        n_known = len(self._known)
-        numbered = pa.concat_arrays([self._known, stretches]).dictionary_encode()
-        new = numbered.dictionary[n_known:].cast(pa.large_string())
+        # Only the few stretches at hand go into a hash table, and the many known ones probe it.
+        distinct = stretches.dictionary_encode()
+        places = pc.index_in(self._known, distinct.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct.dictionary), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._known) + np.arange(len(new))
+
         sizes = pc.binary_length(new).to_numpy()
         all_ids, all_lengths = [self._known_ids], [self._known_lengths]
         for part in portions(sizes, _CALL_BYTES):
-            lists = self._ids(list(batched(new[part].to_pylist(), 128)), is_pretokenized=True)
+            texts = new[part].cast(pa.large_string()).to_pylist()
+            lists = self._ids(list(batched(texts, 128)), is_pretokenized=True)
             ids = np.fromiter(chain.from_iterable(lists), self._id_type)
             bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(sizes[part]))
             all_ids.append(ids)
             all_lengths.append(np.diff(bounds))
-        self._known = numbered.dictionary
+        self._known = pa.concat_arrays([self._known, new])
         self._known_ids, self._known_lengths = np.concatenate(all_ids), np.concatenate(all_lengths)
-        return numbered.indices[n_known:].to_numpy().astype(np.int64)
+        return numbers[distinct.indices.to_numpy()]
 
 
 def encode_batches(
@@ -119,6 +125,9 @@ def encode_batches(
     for batch in in_portions(batches, limit):
         encoder = encoder or Encoder(vocabulary)
         yield batch, *encoder.encode(batch["text"])
+    # The worker process lives on, and would otherwise keep this memory from its next task.
+    encoder = None
+    pa.default_memory_pool().release_unused()
 
 
 def to_binaries(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:

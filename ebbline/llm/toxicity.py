@@ -17,7 +17,13 @@ from ebbline.llm.arrays import mix, owners_of, run_bounds, run_heads, run_sums
 from ebbline.llm.factorization import FactorizationMachine, fit_machine
 from ebbline.llm.grouping import thin_out, totals_to_join
 from ebbline.llm.storage import Workspace
-from ebbline.llm.words import AT_PUNCTUATION, in_portions, map_portions, split_words
+from ebbline.llm.words import (
+    AT_PUNCTUATION,
+    in_portions,
+    map_portions,
+    prefer_small_batches,
+    split_words,
+)
 from ebbline.operators.joins import broadcast_if_small
 
 # A word that is longer than one of these also counts by its beginning, which inflections share.
@@ -61,6 +67,7 @@ def fit_toxicity(
     telling. Null labels and ids are ignored, an id or text with both labels is toxic, and a null
     text is empty. Without any labelled document, every text scores 0.5.
     """
+    prefer_small_batches(documents.sparkSession)
     with Workspace(documents.sparkSession, "toxicity") as work:
         chosen = work.store(_one_id_per_text(documents, labels))
         n_rows, toxic_share = chosen.agg(F.count("*"), F.avg("toxic")).first()

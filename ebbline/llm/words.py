@@ -8,10 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 from ebbline.llm.arrays import bounds_of, mix, portions
 
 PORTION_BYTES = 2**20
+# Just under the 4 MB that are encoded at once, so that a batch leaves no small remainder.
+BATCH_BYTES = 2**22 - 2**18
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Words up to this many bytes are hashed eight bytes at a time, all at once.
 _SHORT_WORD_BYTES = 48
 
@@ -37,6 +41,15 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in batches of ``BATCH_BYTES``, unless the session has a size.
+
+    Both sides buffer a batch several times over, outside the heap, and texts fill it to the limit.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Slices of whole texts of about ``limit`` bytes, which bound a task's working memory."""
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
