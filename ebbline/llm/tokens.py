@@ -1,5 +1,6 @@
 """Turning whole texts into token ids with the ``tokenizers`` library."""
 
+import codecs
 import json
 import os
 import string
@@ -23,6 +24,11 @@ ENCODING_PORTION_BYTES = 2**22
 KNOWN_STRETCH_BYTES = 2**24
 _CALL_BYTES = 2**15
 _END_MARK = 0xFF
+# Latin and Cyrillic letters, which are letters in every version of Unicode.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+\z"
+# A byte-level vocabulary spells visible bytes as in Latin-1, and the others from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _INVISIBLE.index(n) if n in _INVISIBLE else n) for n in range(256))
 _STOPS = ".,;:!?"
 _OTHER, _WORD, _STOP, _GAP = range(4)
 _KINDS = {
@@ -100,22 +106,37 @@ class Encoder:
         places = pc.index_in(self._known, distinct.dictionary).fill_null(-1).to_numpy()
         numbers = np.full(len(distinct.dictionary), -1)
         numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = distinct.dictionary.filter(numbers < 0)
-        numbers[numbers < 0] = len(self._known) + np.arange(len(new))
-
-        sizes = pc.binary_length(new).to_numpy()
-        all_ids, all_lengths = [self._known_ids], [self._known_lengths]
-        for part in portions(sizes, _CALL_BYTES):
-            texts = new[part].cast(pa.large_string()).to_pylist()
-            lists = self._ids(list(batched(texts, 128)), is_pretokenized=True)
-            ids = np.fromiter(chain.from_iterable(lists), self._id_type)
-            bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(sizes[part]))
-            all_ids.append(ids)
-            all_lengths.append(np.diff(bounds))
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids, self._known_lengths = np.concatenate(all_ids), np.concatenate(all_lengths)
+        as_text = distinct.dictionary.view(pa.large_string())
+        is_word = np.asarray(pc.match_substring_regex(as_text, _PLAIN_WORD))
+
+        known, ids, lengths = [self._known], [self._known_ids], [self._known_lengths]
+        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_any)):
+            is_new = chosen & (numbers < 0)
+            numbers[is_new] = sum(map(len, known)) + np.arange(is_new.sum())
+            known.append(new := distinct.dictionary.filter(is_new))
+            for part in portions(pc.binary_length(new).to_numpy(), _CALL_BYTES):
+                own_ids, own_lengths = encode(new[part])
+                ids.append(own_ids)
+                lengths.append(own_lengths)
+        self._known = pa.concat_arrays(known)
+        self._known_ids, self._known_lengths = np.concatenate(ids), np.concatenate(lengths)
         return numbers[distinct.indices.to_numpy()]
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their counts. Plain words are not split further, so they go to the model."""
+        spelled, _ = codecs.charmap_decode(b",".join(np.asarray(words)), "strict", _SPELLING)
+        tokens = list(map(self._tokenizer.model.tokenize, spelled.split(",")))
+        ids = np.array([token.id for own in tokens for token in own], self._id_type)
+        return ids, np.fromiter(map(len, tokens), np.int64)
+
+    def _encode_any(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their counts, which follow from the bytes that the tokens stand for."""
+        texts = np.asarray(stretches.cast(pa.large_string()))
+        lists = self._ids(list(batched(texts, 128)), is_pretokenized=True)
+        ids = np.fromiter(chain.from_iterable(lists), self._id_type)
+        byte_bounds = bounds_of(pc.binary_length(stretches).to_numpy())
+        return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds))
+
 
 def encode_batches(
     batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, limit: int = ENCODING_PORTION_BYTES
@@ -140,6 +161,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     plain_additions = all(
         token["content"].isascii()
+        and not token["content"].isalpha()
         and not set(token["content"]) & set(_STOPS + string.whitespace)
         and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in definition.get("added_tokens", [])

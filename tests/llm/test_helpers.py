@@ -51,6 +51,11 @@ def test_cutting_texts_does_not_change_their_ids(encoder, encode, texts):
     assert runs(*encoder.encode(pa.array(texts, pa.string()))) == list(map(encode, texts))
 
 
+def test_every_two_byte_character_is_encoded_as_the_library_does(encoder, encode):
+    texts = [f"a{chr(code)}b {chr(code)}" for code in range(0x800)]
+    assert runs(*encoder.encode(pa.array(texts))) == list(map(encode, texts))
+
+
 def test_an_encoder_may_forget_what_it_knows(vocabulary, encode, monkeypatch):
     monkeypatch.setattr(tokens, "KNOWN_STRETCH_BYTES", 100)
     encoder = Encoder(vocabulary)
