@@ -15,7 +15,7 @@ from ebbline.llm.jaccard import drop_near_duplicates
 from ebbline.llm.packing import pack_documents
 from ebbline.llm.quality import keep_good
 from ebbline.llm.secret_scan import redact_secrets
-from ebbline.llm.storage import store
+from ebbline.llm.storage import Workspace, store
 from ebbline.llm.tables import read_corpus_table
 
 
@@ -67,8 +67,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each result is written as Parquet and read again."""
+    """Apply the stages to ``documents``; each result is written as Parquet and read again.
+
+    The results between the stages are each as large as the corpus, so they go when the run ends.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with Workspace(spark, "pipeline") as work:
+        for _, stage in earlier:
+            docs = work.store(stage(spark, docs, sf_dir))
+        return store(last_stage(spark, docs, sf_dir), last_name)
