@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ebbline.operators.joins import broadcast_if_small
+from ebbline.operators.ranking import top_rows_per_group
 from ebbline.session import shuffle_partitions
 
 # Rows that go to more tiles than this are spread over all tasks before they are copied.
@@ -35,6 +36,16 @@ def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return rows.join(keys, same, "anti"), rows.join(keys, same, "semi")
 
 
+def first_copies(rows: DataFrame, column: str, n_copies: int) -> DataFrame:
+    """Of all rows that are equal in ``column``, the ``n_copies`` with the lowest ``id``.
+
+    Only rows whose hash recurs are ranked, and a task sends no more than its first of each value.
+    """
+    single, repeated = split_repeated(rows.withColumn("_digest", F.xxhash64(column)), "_digest")
+    firsts = top_rows_per_group(repeated, ["_digest", column], ["id"], n_copies)
+    return single.select(rows.columns).union(firsts.select(rows.columns))
+
+
 def thin_out(rows: DataFrame, key: str, n_rows: int | Column, n_wanted: int) -> DataFrame:
     """A few more than ``n_wanted`` of the ``n_rows``: those whose ``draw``, a hash, is lowest.
 

@@ -4,6 +4,8 @@ The top level of the tree is one set of cells for queries and data together. Eac
 searches a part of its own cell, which gives it a floor under its k-th score. Pairs of cells are
 then pruned by their covering radii against the worst floor of the cell's queries, and the others
 are cut into bounded tiles, in which tasks build and traverse the lower levels.
+
+No bound can prune a tie, so copies of a vector enter the tree only as far as they can win one.
 """
 
 import math
@@ -16,7 +18,14 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import from_matrix, portions, to_matrix
 from ebbline.llm.cover_tree import NO_SCORE, Balls, DualTreeSearch, farthest_first
-from ebbline.llm.grouping import sides, split_repeated, thin_out, tiles, totals_to_join
+from ebbline.llm.grouping import (
+    first_copies,
+    sides,
+    split_repeated,
+    thin_out,
+    tiles,
+    totals_to_join,
+)
 from ebbline.llm.storage import Workspace, store
 from ebbline.operators.ranking import top_rows_per_group
 from ebbline.session import shuffle_partitions
@@ -71,7 +80,8 @@ def top_inner_products(
         n_missing = (n_dimensions or 1) - F.size("vector")
         rows = rows.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0), n_missing)))
         centres = _choose_centres(rows, n_rows)
-        placed = work.store(_place(rows, centres))
+        contenders = first_copies(rows.where("NOT is_query"), "vector", n_best)
+        placed = work.store(_place(rows.where("is_query").union(contenders), centres))
         asking = placed.where("is_query").withColumn("floor", F.lit(NO_SCORE))
         offered = placed.where("NOT is_query")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm import queries
 from ebbline.llm.cover_tree import MAX_SCORE, NO_SCORE, CoverTree, DualTreeSearch
+from ebbline.llm.grouping import first_copies
 from ebbline.llm.top_k import quantize, top_inner_products
 from tests.llm.support import run_corpus_sql, with_clashing_columns
 from tests.support import assert_rows, rows_of
@@ -73,6 +74,20 @@ def test_a_hot_vector_is_searched_in_tiles_with_ties_to_the_lower_id(bench):
     assert_rows(found, plain_top([row for row in data if row[0] % 3 == 0], data, 4))
 
 
+def test_only_the_first_copies_of_a_vector_contend(bench):
+    # A hash skips nulls, so the second vector collides with the first without being its copy.
+    others = [(500, [1, None, 2]), (501, [2, 1]), (502, [2, 1]), (503, [7])]
+    copies = [(n, [1, 2]) for n in range(400, 0, -1)]
+    table = bench.table("id bigint, vector array<bigint>", copies + others).repartition(4)
+    assert_rows(first_copies(table, "vector", 3), copies[-3:] + others)
+
+
+def test_a_query_among_the_first_copies_still_gets_k_others(bench, nothing_is_small):
+    data = [(n, [3, 4]) for n in range(40)] + [(40, [3, 4, 0]), (41, [1, 1]), (42, [-3, 4])]
+    table = bench.table(VECTORS, data)
+    assert_rows(top_inner_products(table, table, k=3), plain_top(data, data, 3))
+
+
 def test_odd_vectors(bench):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [0, 0]), (5, [-1, 9])]
     usable += [(8, [2**55 + 1, 1]), (9, [-(2**62), 0])]
