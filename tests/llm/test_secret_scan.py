@@ -31,7 +31,7 @@ def key(seed, prefix="demo_", alphabet=string.ascii_letters + string.digits):
 
 def plain_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -91,3 +91,15 @@ def test_the_query_reports_exactly_the_rules_spans(spark, sample_dir, tmp_path):
         assert counts == [sum(own.startswith(kind) for own in base) for kind, *_ in PLAIN_RULES]
         assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert [own for own in spans.split(",") if own and not own.startswith("format")] == base
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    expected = {
+        '🙂 token = "0123456789abcdef"': "assign:2:27,hex:11:27",
+        "my_ApiKey:zzzzzzzzzzzz": "assign:3:22",
+        "password = zzzzzzzzzzz": "",
+    }
+    documents = [(n, text, None, None, None) for n, text in enumerate(expected)]
+    result = queries.secret_spans(spark, str(write_corpus(tmp_path, documents=documents)))
+    digests = [hashlib.sha256(spans.encode()).hexdigest() for spans in expected.values()]
+    assert_rows(result, zip(range(3), digests, expected.values()), "doc_id", "base_sha256", "spans")
