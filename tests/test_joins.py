@@ -1,8 +1,11 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from ebbline.operators import joins
 from ebbline.operators.arrivals import interleave
+from ebbline.session import default_settings, materialize, shuffle_partitions
 from tests.support import assert_rows, physical_plan, rows_of
 
 
@@ -47,6 +50,20 @@ def test_hot_and_null_keys_reach_several_tasks(sides, small_tasks):
     assert all(tasks[key] >= 4 for key in ("left", "right", "both", None))
 
 
+@pytest.mark.parametrize("n_sides", [2, 3])
+def test_every_task_gets_an_even_share_of_a_hot_keys_matches(spark, monkeypatch, n_sides):
+    monkeypatch.setattr(joins, "MATCHES_PER_TASK", 1_000)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    sizes = [8_000, 2, 2][:n_sides]
+    sides = [spark.range(n).withColumn("key", F.lit("hot")) for n in sizes]
+    sides = [materialize(rows.toDF(f"id_{no}", "key")) for no, rows in enumerate(sides)]
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = joins.balanced_multi_join(sides, ["key"])
+        shares = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == math.prod(sizes)
+    assert max(shares) <= 1.2 * sum(shares) / shuffle_partitions(spark)
+
+
 def test_every_hot_key_is_split_however_many_there_are(spark, monkeypatch):
     monkeypatch.setattr(joins, "MATCHES_PER_TASK", 20)
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbline.sinks import tables
 from ebbline.sinks.tables import CommitTable, KeyedTable, last_write_wins
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 def folders(bench):
@@ -62,3 +62,22 @@ def test_upserts_are_consolidated_without_rewriting_the_bulk(spark, bench, monke
     live = reopened.commits.live_commits()
     assert len(live) <= 3 and live[0].name == "bulk"
     assert_rows(reopened.read(), ({no: no for no in range(20_000)} | dict(changes)).items())
+
+
+def test_rows_that_take_almost_no_bytes_are_read_by_several_tasks(spark, bench):
+    table = CommitTable(spark, bench.output)
+    table.append(spark.range(0, 2_000_000, numPartitions=1).select(F.lit("hot").alias("key")))
+    shares = [n for _, n in rows_of(table.read().groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == 2_000_000 and max(shares) <= 1_000_000
+
+
+def test_only_the_small_batches_after_a_large_one_are_rewritten(spark, bench, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_COMMITS", 2)
+    monkeypatch.setattr(tables, "LARGE_FOLDER_BYTES", 20_000)
+    table, sizes = CommitTable(spark, bench.output), [10_000, 10_000, 10_000, 1, 1, 1]
+    for no, size in enumerate(sizes):
+        table.add_batch(spark.range(size), f"batch-{no}")
+    reopened = CommitTable(spark, bench.output)
+    names = [commit.name for commit in reopened.live_commits()]
+    assert names == ["batch-0", "batch-1", "batch-2", "", "batch-5"]
+    assert_rows(reopened.read(), [(no,) for size in sizes for no in range(size)])
