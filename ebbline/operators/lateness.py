stream_idle_input_join: sort only records that can close a window

Symptom: The join read each micro-batch nine times and shuffled every record twice.
Evidence: On 3.6M input rows, four scans and a 90 MB shuffle and sort served only to find where windows close.
Fix: A hash aggregate picks the first and last records per stretch of arrival time, and only those are put in order. A second scan runs only if an input falls idle between them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 827 -> 744 s, shuffle 1.81 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 4.05 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 3457 -> 2501 s, shuffle 10.79 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 32.87 -> 24.67 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 310 MB; with hot keys, at 1 GB of input CPU 874 -> 642 s, shuffle 1.77 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.88 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -141,13 +141,18 @@ class Lateness:
             raise ValueError("the delay must not be negative")
 
     def timeline(
-        self, records: DataFrame, newest_ms: Column | None = None, holder: Column | None = None
+        self,
+        records: DataFrame,
+        newest_ms: Column | None = None,
+        holder: Column | None = None,
+        weight: Column | None = None,
     ) -> Timeline:
         """Summarize interleaved records in one pass.
 
         They are grouped by input, by the start of their ``own`` window and by the start of the last
         window that their event time ``closes``. For a watermark of another kind, ``newest_ms``
-        takes the place of the event time and ``holder`` that of the input.
+        takes the place of the event time and ``holder`` that of the input. With ``weight``, a row
+        stands for that many records.
         """
         newest_ms = F.col("event_ms") if newest_ms is None else newest_ms
         holder = F.col("input_no") if holder is None else holder
@@ -158,7 +163,7 @@ class Lateness:
         ).agg(
             F.min(position()).alias("first"),
             F.max(position()).alias("last"),
-            F.count("*").alias("n_records"),
+            (F.count("*") if weight is None else F.sum(weight)).alias("n_records"),
         )
         limit = MAX_BROADCAST_WINDOWS // self.windows.overlap
         few = summary.limit(limit + 1).toArrow()

@@ -1,22 +1,34 @@
-"""Close the event-time windows of two inputs although one of them has fallen silent."""
+"""Close the event-time windows of two inputs although one of them has fallen silent.
 
-from collections.abc import Collection
+Few records can close a window: an input's first to pass it, an input's last, and the first to find
+the other input idle. Aggregates pick them out, so the bulk of the records is never put in order.
+"""
+
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.numbers import LONG_MIN
+from ebbline.functions.numbers import LONG_MAX, LONG_MIN
+from ebbline.functions.time import window_start
 from ebbline.operators.arrivals import MERGED_ORDER, NEVER, Position, measure_extent, position
-from ebbline.operators.blocks import sample_blocks
+from ebbline.operators.blocks import UNCUT, Blocks, sample_blocks
 from ebbline.operators.lateness import Lateness
 from ebbline.operators.running import Running, with_running
 from ebbline.operators.windows import Windows
+from ebbline.session import materialize
 from ebbline.streaming.closed_windows import Progress, Settled
 
 INPUTS = (0, 1)
 _START = Position(LONG_MIN, 0, 0)
 
+# A silence takes 32 bytes, so this keeps a broadcast near 16 MB.
+MAX_BROADCAST_SILENCES = 500_000
+# Cutting so few rows into blocks would cost more than sorting them in one task.
+MAX_UNCUT_ROWS = 1_000
+
 
 @dataclass(frozen=True)
 class OnActiveInputs:
@@ -40,18 +52,20 @@ class OnActiveInputs:
         return self.lateness.windows
 
     def settle(self, records: DataFrame, progress: Progress) -> Settled:
-        extent = measure_extent(records, len(INPUTS))
+        since = progress.judged or _START
+        outline = materialize(self._outline(records, since))
+        extent = measure_extent(outline, len(INPUTS))
         progress.advance(extent.last)
         if progress.first_ms is None:
             progress.first_ms = extent.first_ms
-        since = progress.judged or _START
         until = progress.judged = max(since, self._horizon(progress))
         progress.recall_from_ms = max(LONG_MIN, until.arrival_ms - self.idle_ms)
 
         is_due = (position() >= since.column()) & (position() < until.column())
         newest = F.coalesce(F.when(is_due, self._slowest_active(progress)), F.lit(0))
-        traced = _with_each_inputs_progress(records, extent.n_records)
-        timeline = self.lateness.timeline(traced, newest, holder=F.lit(0))
+        closers = self._with_first_to_notice(outline, records, extent.first_ms)
+        traced = _with_each_inputs_progress(closers, _blocks(outline, extent.n_records))
+        timeline = self.lateness.timeline(traced, newest, holder=F.lit(0), weight=F.col("weight"))
         very_last = NEVER if progress.running else max(progress.last.values(), default=NEVER)
         windowed = self.windows.assign(records, self.time_column)
         classified = self.lateness.classify(windowed, timeline, {0: very_last})
@@ -61,6 +75,93 @@ class OnActiveInputs:
             most_records=timeline.most_records,
         )
 
+    @property
+    def _slot_ms(self) -> int:
+        """An input that is heard in one slot of arrival time can fall idle only in the next."""
+        return min(max(self.idle_ms, 0) + 1, LONG_MAX)
+
+    def _slot(self) -> Column:
+        return window_start(F.col("arrival_ms"), self._slot_ms)
+
+    def _order_in_slot(self) -> Column:
+        """A number that orders an input's records like their positions, within one slot.
+
+        Spark would sort all records to find the least of a struct, but not of a number.
+        """
+        from_middle_ms = F.pmod("arrival_ms", self._slot_ms) - self._slot_ms // 2
+        return from_middle_ms * F.lit(Decimal(LONG_MAX - LONG_MIN + 1)) + F.col("seq")
+
+    def _outline(self, records: DataFrame, since: Position) -> DataFrame:
+        """Of an input's records that agree in slot, window and windows passed, the first and last.
+
+        They show the same progress and silences as all records, and the first one from ``since``
+        on is among them. The last has the size of its group as ``weight``.
+        """
+
+        def edge(extreme: Callable, at_extreme: Callable) -> Column:
+            seq = at_extreme("seq", self._order_in_slot())
+            return F.struct(extreme("arrival_ms").alias("arrival_ms"), "input_no", seq.alias("seq"))
+
+        groups = records.groupBy(
+            self._slot(),
+            self.windows.latest_start(F.col("event_ms")),
+            self.windows.latest_closed(F.greatest("event_ms", F.lit(0)) - self.lateness.delay_ms),
+            "input_no",
+            position() >= since.column(),
+        ).agg(
+            edge(F.min, F.min_by).alias("first"),
+            edge(F.max, F.max_by).alias("last"),
+            F.max("event_ms").alias("event_ms"),
+            F.count("*").alias("n_records"),
+        )
+        edges = groups.withColumn("edge", F.explode(F.array_distinct(F.array("first", "last"))))
+        weight = F.when(F.col("edge") == F.col("last"), F.col("n_records")).otherwise(0)
+        return edges.select("edge.*", "event_ms", weight.alias("weight"))
+
+    def _silences(self, outline: DataFrame, first_ms: int | None) -> DataFrame:
+        """The slots in which an input falls idle amid records that the outline leaves out.
+
+        If both inputs do, the later one counts. The slot's first record notices the earlier one.
+        """
+        arrival_ms, slot = F.col("arrival_ms"), F.col("slot")
+
+        def idle_from(no: int) -> Column:
+            is_heard = (F.col("input_no") == no) | (arrival_ms == first_ms)
+            before = F.max(F.when(is_heard & (arrival_ms < slot), arrival_ms))
+            within = F.min(F.when(is_heard & (arrival_ms >= slot), arrival_ms))
+            overdue = F.try_add(before, F.lit(self._slot_ms))
+            return F.when(within.isNull() | (within >= overdue), overdue)
+
+        own_and_next = F.array(self._slot(), F.try_add(self._slot(), F.lit(self._slot_ms)))
+        return (
+            outline.withColumn("slot", F.explode(own_and_next))
+            .groupBy(slot)
+            .agg(
+                F.greatest(*map(idle_from, INPUTS)).alias("idle_from"),
+                F.max(F.when(F.col("weight") > 2, arrival_ms)).alias("left_out_until"),
+            )
+            .where(F.col("idle_from") <= F.col("left_out_until"))
+            .select(slot, "idle_from")
+        )
+
+    def _with_first_to_notice(
+        self, outline: DataFrame, records: DataFrame, first_ms: int | None
+    ) -> DataFrame:
+        """Also outline the rest of each slot in which an input falls idle, if there is one."""
+        silences = self._silences(outline, first_ms)
+        few = silences.limit(MAX_BROADCAST_SILENCES + 1).toArrow()
+        if len(few) == 0:
+            return outline
+        if len(few) <= MAX_BROADCAST_SILENCES:
+            silences = F.broadcast(records.sparkSession.createDataFrame(few))
+        overdue = (
+            records.withColumn("slot", self._slot())
+            .join(silences, "slot")
+            .where(F.col("arrival_ms") >= F.col("idle_from"))
+        )
+        firsts = self._outline(overdue, _START).withColumn("weight", F.lit(0))
+        return outline.unionByName(materialize(firsts))
+
     def _horizon(self, progress: Progress) -> Position:
         """The first record that cannot be judged yet, if only because it may be an input's last."""
         if not progress.last:
@@ -87,13 +188,15 @@ class OnActiveInputs:
         return F.least(*map(newest_if_active, INPUTS))
 
 
-def _with_each_inputs_progress(records: DataFrame, n_records: int) -> DataFrame:
+def _blocks(rows: DataFrame, n_rows: int) -> Blocks:
+    return UNCUT if n_rows <= MAX_UNCUT_ROWS else sample_blocks(rows, MERGED_ORDER, n_rows=n_rows)
+
+
+def _with_each_inputs_progress(timed: DataFrame, blocks: Blocks) -> DataFrame:
     """Positions and event times, with each input's newest event and latest arrival so far."""
-    timed = records.select(*MERGED_ORDER, "event_ms")
     measures = {
         f"{name}_{no}": Running(F.max, F.when(F.col("input_no") == no, F.col(column)))
         for name, column in (("newest", "event_ms"), ("heard", "arrival_ms"))
         for no in INPUTS
     }
-    blocks = sample_blocks(timed, MERGED_ORDER, n_rows=n_records)
     return with_running(timed, MERGED_ORDER, blocks, measures)
