stream_three_way_window_join: join hot and other keys in one pass

Symptom: As soon as one key was hot, the join read each micro-batch ten times.
Evidence: Hot and other keys had separate joins, so on 4.3M input rows each side was scanned twice and the actions were deduplicated in two 12 MB shuffles.
Fix: balanced_multi_join gives every other key one lane beside the lanes of the hot keys and runs a single join, over the partitions of both former joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 724 -> 686 s, shuffle 1.08 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 3.42 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 2261 -> 2149 s, shuffle 6.52 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 33.77 -> 20.57 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 436 -> 705 MB; with hot keys, at 1 GB of input CPU 804 -> 553 s, shuffle 1.06 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 3.34 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -127,13 +127,20 @@ def balanced_multi_join(
 ) -> DataFrame:
     """An inner ``balanced_join`` of any number of sides, each of which is shuffled once.
 
-    The first side is joined last, so it should be the largest.
+    The first side is joined last, so it should be the largest. Hot keys share their join with all
+    others, so that no side is computed twice.
     """
 
     def join(sides: Sequence[DataFrame], on: list[str]) -> DataFrame:
         return reduce(lambda so_far, side: side.join(so_far, on), reversed(sides))
 
-    return _join_apart(sides, keys, hot_keys, join)
+    return _join_apart(sides, keys, hot_keys, join, deal_all=_hash_alike(sides, keys))
+
+
+def _hash_alike(sides: Sequence[DataFrame], keys: Sequence[str]) -> bool:
+    """Whether matching keys have equal hashes, which mixed types and collations do not ensure."""
+    layouts = {rows.select(*keys).schema.simpleString() for rows in sides}
+    return len(layouts) == 1 and " collate " not in layouts.pop()
 
 
 def _join_apart(
@@ -141,17 +148,26 @@ def _join_apart(
     keys: Sequence[str],
     hot_keys: HotKeys | None,
     join: Callable[[Sequence[DataFrame], list[str]], DataFrame],
+    deal_all: bool = False,
 ) -> DataFrame:
-    """Join the hot keys lane by lane, and leave all others to adaptive execution."""
+    """Join the hot keys lane by lane, and leave all others to adaptive execution.
+
+    With ``deal_all`` the others get one lane each instead, which saves their separate join.
+    """
     if hot_keys is None:
         key_columns = interleave([rows.select(*keys) for rows in sides])
         hot_keys = find_hot_keys(key_columns, keys, len(sides))
     if hot_keys.table is None:
         return join(sides, list(keys))
+    dealt = [
+        _deal_to_lanes(rows, hot_keys.table, keys, no, deal_all) for no, rows in enumerate(sides)
+    ]
+    copy_flags = [f"_copy_{no}" for no in range(len(sides))]
+    in_lanes = join(dealt, [*keys, "_lane"]).drop("_lane", *copy_flags)
+    if deal_all:
+        return in_lanes
     cold = join([rows.join(hot_keys.table, _is_hot(keys), "anti") for rows in sides], list(keys))
-    dealt = [_deal_to_lanes(rows, hot_keys.table, keys, no) for no, rows in enumerate(sides)]
-    hot = join(dealt, [*keys, "_lane"])
-    return cold.union(hot.drop("_lane", *[f"_copy_{no}" for no in range(len(sides))]))
+    return cold.union(in_lanes)
 
 
 def _is_hot(keys: Sequence[str]) -> list[Column]:
@@ -159,15 +175,17 @@ def _is_hot(keys: Sequence[str]) -> list[Column]:
 
 
 def _deal_to_lanes(
-    rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], side_no: int
+    rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], side_no: int, deal_all: bool
 ) -> DataFrame:
     """Give each row one lane, or a copy in every lane if another side of its key is larger.
 
     The number of partitions is fixed, because lanes of few bytes would be merged again. A key's
     lanes take consecutive partitions, because hashing would give some tasks several of them.
+    With ``deal_all`` one join does the work of two, so it gets the partitions of both.
     """
-    n_partitions = shuffle_partitions(rows.sparkSession)
-    first_lane = F.pmod(F.xxhash64(*[f"_hot_{key}" for key in keys]), n_partitions)
+    n_partitions = shuffle_partitions(rows.sparkSession) * (2 if deal_all else 1)
+    hashed = keys if deal_all else [f"_hot_{key}" for key in keys]
+    first_lane = F.pmod(F.xxhash64(*hashed), n_partitions)
     lanes = F.coalesce("_lanes", F.lit(1))
     can_match = reduce(and_, [F.col(key).isNotNull() for key in keys])
     is_copy = (lanes > 1) & (F.col("_largest") != side_no) & can_match
@@ -176,7 +194,7 @@ def _deal_to_lanes(
     all_lanes = F.sequence(first_lane, first_lane + lanes - 1)
     targets = F.when(is_copy, all_lanes).otherwise(F.array(own_lane)).cast("array<int>")
     return (
-        rows.join(hot_keys, _is_hot(keys))
+        rows.join(hot_keys, _is_hot(keys), "left" if deal_all else "inner")
         .withColumn("_partition", F.spark_partition_id())
         .select(*rows.columns, is_copy.alias(f"_copy_{side_no}"), F.explode(targets).alias("_lane"))
         .repartitionById(n_partitions, "_lane")

@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,33 @@ def test_three_sides_are_split_together(bench, sides, small_tasks):
     assert_rows(joins.balanced_multi_join([*sides, third], ["key"]), rows_of(expected))
 
 
+def test_three_sides_are_each_read_once_although_keys_are_hot(bench, sides, small_tasks, capsys):
+    third = side(bench, "c", {"left": 2, "both": 40, "x": 4, "y": 1, None: 3})
+    first, second, third = map(materialize, [*sides, third])
+    joined = joins.balanced_multi_join([first, second, third.distinct()], ["key"])
+    plan = physical_plan(joined, capsys)
+    assert "_lane" in plan and len(re.findall(r"Scan .*\nOutput \[2\]: \[key#", plan)) == 3
+    assert_rows(joined, rows_of(first.join(second, "key").join(third.distinct(), "key")))
+
+
+def test_three_sides_have_no_matches_if_one_is_empty(bench, sides, small_tasks):
+    assert_rows(joins.balanced_multi_join([*sides, side(bench, "c", {})], ["key"]), [])
+
+
+@pytest.mark.parametrize(
+    "spellings",
+    [
+        ("int(id)", "id", "double(id)"),
+        [f"collate('{letter}' || id, 'UTF8_LCASE')" for letter in "kKk"],
+    ],
+    ids=["types", "collation"],
+)
+def test_three_sides_match_keys_that_are_stored_differently(spark, small_tasks, spellings):
+    ids = [spark.range(start, 9).selectExpr("greatest(id, 0) AS id") for start in (-99, 0, 0)]
+    sides = [rows.selectExpr(f"{key} AS key") for rows, key in zip(ids, spellings)]
+    assert joins.balanced_multi_join(sides, ["key"]).count() == 108
+
+
 def test_hot_and_null_keys_reach_several_tasks(sides, small_tasks):
     joined = joins.balanced_join(*sides, ["key"], "full").withColumn("task", F.spark_partition_id())
     tasks = dict(rows_of(joined.groupBy("key").agg(F.count_distinct("task"))))
