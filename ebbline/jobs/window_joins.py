@@ -140,14 +140,14 @@ def outer_join_event_windows(
     The missing partner has no sequence number, and its payload reads ``null``.
     """
 
-    def pair_all(records: DataFrame, most_rows: int) -> DataFrame:
-        hot_keys = find_hot_keys(records, KEYED_WINDOW, most_rows=most_rows)
+    def pair_all(records: DataFrame, most_rows: int, sample: DataFrame | None = None) -> DataFrame:
+        hot_keys = find_hot_keys(records, KEYED_WINDOW, most_rows=most_rows, sample=sample)
         joined = filled_join(_left(records), _right(records), KEYED_WINDOW, "full", hot_keys)
         return joined.select(
             *KEYED_WINDOW, "left_seq", "right_seq", "left_payload", "right_payload"
         )
 
-    rule = OnWatermark(Lateness(Windows(size_ms), delay_ms))
+    rule = OnWatermark(Lateness(Windows(size_ms), delay_ms), sampled_keys=["event_key"])
     return process_closed_windows([complete(left), complete(right)], rule, pair_all, output, run)
 
 
@@ -172,11 +172,11 @@ def join_three_streams(
         "event_ms",
     )
 
-    def triples(records: DataFrame, most_rows: int) -> DataFrame:
+    def triples(records: DataFrame, most_rows: int, sample: DataFrame | None = None) -> DataFrame:
         # Copies of an action share their window, so they meet here without further state.
         third = _side(records, THIRD, action_id="seq", action_type="payload").distinct()
         sides = [_left(records), _right(records), third]
-        hot_keys = find_hot_keys(records, KEYED_WINDOW, len(sides), most_rows)
+        hot_keys = find_hot_keys(records, KEYED_WINDOW, len(sides), most_rows, sample)
         return balanced_multi_join(sides, KEYED_WINDOW, hot_keys).select(
             "left_seq",
             "right_seq",
@@ -188,7 +188,7 @@ def join_three_streams(
         )
 
     inputs = [complete(left), complete(right), as_events]
-    rule = OnWatermark(Lateness(Windows(size_ms), delay_ms))
+    rule = OnWatermark(Lateness(Windows(size_ms), delay_ms), sampled_keys=["event_key"])
     return process_closed_windows(inputs, rule, triples, output, run)
 
 

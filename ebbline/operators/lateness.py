@@ -22,6 +22,7 @@ from ebbline.functions.numbers import LONG_MAX, LONG_MIN
 from ebbline.operators.arrivals import NEVER, Position, interleave, position
 from ebbline.operators.blocks import GridBlocks
 from ebbline.operators.joins import balanced_join
+from ebbline.operators.outlines import drawn, outline_of
 from ebbline.operators.running import Running, with_running
 from ebbline.operators.windows import Windows
 from ebbline.session import materialize
@@ -140,6 +141,20 @@ class Lateness:
         if self.delay_ms < 0:
             raise ValueError("the delay must not be negative")
 
+    def outline(self, records: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A few weighted rows that have the records' ``timeline`` and a sample of their keys."""
+        event_ms = F.col("event_ms")
+        closes = self.windows.latest_closed(event_ms - self.delay_ms)
+        closes_from_ms = closes + (self.windows.size_ms - 1) + self.delay_ms
+        # The earliest event time that lies in the same windows and closes the same ones.
+        rounded_ms = F.greatest(self.windows.latest_start(event_ms), closes_from_ms)
+        groups = records.groupBy(rounded_ms.alias("event_ms"), "input_no", drawn(keys)).agg(
+            F.min(position()).alias("first"),
+            F.max(position()).alias("last"),
+            F.count("*").alias("n_records"),
+        )
+        return outline_of(groups)
+
     def timeline(
         self,
         records: DataFrame,

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from ebbline.functions.numbers import LONG_MAX, LONG_MIN
 from ebbline.operators.arrivals import NEVER, Position, interleave
 from ebbline.operators.lateness import Lateness, Timeline
+from ebbline.operators.outlines import sample_in
 from ebbline.operators.windows import Windows
-from ebbline.session import empty_table
+from ebbline.session import empty_table, materialize
 from ebbline.sinks.tables import CommitTable
 from ebbline.streaming.ordering import OrderGuard
 from ebbline.streaming.runs import FINISHED_MESSAGE, Mode, Run
 
-Process = Callable[[DataFrame, int], DataFrame]
+Process = Callable[[DataFrame, int], DataFrame] | Callable[[DataFrame, int, DataFrame], DataFrame]
 
 
 @dataclass
@@ -105,6 +106,8 @@ class Settled(NamedTuple):
     kept: DataFrame
     open_from: int
     most_records: int
+    sample: DataFrame | None = None
+    """Kept records in which to look for hot keys, if the rule drew them on its way."""
 
 
 class ClosingRule(Protocol):
@@ -122,10 +125,12 @@ class OnWatermark:
     """Close event-time windows by the exact watermark, and drop late records.
 
     Windows are handed over in whole spans of ``span_ms``, for results that total several of them.
+    A join's ``sampled_keys`` are drawn by the scan that finds where windows close.
     """
 
     lateness: Lateness
     span_ms: int = 1
+    sampled_keys: Sequence[str] = field(default=(), repr=False)
     time_column = "event_ms"
 
     @property
@@ -133,12 +138,25 @@ class OnWatermark:
         return self.lateness.windows
 
     def settle(self, records: DataFrame, progress: Progress) -> Settled:
-        timeline = self.lateness.timeline(records)
+        # Once all inputs have ended only stored records are left, whose keys can be read alone.
+        if self.sampled_keys and progress.running:
+            outline = materialize(self.lateness.outline(records, self.sampled_keys))
+            timeline = self.lateness.timeline(outline, weight=F.col("weight"))
+        else:
+            outline, timeline = None, self.lateness.timeline(records)
         progress.advance(timeline.last)
-        windowed = self.windows.assign(records, self.time_column)
-        classified = self.lateness.classify(windowed, timeline, progress.ends)
-        kept = classified.where(~F.col("is_late")).drop("is_late")
-        return Settled(kept, self._first_open(timeline, progress), timeline.most_records)
+
+        def kept(rows: DataFrame) -> DataFrame:
+            windowed = self.windows.assign(rows, self.time_column)
+            classified = self.lateness.classify(windowed, timeline, progress.ends)
+            return classified.where(~F.col("is_late")).drop("is_late")
+
+        return Settled(
+            kept=kept(records),
+            open_from=self._first_open(timeline, progress),
+            most_records=timeline.most_records,
+            sample=None if outline is None else kept(sample_in(outline)),
+        )
 
     def _first_open(self, timeline: Timeline, progress: Progress) -> int:
         now = progress.frontier
@@ -193,7 +211,7 @@ def process_closed_windows(
 
     ``process`` gets all records of the windows that a micro-batch closed, with ``input_no`` and
     ``window_start``, and an upper bound of the records in any one of them. It sees every window
-    exactly once, also across restarts.
+    exactly once, also across restarts. If the rule drew a sample of them, that comes third.
     """
     stream = interleave(inputs)
     spark = stream.sparkSession
@@ -209,9 +227,11 @@ def process_closed_windows(
         settled = rule.settle(records, progress)
         open_from = settled.open_from if progress.running else LONG_MAX
         if open_from > progress.open_from:
-            closed = settled.kept.where((start >= progress.open_from) & (start < open_from))
+            is_closed = (start >= progress.open_from) & (start < open_from)
             progress.open_from = open_from
-            results.add_batch(process(closed, settled.most_records), name, progress.to_notes())
+            sample = [] if settled.sample is None else [settled.sample.where(is_closed)]
+            rows = process(settled.kept.where(is_closed), settled.most_records, *sample)
+            results.add_batch(rows, name, progress.to_notes())
         return progress
 
     def step(batch: DataFrame, name: str, ended: Collection[int] = ()) -> None:

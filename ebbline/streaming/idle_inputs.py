@@ -4,7 +4,7 @@ Few records can close a window: an input's first to pass it, an input's last, an
 the other input idle. Aggregates pick them out, so the bulk of the records is never put in order.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -16,6 +16,7 @@ from ebbline.functions.time import window_start
 from ebbline.operators.arrivals import MERGED_ORDER, NEVER, Position, measure_extent, position
 from ebbline.operators.blocks import UNCUT, Blocks, sample_blocks
 from ebbline.operators.lateness import Lateness
+from ebbline.operators.outlines import drawn, outline_of, sample_in
 from ebbline.operators.running import Running, with_running
 from ebbline.operators.windows import Windows
 from ebbline.session import materialize
@@ -45,6 +46,7 @@ class OnActiveInputs:
     lateness: Lateness
     idle_ms: int
     ending: Collection[int] = field(default=(), repr=False)
+    sampled_keys: Sequence[str] = field(default=(), repr=False)
     time_column = "event_ms"
 
     @property
@@ -67,12 +69,17 @@ class OnActiveInputs:
         traced = _with_each_inputs_progress(closers, _blocks(outline, extent.n_records))
         timeline = self.lateness.timeline(traced, newest, holder=F.lit(0), weight=F.col("weight"))
         very_last = NEVER if progress.running else max(progress.last.values(), default=NEVER)
-        windowed = self.windows.assign(records, self.time_column)
-        classified = self.lateness.classify(windowed, timeline, {0: very_last})
+
+        def kept(rows: DataFrame) -> DataFrame:
+            windowed = self.windows.assign(rows, self.time_column)
+            classified = self.lateness.classify(windowed, timeline, {0: very_last})
+            return classified.where(~F.col("is_late")).drop("is_late")
+
         return Settled(
-            kept=classified.where(~F.col("is_late")).drop("is_late"),
+            kept=kept(records),
             open_from=timeline.passed(until).get(0, LONG_MIN) + self.windows.step_ms,
             most_records=timeline.most_records,
+            sample=kept(sample_in(outline)) if self.sampled_keys else None,
         )
 
     @property
@@ -108,15 +115,14 @@ class OnActiveInputs:
             self.windows.latest_closed(F.greatest("event_ms", F.lit(0)) - self.lateness.delay_ms),
             "input_no",
             position() >= since.column(),
+            drawn(self.sampled_keys),
         ).agg(
             edge(F.min, F.min_by).alias("first"),
             edge(F.max, F.max_by).alias("last"),
             F.max("event_ms").alias("event_ms"),
             F.count("*").alias("n_records"),
         )
-        edges = groups.withColumn("edge", F.explode(F.array_distinct(F.array("first", "last"))))
-        weight = F.when(F.col("edge") == F.col("last"), F.col("n_records")).otherwise(0)
-        return edges.select("edge.*", "event_ms", weight.alias("weight"))
+        return outline_of(groups)
 
     def _silences(self, outline: DataFrame, first_ms: int | None) -> DataFrame:
         """The slots in which an input falls idle amid records that the outline leaves out.

@@ -77,12 +77,14 @@ class WindowJoin:
             self.right.records(left=no_left, right=F.struct("*")),
         ]
 
-    def pairs(self, records: DataFrame, most_rows: int) -> DataFrame:
+    def pairs(
+        self, records: DataFrame, most_rows: int, sample: DataFrame | None = None
+    ) -> DataFrame:
         """The output for the records of closed windows, with hot keys split."""
         group = self.left.group
         left = self.left.once(records.where("input_no = 0")).drop("right")
         right = self.right.once(records.where("input_no = 1")).select(*group, "right")
-        hot_keys = find_hot_keys(records, group, most_rows=most_rows)
+        hot_keys = find_hot_keys(records, group, most_rows=most_rows, sample=sample)
         joined = balanced_join(left, right, group, hot_keys=hot_keys)
         return joined.select(*self.combine(F.col("left"), F.col("right")))
 
@@ -98,7 +100,8 @@ def join_windows(
     if idle_ms is None:
         rule = OnWatermark(lateness)
     else:
-        rule = OnActiveInputs(lateness, idle_ms, run.ending(n_inputs=2))
+        *keys, _window = join.left.group
+        rule = OnActiveInputs(lateness, idle_ms, run.ending(n_inputs=2), sampled_keys=keys)
     return process_closed_windows(join.inputs(), rule, join.pairs, output, run)
 
 
